@@ -81,5 +81,6 @@ def _clustered(counts: DataFrame, groups: int, seed: int) -> DataFrame:
         .sortWithinPartitions("doctor_id")
         .select("doctor_id", "diagnosis_count", array_to_vector(profile).alias("features"))
     )
-    model = KMeans(k=groups, seed=seed, initSteps=4, predictionCol="cluster_id").fit(profiles)
-    return materialize(model.transform(profiles).drop("features"))
+    # The block solver fails when there are fewer different profiles than groups.
+    k_means = KMeans(k=groups, seed=seed, initSteps=4, solver="row", predictionCol="cluster_id")
+    return materialize(k_means.fit(profiles).transform(profiles).drop("features"))
