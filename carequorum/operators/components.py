@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carequorum.operators.joins import salted_join
-from carequorum.operators.skew import HotKeys
+from carequorum.operators.rows import union_all
+from carequorum.operators.skew import find_hot_keys
 from carequorum.settings import BLOCK_EDGES
 from carequorum.sources.storage import materialize
 
@@ -26,17 +27,29 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def link_members(
-    df: DataFrame, group: Sequence[str], member: str, hot: HotKeys | None = None
+    df: DataFrame, keys: Sequence[str], day: str, member: str, max_gap_days: int = 0
 ) -> DataFrame:
-    """Edges ``(src, dst)`` that connect each group as a star, one edge per member, not per pair."""
-    members = df.select(*group, F.col(member).alias("src"))
-    centres = (
-        members.groupBy(*group)
-        .agg(F.min("src").alias("dst"), F.max("src").alias("_last"))
-        .where(F.col("dst") != F.col("_last"))
-    )
-    edges = salted_join(members, centres, group, hot=hot).select("src", "dst")
-    return edges.where(F.col("src") != F.col("dst")).distinct()
+    """Edges ``(src, dst)`` that connect the members of a key whose days are close enough.
+
+    Each row is linked to its predecessor only, which connects the same members as linking all
+    pairs would. A hot key is chained in slices, and one row per slice and day ties these together.
+    """
+
+    def chained(rows: DataFrame, *partition: str) -> DataFrame:
+        timeline = Window.partitionBy(*partition).orderBy(day, member)
+        is_close = F.datediff(day, F.lag(day).over(timeline)) <= max_gap_days
+        edges = rows.select(member, F.when(is_close, F.lag(member).over(timeline)))
+        return edges.toDF("src", "dst").where(F.col("src") != F.col("dst"))
+
+    hot = find_hot_keys(df, keys)
+    edges = chained(df.where(~hot.matches), *keys)
+    if not hot:
+        return edges
+    cell = list(dict.fromkeys([*keys, day, "_slice"]))
+    sliced = df.where(hot.matches).withColumn("_slice", F.pmod(F.hash(member), F.lit(hot.slices)))
+    sliced = sliced.select(*cell, member).distinct()
+    delegates = sliced.groupBy(*cell).agg(F.min(member).alias(member))
+    return union_all([edges, chained(sliced, *keys, "_slice"), chained(delegates, *keys)])
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -44,7 +57,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Nodes are numbers or texts. A component is named after an arbitrary one of its nodes.
     """
-    edges = materialize(edges.dropna())
+    edges = materialize(edges.dropna().distinct())
     levels = []
     while True:
         # A node occurs once per block, so this window stays small even for a hub.

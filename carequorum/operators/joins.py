@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
+from carequorum.operators.counting import count_by
 from carequorum.operators.skew import HotKeys, find_hot_keys
 from carequorum.settings import BROADCAST_BYTES
 
@@ -42,7 +43,33 @@ def salted_join(
 
 def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Inner join in which either side may have hot keys; one hot on both is cut into a grid."""
+    return _grid_join(left, right, on, find_hot_keys(left, on), find_hot_keys(right, on))
+
+
+def counted_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The distinct rows of an inner join, each with the number ``n`` of times that it occurs.
+
+    Equal rows are counted on each side and the counts multiplied, so copies are never paired.
+    Ordinary keys are counted and joined within one shuffle. Hot keys are combined before theirs.
+    """
+
+    def counted(df: DataFrame, name: str) -> DataFrame:
+        return count_by(df, df.columns, name)
+
     hot_left, hot_right = find_hot_keys(left, on), find_hot_keys(right, on)
+    hot = hot_left | hot_right
+    sides = (("_left", left), ("_right", right))
+    first, second = (counted(df.where(~hot.matches).repartition(*on), name) for name, df in sides)
+    joined = first.join(second, list(on))
+    if hot:
+        first, second = (counted(df.where(hot.matches), name) for name, df in sides)
+        joined = joined.unionByName(_grid_join(first, second, on, hot_left, hot_right))
+    return joined.withColumn("n", F.col("_left") * F.col("_right")).drop("_left", "_right")
+
+
+def _grid_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], hot_left: HotKeys, hot_right: HotKeys
+) -> DataFrame:
     if not hot_right:
         return salted_join(left, right, on, hot=hot_left)
     left, right = hot_right.replicate(left, "_column"), hot_right.spread(right, "_column")

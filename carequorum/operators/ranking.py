@@ -43,7 +43,7 @@ def sort_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def joined_in_order(order: Sequence[str], text: Column, sep: str = ";") -> Column:
-    """Aggregate: the group's texts sorted by ``order`` and joined by ``sep``, unescaped."""
+    """Aggregate: the group's texts sorted by ``order``, then by text, and joined unescaped."""
     entries = F.sort_array(F.collect_list(F.struct(*order, text.alias("_text"))))
     return F.array_join(entries["_text"], sep)
 

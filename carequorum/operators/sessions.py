@@ -5,39 +5,43 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carequorum.operators.joins import salted_join
+from carequorum.operators.joins import lookup_join
 from carequorum.operators.skew import find_hot_keys
-
-
-def _numbered(df: DataFrame, keys: Sequence[str], day: str, max_gap_days: int) -> DataFrame:
-    timeline = Window.partitionBy(*keys).orderBy(day)
-    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    gap = F.datediff(day, F.lag(day).over(timeline))
-    opening_day = F.when(F.coalesce(gap > max_gap_days, F.lit(True)), F.col(day))
-    return (
-        df.withColumn("_opening_day", opening_day)
-        .withColumns(
-            {
-                "session_no": F.count("_opening_day").over(so_far).cast("int"),
-                "session_start": F.max("_opening_day").over(so_far),
-            }
-        )
-        .drop("_opening_day")
-    )
+from carequorum.sources.storage import materialize
 
 
 def with_sessions(df: DataFrame, keys: Sequence[str], day: str, max_gap_days: int) -> DataFrame:
-    """Add each row's ``session_no``, counted from 1 per key, and ``session_start``.
+    """Add each row's session, which continues while the next day is at most ``max_gap_days`` later.
 
-    A session continues while the next day is at most ``max_gap_days`` later. Keys and days must not
-    be null. The rows of a hot key never enter a window: only its different days do, and the rows
-    look their session up.
+    ``session_no`` and ``day_no`` count a key's sessions and different days from 1. ``session_id``
+    is unique across keys but arbitrary, so store it before using it twice. Keys and days must not
+    be null.
+
+    The rows of a hot key never enter a window: only its different days do, and the rows look their
+    session up.
     """
     hot = find_hot_keys(df, keys)
+    ordinary = _numbered(df.where(~hot.matches), keys, day, max_gap_days)
     if not hot:
-        return _numbered(df, keys, day, max_gap_days)
+        return ordinary
     hot_rows = df.where(hot.matches)
     hot_days = _numbered(hot_rows.select(*keys, day).distinct(), keys, day, max_gap_days)
-    return _numbered(df.where(~hot.matches), keys, day, max_gap_days).unionByName(
-        salted_join(hot_rows, hot_days, [*keys, day], hot=hot)
+    hot_days = materialize(hot_days.withColumn("session_id", -1 - F.col("session_id")))
+    return ordinary.unionByName(lookup_join(hot_rows, hot_days, [*keys, day]))
+
+
+def _numbered(df: DataFrame, keys: Sequence[str], day: str, max_gap_days: int) -> DataFrame:
+    timeline = Window.partitionBy(*keys).orderBy(day)
+    opens = F.isnull("_gap") | (F.col("_gap") > max_gap_days)
+    return (
+        df.withColumn("_gap", F.datediff(day, F.lag(day).over(timeline)))
+        .withColumn("_new_id", F.when(opens, F.monotonically_increasing_id()))
+        .withColumns(
+            {
+                "session_no": F.count("_new_id").over(timeline).cast("int"),
+                "day_no": F.dense_rank().over(timeline),
+                "session_id": F.last("_new_id", ignorenulls=True).over(timeline),
+            }
+        )
+        .drop("_gap", "_new_id")
     )

@@ -1,7 +1,7 @@
 """Finding keys that hold too many rows for one task, and routing their rows apart."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,10 +23,13 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
+    def __or__(self, other: "HotKeys") -> "HotKeys":
+        return replace(self, hashes=self.hashes + other.hashes)
+
     @property
     def matches(self) -> Column:
         """Whether a row has one of the keys."""
-        return F.xxhash64(*self.columns).isin(*self.hashes)
+        return F.xxhash64(*self.columns).isin(*self.hashes) if self else F.lit(False)
 
     def spread(self, df: DataFrame, salt: str) -> DataFrame:
         """Deal the rows of hot keys into slices, numbered in the column ``salt``.
@@ -72,7 +75,5 @@ def per_key(df: DataFrame, hot: HotKeys, steps: Callable[[DataFrame], DataFrame]
     Ordinary keys are shuffled once, and every step reuses that partitioning. Hot keys are not:
     each step combines their rows and shuffles them by its own, finer grouping.
     """
-    if not hot:
-        return steps(df.repartition(*hot.columns))
-    ordinary = df.where(~hot.matches).repartition(*hot.columns)
-    return steps(ordinary).unionByName(steps(df.where(hot.matches)))
+    ordinary = steps(df.where(~hot.matches).repartition(*hot.columns))
+    return ordinary.unionByName(steps(df.where(hot.matches))) if hot else ordinary

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carequorum.operators.components import connected_components, link_members
-from carequorum.operators.counting import count_distinct_by
+from carequorum.operators.counting import count_by, count_distinct_by
 from carequorum.operators.joins import salted_join
 from carequorum.operators.sessions import with_sessions
 from carequorum.operators.skew import find_hot_keys
@@ -37,19 +37,20 @@ def outbreak_case_clusters(
     each doctor's cases are first cut into *spells*, which are connected within themselves, and only
     patients who occur in several spells add edges between those.
     """
-    rows = dated_cases(diagnoses).where(F.isnotnull("doctor_id"))
-    cases = rows.select("diagnosis", "day", "doctor_id", "patient_id").distinct()
-    spell = F.concat_ws(" ", "session_start", "doctor_id", "diagnosis").alias("node")
-    by_doctor = with_sessions(cases, ["diagnosis", "doctor_id"], "day", max_gap_days)
-    cases = materialize(by_doctor.select(*cases.columns, spell))
-
-    course = ["diagnosis", "patient_id"]
-    by_patient = with_sessions(cases, course, "day", max_gap_days)
-    links = link_members(by_patient, [*course, "session_no"], "node", find_hot_keys(cases, course))
-    clustered = salted_join(cases, connected_components(links), ["node"], "left")
+    case = ["diagnosis", "day", "doctor_id", "patient_id"]
+    rows = dated_cases(diagnoses).where(F.isnotnull("doctor_id")).select(*case)
+    spells = with_sessions(rows, ["diagnosis", "doctor_id"], "day", max_gap_days)
+    cases = materialize(spells.select(*case, F.col("session_id").alias("node")).distinct())
+    links = link_members(cases, ["diagnosis", "patient_id"], "day", "node", max_gap_days)
 
+    # A spell without links is a cluster of its own, and most are too short to be reported.
+    long_spells = count_by(cases, ["node"]).where(F.col("n") >= min_patients)
+    clusters = long_spells.join(connected_components(links), "node", "full").select(
+        "node", F.coalesce("component", "node").alias("cluster")
+    )
     return (
-        clustered.groupBy("diagnosis", F.coalesce("component", "node"))
+        salted_join(cases, clusters, ["node"])
+        .groupBy("diagnosis", "cluster")
         .agg(
             F.min(F.struct("day", "doctor_id")).alias("first"),
             F.max("day").alias("last_date"),

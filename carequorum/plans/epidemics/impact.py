@@ -7,7 +7,7 @@ from carequorum.operators.counting import count_by, count_distinct_by
 from carequorum.operators.joins import lookup_join, salted_join
 from carequorum.operators.ranking import top_k_per_group, value_with_most
 from carequorum.plans.epidemics.votes import MONTH, monthly_histograms, verdicts, voting_rows
-from carequorum.plans.medicines.prescribing import with_medicine
+from carequorum.plans.medicines.prescribing import medicines_given
 from carequorum.plans.patients.cohorts import birth_years
 from carequorum.sources.storage import materialize
 
@@ -52,12 +52,8 @@ def epidemic_medicine_demand(
     cases = materialize(rows.select(*_EPIDEMIC, "prescription_id", "patient_id").dropna())
 
     # Medicines are ranked on counts alone. Patients are then joined to the winners only.
-    uses = count_by(cases, [*_EPIDEMIC, "prescription_id"], "uses")
-    lists = count_by(with_medicine(prescriptions), ["prescription_id", "medicine_id"], "listed")
-    given = materialize(uses.join(lists, "prescription_id"))
-    demand = given.groupBy(*_EPIDEMIC, "medicine_id").agg(
-        F.sum(F.col("uses") * F.col("listed")).alias("medicine_rows")
-    )
+    given = materialize(medicines_given(cases.drop("patient_id"), prescriptions))
+    demand = given.groupBy(*_EPIDEMIC, "medicine_id").agg(F.sum("n").alias("medicine_rows"))
     leaders = materialize(
         top_k_per_group(demand, MONTH, "medicine_rows", ["medicine_id"], top, "demand_rank")
     )

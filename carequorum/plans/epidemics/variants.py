@@ -9,7 +9,8 @@ from carequorum.operators.joins import salted_join
 from carequorum.operators.periods import on_real_days, with_year_month
 from carequorum.operators.ranking import value_with_most
 from carequorum.operators.rows import with_columns_once
-from carequorum.operators.skew import find_hot_keys
+from carequorum.operators.skew import find_hot_keys, per_key
+from carequorum.operators.voting import histogram_mode
 from carequorum.plans.epidemics.votes import attributed, doctor_histograms, verdicts, voting_rows
 
 WINDOW_WEEKS = 4
@@ -17,17 +18,22 @@ WINDOW_WEEKS = 4
 
 def epidemic_rolling_windows(diagnoses: DataFrame, weeks: int = WINDOW_WEEKS) -> DataFrame:
     """The epidemic windows among those of ``weeks`` weeks that end on each Sunday."""
-    rows = on_real_days(attributed(diagnoses), "diag_date")
     week_end = F.date_add("day", 6 - F.weekday("day"))
-    # Counts per week are copied into their windows, rather than the far more numerous rows.
-    weekly = doctor_histograms(rows.withColumn("week_end", week_end), ["week_end"])
+    rows = on_real_days(attributed(diagnoses), "diag_date").withColumn("week_end", week_end)
     window_ends = F.array(*(F.date_add("week_end", 7 * week) for week in range(weeks)))
-    histograms = (
-        weekly.withColumn("window_end", F.explode(window_ends))
-        .groupBy("window_end", "doctor_id", "diagnosis")
-        .agg(F.sum("n").alias("n"))
-    )
-    return verdicts(histograms, ["window_end"])
+    voter = ["window_end", "doctor_id"]
+
+    def ballots(of_doctors: DataFrame) -> DataFrame:
+        # Counts per week are copied into their windows, rather than the more numerous rows.
+        histograms = (
+            doctor_histograms(of_doctors, ["week_end"])
+            .withColumn("window_end", F.explode(window_ends))
+            .groupBy(*voter, "diagnosis")
+            .agg(F.sum("n").alias("n"))
+        )
+        return histogram_mode(histograms, voter, "diagnosis")
+
+    return verdicts(per_key(rows, find_hot_keys(diagnoses, ["doctor_id"]), ballots), ["window_end"])
 
 
 def epidemic_months_by_town(diagnoses: DataFrame, patients: DataFrame) -> DataFrame:

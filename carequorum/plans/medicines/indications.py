@@ -5,9 +5,10 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carequorum.operators.counting import count_by
-from carequorum.operators.joins import lookup_join
+from carequorum.operators.counting import count_by, count_distinct_by
+from carequorum.operators.joins import lookup_join, salted_join
 from carequorum.operators.ranking import value_with_most
+from carequorum.operators.skew import find_hot_keys, per_key
 from carequorum.operators.voting import histogram_mode
 from carequorum.plans.diagnoses.over_time import dated_cases
 from carequorum.plans.medicines.prescribing import with_medicine
@@ -30,39 +31,41 @@ def diagnosis_from_medicines(
     vote among the diagnoses it was given for before ``first_test_day``, so a specific medicine says
     more than a common painkiller. Without any vote, the commonest earlier diagnosis is predicted.
     """
+    given = materialize(_labelled_medicines(diagnoses, prescriptions))
+    is_past = F.col("day") < first_test_day
+    training = given.where(is_past)
+    testing = given.where(~is_past).withColumnRenamed("diagnosis", "actual_diagnosis")
+
+    example = ["prescription_id", "actual_diagnosis"]
+    votes = (
+        lookup_join(testing, materialize(_indications(training)), ["medicine_id"], "left")
+        .groupBy(*example, "diagnosis")
+        .agg(F.sum("share").alias("n"))
+    )
+    sizes = count_distinct_by(training, ["diagnosis"], "prescription_id")
+    commonest = sizes.agg(value_with_most("diagnosis", "n")).scalar()
+    return histogram_mode(votes, example, "diagnosis").select(
+        *example, F.coalesce("diagnosis", commonest).alias("predicted_diagnosis")
+    )
+
+
+def _labelled_medicines(diagnoses: DataFrame, prescriptions: DataFrame) -> DataFrame:
+    """Each prescription's different medicines, with the day and diagnosis of its first use."""
     labels = (
         dated_cases(diagnoses)
         .groupBy("prescription_id")
         .agg(F.min(F.struct("day", "diagnosis")).alias("first"))
         .select("prescription_id", "first.*")
     )
-    lists = with_medicine(prescriptions).groupBy("prescription_id")
-    examples = materialize(
-        labels.join(lists.agg(F.collect_set("medicine_id").alias("medicines")), "prescription_id")
-    )
-    training = examples.where(F.col("day") < first_test_day)
-    testing = examples.where(F.col("day") >= first_test_day)
-
-    medicines = testing.select("prescription_id", F.explode("medicines").alias("medicine_id"))
-    votes = (
-        lookup_join(medicines, materialize(_indications(training)), ["medicine_id"])
-        .groupBy("prescription_id", "diagnosis")
-        .agg(F.sum("share").alias("n"))
-    )
-    winners = histogram_mode(votes, ["prescription_id"], "diagnosis")
-    commonest = count_by(training, ["diagnosis"]).agg(value_with_most("diagnosis", "n")).scalar()
-    return (
-        testing.withColumnRenamed("diagnosis", "actual_diagnosis")
-        .join(winners, "prescription_id", "left")
-        .withColumn("predicted_diagnosis", F.coalesce("diagnosis", commonest))
-        .select("prescription_id", "actual_diagnosis", "predicted_diagnosis")
-    )
+    rows = with_medicine(prescriptions).select("prescription_id", "medicine_id")
+    hot = find_hot_keys(rows, ["prescription_id"])
+    lists = per_key(rows, hot, lambda df: df.distinct())
+    return salted_join(lists, labels, ["prescription_id"], hot=hot)
 
 
-def _indications(examples: DataFrame) -> DataFrame:
+def _indications(given: DataFrame) -> DataFrame:
     """The model: each diagnosis's ``share`` of the prescriptions that contain a medicine."""
-    uses = examples.select("diagnosis", F.explode("medicines").alias("medicine_id"))
-    counts = count_by(uses, ["medicine_id", "diagnosis"])
+    counts = count_by(given, ["medicine_id", "diagnosis"])
     totals = counts.groupBy("medicine_id").agg(F.sum("n").alias("total"))
     share = F.col("n") / F.col("total")
     return (

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carequorum.operators.counting import count_by
 from carequorum.operators.joins import salted_join
 from carequorum.operators.periods import on_real_days
 from carequorum.operators.ranking import top_k_per_group
-from carequorum.operators.skew import find_hot_keys, per_key
-from carequorum.plans.medicines.prescribing import with_medicine
+from carequorum.operators.skew import HotKeys, find_hot_keys, per_key
+from carequorum.plans.medicines.prescribing import medicines_given, with_medicine
+from carequorum.sources.storage import materialize
 
 WINDOW_DAYS = 30
 MIN_MEDICINES = 10
@@ -23,20 +25,43 @@ def polypharmacy_patients(
 
     Each comes with the first day of their highest count, and the prescriptions behind it.
     """
-    uses = on_real_days(diagnoses, "diag_date").select("patient_id", "day", "prescription_id")
-    lists = with_medicine(prescriptions).select("prescription_id", "medicine_id").distinct()
-    standing_orders = find_hot_keys(diagnoses, ["prescription_id"])
-    given = salted_join(uses.distinct(), lists, ["prescription_id"], hot=standing_orders)
+    hot = find_hot_keys(diagnoses, ["patient_id"])
+    uses = _uses_worth_counting(diagnoses, prescriptions, hot, window_days, min_medicines)
 
-    def peaks(rows: DataFrame) -> DataFrame:
-        days = _running_counts(rows, window_days).where(F.col("medicine_count") >= min_medicines)
+    def peaks(given: DataFrame) -> DataFrame:
+        days = _running_counts(given, window_days).where(F.col("medicine_count") >= min_medicines)
         return top_k_per_group(days, ["patient_id"], "medicine_count", ["day"], 1)
 
-    return per_key(given, find_hot_keys(diagnoses, ["patient_id"]), peaks).select(
+    return per_key(medicines_given(materialize(uses), prescriptions), hot, peaks).select(
         "patient_id", F.col("day").alias("peak_date"), "medicine_count", "prescription_count"
     )
 
 
+def _uses_worth_counting(
+    diagnoses: DataFrame, prescriptions: DataFrame, hot: HotKeys, window_days: int, min_rows: int
+) -> DataFrame:
+    """The uses of a prescription that lie in some window with at least ``min_rows`` medicine rows.
+
+    No other use can contribute to a reported count, and they are the great majority. The uses of
+    ``hot`` patients are all kept, since they would not fit into one task's window.
+    """
+    uses = on_real_days(diagnoses, "diag_date").select("patient_id", "day", "prescription_id")
+    sizes = count_by(with_medicine(prescriptions), ["prescription_id"])
+    standing_orders = find_hot_keys(diagnoses, ["prescription_id"])
+    timeline = Window.partitionBy("patient_id").orderBy("day_no")
+    behind = timeline.rangeBetween(1 - window_days, Window.currentRow)
+    ahead = timeline.rangeBetween(Window.currentRow, window_days - 1)
+    return (
+        salted_join(uses.where(~hot.matches), sizes, ["prescription_id"], hot=standing_orders)
+        .withColumn("day_no", F.unix_date("day"))
+        .withColumn("rows", F.sum("n").over(behind))
+        .withColumn("most_rows", F.max("rows").over(ahead))
+        .where(F.col("most_rows") >= min_rows)
+        .select(*uses.columns)
+        .unionByName(uses.where(hot.matches))
+    )
+
+
 def _running_counts(given: DataFrame, window_days: int) -> DataFrame:
     """The different medicines and prescriptions in a patient's window, on each day that changes it.
 

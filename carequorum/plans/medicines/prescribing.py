@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from carequorum.functions.dates import is_readable_date, year_number
 from carequorum.functions.text import milligrams
-from carequorum.operators.counting import count_by, count_distinct_by
-from carequorum.operators.joins import lookup_join, many_to_many_join, salted_join
+from carequorum.operators.counting import count_by
+from carequorum.operators.joins import counted_join, lookup_join, many_to_many_join, salted_join
 from carequorum.operators.periods import with_date_parts, with_year_month
 from carequorum.operators.ranking import top_k_per_group
-from carequorum.operators.skew import find_hot_keys
+from carequorum.operators.skew import find_hot_keys, per_key
 from carequorum.operators.voting import is_majority, plurality_winner, vote_tally
 from carequorum.sources.storage import materialize, write_table
 
@@ -25,6 +25,27 @@ def with_medicine(prescriptions: DataFrame) -> DataFrame:
     return prescriptions.where(F.isnotnull("medicine_id"))
 
 
+def medicines_given(uses: DataFrame, prescriptions: DataFrame) -> DataFrame:
+    """Each distinct row of ``uses`` with each ``medicine_id`` of its prescription.
+
+    ``n`` is the number of pairs that the row stands for, counting repeats on both sides.
+    """
+    lists = with_medicine(prescriptions).select("prescription_id", "medicine_id")
+    return counted_join(uses, lists, ["prescription_id"])
+
+
+def prescription_sizes(prescriptions: DataFrame) -> DataFrame:
+    """Each prescription's ``medicine_rows`` and ``distinct_medicines``, ignoring nulls."""
+
+    def sizes(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("prescription_id").agg(
+            F.count("medicine_id").alias("medicine_rows"),
+            F.count_distinct("medicine_id").alias("distinct_medicines"),
+        )
+
+    return per_key(prescriptions, find_hot_keys(prescriptions, ["prescription_id"]), sizes)
+
+
 def join_prescriptions(diagnoses: DataFrame, prescriptions: DataFrame) -> DataFrame:
     """Every diagnosis paired with every row of its prescription; unmatched rows vanish."""
     return many_to_many_join(diagnoses, prescriptions, ["prescription_id"])
@@ -54,9 +75,7 @@ def largest_prescriptions_per_month(
     """Each month's ``top`` prescriptions by their number of different medicines."""
     rows = with_year_month(diagnoses, "diag_date", drop_undated=True)
     use = ["year_month", "prescription_id"]
-    sizes = count_distinct_by(
-        with_medicine(prescriptions), ["prescription_id"], "medicine_id", "distinct_medicines"
-    )
+    sizes = prescription_sizes(with_medicine(prescriptions)).drop("medicine_rows")
     candidates = rows.select(*use).distinct().join(sizes, "prescription_id")
     largest = top_k_per_group(
         candidates, ["year_month"], "distinct_medicines", ["prescription_id"], top, "size_rank"
@@ -104,14 +123,9 @@ def treatment_consensus(diagnoses: DataFrame, prescriptions: DataFrame) -> DataF
     Each doctor votes for the medicine that they prescribed most often for the diagnosis.
     """
     habit = ["diagnosis", "doctor_id"]
-    uses = count_by(diagnoses.dropna(subset=habit), [*habit, "prescription_id"], "uses")
-    lists = count_by(with_medicine(prescriptions), ["prescription_id", "medicine_id"], "listed")
-    hot = find_hot_keys(diagnoses, ["prescription_id"])
-    histograms = (
-        salted_join(uses, lists, ["prescription_id"], hot=hot)
-        .groupBy(*habit, "medicine_id")
-        .agg(F.sum(F.col("uses") * F.col("listed")).alias("n"))
-    )
+    uses = diagnoses.select(*habit, "prescription_id").dropna()
+    given = medicines_given(uses, prescriptions)
+    histograms = given.groupBy(*habit, "medicine_id").agg(F.sum("n").alias("n"))
     votes = vote_tally(histograms, ["diagnosis"], "doctor_id", "medicine_id")
     return (
         plurality_winner(votes, ["diagnosis"], "medicine_id")

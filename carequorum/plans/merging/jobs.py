@@ -19,6 +19,7 @@ def patient_register_upsert(
     register.create(patients)
     for delivery in in_instalments(lines, runs):
         register.apply(delivery)
+    register.compact()
     return register.read()
 
 
@@ -31,6 +32,7 @@ def prescription_reissue_merge(
     store.create(prescriptions)
     for delivery in in_instalments(lines, runs):
         store.apply(delivery)
+    store.compact()
     return store.read()
 
 

@@ -55,6 +55,10 @@ class PatientRegister:
         self._table.append(delivered)
         self._table.compact_if_due()
 
+    def compact(self) -> None:
+        """Store the current rows as one Parquet folder, which needs no merging to read."""
+        self._table.compact()
+
     def read(self) -> DataFrame:
         """The current rows; ``outcome`` says if a patient was kept, updated or inserted."""
         outcome = (

@@ -45,6 +45,10 @@ class PrescriptionStore:
         self._table.append(PRESCRIPTION_FILE.parse(lines))
         self._table.compact_if_due()
 
+    def compact(self) -> None:
+        """Store the current rows as one Parquet folder, which needs no merging to read."""
+        self._table.compact()
+
     def read(self) -> DataFrame:
         """The current rows, with their ``origin``: stored or delivered."""
         origin = F.when(F.isnull("line_no"), "stored").otherwise("delivered")

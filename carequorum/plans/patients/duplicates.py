@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from carequorum.functions.text import folded
 from carequorum.operators.components import connected_components, link_members
 from carequorum.operators.counting import count_by
-from carequorum.operators.joins import many_to_many_join, salted_join
+from carequorum.operators.joins import lookup_join, many_to_many_join, salted_join
 from carequorum.operators.near_texts import near_pairs
 from carequorum.operators.periods import on_real_days
 from carequorum.sources.storage import materialize
@@ -19,16 +19,16 @@ def patient_name_near_matches(patients: DataFrame) -> DataFrame:
     """The pairs of ids with one birth date whose names are at most two edits apart."""
     born = on_real_days(patients, "date_of_birth")
     named = born.select("day", folded(F.col("patient_name")).alias("text"), "patient_id")
-    holders = materialize(named.dropna().distinct())
+    holders = materialize(named.where(F.isnotnull("text")).distinct())
 
     # Each different name is compared once, however many ids hold it.
-    names = count_by(holders, ["day", "text"])
+    names = materialize(count_by(holders, ["day", "text"]))
     shared = names.where(F.col("n") > 1).select(
         "day", "text", F.col("text").alias("other_text"), F.lit(0).alias("distance")
     )
     matches = materialize(near_pairs(names.drop("n"), "day").unionByName(shared))
 
-    halves = salted_join(holders, matches, ["day", "text"])
+    halves = materialize(lookup_join(holders, matches, ["day", "text"]))
     others = holders.toDF("day", "other_text", "other_id")
     return (
         many_to_many_join(halves, others, ["day", "other_text"])
@@ -50,7 +50,7 @@ def patient_identity_clusters(patients: DataFrame) -> DataFrame:
     clues = on_real_days(patients, "date_of_birth").select(
         "patient_id", "day", F.posexplode(traits).alias("trait", "value")
     )
-    links = link_members(clues.dropna(), ["day", "trait", "value"], "patient_id")
+    links = link_members(clues.dropna(), ["day", "trait", "value"], "day", "patient_id")
 
     linked = connected_components(links).withColumnRenamed("node", "patient_id")
     persons = linked.groupBy("component").agg(

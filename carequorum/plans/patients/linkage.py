@@ -8,7 +8,9 @@ part, so the links also cover people who were delivered under a new id.
 
 import math
 from collections.abc import Mapping
+from functools import reduce
 from itertools import combinations
+from operator import and_
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -42,8 +44,8 @@ def probabilistic_patient_linkage(
     """
     delivered_ids = materialize(_profiles(PATIENT_FILE.parse(patient_lines)))
     stored_ids = materialize(_profiles(patients))
-    delivered = delivered_ids.select(F.col("profile").alias("delivered")).distinct()
-    stored = stored_ids.select(F.col("profile").alias("stored")).distinct()
+    delivered = materialize(_numbered_profiles(delivered_ids, "delivered"))
+    stored = materialize(_numbered_profiles(stored_ids, "stored"))
 
     candidates = materialize(_compared(_candidate_pairs(delivered, stored)))
     all_pairs = delivered.count() * stored.count()
@@ -65,7 +67,7 @@ def probabilistic_patient_linkage(
 
 
 def _profiles(patients: DataFrame) -> DataFrame:
-    """Distinct rows ``(patient_id, profile)``. Unknown fields of a profile are empty texts."""
+    """Rows ``(patient_id, profile)``. Unknown fields of a profile are empty texts."""
     cleaned = patients.select(
         "patient_id",
         normal_form(F.col("patient_name")).alias("name"),
@@ -78,19 +80,24 @@ def _profiles(patients: DataFrame) -> DataFrame:
         "address",
         "birth_date",
     )
-    return cleaned.select("patient_id", profile.alias("profile")).distinct()
+    return cleaned.select("patient_id", profile.alias("profile"))
 
 
-def _with_keys(profiles: DataFrame) -> DataFrame:
-    """One row per profile and combination of two or more of its known fields."""
-    profile = profiles[0]
-    values = {name: F.nullif(profile[name], F.lit("")) for name in FIELDS}
-    keys = []
-    for size in range(2, len(FIELDS) + 1):
-        for names in combinations(FIELDS, size):
-            chosen = [values[name] for name in names]
-            keys.append(F.when(F.isnotnull(F.concat(*chosen)), F.xxhash64(F.lit(len(keys)), *chosen)))
-    return profiles.withColumn("key", F.explode(F.array(*keys))).where(F.isnotnull("key"))
+def _numbered_profiles(profiles: DataFrame, side: str) -> DataFrame:
+    """The different profiles, in the column ``side``, each with a number of its own."""
+    different = profiles.select(F.col("profile").alias(side)).distinct()
+    return different.withColumn(f"{side}_no", F.monotonically_increasing_id())
+
+
+def _keys(profiles: DataFrame, side: str) -> DataFrame:
+    """Each profile's number with a hash of every combination of two or more known fields."""
+    known = [F.nullif(F.col(side)[name], F.lit("")) for name in FIELDS]
+    chosen = (some for size in range(2, len(known) + 1) for some in combinations(known, size))
+    keys = (
+        F.when(reduce(and_, map(F.isnotnull, values)), F.xxhash64(F.lit(number), *values))
+        for number, values in enumerate(chosen)
+    )
+    return profiles.select(f"{side}_no", F.explode(F.array(*keys)).alias("key")).dropna()
 
 
 def _candidate_pairs(delivered: DataFrame, stored: DataFrame) -> DataFrame:
@@ -99,11 +106,11 @@ def _candidate_pairs(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     Where two fields are too common, as with a stand-in birth date, a third must agree as well. All
     four always identify, since equal profiles are one row here.
     """
-    stored_keys = _with_keys(stored)
-    sizes = count_by(stored_keys, ["key"])
-    common = sizes.where(F.col("n") > _IDENTIFYING_PROFILES).drop("n")
+    stored_keys = _keys(stored, "stored")
+    common = count_by(stored_keys, ["key"]).where(F.col("n") > _IDENTIFYING_PROFILES).drop("n")
     identifying = lookup_join(stored_keys, materialize(common), ["key"], "anti")
-    return _with_keys(delivered).join(identifying, "key").drop("key").distinct()
+    numbers = _keys(delivered, "delivered").join(identifying, "key").drop("key").distinct()
+    return numbers.join(delivered, "delivered_no").join(stored, "stored_no")
 
 
 def _random_pairs(delivered: DataFrame, stored: DataFrame, all_pairs: int) -> DataFrame:

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from carequorum.operators.counting import count_by
 from carequorum.operators.periods import on_real_days
-from carequorum.operators.ranking import joined_in_order, sort_by_key
+from carequorum.operators.ranking import joined_in_order
 from carequorum.operators.sessions import with_sessions
-from carequorum.operators.skew import find_hot_keys, per_key
+from carequorum.operators.skew import find_hot_keys
 from carequorum.sources.storage import write_table
 
 EPISODE_GAP_DAYS = 30
@@ -18,24 +18,33 @@ def patient_history_lines(diagnoses: DataFrame, output_dir: str) -> DataFrame:
 
     Entries are ordered as text and repeats stay.
     """
-    entries = diagnoses.select("patient_id", "diag_date", "diagnosis").dropna()
-    histories = per_key(entries, find_hot_keys(diagnoses, ["patient_id"]), _histories)
-    return write_table(sort_by_key(histories, ["patient_id"]), output_dir)
-
-
-def _histories(entries: DataFrame) -> DataFrame:
-    # Copies are counted and each date is written out on its own. The task that finishes a very long
-    # history thus receives one piece per date instead of every row.
-    copies = count_by(entries, entries.columns, "entry_count")
-    entry = F.concat_ws(",", "diag_date", "diagnosis")
-    repeats = F.repeat(F.concat(F.lit(";"), entry), (F.col("entry_count") - 1).cast("int"))
-    dates = copies.groupBy("patient_id", "diag_date").agg(
-        F.sum("entry_count").alias("entry_count"),
-        joined_in_order(["diagnosis"], F.concat(entry, repeats)).alias("history"),
+    pieces = diagnoses.dropna(subset=["diag_date", "diagnosis"]).select(
+        "patient_id",
+        "diag_date",
+        F.lit(1).alias("entry_count"),
+        F.concat_ws(",", "diag_date", "diagnosis").alias("text"),
     )
-    return dates.groupBy("patient_id").agg(
-        F.sum("entry_count").alias("entry_count"),
-        joined_in_order(["diag_date"], F.col("history")).alias("history"),
+    if hot := find_hot_keys(diagnoses, ["patient_id"]):
+        pieces = pieces.where(~hot.matches).unionByName(_whole_dates(pieces.where(hot.matches)))
+    histories = (
+        pieces.repartitionByRange("patient_id")
+        .groupBy("patient_id")
+        .agg(
+            F.sum("entry_count").alias("entry_count"),
+            joined_in_order(["diag_date"], F.col("text")).alias("history"),
+        )
+        .sortWithinPartitions("patient_id")
+    )
+    return write_table(histories, output_dir)
+
+
+def _whole_dates(pieces: DataFrame) -> DataFrame:
+    """Merge entries into one piece per date, so that no task gathers a long history row by row."""
+    copies = count_by(pieces, ["patient_id", "diag_date", "text"])
+    repeats = F.repeat(F.concat(F.lit(";"), "text"), (F.col("n") - 1).cast("int"))
+    return copies.groupBy("patient_id", "diag_date").agg(
+        F.sum("n").alias("entry_count"),
+        joined_in_order(["text"], F.concat("text", repeats)).alias("text"),
     )
 
 
@@ -47,6 +56,6 @@ def patient_care_episodes(diagnoses: DataFrame, max_gap_days: int = EPISODE_GAP_
     return visits.groupBy(*course, F.col("session_no").alias("episode_no")).agg(
         F.min("day").alias("start_date"),
         F.max("day").alias("end_date"),
-        F.count_distinct("day").alias("visit_days"),
+        (F.max("day_no") - F.min("day_no") + 1).cast("long").alias("visit_days"),
         F.count_distinct("doctor_id").alias("doctor_count"),
     )

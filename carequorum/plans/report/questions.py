@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from carequorum.operators.counting import count_by, count_rows, count_values_by
 from carequorum.operators.periods import filter_year
 from carequorum.operators.ranking import top_k
+from carequorum.plans.medicines.prescribing import prescription_sizes
 
 COHORT_YEAR = 1999
 VISIT_YEAR = 2024
@@ -42,11 +43,7 @@ def prescription_day_medicine_counts(
     diagnoses: DataFrame, prescriptions: DataFrame, year: int = VISIT_YEAR
 ) -> DataFrame:
     """The counts behind the largest prescription, for every date and prescription of ``year``."""
-    lists = prescriptions.groupBy("prescription_id").agg(
-        F.count("medicine_id").alias("medicine_rows"),
-        F.count_distinct("medicine_id").alias("distinct_medicines"),
-    )
-    return _medicine_counts(diagnoses, lists, year).select(
+    return _medicine_counts(diagnoses, prescription_sizes(prescriptions), year).select(
         "diag_date", "prescription_id", "diagnosis_rows", "medicine_count", "distinct_medicines"
     )
 

@@ -92,7 +92,7 @@ def _both_readings(
     cohort, busiest, largest = QUESTIONS
     no_date = F.lit(None).cast("string")
     plainly_born = F.count_if(year_text(F.col("date_of_birth")) == str(cohort_year))
-    births = filter_year(patients, "date_of_birth", cohort_year).agg(
+    births = _lines_of_year(patients, "date_of_birth", cohort_year).agg(
         F.array(_answer(cohort, no_date, F.count("*"), no_date, plainly_born)).alias("answers")
     )
 
@@ -108,6 +108,11 @@ def _both_readings(
     return births.unionByName(days).select(F.inline("answers"))
 
 
+def _lines_of_year(lines: DataFrame, date_column: str, year: int) -> DataFrame:
+    # Spark moves the search ahead of the parsing, unless a strict load has to check every line.
+    return filter_year(lines.where(F.col("line").contains(f"{year}-")), date_column, year)
+
+
 def _answer(question: str, *values: Column) -> Column:
     names = ("numeric_date", "numeric_count", "text_date", "text_count")
     named = (value.alias(name) for name, value in zip(names, values, strict=True))
@@ -120,7 +125,7 @@ def _daily_counts(prescriptions: DataFrame, diagnoses: DataFrame, year: int) ->
     A count is null where the date is no candidate. Both sides are counted per spelling of an id and
     joined on its number, since ids that are equal as text are equal as numbers too.
     """
-    of_year = filter_year(diagnoses, "diag_date", year)
+    of_year = _lines_of_year(diagnoses, "diag_date", year)
     uses = count_by(
         of_year.withColumn("used_as", DIAGNOSIS_FILE.as_written("prescription_id")),
         ["prescription_id", "diag_date", "used_as"],

@@ -18,9 +18,9 @@ from carequorum.sources.filesystem import create_marker, list_names, size_in_byt
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
 
-# Changes are folded into a new snapshot once they reach this share of the current one's size, or
+# Changes are folded into a new snapshot once they exceed this share of the current one's size, or
 # this number. Rewriting then costs a bounded multiple of what was delivered.
-_COMPACT_AT_SHARE = 0.25
+_COMPACT_AT_SHARE = 0.5
 _COMPACT_AT_COMMITS = 200
 
 
@@ -83,14 +83,18 @@ class VersionedTable:
         """Add changes, and return them as stored."""
         return self._write(changes, _CHANGES, label)
 
+    def compact(self) -> None:
+        """Write the current rows as one snapshot, unless they are one already."""
+        _, changes = self._live_folders()
+        if changes:
+            self.replace(self.read())
+
     def compact_if_due(self) -> None:
-        """Write the merged rows as a new snapshot once merging on every read costs too much."""
+        """Compact once merging the changes on every read costs too much."""
         snapshot, changes = self._live_folders()
-        is_due = len(changes) >= _COMPACT_AT_COMMITS or (
-            len(changes) > 1 and self._size(changes) > _COMPACT_AT_SHARE * self._size(snapshot)
-        )
-        if is_due:
-            self.replace(self.read())
+        sizes = [size_in_bytes(self._spark, folder) for folder in snapshot + changes]
+        if len(sizes) > _COMPACT_AT_COMMITS or sum(sizes[1:]) > _COMPACT_AT_SHARE * sum(sizes[:1]):
+            self.compact()
 
     def _commits(self) -> list[_Commit]:
         names = list_names(self._spark, f"{self._path}/_commits")
@@ -111,9 +115,6 @@ class VersionedTable:
     def _scan(self, folders: list[str]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*folders)
 
-    def _size(self, folders: list[str]) -> int:
-        return sum(size_in_bytes(self._spark, folder) for folder in folders)
-
     def _write(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
         if label and (stored := self.written_as(label)) is not None:
             return stored

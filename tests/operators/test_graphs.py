@@ -1,3 +1,4 @@
+import datetime
 import random
 from collections import defaultdict
 
@@ -31,10 +32,14 @@ def test_nodes_may_be_texts(spark):
     assert groups_of(connected_components(edges)) == [["", "b", "é"], ["x", "y"]]
 
 
-def test_a_group_is_linked_with_one_edge_per_member(spark, either_plan):
-    rows = [("big", member) for member in range(50)] * 2 + [("alone", 99)]
-    edges = link_members(frame(spark, "name string, member long", rows), ["name"], "member")
-    assert rows_of(edges) == [(member, 0) for member in range(1, 50)]
+def test_members_on_close_days_are_connected_without_listing_their_pairs(spark, either_plan):
+    days = {1: range(0, 200), 4: range(200, 203), 8: range(300, 400), 20: [500]}
+    rows = [("a", datetime.date(2024, 1, day), n) for day, members in days.items() for n in members]
+    rows += [("b", datetime.date(2024, 1, 1), 600)]
+    df = frame(spark, "name string, day date, member long", rows * 2)
+    edges = rows_of(link_members(df, ["name"], "day", "member", max_gap_days=3))
+    assert len(edges) < 2 * len(rows)
+    assert brute_force.components([], edges) == {frozenset(range(203)), frozenset(range(300, 400))}
 
 
 def test_page_rank_with_a_cycle_a_dead_end_and_an_isolated_node(spark):

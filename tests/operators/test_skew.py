@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from carequorum.operators.counting import count_by
 from carequorum.operators.joins import (
+    counted_join,
     lookup_join,
     many_to_many_join,
     restrict_to_values,
@@ -57,6 +58,13 @@ def test_keys_may_be_hot_on_either_side_or_both(spark, large_scale_plans):
     assert rows_of(many_to_many_join(left, right, ["key"])) == rows_of(left.join(right, "key"))
 
 
+def test_a_counted_join_equals_counting_the_joined_rows(spark, either_plan):
+    left = frame(spark, "key long, a int", [(k, n % 2) for n, k in enumerate([1, 2, 2] * 5 + [3, 4])])
+    right = frame(spark, "key long, b int", [(k, n % 3) for n, k in enumerate([1, 3] * 7 + [2, 4, 4])])
+    expected = count_by(left.join(right, "key"), ["key", "a", "b"])
+    assert rows_of(counted_join(left, right, ["key"])) == rows_of(expected)
+
+
 def test_a_hot_key_is_spread_over_the_tasks(spark, shuffles_only, skewed):
     lookup = spark.range(ROWS).toDF("key")
     assert largest_task_share(skewed.join(lookup, "key")) > 1 / 3
@@ -95,5 +103,7 @@ def test_a_session_ends_only_after_more_than_the_gap(spark, either_plan):
 
     rows = [("a", day(n)) for n in (1, 1, 4, 8, 8, 9, 20)] + [("b", day(5))]
     sessions = with_sessions(frame(spark, "key string, day date", rows), ["key"], "day", 3)
-    expected = [(1, day(1))] * 3 + [(2, day(8))] * 3 + [(3, day(20)), (1, day(5))]
-    assert rows_of(sessions) == [row + session for row, session in zip(rows, expected)]
+    numbers = [(1, 1), (1, 1), (1, 2), (2, 3), (2, 3), (2, 4), (3, 5), (1, 1)]
+    found = rows_of(sessions)
+    assert [row[:4] for row in found] == [row + pair for row, pair in zip(rows, numbers)]
+    assert len({row[4] for row in found}) == len({(row[0], row[2], row[4]) for row in found}) == 4
