@@ -57,28 +57,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Nodes are numbers or texts. A component is named after an arbitrary one of its nodes.
     """
-    edges = materialize(edges.dropna().distinct())
     levels = []
-    while True:
+    while not levels or not edges.isEmpty():
+        local = _local_roots(materialize(edges.dropna().distinct()), seed=len(levels))
         # A node occurs once per block, so this window stays small even for a hub.
         smallest_root = F.min("root").over(Window.partitionBy("node"))
-        roots = materialize(_local_roots(edges, len(levels)).withColumn("component", smallest_root))
+        roots = materialize(local.withColumn("component", smallest_root).distinct())
         is_chosen = F.col("root") == F.col("component")
-        levels.append(roots.where(is_chosen).select("node", "component").distinct())
+        levels.append(roots.where(is_chosen).select("node", "component"))
         edges = roots.where(~is_chosen).select("root", "component").toDF("src", "dst")
-        if edges.isEmpty():
-            break
-        edges = edges.distinct()
 
     components = levels.pop()
     for level in reversed(levels):
         merged = salted_join(level, components.toDF("component", "parent"), ["component"], "left")
         components = merged.select("node", F.coalesce("parent", "component").alias("component"))
-    return components
+    return materialize(components) if levels else components
 
 
 def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
-    block_edges = BLOCK_EDGES.of(edges.sparkSession)
+    blocks = 1 + edges.count() // BLOCK_EDGES.of(edges.sparkSession)
     node_type = edges.schema["src"].dataType.simpleString()
     ends = [
         F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
@@ -89,26 +86,14 @@ def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
         edges.select(F.greatest(*ends).alias("src"), F.least(*ends).alias("dst"))
         .select("src.*", "dst.*")
         .toDF("src_rank", "src", "dst_rank", "dst")
-        .repartitionByRange("src_rank", "dst_rank")
-        .sortWithinPartitions("src_rank", "dst_rank")
-        .mapInPandas(
-            lambda batches: map(_block_roots, _blocks(batches, block_edges)),
-            f"node {node_type}, root {node_type}",
-        )
+        .repartitionByRange(blocks, "src_rank", "dst_rank")
+        .mapInPandas(_partition_roots, f"node {node_type}, root {node_type}")
     )
 
 
-def _blocks(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
-    pending, held = [], 0
-    for batch in batches:
-        for start in range(0, len(batch), size):
-            pending.append(batch.iloc[start : start + size])
-            held += len(pending[-1])
-            if held >= size:
-                yield pd.concat(pending)
-                pending, held = [], 0
-    if pending:
-        yield pd.concat(pending)
+def _partition_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    if block := list(batches):
+        yield _block_roots(pd.concat(block))
 
 
 def _block_roots(block: pd.DataFrame) -> pd.DataFrame:

@@ -60,8 +60,8 @@ def near_pairs(texts: DataFrame, block: str) -> DataFrame:
     ``texts`` holds distinct, non-null rows ``(block, text)``. Signatures only pay off in crowded
     blocks; the few texts of the others are compared directly.
     """
-    sizes = count_by(texts, [block])
-    crowded = materialize(sizes.where(F.col("n") > PAIR_BLOCK_SIZE.of(texts.sparkSession)).drop("n"))
+    is_crowded = F.col("n") > PAIR_BLOCK_SIZE.of(texts.sparkSession)
+    crowded = materialize(count_by(texts, [block]).where(is_crowded).drop("n"))
 
     sparse = lookup_join(texts, crowded, [block], "anti")
     pairs = _verified(sparse, sparse, [block])

@@ -1,14 +1,21 @@
-"""Weighted PageRank by repeated joins."""
+"""Weighted PageRank by repeated joins.
 
+Steps run in passes. Each pass is one query, so its steps share one shuffle of the edges, and its
+result is stored, which cuts the lineage. The next pass starts from the best mix of the last one's
+steps (reduced rank extrapolation), which about halves the number of steps.
+"""
+
+from itertools import combinations_with_replacement
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carequorum.operators.joins import salted_join
+from carequorum.operators.joins import lookup_join
 from carequorum.operators.skew import HotKeys, find_hot_keys
 from carequorum.sources.storage import materialize
 
-# Steps that share one query plan also share one shuffle of the edges.
-_STEPS_PER_PASS = 10
+_STEPS = 6
 _MAX_PASSES = 100
 
 
@@ -23,67 +30,90 @@ def page_rank(
     A link end that is not among ``nodes`` is a relay: it gets no score and passes on all it
     receives. One relay with a + b links stands in for the a * b links between two groups.
     """
-    hot = find_hot_keys(links, ["src"])
-    edges = materialize(_edges(nodes, links, damping, hot))
-    scores = edges.where("is_own").select("src", F.col("is_ranked").cast("double").alias("score"))
-    total, teleport = 1.0, 1 - damping
+    vertices = materialize(_vertices(nodes, links))
+    edges = materialize(_edges(vertices, links, damping))
+    hot = find_hot_keys(edges, ["src"])
+    edges = hot.spread(edges, "slice", by=["dst"])
 
+    # Every node gets 1 plus what flows in. Dead ends and random jumps add the same amount to all
+    # nodes, so they only change the scale, which the final division removes.
+    scores = vertices.select(F.col("id").alias("src"), F.lit(1.0).alias("score_0"))
+    last = F.col(f"score_{_STEPS}")
     for _ in range(_MAX_PASSES):
-        scores = scores.select("src", (F.col("score") / total).alias("score"))
-        for _ in range(_STEPS_PER_PASS):
-            scores = _step(edges, scores, teleport, hot)
+        for step in range(_STEPS):
+            scores = _step(edges, scores, step, hot)
         scores = materialize(scores)
+        mix = _best_mix(scores, tolerance)
+        if mix is None:
+            ranked = vertices.where("is_ranked").join(scores, F.col("id") == F.col("src"))
+            return ranked.select("node", (last / ranked.agg(F.sum(last)).scalar()).alias("score"))
+        mixed = sum(F.col(f"score_{step}") * weight for step, weight in enumerate(mix, 1))
+        scores = scores.select("src", mixed.alias("score_0"))
+    raise RuntimeError(f"PageRank did not converge in {_MAX_PASSES * _STEPS} steps.")
 
-        ranked = scores.where("is_ranked")
-        count, mass, stranded, moved = ranked.agg(
-            F.count("*"),
-            F.sum("score"),
-            F.sum(F.when(F.col("is_dead_end"), F.col("score")).otherwise(0.0)),
-            F.sum(F.abs(F.col("score") - F.col("previous"))),
-        ).first()
-        if count == 0 or moved <= tolerance * mass:
-            return ranked.select(F.col("src").alias("node"), (F.col("score") / mass).alias("score"))
-        # Scores are kept at a mean of 1. What dead ends hand to everyone is fixed for each pass.
-        total, teleport = mass / count, 1 - damping + damping * stranded / mass
-    raise RuntimeError(f"PageRank did not converge in {_MAX_PASSES * _STEPS_PER_PASS} steps.")
-
-
-def _edges(nodes: DataFrame, links: DataFrame, damping: float, hot: HotKeys) -> DataFrame:
-    """Links as shares of their source's score, plus one edge from each node to itself.
-
-    That own edge carries no score. It keeps nodes without incoming links alive and hands their
-    flags and previous score through each step, which saves a second join.
-    """
-    sources = (
-        nodes.select(F.col("node").alias("src"), F.lit(True).alias("is_ranked"))
-        .unionByName(links.withColumn("is_ranked", F.lit(False)), allowMissingColumns=True)
-        .groupBy("src")
+
+def _vertices(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Nodes and relays, each with a numeric ``id`` and its ``outgoing`` weight."""
+    sources = links.select(F.col("src").alias("node"), "weight", F.lit(False).alias("is_ranked"))
+    return (
+        nodes.withColumn("is_ranked", F.lit(True))
+        .unionByName(sources, allowMissingColumns=True)
+        .groupBy("node")
         .agg(F.max("is_ranked").alias("is_ranked"), F.sum("weight").alias("outgoing"))
+        .withColumn("id", F.monotonically_increasing_id())
     )
+
+
+def _edges(vertices: DataFrame, links: DataFrame, damping: float) -> DataFrame:
+    """Links as shares of their source's score, plus one edge from each vertex to itself.
+
+    Only that own edge has a ``base`` score. It keeps vertices without incoming links alive and
+    hands their earlier scores through each step, which saves a second join.
+    """
     passed_on = F.when(F.col("is_ranked"), damping).otherwise(1.0)
-    shares = salted_join(links, sources, ["src"], hot=hot).select(
-        "src", "dst", (passed_on * F.col("weight") / F.col("outgoing")).alias("share")
+    shares = lookup_join(links.withColumnRenamed("src", "node"), vertices, ["node"]).select(
+        F.col("id").alias("src"),
+        F.col("dst").alias("node"),
+        (passed_on * F.col("weight") / F.col("outgoing")).alias("share"),
     )
-    own = sources.select(
-        "src",
-        F.col("src").alias("dst"),
-        F.lit(0.0).alias("share"),
-        F.lit(True).alias("is_own"),
-        "is_ranked",
-        F.isnull("outgoing").alias("is_dead_end"),
+    targets = vertices.select("node", F.col("id").alias("dst"))
+    own = vertices.select("id", "id", F.lit(0.0), F.col("is_ranked").cast("double"))
+    return own.toDF("src", "dst", "share", "base").unionByName(
+        lookup_join(shares, targets, ["node"]).drop("node"), allowMissingColumns=True
     )
-    return own.unionByName(shares, allowMissingColumns=True)
 
 
-def _step(edges: DataFrame, scores: DataFrame, teleport: float, hot: HotKeys) -> DataFrame:
-    received = F.col("share") * F.col("score") + F.when(F.col("is_ranked"), teleport).otherwise(0.0)
+def _step(edges: DataFrame, scores: DataFrame, step: int, hot: HotKeys) -> DataFrame:
+    """Add the scores after one more step to the columns ``score_0`` to ``score_<step>``."""
+    earlier = [f"score_{number}" for number in range(step + 1)]
+    is_own = F.isnotnull("base")
+    received = F.col("share") * F.col(earlier[-1]) + F.zeroifnull("base")
     return (
-        salted_join(edges, scores.select("src", "score"), ["src"], hot=hot)
+        edges.join(hot.replicate(scores, "slice"), ["src", "slice"])
         .groupBy(F.col("dst").alias("src"))
         .agg(
-            F.sum(received).alias("score"),
-            F.max(F.when(F.col("is_own"), F.col("score"))).alias("previous"),
-            F.max("is_ranked").alias("is_ranked"),
-            F.max("is_dead_end").alias("is_dead_end"),
+            *(F.max(F.when(is_own, F.col(name))).alias(name) for name in earlier),
+            F.sum(received).alias(f"score_{step + 1}"),
         )
     )
+
+
+def _best_mix(scores: DataFrame, tolerance: float) -> list[float] | None:
+    """The mix of a pass's steps that a further step would move least; none once converged."""
+    after = [F.col(f"score_{step}") for step in range(_STEPS + 1)]
+    moves = [later - earlier for earlier, later in zip(after, after[1:])]
+    pairs = list(combinations_with_replacement(range(_STEPS), 2))
+    # Measured relative to the scores, every step shrinks the move, so the mix cannot stall.
+    scale = F.greatest(after[-1], F.lit(1.0))
+    moved, *products = scores.agg(
+        F.try_divide(F.sum(F.abs(moves[-1])), F.sum(F.abs(after[-1]))),
+        *(F.sum(moves[i] * moves[j] / scale) for i, j in pairs),
+    ).first()
+    if (moved or 0.0) <= tolerance:
+        return None
+
+    gram = np.empty((_STEPS, _STEPS))
+    for (i, j), product in zip(pairs, products):
+        gram[i, j] = gram[j, i] = product
+    weights = np.linalg.solve(gram + 1e-12 * np.diag(gram.diagonal()), np.ones(_STEPS))
+    return (weights / weights.sum()).tolist()

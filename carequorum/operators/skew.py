@@ -31,13 +31,15 @@ class HotKeys:
         """Whether a row has one of the keys."""
         return F.xxhash64(*self.columns).isin(*self.hashes) if self else F.lit(False)
 
-    def spread(self, df: DataFrame, salt: str) -> DataFrame:
+    def spread(self, df: DataFrame, salt: str, by: Sequence[str] = ()) -> DataFrame:
         """Deal the rows of hot keys into slices, numbered in the column ``salt``.
 
-        The slice follows from the row and its input partition rather than from a random number,
-        so a retried task routes its rows as before and exact copies still part ways.
+        The slice is a hash rather than a random number, so a retried task routes its rows as
+        before. Unless ``by`` names the columns to hash, these are all of them and the input
+        partition, so that even exact copies part ways.
         """
-        own_slice = F.pmod(F.hash(*df.columns, F.spark_partition_id()), F.lit(self.slices))
+        digest = F.hash(*by) if by else F.hash(*df.columns, F.spark_partition_id())
+        own_slice = F.pmod(digest, F.lit(self.slices))
         return df.withColumn(salt, F.when(self.matches, own_slice).otherwise(0))
 
     def replicate(self, df: DataFrame, salt: str) -> DataFrame:

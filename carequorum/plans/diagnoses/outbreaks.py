@@ -7,7 +7,6 @@ from carequorum.operators.components import connected_components, link_members
 from carequorum.operators.counting import count_by, count_distinct_by
 from carequorum.operators.joins import salted_join
 from carequorum.operators.sessions import with_sessions
-from carequorum.operators.skew import find_hot_keys
 from carequorum.plans.diagnoses.over_time import dated_cases
 from carequorum.sources.storage import materialize
 

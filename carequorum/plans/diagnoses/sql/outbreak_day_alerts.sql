@@ -7,7 +7,8 @@ WITH days AS (
 SELECT today.*, CAST(coalesce(sum(earlier.case_count), 0) AS BIGINT) AS baseline_cases
 FROM days today
 LEFT JOIN days earlier
-    ON earlier.diagnosis = today.diagnosis AND today.alert_date - earlier.alert_date BETWEEN 1 AND 28
+    ON earlier.diagnosis = today.diagnosis
+        AND today.alert_date - earlier.alert_date BETWEEN 1 AND 28
 WHERE today.case_count >= 3
 GROUP BY ALL
 HAVING 28 * today.case_count > 3 * baseline_cases

@@ -17,7 +17,9 @@ GROUPS = 8
 _SLOTS = 512
 
 
-def doctor_case_mix_clusters(diagnoses: DataFrame, groups: int = GROUPS, seed: int = 0) -> DataFrame:
+def doctor_case_mix_clusters(
+    diagnoses: DataFrame, groups: int = GROUPS, seed: int = 0
+) -> DataFrame:
     """Each doctor's k-means group and their exact Euclidean ``distance`` from its mean profile.
 
     A profile gives every diagnosis its share of the doctor's rows.

@@ -34,22 +34,12 @@ def doctor_volume_forecast(
     history = days.where(F.col("day") < first_day)
     weekday_share, season = _network_patterns(history)
 
-    age = F.datediff(F.lit(first_day), "day")
-    doctors = history.groupBy("doctor_id").agg(
-        F.max("day").alias("last_seen"),
-        F.sum("n").alias("rows"),
-        F.array(*(F.sum(F.when(F.weekday("day") == w, F.col("n"))) for w in range(7))).alias("week"),
-        # The divisor is the weight of all days since the doctor's first, idle ones included.
-        (
-            F.sum(F.pow(_DAILY_DECAY, age - 1) * F.col("n") / season)
-            / ((1 - F.pow(_DAILY_DECAY, F.max(age))) / (1 - _DAILY_DECAY))
-        ).alias("level"),
-    )
-
-    own_rows = F.zeroifnull(F.get("week", F.weekday("day")))
-    rhythm = 7 * (own_rows + _RHYTHM_PRIOR_ROWS * weekday_share) / (F.col("rows") + _RHYTHM_PRIOR_ROWS)
+    own_rows = F.zeroifnull(F.get("rows_by_weekday", F.weekday("day")))
+    blended_rows = own_rows + _RHYTHM_PRIOR_ROWS * weekday_share
+    rhythm = 7 * blended_rows / (F.col("rows") + _RHYTHM_PRIOR_ROWS)
     return (
-        doctors.where(F.col("last_seen") >= F.add_months(F.lit(first_day), -12))
+        _doctor_patterns(history, season, first_day)
+        .where(F.col("last_seen") >= F.add_months(F.lit(first_day), -12))
         .withColumn("day", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
         .select("doctor_id", "day", (F.col("level") * rhythm * season).alias("predicted_count"))
         .join(days.where(F.col("day").between(first_day, last_day)), ["doctor_id", "day"], "left")
@@ -62,6 +52,21 @@ def doctor_volume_forecast(
     )
 
 
+def _doctor_patterns(history: DataFrame, season: Column, today: datetime.date) -> DataFrame:
+    """Per doctor: their rows by weekday, and their recent daily ``level`` out of season."""
+    age = F.datediff(F.lit(today), "day")
+    weighted_rows = F.sum(F.pow(_DAILY_DECAY, age - 1) * F.col("n") / season)
+    # All days since the doctor's first one count, also those without rows.
+    weighted_days = (1 - F.pow(_DAILY_DECAY, F.max(age))) / (1 - _DAILY_DECAY)
+    by_weekday = (F.sum(F.when(F.weekday("day") == number, F.col("n"))) for number in range(7))
+    return history.groupBy("doctor_id").agg(
+        F.max("day").alias("last_seen"),
+        F.sum("n").alias("rows"),
+        F.array(*by_weekday).alias("rows_by_weekday"),
+        (weighted_rows / weighted_days).alias("level"),
+    )
+
+
 def _network_patterns(history: DataFrame) -> tuple[Column, Column]:
     """Expressions over ``day``: its weekday's share of a week, and its month's seasonal factor."""
     totals = history.groupBy("day").agg(F.sum("n").alias("n"))

@@ -83,7 +83,9 @@ def _candidates(diagnoses: DataFrame, early_days: int) -> DataFrame:
 
     final_votes = tally(histograms, ["month"])
     previous_votes = final_votes.select(
-        F.add_months("month", 1).alias("month"), "diagnosis", vote_share.alias("previous_vote_share")
+        F.add_months("month", 1).alias("month"),
+        "diagnosis",
+        vote_share.alias("previous_vote_share"),
     )
     outcomes = filter_majority(final_votes, "votes", "doctor_count").select(
         "month", F.col("diagnosis").alias("actual_diagnosis")

@@ -1,5 +1,7 @@
 SELECT year_month,
-       CAST(row_number() OVER (PARTITION BY year_month ORDER BY count(*) DESC, medicine_id) AS INTEGER)
+       CAST(row_number() OVER (
+           PARTITION BY year_month ORDER BY count(*) DESC, medicine_id
+       ) AS INTEGER)
            AS demand_rank,
        diagnosis, medicine_id,
        count(*) AS medicine_rows,

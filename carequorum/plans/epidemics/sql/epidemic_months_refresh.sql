@@ -5,7 +5,9 @@ WITH later_ballots AS (
         UNION ALL SELECT year_month, doctor_id, diagnosis FROM good_diagnosis_lines
     )
     GROUP BY year_month, doctor_id, diagnosis
-    QUALIFY row_number() OVER (PARTITION BY year_month, doctor_id ORDER BY count(*) DESC, diagnosis) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY year_month, doctor_id ORDER BY count(*) DESC, diagnosis
+    ) = 1
 ), later_epidemics AS (
     SELECT year_month, diagnosis FROM later_ballots
     GROUP BY year_month, diagnosis

@@ -3,7 +3,9 @@ WITH window_ballots AS (
     FROM (SELECT *, unnest(range(28)) AS ahead FROM voting_rows)
     WHERE dayname(window_end) = 'Sunday'
     GROUP BY window_end, doctor_id, diagnosis
-    QUALIFY row_number() OVER (PARTITION BY window_end, doctor_id ORDER BY count(*) DESC, diagnosis) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY window_end, doctor_id ORDER BY count(*) DESC, diagnosis
+    ) = 1
 )
 SELECT window_end, diagnosis, count(*) AS votes,
        CAST(sum(count(*)) OVER (PARTITION BY window_end) AS BIGINT) AS doctor_count

@@ -22,7 +22,11 @@ def _archives(spark: SparkSession, data_dir: str) -> dict[FileLayout, DataFrame]
 
 
 def _load(
-    spark: SparkSession, layout: FileLayout, data_dir: str, output_dir: str | None, on_error: OnError
+    spark: SparkSession,
+    layout: FileLayout,
+    data_dir: str,
+    output_dir: str | None,
+    on_error: OnError,
 ) -> DataFrame:
     path = as_text_files(read_table(spark, data_dir, _ARCHIVES[layout]))
     return load_file(spark, layout, path, output_dir or scratch_path(spark), on_error)
@@ -49,7 +53,9 @@ def load_diagnoses(
     return _load(spark, DIAGNOSIS_FILE, data_dir, output_dir, on_error)
 
 
-def strict_load_gate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def strict_load_gate(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Account for every delivered line and publish only the files without a fatal one."""
     return rejects.strict_load_gate(_archives(spark, data_dir), output_dir or scratch_path(spark))
 

@@ -34,7 +34,7 @@ def strict_load_gate(files: Mapping[FileLayout, DataFrame], output_dir: str) ->
 
 def _account(layout: FileLayout, lines: DataFrame) -> DataFrame:
     is_fatal = F.isnotnull("reason") & ~F.col("is_stray")
-    return layout.judge(lines).agg(
+    return layout.classify(lines).agg(
         F.lit(layout.name).alias("file_name"),
         F.count("*").alias("line_count"),
         F.count_if(F.isnull("reason")).alias("well_formed_lines"),
@@ -47,7 +47,7 @@ def _account(layout: FileLayout, lines: DataFrame) -> DataFrame:
 
 def rejected_lines(layout: FileLayout, lines: DataFrame) -> DataFrame:
     """The lines that are not well-formed, each with the first ``reason`` that applies."""
-    rejected = layout.judge(lines).where(F.isnotnull("reason"))
+    rejected = layout.classify(lines).where(F.isnotnull("reason"))
     file_name = F.lit(layout.name).alias("file_name")
     return rejected.select(file_name, "line_no", "reason", "field_count", "line")
 

@@ -13,7 +13,8 @@ SELECT file_name, line_no,
        CASE WHEN line = '' THEN 'blank'
             WHEN NOT has_fields THEN 'field_count'
             WHEN NOT list_bool_and([
-                regexp_full_match(id, id_pattern) AND TRY_CAST(id AS BIGINT) IS NOT NULL FOR id IN ids
+                regexp_full_match(id, id_pattern) AND TRY_CAST(id AS BIGINT) IS NOT NULL
+                FOR id IN ids
             ]) THEN 'bad_id'
             ELSE 'bad_date' END AS reason,
        CAST(len(f) AS INTEGER) AS field_count,

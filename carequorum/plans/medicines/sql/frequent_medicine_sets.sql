@@ -8,7 +8,9 @@ WITH RECURSIVE members AS (
     SELECT prescription_id, list_append(ids, medicine_id)
     FROM contained JOIN members USING (prescription_id)
     WHERE medicine_id > ids[-1]
-    QUALIFY count(*) OVER (PARTITION BY ids, medicine_id) >= greatest(5, (SELECT n FROM total) / 1000)
+    QUALIFY count(*) OVER (
+        PARTITION BY ids, medicine_id
+    ) >= greatest(5, (SELECT n FROM total) / 1000)
 )
 SELECT array_to_string(ids, ',') AS medicines, CAST(len(ids) AS INTEGER) AS set_size,
        count(*) AS prescription_count, count(*) / (SELECT n FROM total) AS support

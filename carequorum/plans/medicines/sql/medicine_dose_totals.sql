@@ -5,7 +5,8 @@ WITH doses AS (
                ['amount', 'unit']
            ) AS mass,
            TRY_CAST(mass['amount'] AS DOUBLE)
-               * CASE lower(mass['unit']) WHEN 'g' THEN 1000 WHEN 'mg' THEN 1 WHEN 'mcg' THEN 0.001 END
+               * CASE lower(mass['unit']) WHEN 'g' THEN 1000 WHEN 'mg' THEN 1
+                   WHEN 'mcg' THEN 0.001 END
                AS mg
     FROM medicines
 )

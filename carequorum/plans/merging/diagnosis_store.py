@@ -9,7 +9,6 @@ from carequorum.operators.periods import with_year_month
 from carequorum.operators.rows import union_all
 from carequorum.sources.filesystem import create_folder
 from carequorum.sources.layouts import DIAGNOSIS_FILE
-from carequorum.sources.storage import materialize
 from carequorum.sources.tables import DIAGNOSES
 
 UNKNOWN_MONTH = "unknown"
@@ -43,11 +42,14 @@ class DiagnosisStore:
         Only the months of these records are read, and only those with a new one are written to.
         """
         create_folder(self._spark, self._path)
-        delivered = materialize(_by_month(DIAGNOSIS_FILE.parse(lines)).distinct())
-        held = restrict_to_values(self.read(), "year_month", delivered)
-        if fits_broadcast(delivered):
-            held = held.join(F.broadcast(delivered), _SCHEMA.names, "semi")
-        self._write(delivered.join(held.distinct(), _SCHEMA.names, "anti"), "append")
+        delivered = _by_month(DIAGNOSIS_FILE.parse(lines)).distinct().persist()
+        try:
+            held = restrict_to_values(self.read(), "year_month", delivered)
+            if fits_broadcast(delivered):
+                held = held.join(F.broadcast(delivered), _SCHEMA.names, "semi")
+            self._write(delivered.join(held.distinct(), _SCHEMA.names, "anti"), "append")
+        finally:
+            delivered.unpersist()
 
     def read(self) -> DataFrame:
         """All records with their ``year_month``."""
@@ -72,7 +74,5 @@ def monthly_growth(diagnoses: DataFrame, lines: DataFrame, store: DataFrame) ->
     counts = rows.groupBy("year_month").agg(
         *(F.count_if(F.col("source") == name).alias(name) for name in sources)
     )
-    appended = F.col("total_rows") - F.col("stored_rows")
-    return counts.select(
-        "year_month", "stored_rows", "delivered_lines", appended.alias("appended_rows"), "total_rows"
-    )
+    appended = (F.col("total_rows") - F.col("stored_rows")).alias("appended_rows")
+    return counts.select("year_month", "stored_rows", "delivered_lines", appended, "total_rows")

@@ -1,11 +1,15 @@
 WITH gaps AS (
     SELECT *,
-           real_day - lag(real_day) OVER (PARTITION BY patient_id, diagnosis ORDER BY real_day) AS gap
+           real_day - lag(real_day) OVER (
+               PARTITION BY patient_id, diagnosis ORDER BY real_day
+           ) AS gap
     FROM real_diagnoses
     WHERE diagnosis IS NOT NULL
 ), numbered AS (
     SELECT *,
-           1 + count(*) FILTER (gap > 30) OVER (PARTITION BY patient_id, diagnosis ORDER BY real_day)
+           1 + count(*) FILTER (gap > 30) OVER (
+               PARTITION BY patient_id, diagnosis ORDER BY real_day
+           )
                AS episode
     FROM gaps
 )

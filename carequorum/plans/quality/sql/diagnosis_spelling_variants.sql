@@ -1,6 +1,7 @@
 WITH spellings AS (
     SELECT diagnosis,
-           regexp_replace(trim(lower(nfc_normalize(diagnosis)), ' '), ' +', ' ', 'g') AS normal_form,
+           regexp_replace(trim(lower(nfc_normalize(diagnosis)), ' '), ' +', ' ', 'g')
+               AS normal_form,
            count(*) AS row_count
     FROM diagnoses
     GROUP BY diagnosis

@@ -1,7 +1,7 @@
 """The standard questions answered from raw lines, reading keys in two ways.
 
 The *numeric* reading compares years and ids as integers. The *text* reading compares them as
-written, so that ``007`` is not ``7``. Where the two disagree, the files spell a key in several ways.
+written, so that ``007`` is not ``7``. Where the two disagree, a key has several spellings.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -2,7 +2,9 @@ WITH line_ballots AS (
     SELECT year_month, f[2] AS doctor, diagnosis
     FROM good_diagnosis_lines
     GROUP BY year_month, doctor, diagnosis
-    QUALIFY row_number() OVER (PARTITION BY year_month, doctor ORDER BY count(*) DESC, diagnosis) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY year_month, doctor ORDER BY count(*) DESC, diagnosis
+    ) = 1
 ), line_epidemics AS (
     SELECT year_month, diagnosis FROM line_ballots
     GROUP BY year_month, diagnosis
@@ -19,7 +21,8 @@ WITH line_ballots AS (
            if(question = 'birth_cohort', CAST(n AS VARCHAR), coalesce(diag_date, '')) AS value
     FROM labels JOIN raw_answers USING (reading, question)
     UNION ALL
-    SELECT 7, 'q4', coalesce(string_agg(year_month || ',' || diagnosis, ';' ORDER BY year_month), '')
+    SELECT 7, 'q4',
+        coalesce(string_agg(year_month || ',' || diagnosis, ';' ORDER BY year_month), '')
     FROM line_epidemics
 )
 SELECT *, '>> [' || label || ': ' || value || ']' AS line FROM answers

@@ -54,7 +54,7 @@ def sql_view_answers(
     cohort_year: int = COHORT_YEAR,
     visit_year: int = VISIT_YEAR,
 ) -> DataFrame:
-    """Publish the views and answer through them, in three rows ``(label, diag_date, row_count)``."""
+    """Publish the views and answer through them, as rows ``(label, diag_date, row_count)``."""
     publish_views(patients, prescriptions, diagnoses, visit_year)
     statement = _ANSWERS.format(cohort_year=cohort_year, visit_year=visit_year)
     return diagnoses.sparkSession.sql(statement)

@@ -26,7 +26,7 @@ HOT_KEY_ROWS = Setting("spark.carequorum.hotKeyRows", 100_000)
 BROADCAST_BYTES = Setting("spark.carequorum.broadcastBytes", 32 * 1024 * 1024)
 
 # The number of graph edges that one task holds in memory at a time.
-BLOCK_EDGES = Setting("spark.carequorum.blockEdges", 1_000_000)
+BLOCK_EDGES = Setting("spark.carequorum.blockEdges", 500_000)
 
 # The largest group whose members one task may compare with each other.
 PAIR_BLOCK_SIZE = Setting("spark.carequorum.pairBlockSize", 128)

@@ -65,7 +65,7 @@ class FileLayout:
         """The typed table: one row per well-formed line, with the parts of its date."""
         return self.with_date_parts(self.parse(lines, on_error).select(*self.schema.names))
 
-    def judge(self, lines: DataFrame) -> DataFrame:
+    def classify(self, lines: DataFrame) -> DataFrame:
         """Add each line's ``field_count``, its ``reason`` for rejection and ``is_stray``.
 
         The reason is null for a well-formed line. Stray lines are those that cleaning drops.

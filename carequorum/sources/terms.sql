@@ -106,8 +106,12 @@ raw_answers AS (
 ),
 
 -- The doctors' monthly vote.
-voting_rows AS (SELECT * FROM dated_diagnoses WHERE doctor_id IS NOT NULL AND diagnosis IS NOT NULL),
-histograms AS (SELECT year_month, doctor_id, diagnosis, count(*) AS n FROM voting_rows GROUP BY ALL),
+voting_rows AS (
+    SELECT * FROM dated_diagnoses WHERE doctor_id IS NOT NULL AND diagnosis IS NOT NULL
+),
+histograms AS (
+    SELECT year_month, doctor_id, diagnosis, count(*) AS n FROM voting_rows GROUP BY ALL
+),
 ballots AS (
     SELECT * FROM histograms
     QUALIFY row_number() OVER (PARTITION BY year_month, doctor_id ORDER BY n DESC, diagnosis) = 1
@@ -115,7 +119,9 @@ ballots AS (
 tallies AS (
     SELECT *
     FROM (SELECT year_month, diagnosis, count(*) AS votes FROM ballots GROUP BY ALL)
-    JOIN (SELECT year_month, count(DISTINCT doctor_id) AS doctor_count FROM voting_rows GROUP BY ALL)
+    JOIN (
+        SELECT year_month, count(DISTINCT doctor_id) AS doctor_count FROM voting_rows GROUP BY ALL
+    )
     USING (year_month)
 ),
 epidemics AS (SELECT * FROM tallies WHERE 2 * votes > doctor_count)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from carequorum.operators.joins import many_to_many_join
+from carequorum.operators.joins import many_to_many_join, restrict_to_values
 from carequorum.sources.layouts import DIAGNOSIS_FILE, PRESCRIPTION_FILE
 from carequorum.sources.versioned import VersionedTable
 from carequorum.streaming.runner import StreamJob, each_batch
@@ -12,8 +12,9 @@ from carequorum.streaming.runner import StreamJob, each_batch
 MAX_HOURS_APART = 168
 
 _MICROS_PER_HOUR = 60 * 60 * 1_000_000
+_DETAILS = ("patient_id", "diag_date", "medicine_id")
 _LINES = (
-    "batch string, is_diagnosis boolean, received_micros bigint, line_no bigint, "
+    "batch string, is_diagnosis boolean, micros bigint, slot bigint, line_no bigint, "
     "prescription_id bigint, patient_id bigint, diag_date string, medicine_id bigint"
 )
 _PAIRS = (
@@ -25,7 +26,7 @@ _PAIRS = (
 class PrescriptionMatcher(StreamJob):
     """Pairs the lines of one prescription that were received at most ``max_hours`` apart.
 
-    Each batch is saved and joined to the saved lines of its time span. Unlike a watermarked join of
+    Each batch is saved and joined to the saved lines of nearby weeks. Unlike a watermarked join of
     two streams, this loses nothing when one feed lags, and it can spread a standing order over many
     tasks.
     """
@@ -41,9 +42,12 @@ class PrescriptionMatcher(StreamJob):
     ) -> dict[str, DataStreamWriter]:
         diagnoses = DIAGNOSIS_FILE.parse(diagnosis_lines).withColumn("is_diagnosis", F.lit(True))
         medicines = PRESCRIPTION_FILE.parse(prescription_lines)
-        lines = diagnoses.unionByName(
-            medicines.withColumn("is_diagnosis", F.lit(False)), allowMissingColumns=True
-        ).withColumn("received_micros", F.unix_micros("received_at"))
+        lines = (
+            diagnoses.unionByName(medicines, allowMissingColumns=True)
+            .fillna({"is_diagnosis": False})
+            .withColumn("micros", F.unix_micros("received_at"))
+            .withColumn("slot", F.floor(F.col("micros") / (self._reach + _MICROS_PER_HOUR)))
+        )
         return {"pairs": each_batch(lines, self._match)}
 
     def read(self) -> DataFrame:
@@ -51,38 +55,28 @@ class PrescriptionMatcher(StreamJob):
 
     def _match(self, batch: DataFrame, label: str) -> None:
         arrived = self._lines.append(batch.withColumn("batch", F.lit(label)), label)
-        received = F.col("received_micros")
-        first, last = arrived.agg(F.min(received), F.max(received)).first()
-        if first is None:
-            return
-        nearby = self._lines.read().where(received.between(first - self._reach, last + self._reach))
-
-        # A pair is written in the batch that brings the second of its lines.
-        pairs = self._pairs_within(nearby).where(F.lit(label).isin(F.col("batch"), F.col("listed_in")))
-        self._pairs.append(pairs, label)
+        details = F.struct("batch", "micros", "line_no", *_DETAILS)
 
-    def _pairs_within(self, lines: DataFrame) -> DataFrame:
-        # The partners of a line lie in two neighbouring slots of twice the reach. With the slot in
-        # the join key, the lines of a standing order are not compared across years.
-        received, width = F.col("received_micros"), 2 * self._reach + 1
-        earliest = received - self._reach
-        first_slot = earliest - F.pmod(earliest, F.lit(width))
-        diagnoses = lines.where("is_diagnosis").select(
+        # Slots are wider than the reach, so a partner lies in the same slot or a neighbouring one.
+        wanted = arrived.select(
             "prescription_id",
-            F.explode(F.array(first_slot, first_slot + width)).alias("slot"),
-            F.col("line_no").alias("diagnosis_line_no"),
-            received,
-            "batch",
-            "patient_id",
-            "diag_date",
+            F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot"),
+            (~F.col("is_diagnosis")).alias("is_diagnosis"),
+            details.alias("new"),
         )
-        medicines = lines.where(~F.col("is_diagnosis")).select(
+        nearby = restrict_to_values(self._lines.read(), "slot", wanted)
+        key = ["prescription_id", "slot", "is_diagnosis"]
+        found = many_to_many_join(wanted, nearby.select(*key, details.alias("partner")), key)
+
+        new, partner, found_diagnosis = F.col("new"), F.col("partner"), F.col("is_diagnosis")
+        # Two lines of the same batch find each other; the diagnosis line's find is kept.
+        is_echo = found_diagnosis & (partner.batch == label)
+        diagnosis = F.when(found_diagnosis, partner).otherwise(new)
+        medicine = F.when(found_diagnosis, new).otherwise(partner)
+        pairs = found.where((F.abs(new.micros - partner.micros) <= self._reach) & ~is_echo).select(
+            diagnosis.line_no.alias("diagnosis_line_no"),
+            medicine.line_no.alias("prescription_line_no"),
             "prescription_id",
-            (received - F.pmod(received, F.lit(width))).alias("slot"),
-            F.col("line_no").alias("prescription_line_no"),
-            received.alias("listed_micros"),
-            F.col("batch").alias("listed_in"),
-            "medicine_id",
+            *(F.coalesce(new[name], partner[name]).alias(name) for name in _DETAILS),
         )
-        pairs = many_to_many_join(diagnoses, medicines, ["prescription_id", "slot"])
-        return pairs.where(F.abs(received - F.col("listed_micros")) <= self._reach)
+        self._pairs.append(pairs, label)

@@ -67,7 +67,9 @@ class StreamJob(ABC):
             self.catch_up(*feeds)
         return self.read()
 
-    def append_to(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataStreamWriter:
+    def append_to(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()
+    ) -> DataStreamWriter:
         """A write to the Parquet table ``name``, which Spark's file sink makes exactly-once."""
         writer = rows.writeStream.format("parquet").option("path", f"{self.path}/{name}")
         return writer.partitionBy(*partition_by)

@@ -16,9 +16,10 @@ DOCTOR_IDS = [7, 7, 7, 8, 9, 10, -1, HUGE, None]
 PRESCRIPTION_IDS = [1] * 14 + list(range(2, 26)) + [0, -3, HUGE, None]
 MEDICINE_IDS = [100] * 7 + list(range(101, 113)) + [9, -2, None]
 
+DAY_OFFSETS = (0, 7, 15, 30, 41, 42, 60, 61, 72, 91, 101, 102, 131, 366, 407, 408, 420, 438, 500)
 VISIT_DAYS = [
     (datetime.date(2023, 11, 20) + datetime.timedelta(days=offset)).isoformat()
-    for offset in (0, 7, 15, 30, 41, 42, 60, 61, 72, 91, 101, 102, 131, 366, 407, 408, 420, 438, 500)
+    for offset in DAY_OFFSETS
 ]
 ODD_DATES = [
     None,

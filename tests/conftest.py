@@ -41,7 +41,7 @@ def large_scale_plans(spark: SparkSession) -> Iterator[None]:
     tiny = {
         limits.HOT_KEY_ROWS.key: 5,
         limits.BROADCAST_BYTES.key: 0,
-        limits.BLOCK_EDGES.key: 16,
+        limits.BLOCK_EDGES.key: 24,
         limits.PAIR_BLOCK_SIZE.key: 3,
         "spark.sql.autoBroadcastJoinThreshold": -1,
     }

@@ -59,7 +59,8 @@ def test_utc_date_ignores_the_session_time_zone(evaluate):
 
 
 def test_normal_form_folds_case_spaces_and_unicode_form(evaluate):
-    expected = {" CAFE\u0301   Cough ": "café cough", "a\tb ": "a\tb", "ﬂu": "ﬂu", " ": "", None: None}
+    expected = {" CAFE\u0301   Cough ": "café cough", "a\tb ": "a\tb", "ﬂu": "ﬂu"}
+    expected |= {" ": "", None: None}
     assert evaluate(text.normal_form, expected) == expected
 
 

@@ -29,7 +29,8 @@ def test_the_tally_equals_a_count_by_hand(spark, rows, partitions):
     )
 
     df = frame(spark, BALLOTS, rows).repartition(partitions)
-    tally = vote_tally(group_histogram(df, ["period", "voter"], "value"), ["period"], "voter", "value")
+    histogram = group_histogram(df, ["period", "voter"], "value")
+    tally = vote_tally(histogram, ["period"], "voter", "value")
     assert rows_of(tally) == expected
     winners = [row for row in expected if row[1] == commonest(votes[row[0]])]
     assert rows_of(plurality_winner(tally, ["period"], "value")) == winners

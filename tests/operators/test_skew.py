@@ -1,4 +1,5 @@
 import datetime
+from itertools import cycle
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,8 +60,8 @@ def test_keys_may_be_hot_on_either_side_or_both(spark, large_scale_plans):
 
 
 def test_a_counted_join_equals_counting_the_joined_rows(spark, either_plan):
-    left = frame(spark, "key long, a int", [(k, n % 2) for n, k in enumerate([1, 2, 2] * 5 + [3, 4])])
-    right = frame(spark, "key long, b int", [(k, n % 3) for n, k in enumerate([1, 3] * 7 + [2, 4, 4])])
+    left = frame(spark, "key long, a int", zip([1, 2, 2] * 5 + [3, 4, 4, 4], cycle([0, 1])))
+    right = frame(spark, "key long, b int", zip([1, 3] * 7 + [2, 4, 4], cycle([0, 1, 2])))
     expected = count_by(left.join(right, "key"), ["key", "a", "b"])
     assert rows_of(counted_join(left, right, ["key"])) == rows_of(expected)
 

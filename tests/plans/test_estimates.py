@@ -44,7 +44,8 @@ def test_summaries_stay_small_and_count_a_returning_patient_once(spark):
 
 def assert_frequent_medicines(found, counts):
     total = counts.total()
-    assert {medicine for medicine, n in counts.items() if n >= 0.005 * total} <= {r[0] for r in found}
+    frequent = {medicine for medicine, n in counts.items() if n >= 0.005 * total}
+    assert frequent <= {row[0] for row in found}
     for medicine, estimate, total_rows in found:
         assert counts[medicine] >= 0.004 * total
         assert abs(estimate - counts[medicine]) <= 0.0005 * total

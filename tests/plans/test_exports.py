@@ -18,8 +18,9 @@ def test_history_files_are_sorted_by_patient_in_name_order(spark, small_data, tm
 
 
 def test_histograms_are_stored_as_one_map_per_month_and_doctor(spark, awkward_data, tmp_path):
+    entries = doctors.doctor_month_histograms(spark, awkward_data, str(tmp_path / "flat"))
     expected = {}
-    for row in doctors.doctor_month_histograms(spark, awkward_data, str(tmp_path / "flat")).collect():
+    for row in entries.collect():
         expected.setdefault(row[:2], {})[row.diagnosis] = row.diagnosis_count
     flat = spark.read.parquet(str(tmp_path / "flat")).collect()
     assert sorted((row[:2], row.histogram) for row in flat) == sorted(expected.items())

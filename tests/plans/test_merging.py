@@ -58,10 +58,11 @@ def test_a_stop_leaves_the_register_complete(spark, tmp_path):
 def test_only_months_with_new_records_are_written_to(spark, tmp_path, either_plan):
     held = (1, 2, "2024-01-05", "Flu", 3)
     store = DiagnosisStore(spark, str(tmp_path / "store"))
-    store.create(diagnoses_of(spark, held, held, (1, 2, "2024-02-05", None, 3), (1, 2, None, "", 3)))
+    with_nulls = [(1, 2, "2024-02-05", None, 3), (1, 2, None, "", 3)]
+    store.create(diagnoses_of(spark, held, held, *with_nulls))
     before = data_files(tmp_path)
 
-    lines = ["01,2,2024-01-05,Flu,3,extra", "1,2,2024-02-05,,3", "1,2,2024-2-5,,3", "1,2,2024-2-5,,3"]
+    lines = ["01,2,2024-01-05,Flu,3,extra", "1,2,2024-02-05,,3", *["1,2,2024-2-5,,3"] * 2]
     store.apply(delivery(spark, "2024-03-01", 1, *lines[:2]))
     for _ in range(2):
         store.apply(delivery(spark, "2024-03-01", 1, *lines))
@@ -78,7 +79,7 @@ def test_a_delivery_counts_once_in_the_ledger(spark, tmp_path, interrupted):
         return diagnoses_of(spark, *((1, 1, date, name, 0) for date, name in rows))
 
     ledger = EpidemicLedger(spark, str(tmp_path))
-    ledger.add(cases(*[("2024-01-01", "Flu")] * 3, ("2024-02-01", "Flu"), ("2024-03-01", "Flu")), "a")
+    ledger.add(cases(*((f"2024-0{month}-01", "Flu") for month in (1, 1, 1, 2, 3))), "a")
     # Counted twice, the two colds of January would outvote its three cases of flu.
     late = cases(*[("2024-01-02", "Cold")] * 2, ("2024-02-02", "Cold"))
     with stop_before(interrupted), pytest.raises(Stopped):

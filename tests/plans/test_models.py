@@ -1,8 +1,9 @@
-"""The models are judged on rows that they did not learn from, and must not see the future."""
+"""The models are measured on rows that they did not learn from, and must not see the future."""
 
 import datetime
 import math
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,7 @@ NEW_YEAR = datetime.date(2025, 1, 1)
 
 @pytest.fixture(params=["ordinary", "awkward"])
 def records(request):
-    """A data folder, and whether it holds enough signal to judge a model's accuracy."""
+    """A data folder, and whether it holds enough signal to measure a model's accuracy."""
     if request.param == "ordinary":
         return request.getfixturevalue("medium_data"), True
     request.getfixturevalue("large_scale_plans")
@@ -89,7 +90,7 @@ def test_volume_forecast(spark, records):
 
     diagnoses = read_table(spark, data_dir, "diagnoses")
     found = rows_of(doctor_volume_forecast(diagnoses))
-    expected = [(doctor, day, actual[doctor, day]) for doctor in sorted(last_year) for day in quarter]
+    expected = [(*key, actual[key]) for key in product(sorted(last_year), quarter)]
     assert [row[:3] for row in found] == expected
     assert all(0 <= row[3] < math.inf for row in found)
     if has_signal:
@@ -134,7 +135,8 @@ def test_early_warning(spark, records):
     )
     assert all(0 <= row.probability <= 1 for row in found)
     if has_signal:
-        right = sum((row.diagnosis if row.warning else None) == row.actual_diagnosis for row in found)
+        warned = [row.diagnosis if row.warning else None for row in found]
+        right = sum(name == row.actual_diagnosis for name, row in zip(warned, found))
         assert right > max(0.75 * len(found), sum(row.actual_diagnosis is None for row in found))
         blindly = epidemic_early_warning(diagnoses.where("diag_date <= '2024-10-10'"))
         assert rows_of(blindly.select("year_month", "diagnosis", "probability")) == [

@@ -57,7 +57,7 @@ def test_strict_mode_stops_at_lines_that_no_answer_needs(spark, tmp_path, files,
 
 
 def test_later_statements_can_read_the_views(spark, small_data):
-    answers = {row.label: row.row_count for row in jobs.sql_view_answers(spark, small_data).collect()}
+    answers = dict(rows_of(jobs.sql_view_answers(spark, small_data).select("label", "row_count")))
     jobs.prescription_day_medicine_counts(spark, small_data)
     for view in ("medicine_counts", "prescription_day_medicine_counts"):
         assert spark.sql(f"SELECT max(medicine_count) FROM {view}").first()[0] == answers["q23"]

@@ -83,7 +83,7 @@ class TestVersionedTable:
 
     def test_a_failed_write_leaves_the_earlier_state(self, spark, table):
         table.replace(spark.range(2))
-        failing = spark.range(100).select(F.when(F.col("id") == 99, F.raise_error("stop")).alias("id"))
+        failing = spark.range(100).where(F.assert_true(F.col("id") < 99, "stop").isNull())
         with pytest.raises(SparkRuntimeException, match="stop"):
             table.replace(failing, "second")
         assert rows_of(table.read()) == [(0,), (1,)]

@@ -123,7 +123,7 @@ class Stopped(Exception):
 
 @contextmanager
 def stop_before(table: str) -> Iterator[None]:
-    """Stop a job once it has written new files for a versioned table, but not yet committed them."""
+    """Stop a job between writing new files for a versioned table and committing them."""
     commit = versioned.create_marker
 
     def commit_or_stop(spark: SparkSession, file: str) -> None:
