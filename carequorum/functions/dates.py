@@ -32,9 +32,8 @@ def year_number(text: Column) -> Column:
 
 def date_parts(text: Column) -> tuple[Column, Column, Column]:
     """The year, month and day of a readable date."""
-    month = F.substring_index(year_month(text), "-", -1)
-    day = F.substring_index(F.substring_index(text, "-", 3), "-", -1)
-    return year_number(text), month.try_cast("int"), day.try_cast("int")
+    pieces = F.split(text, "-")
+    return tuple(F.get(pieces, position).try_cast("int") for position in range(3))
 
 
 def is_readable_date(text: Column) -> Column:

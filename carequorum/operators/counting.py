@@ -1,8 +1,8 @@
-"""Counts and histograms. All of them combine rows before shuffling, so hot keys cost nothing."""
+"""Counts. Spark combines rows before it shuffles them, so hot keys cost nothing here."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -34,44 +34,3 @@ def with_group_total(
     A group is summed by one task, so pass counts per category rather than raw rows.
     """
     return counts.withColumn(name, F.sum(col).over(Window.partitionBy(*keys)))
-
-
-def _map_of(key: str, value: str) -> Column:
-    return F.map_from_entries(F.collect_list(F.struct(key, value)))
-
-
-def group_histogram(
-    df: DataFrame, keys: Sequence[str], col: str, as_map: bool = False
-) -> DataFrame:
-    """How often each non-null value of ``col`` occurs per key.
-
-    The result has one row ``(keys, col, n)`` per value, or with ``as_map`` one row per key whose
-    ``histogram`` has an entry per different value.
-    """
-    counts = count_by(df.where(F.isnotnull(col)), [*keys, col])
-    if as_map:
-        return counts.groupBy(*keys).agg(_map_of(col, "n").alias("histogram"))
-    return counts
-
-
-def histogram_total(histogram: str) -> Column:
-    """The sum of the counts in a histogram map."""
-    return F.aggregate(F.map_values(histogram), F.lit(0).cast("long"), lambda total, n: total + n)
-
-
-def nested_histogram(
-    df: DataFrame, outer: str, inner: str, col: str, members_per_record: int = 1000
-) -> DataFrame:
-    """Records ``(outer, part, histograms)`` that map each ``inner`` member to its histogram.
-
-    A parent with many members spans several parts of about ``members_per_record`` each, so no
-    record grows with the data. A member is never split. Rows with a null key are left out.
-    """
-    rows = df.dropna(subset=[outer, inner, col])
-    members = group_histogram(rows, [outer, inner], col, as_map=True)
-    parts = F.ceil(F.count("*") / members_per_record)
-    return (
-        members.join(members.groupBy(outer).agg(parts.alias("parts")), outer)
-        .groupBy(outer, F.pmod(F.xxhash64(inner), "parts").alias("part"))
-        .agg(_map_of(inner, "histogram").alias("histograms"))
-    )

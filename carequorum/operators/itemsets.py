@@ -124,8 +124,10 @@ def _code_pairs(coded: DataFrame, cuts: DataFrame) -> DataFrame:
     cut = blocks.where(F.col("blocks") > 1)
     earlier_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("block") - 1))
     offers = cut.where(F.col("block") > 0).withColumn("block", earlier_block)
-    across = offers.join(cut.withColumnRenamed("codes", "partners"), ["basket", "block"]).select(
-        F.explode("codes").alias("code"), "partners"
+    across = (
+        offers.join(cut.withColumnRenamed("codes", "partners"), ["basket", "block"])
+        .repartition("codes", "partners")
+        .select(F.explode("codes").alias("code"), "partners")
     )
     return (
         within.unionByName(across)

@@ -101,6 +101,16 @@ def lookup_join(
     return salted_join(rows, table, on, how)
 
 
+def split_by_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that have a match in a usually small table, and those that have none."""
+    if fits_broadcast(table):
+        return tuple(rows.join(F.broadcast(table), list(on), how) for how in ("semi", "anti"))
+    hot = find_hot_keys(rows, on)
+    return tuple(salted_join(rows, table, on, how, hot) for how in ("semi", "anti"))
+
+
 def restrict_to_values(df: DataFrame, col: str, other: DataFrame) -> DataFrame:
     """Keep the rows whose ``col`` also occurs in ``other``.
 

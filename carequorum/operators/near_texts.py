@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carequorum.operators.counting import count_by
-from carequorum.operators.joins import lookup_join
+from carequorum.operators.joins import split_by_lookup
 from carequorum.settings import PAIR_BLOCK_SIZE
 from carequorum.sources.storage import materialize
 
@@ -63,12 +63,11 @@ def near_pairs(texts: DataFrame, block: str) -> DataFrame:
     is_crowded = F.col("n") > PAIR_BLOCK_SIZE.of(texts.sparkSession)
     crowded = materialize(count_by(texts, [block]).where(is_crowded).drop("n"))
 
-    sparse = lookup_join(texts, crowded, [block], "anti")
+    dense, sparse = split_by_lookup(texts, crowded, [block])
     pairs = _verified(sparse, sparse, [block])
     if crowded.isEmpty():
         return pairs
 
-    dense = lookup_join(texts, crowded, [block], "semi")
     unedited = [(first, second, 0, 0) for first, second in combinations(range(_SEGMENTS), 2)]
     shorter, longer = _signatures(dense, unedited), _signatures(dense, _edit_patterns())
     return pairs.unionByName(

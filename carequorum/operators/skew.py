@@ -38,7 +38,8 @@ class HotKeys:
         before. Unless ``by`` names the columns to hash, these are all of them and the input
         partition, so that even exact copies part ways.
         """
-        digest = F.hash(*by) if by else F.hash(*df.columns, F.spark_partition_id())
+        hashable = [name for name, data_type in df.dtypes if "map<" not in data_type]
+        digest = F.hash(*by) if by else F.hash(*hashable, F.spark_partition_id())
         own_slice = F.pmod(digest, F.lit(self.slices))
         return df.withColumn(salt, F.when(self.matches, own_slice).otherwise(0))
 
@@ -48,9 +49,11 @@ class HotKeys:
         return df.withColumn(salt, F.explode(F.sequence(F.lit(0), last_slice)))
 
 
-def find_hot_keys(df: DataFrame, columns: Sequence[str]) -> HotKeys:
+def find_hot_keys(df: DataFrame, columns: Sequence[str], fan_out: int = 1) -> HotKeys:
     """Estimate from a thin probe of the key columns which non-null keys are hot.
 
+    A row that a later step will multiply counts ``fan_out`` times.
+
     At most four keys per shuffle partition are reported, the heaviest first. Any further key is
     smaller than a quarter of an average partition and needs no help.
     """
@@ -64,7 +67,7 @@ def find_hot_keys(df: DataFrame, columns: Sequence[str]) -> HotKeys:
         .sample(fraction, seed=0)
         .groupBy(F.xxhash64(*columns).alias("key"))
         .count()
-        .where(F.col("count") >= hot_rows * fraction)
+        .where(F.col("count") * fan_out >= hot_rows * fraction)
         .orderBy(F.desc("count"), "key")
         .take(slices)
     )

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from carequorum.operators.joins import lookup_join
+from carequorum.operators.joins import split_by_lookup
 
 
 def upsert(
@@ -17,6 +17,5 @@ def upsert(
 
     While the changed keys are few enough to broadcast, the other rows pass without a shuffle.
     """
-    changed = changes.select(*keys).distinct()
-    contested = lookup_join(table, changed, keys, "semi").unionByName(changes)
-    return lookup_join(table, changed, keys, "anti").unionByName(resolve(contested))
+    contested, untouched = split_by_lookup(table, changes.select(*keys).distinct(), keys)
+    return untouched.unionByName(resolve(contested.unionByName(changes)))

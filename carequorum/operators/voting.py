@@ -10,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carequorum.operators.counting import count_by, group_histogram, with_group_total
-from carequorum.operators.ranking import top_k_per_group
+from carequorum.operators.counting import count_by, with_group_total
+from carequorum.operators.histograms import group_histogram
+from carequorum.operators.ranking import top_k_per_group, value_with_most
 
 
 def histogram_mode(histogram: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
@@ -31,8 +32,12 @@ def vote_tally(histogram: DataFrame, period: Sequence[str], voter: str, col: str
 
 
 def plurality_winner(tally: DataFrame, period: Sequence[str], col: str) -> DataFrame:
-    """The tally row with the most votes in each period."""
-    return top_k_per_group(tally, period, "votes", [col], 1).drop("rank")
+    """Each period's value with the most ``votes``, beside the period's number of ``voters``."""
+    return tally.groupBy(*period).agg(
+        value_with_most(col, "votes").alias(col),
+        F.max("votes").alias("votes"),
+        F.sum("votes").alias("voters"),
+    )
 
 
 def is_majority(votes: str, total: str) -> Column:

@@ -3,13 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carequorum.operators.counting import (
-    count_by,
-    count_distinct_by,
-    group_histogram,
-    histogram_total,
-    nested_histogram,
-)
+from carequorum.operators.counting import count_by, count_distinct_by
+from carequorum.operators.histograms import group_histogram, histogram_total, nested_histogram
 from carequorum.operators.periods import on_real_days
 from carequorum.operators.ranking import value_with_most
 from carequorum.plans.epidemics.votes import monthly_histograms, voting_rows

@@ -5,7 +5,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carequorum.operators.counting import count_by, group_histogram
+from carequorum.operators.counting import count_by
+from carequorum.operators.histograms import group_histogram
 from carequorum.operators.joins import lookup_join
 from carequorum.plans.epidemics.votes import attributed
 from carequorum.sources.storage import materialize
@@ -30,10 +31,11 @@ def doctor_case_mix_clusters(
         "share", F.col("n") / F.col("diagnosis_count")
     )
 
+    # Both tables that are broadcast below have one row per group.
     means = materialize(
         shares.groupBy("cluster_id", "diagnosis")
         .agg(_exact_sum(F.col("share")).alias("total"))
-        .join(count_by(doctors, ["cluster_id"], "members"), "cluster_id")
+        .join(F.broadcast(count_by(doctors, ["cluster_id"], "members")), "cluster_id")
         .select("cluster_id", "diagnosis", (F.col("total") / F.col("members")).alias("mean"))
     )
     mean, share = F.col("mean"), F.col("share")
@@ -47,7 +49,7 @@ def doctor_case_mix_clusters(
         .agg(
             _exact_sum((share - mean) ** 2).alias("deviation"), _exact_sum(mean**2).alias("covered")
         )
-        .join(norms, "cluster_id")
+        .join(F.broadcast(norms), "cluster_id")
         .select(*doctors.columns, F.sqrt(squared_distance).alias("distance"))
     )
 

@@ -7,7 +7,7 @@ from carequorum.operators.counting import count_by, count_distinct_by
 from carequorum.operators.joins import lookup_join, salted_join
 from carequorum.operators.ranking import top_k_per_group, value_with_most
 from carequorum.plans.epidemics.votes import MONTH, monthly_histograms, verdicts, voting_rows
-from carequorum.plans.medicines.prescribing import medicines_given
+from carequorum.plans.medicines.lists import medicines_given
 from carequorum.plans.patients.cohorts import birth_years
 from carequorum.sources.storage import materialize
 

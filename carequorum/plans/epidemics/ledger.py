@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carequorum.operators.joins import restrict_to_values
-from carequorum.operators.voting import is_majority, plurality_winner
-from carequorum.plans.epidemics.votes import MONTH, monthly_histograms, tally
+from carequorum.operators.voting import is_majority
+from carequorum.plans.epidemics.votes import MONTH, monthly_histograms, winners
 from carequorum.sources.versioned import VersionedTable
 
 
@@ -40,7 +40,7 @@ class EpidemicLedger:
         """
         delivered = self._counts.append(monthly_histograms(diagnoses), delivery)
         histograms = restrict_to_values(self._counts.read(), "year_month", delivered)
-        revised = plurality_winner(tally(histograms), MONTH, "diagnosis").withColumn(
+        revised = winners(histograms).withColumn(
             "is_epidemic", is_majority("votes", "doctor_count")
         )
         touched = delivered.select(*MONTH).distinct()

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from carequorum.operators.counting import count_by
 from carequorum.operators.joins import lookup_join
 from carequorum.operators.ranking import top_k_per_group
-from carequorum.operators.voting import plurality_winner
-from carequorum.plans.epidemics.votes import MONTH, doctor_histograms, tally, voting_rows
+from carequorum.plans.epidemics.votes import MONTH, doctor_histograms, voting_rows, winners
 from carequorum.sources.storage import materialize
 
 PANEL_SIZE = 200
@@ -29,8 +28,7 @@ def approx_epidemic_poll(
     panel = materialize(drawn.join(count_by(voters, MONTH, "electorate"), "year_month"))
 
     period = ["year_month", "electorate"]
-    votes = tally(doctor_histograms(lookup_join(rows, panel, voter), period), period)
-    return plurality_winner(votes, period, "diagnosis").select(
+    return winners(doctor_histograms(lookup_join(rows, panel, voter), period), period).select(
         "year_month",
         F.col("electorate").alias("doctor_count"),
         F.col("doctor_count").alias("polled_doctors"),

@@ -12,10 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carequorum.operators.counting import group_histogram, with_group_total
+from carequorum.operators.counting import with_group_total
+from carequorum.operators.histograms import group_histogram
 from carequorum.operators.periods import with_year_month
 from carequorum.operators.ranking import top_k_per_group
-from carequorum.operators.voting import filter_majority, is_majority, vote_tally
+from carequorum.operators.voting import filter_majority, is_majority, plurality_winner, vote_tally
 
 MONTH = ("year_month",)
 
@@ -46,9 +47,15 @@ def tally(histograms: DataFrame, period: Sequence[str] = MONTH) -> DataFrame:
     return votes.withColumnRenamed("voters", "doctor_count")
 
 
+def winners(histograms: DataFrame, period: Sequence[str] = MONTH) -> DataFrame:
+    """The tally row of each period's most voted diagnosis."""
+    leading = plurality_winner(tally(histograms, period), period, "diagnosis")
+    return leading.withColumnRenamed("voters", "doctor_count")
+
+
 def verdicts(histograms: DataFrame, period: Sequence[str] = MONTH) -> DataFrame:
-    """The tally row of each epidemic period. A period cannot have two majorities."""
-    return filter_majority(tally(histograms, period), "votes", "doctor_count")
+    """The winners that have a majority, and so make their period epidemic."""
+    return filter_majority(winners(histograms, period), "votes", "doctor_count")
 
 
 def epidemic_months(diagnoses: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from carequorum.operators.itemsets import frequent_itemsets
 from carequorum.operators.rows import project_columns
-from carequorum.plans.medicines.prescribing import with_medicine
+from carequorum.plans.medicines.lists import with_medicine
 from carequorum.sources.storage import materialize
 
 

@@ -1,6 +1,11 @@
-"""Telling the diagnosis from the medicines of a prescription."""
+"""Telling the diagnosis from the medicines of a prescription.
+
+Each medicine splits one vote among the diagnoses that it was given for, so a specific medicine says
+more than a common painkiller. A prescription's date and diagnosis come from its earliest use.
+"""
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +16,7 @@ from carequorum.operators.ranking import value_with_most
 from carequorum.operators.skew import find_hot_keys, per_key
 from carequorum.operators.voting import histogram_mode
 from carequorum.plans.diagnoses.over_time import dated_cases
-from carequorum.plans.medicines.prescribing import with_medicine
+from carequorum.plans.medicines.lists import with_medicine
 from carequorum.sources.storage import materialize
 
 FIRST_TEST_DAY = datetime.date(2025, 1, 1)
@@ -27,40 +32,73 @@ def diagnosis_from_medicines(
 ) -> DataFrame:
     """The actual and the predicted diagnosis of each prescription from ``first_test_day`` on.
 
-    A prescription's date and diagnosis come from its earliest use. Each of its medicines splits one
-    vote among the diagnoses it was given for before ``first_test_day``, so a specific medicine says
-    more than a common painkiller. Without any vote, the commonest earlier diagnosis is predicted.
+    Only earlier prescriptions are learnt from. Without any vote, their commonest diagnosis is
+    predicted.
     """
-    given = materialize(_labelled_medicines(diagnoses, prescriptions))
+    given = materialize(_with_medicines(_first_uses(dated_cases(diagnoses)), prescriptions))
     is_past = F.col("day") < first_test_day
     training = given.where(is_past)
     testing = given.where(~is_past).withColumnRenamed("diagnosis", "actual_diagnosis")
 
-    example = ["prescription_id", "actual_diagnosis"]
-    votes = (
-        lookup_join(testing, materialize(_indications(training)), ["medicine_id"], "left")
-        .groupBy(*example, "diagnosis")
-        .agg(F.sum("share").alias("n"))
-    )
     sizes = count_distinct_by(training, ["diagnosis"], "prescription_id")
     commonest = sizes.agg(value_with_most("diagnosis", "n")).scalar()
-    return histogram_mode(votes, example, "diagnosis").select(
+    example = ["prescription_id", "actual_diagnosis"]
+    return _most_voted(testing, example, training).select(
         *example, F.coalesce("diagnosis", commonest).alias("predicted_diagnosis")
     )
 
 
-def _labelled_medicines(diagnoses: DataFrame, prescriptions: DataFrame) -> DataFrame:
-    """Each prescription's different medicines, with the day and diagnosis of its first use."""
-    labels = (
-        dated_cases(diagnoses)
-        .groupBy("prescription_id")
-        .agg(F.min(F.struct("day", "diagnosis")).alias("first"))
-        .select("prescription_id", "first.*")
+def missing_diagnosis_suggestions(diagnoses: DataFrame, prescriptions: DataFrame) -> DataFrame:
+    """A likely diagnosis for each prescription whose ``blank_rows`` all lack one.
+
+    ``vote_share`` is the suggestion's part of the votes of the prescription's medicines.
+    Prescriptions whose medicines point to no diagnosis get no row.
+    """
+    is_named = F.coalesce(F.trim("diagnosis") != "", F.lit(False))
+    gaps = (
+        diagnoses.groupBy("prescription_id")
+        .agg(F.count("*").alias("blank_rows"), F.some(is_named).alias("is_named"))
+        .where(~F.col("is_named"))
+    )
+    named = _first_uses(dated_cases(diagnoses.where(is_named)))
+    wanted = named.unionByName(gaps.drop("is_named"), allowMissingColumns=True)
+    given = materialize(_with_medicines(wanted, prescriptions))
+
+    gap = ["prescription_id", "blank_rows"]
+    unexplained = given.where(F.isnull("diagnosis")).drop("diagnosis")
+    return (
+        _most_voted(unexplained, gap, given.where(F.isnotnull("diagnosis")))
+        .where(F.isnotnull("diagnosis"))
+        .join(count_by(unexplained, gap, "medicines"), gap)
+        .select(
+            *gap,
+            F.col("diagnosis").alias("suggested_diagnosis"),
+            (F.col("n") / F.col("medicines") / _SHARE_UNITS).alias("vote_share"),
+        )
     )
+
+
+def _first_uses(cases: DataFrame) -> DataFrame:
+    first = F.min(F.struct("day", "diagnosis")).alias("first")
+    return cases.groupBy("prescription_id").agg(first).select("prescription_id", "first.*")
+
+
+def _with_medicines(wanted: DataFrame, prescriptions: DataFrame) -> DataFrame:
+    """The one row of each wanted prescription, repeated for each of its different medicines."""
     rows = with_medicine(prescriptions).select("prescription_id", "medicine_id")
     hot = find_hot_keys(rows, ["prescription_id"])
     lists = per_key(rows, hot, lambda df: df.distinct())
-    return salted_join(lists, labels, ["prescription_id"], hot=hot)
+    return salted_join(lists, wanted, ["prescription_id"], hot=hot)
+
+
+def _most_voted(medicines: DataFrame, keys: Sequence[str], training: DataFrame) -> DataFrame:
+    """Per key, the ``diagnosis`` with the most votes ``n``; both are null if there is no vote."""
+    votes = (
+        lookup_join(medicines, materialize(_indications(training)), ["medicine_id"], "left")
+        .groupBy(*keys, "diagnosis")
+        .agg(F.sum("share").alias("n"))
+    )
+    return histogram_mode(votes, keys, "diagnosis")
 
 
 def _indications(given: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carequorum.plans.medicines import frequent, indications, polypharmacy, prescribing
+from carequorum.plans.medicines import consensus, frequent, indications, polypharmacy, prescribing
 from carequorum.sources.storage import scratch_path
 from carequorum.sources.tables import read_table, read_tables
 
@@ -29,7 +29,7 @@ def medicine_dose_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def treatment_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for each diagnosis whether most doctors favour the same medicine."""
-    return prescribing.treatment_consensus(*read_tables(spark, data_dir, *_JOINED))
+    return consensus.treatment_consensus(*read_tables(spark, data_dir, *_JOINED))
 
 
 def polypharmacy_patients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +42,11 @@ def diagnosis_from_medicines(spark: SparkSession, data_dir: str) -> DataFrame:
     return indications.diagnosis_from_medicines(*read_tables(spark, data_dir, *_JOINED))
 
 
+def missing_diagnosis_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest a diagnosis from the medicines where a prescription was issued without one."""
+    return indications.missing_diagnosis_suggestions(*read_tables(spark, data_dir, *_JOINED))
+
+
 def approx_frequent_medicines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the medicines that dominate prescriptions, in fixed memory."""
     return frequent.approx_frequent_medicines(read_table(spark, data_dir, "prescriptions"))

@@ -1,19 +1,27 @@
 """Patients who are given many different medicines within a short time."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carequorum.operators.counting import count_by
-from carequorum.operators.joins import salted_join
+from carequorum.operators.joins import lookup_join, salted_join
 from carequorum.operators.periods import on_real_days
 from carequorum.operators.ranking import top_k_per_group
 from carequorum.operators.skew import HotKeys, find_hot_keys, per_key
-from carequorum.plans.medicines.prescribing import medicines_given, with_medicine
+from carequorum.plans.medicines.lists import (
+    BulkOrder,
+    find_bulk_order,
+    medicines_given,
+    with_medicine,
+)
 from carequorum.sources.storage import materialize
 
 WINDOW_DAYS = 30
 MIN_MEDICINES = 10
 
+# What is counted in a window. The last two occur only if there is a bulk order.
+_KINDS = ("prescriptions", "medicines", "bulk_orders", "bulk_medicines")
+
 
 def polypharmacy_patients(
     diagnoses: DataFrame,
@@ -27,14 +35,21 @@ def polypharmacy_patients(
     """
     hot = find_hot_keys(diagnoses, ["patient_id"])
     uses = _uses_worth_counting(diagnoses, prescriptions, hot, window_days, min_medicines)
+    bulk = find_bulk_order(diagnoses, prescriptions)
+    # A window that holds the bulk order holds all of its medicines.
+    of_bulk_order = F.greatest("bulk_medicines", F.col("bulk_orders") * (bulk.size if bulk else 0))
 
-    def peaks(given: DataFrame) -> DataFrame:
-        days = _running_counts(given, window_days).where(F.col("medicine_count") >= min_medicines)
-        return top_k_per_group(days, ["patient_id"], "medicine_count", ["day"], 1)
+    def peaks(items: DataFrame) -> DataFrame:
+        days = _running_counts(items, window_days).select(
+            "patient_id",
+            F.col("day").alias("peak_date"),
+            (F.col("medicines") + of_bulk_order).alias("medicine_count"),
+            (F.col("prescriptions") + F.col("bulk_orders")).alias("prescription_count"),
+        )
+        reported = days.where(F.col("medicine_count") >= min_medicines)
+        return top_k_per_group(reported, ["patient_id"], "medicine_count", ["peak_date"], 1)
 
-    return per_key(medicines_given(materialize(uses), prescriptions), hot, peaks).select(
-        "patient_id", F.col("day").alias("peak_date"), "medicine_count", "prescription_count"
-    )
+    return per_key(_items(materialize(uses), prescriptions, bulk), hot, peaks).drop("rank")
 
 
 def _uses_worth_counting(
@@ -42,7 +57,7 @@ def _uses_worth_counting(
 ) -> DataFrame:
     """The uses of a prescription that lie in some window with at least ``min_rows`` medicine rows.
 
-    No other use can contribute to a reported count, and they are the great majority. The uses of
+    The other uses, which are the great majority, cannot contribute to a reported count. The uses of
     ``hot`` patients are all kept, since they would not fit into one task's window.
     """
     uses = on_real_days(diagnoses, "diag_date").select("patient_id", "day", "prescription_id")
@@ -62,31 +77,47 @@ def _uses_worth_counting(
     )
 
 
-def _running_counts(given: DataFrame, window_days: int) -> DataFrame:
-    """The different medicines and prescriptions in a patient's window, on each day that changes it.
+def _items(uses: DataFrame, prescriptions: DataFrame, bulk: BulkOrder | None) -> DataFrame:
+    """Rows ``(patient_id, day, kind, item)`` for everything given. A bulk order stays one item."""
+
+    def item(kind: str, column: str) -> Column:
+        return F.struct(F.lit(_KINDS.index(kind)).alias("kind"), F.col(column).alias("item"))
+
+    def listed(rows: DataFrame, *items: Column) -> DataFrame:
+        return rows.select("patient_id", "day", F.inline(F.array(*items)))
+
+    prescription = item("prescriptions", "prescription_id")
+    medicine = item("medicines", "medicine_id")
+    if bulk is None:
+        return listed(medicines_given(uses, prescriptions), prescription, medicine)
+
+    given = medicines_given(uses.where(~bulk.matches), prescriptions)
+    marked = lookup_join(given, bulk.medicines, ["medicine_id"], "left")
+    medicine = F.when(F.isnull("listed"), medicine).otherwise(item("bulk_medicines", "medicine_id"))
+    bulk_uses = listed(uses.where(bulk.matches), item("bulk_orders", "prescription_id"))
+    return listed(marked, prescription, medicine).unionByName(bulk_uses)
+
+
+def _running_counts(items: DataFrame, window_days: int) -> DataFrame:
+    """The different items of each kind in a patient's window, on each day that changes it.
 
     An item counts from the day it is given until it leaves the window or is given again. Adding up
     these starts and ends gives exact distinct counts without ever listing a window's content.
     """
-    items = given.select(
-        "patient_id",
-        "day",
-        F.posexplode(F.array("prescription_id", "medicine_id")).alias("is_medicine", "item"),
-    ).distinct()
-    repeats = Window.partitionBy("patient_id", "is_medicine", "item").orderBy("day")
+    repeats = Window.partitionBy("patient_id", "kind", "item").orderBy("day")
     until = F.least(F.lead("day").over(repeats), F.date_add("day", window_days))
     start = F.struct("day", F.lit(1).alias("change"))
     end = F.struct(F.col("until").alias("day"), F.lit(-1).alias("change"))
-    changes = (
-        items.withColumn("until", until)
-        .select("patient_id", "is_medicine", F.inline(F.array(start, end)))
-        .groupBy("patient_id", "day")
-        .agg(
-            F.sum(F.col("change") * F.col("is_medicine")).alias("medicine_count"),
-            F.sum(F.col("change") * (1 - F.col("is_medicine"))).alias("prescription_count"),
-        )
+    change_by_kind = (
+        F.sum(F.when(F.col("kind") == number, F.col("change")).otherwise(0)).alias(kind)
+        for number, kind in enumerate(_KINDS)
     )
     so_far = Window.partitionBy("patient_id").orderBy("day")
-    return changes.withColumns(
-        {name: F.sum(name).over(so_far) for name in ("medicine_count", "prescription_count")}
+    return (
+        items.distinct()
+        .withColumn("until", until)
+        .select("patient_id", "kind", F.inline(F.array(start, end)))
+        .groupBy("patient_id", "day")
+        .agg(*change_by_kind)
+        .withColumns({kind: F.sum(kind).over(so_far) for kind in _KINDS})
     )

@@ -1,8 +1,4 @@
-"""Diagnoses together with their medicines.
-
-Diagnoses and prescriptions join many to many, and standing orders are shared by very many
-diagnoses. Except for the detail table, each side is therefore counted before the two are joined.
-"""
+"""Diagnoses together with their medicines: the detail table, the longest lists and the doses."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,42 +6,15 @@ from pyspark.sql import functions as F
 from carequorum.functions.dates import is_readable_date, year_number
 from carequorum.functions.text import milligrams
 from carequorum.operators.counting import count_by
-from carequorum.operators.joins import counted_join, lookup_join, many_to_many_join, salted_join
+from carequorum.operators.joins import lookup_join, many_to_many_join, salted_join
 from carequorum.operators.periods import with_date_parts, with_year_month
 from carequorum.operators.ranking import top_k_per_group
-from carequorum.operators.skew import find_hot_keys, per_key
-from carequorum.operators.voting import is_majority, plurality_winner, vote_tally
+from carequorum.plans.medicines.lists import prescription_sizes, with_medicine
 from carequorum.sources.storage import materialize, write_table
 
 TOP_PRESCRIPTIONS = 10
 
 
-def with_medicine(prescriptions: DataFrame) -> DataFrame:
-    """The prescription rows that name a medicine."""
-    return prescriptions.where(F.isnotnull("medicine_id"))
-
-
-def medicines_given(uses: DataFrame, prescriptions: DataFrame) -> DataFrame:
-    """Each distinct row of ``uses`` with each ``medicine_id`` of its prescription.
-
-    ``n`` is the number of pairs that the row stands for, counting repeats on both sides.
-    """
-    lists = with_medicine(prescriptions).select("prescription_id", "medicine_id")
-    return counted_join(uses, lists, ["prescription_id"])
-
-
-def prescription_sizes(prescriptions: DataFrame) -> DataFrame:
-    """Each prescription's ``medicine_rows`` and ``distinct_medicines``, ignoring nulls."""
-
-    def sizes(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("prescription_id").agg(
-            F.count("medicine_id").alias("medicine_rows"),
-            F.count_distinct("medicine_id").alias("distinct_medicines"),
-        )
-
-    return per_key(prescriptions, find_hot_keys(prescriptions, ["prescription_id"]), sizes)
-
-
 def join_prescriptions(diagnoses: DataFrame, prescriptions: DataFrame) -> DataFrame:
     """Every diagnosis paired with every row of its prescription; unmatched rows vanish."""
     return many_to_many_join(diagnoses, prescriptions, ["prescription_id"])
@@ -115,20 +84,3 @@ def medicine_dose_totals(diagnoses: DataFrame, prescriptions: DataFrame) -> Data
             F.sum(F.col("uses") * F.col("mg")).alias("total_mg"),
         )
     )
-
-
-def treatment_consensus(diagnoses: DataFrame, prescriptions: DataFrame) -> DataFrame:
-    """Per diagnosis, the medicine that most doctors favour for it, and whether most of them do.
-
-    Each doctor votes for the medicine that they prescribed most often for the diagnosis.
-    """
-    habit = ["diagnosis", "doctor_id"]
-    uses = diagnoses.select(*habit, "prescription_id").dropna()
-    given = medicines_given(uses, prescriptions)
-    histograms = given.groupBy(*habit, "medicine_id").agg(F.sum("n").alias("n"))
-    votes = vote_tally(histograms, ["diagnosis"], "doctor_id", "medicine_id")
-    return (
-        plurality_winner(votes, ["diagnosis"], "medicine_id")
-        .withColumn("is_majority", is_majority("votes", "voters"))
-        .withColumnRenamed("voters", "doctor_count")
-    )

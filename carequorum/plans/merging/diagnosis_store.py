@@ -9,10 +9,12 @@ from carequorum.operators.periods import with_year_month
 from carequorum.operators.rows import union_all
 from carequorum.sources.filesystem import create_folder
 from carequorum.sources.layouts import DIAGNOSIS_FILE
+from carequorum.sources.storage import append_rows, write_once
 from carequorum.sources.tables import DIAGNOSES
 
 UNKNOWN_MONTH = "unknown"
 
+_FOLDERS = ["year_month"]
 _SCHEMA = StructType([*DIAGNOSES, StructField("year_month", StringType())])
 
 
@@ -21,6 +23,11 @@ def _by_month(records: DataFrame) -> DataFrame:
     return dated.fillna({"year_month": UNKNOWN_MONTH})
 
 
+def _laid_out(records: DataFrame) -> DataFrame:
+    """Gather small months into one file each, and split large ones over many tasks."""
+    return records.hint("rebalance", *_FOLDERS)
+
+
 class DiagnosisStore:
     """Plain Parquet in one folder per ``year_month``.
 
@@ -33,8 +40,8 @@ class DiagnosisStore:
         self._path = path
 
     def create(self, diagnoses: DataFrame) -> None:
-        """Start from the stored records, repeats included. An existing store is an error."""
-        self._write(_by_month(diagnoses), "errorifexists")
+        """Start from the stored records, repeats included, unless that was done before."""
+        write_once(_laid_out(_by_month(diagnoses)), self._path, _FOLDERS)
 
     def apply(self, lines: DataFrame) -> None:
         """Append the records on well-formed lines that the store does not hold yet.
@@ -47,7 +54,8 @@ class DiagnosisStore:
             held = restrict_to_values(self.read(), "year_month", delivered)
             if fits_broadcast(delivered):
                 held = held.join(F.broadcast(delivered), _SCHEMA.names, "semi")
-            self._write(delivered.join(held.distinct(), _SCHEMA.names, "anti"), "append")
+            new = delivered.join(held.distinct(), _SCHEMA.names, "anti")
+            append_rows(_laid_out(new), self._path, _FOLDERS)
         finally:
             delivered.unpersist()
 
@@ -55,11 +63,6 @@ class DiagnosisStore:
         """All records with their ``year_month``."""
         return self._spark.read.schema(_SCHEMA).parquet(self._path)
 
-    def _write(self, records: DataFrame, mode: str) -> None:
-        # Rebalancing gathers small months into one file each and splits large ones over many tasks.
-        balanced = records.hint("rebalance", "year_month")
-        balanced.write.mode(mode).partitionBy("year_month").parquet(self._path)
-
 
 def monthly_growth(diagnoses: DataFrame, lines: DataFrame, store: DataFrame) -> DataFrame:
     """Per month: the rows a store began with, the lines it was offered, and what it now holds."""

@@ -1,11 +1,12 @@
 """People who are registered under several patient ids.
 
-Only real birth dates count. Names and addresses are compared trimmed and in lower case.
+Only real birth dates match. Names and addresses are compared trimmed and in lower case.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carequorum.functions.dates import is_readable_date, year_number
 from carequorum.functions.text import folded
 from carequorum.operators.components import connected_components, link_members
 from carequorum.operators.counting import count_by
@@ -66,3 +67,22 @@ def patient_identity_clusters(patients: DataFrame) -> DataFrame:
             F.coalesce("id_count", F.lit(1)).alias("id_count"),
         )
     )
+
+
+def birth_cohort_people(patients: DataFrame) -> DataFrame:
+    """How far repeats and double registrations inflate each birth cohort.
+
+    Per year of a readable birth date: its records, and the different ids and people behind them.
+    """
+    born = F.col("date_of_birth")
+    dated = patients.where(is_readable_date(born)).withColumn("birth_year", year_number(born))
+    return (
+        count_by(dated, ["patient_id", "birth_year"])
+        .join(patient_identity_clusters(patients), "patient_id")
+        .groupBy("birth_year")
+        .agg(
+            F.sum("n").alias("record_count"),
+            F.count("*").alias("id_count"),
+            F.count_distinct("person_id").alias("person_count"),
+        )
+    )

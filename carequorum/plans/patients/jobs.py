@@ -40,6 +40,11 @@ def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.patient_identity_clusters(read_table(spark, data_dir, "patients"))
 
 
+def birth_cohort_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count every birth cohort in records, in ids and in people."""
+    return duplicates.birth_cohort_people(read_table(spark, data_dir, "patients"))
+
+
 def probabilistic_patient_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn how likely a delivered patient and a stored one are the same person."""
     tables = read_tables(spark, data_dir, "patient_lines", "patients")

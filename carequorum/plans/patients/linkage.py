@@ -26,7 +26,7 @@ from carequorum.sources.storage import materialize
 FIELDS = ("given_name", "family_name", "address", "birth_date")
 LEVELS = ("different", "similar", "same", "unknown")
 
-# Values that more stored profiles than this have in common do not point to one person.
+# Values that more profiles than this have in common do not point to one person.
 _IDENTIFYING_PROFILES = 100
 _RANDOM_PAIRS = 500_000
 _EM_STEPS = 100
@@ -106,10 +106,15 @@ def _candidate_pairs(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     Where two fields are too common, as with a stand-in birth date, a third must agree as well. All
     four always identify, since equal profiles are one row here.
     """
-    stored_keys = _keys(stored, "stored")
-    common = count_by(stored_keys, ["key"]).where(F.col("n") > _IDENTIFYING_PROFILES).drop("n")
-    identifying = lookup_join(stored_keys, materialize(common), ["key"], "anti")
-    numbers = _keys(delivered, "delivered").join(identifying, "key").drop("key").distinct()
+    delivered_keys, stored_keys = _keys(delivered, "delivered"), _keys(stored, "stored")
+    holders = count_by(delivered_keys.select("key").union(stored_keys.select("key")), ["key"])
+    common = materialize(holders.where(F.col("n") > _IDENTIFYING_PROFILES).drop("n"))
+    numbers = (
+        lookup_join(delivered_keys, common, ["key"], "anti")
+        .join(lookup_join(stored_keys, common, ["key"], "anti"), "key")
+        .drop("key")
+        .distinct()
+    )
     return numbers.join(delivered, "delivered_no").join(stored, "stored_no")
 
 

@@ -1,16 +1 @@
-WITH RECURSIVE registrations AS (
-    SELECT patient_id, real_day,
-           nullif(lower(trim(patient_name, ' ')), '') AS name,
-           nullif(lower(trim(address, ' ')), '') AS home
-    FROM dated_patients
-), links AS (
-    SELECT DISTINCT a.patient_id, b.patient_id AS other_id
-    FROM registrations a JOIN registrations b USING (real_day)
-    WHERE a.name = b.name OR a.home = b.home
-), reached AS (
-    SELECT patient_id, patient_id AS other_id FROM patients
-    UNION
-    SELECT reached.patient_id, links.other_id
-    FROM reached JOIN links ON links.patient_id = reached.other_id
-)
-SELECT patient_id, min(other_id) AS person_id, count(*) AS id_count FROM reached GROUP BY patient_id
+SELECT * FROM persons

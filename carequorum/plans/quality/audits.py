@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from carequorum.functions.dates import calendar_day, is_readable_date, is_real_date
 from carequorum.functions.text import normal_form
 from carequorum.operators.counting import count_by
+from carequorum.operators.joins import lookup_join
 from carequorum.operators.ranking import value_with_most
 from carequorum.operators.rows import union_all
 from carequorum.sources.storage import materialize, write_table
@@ -116,6 +117,6 @@ def diagnosis_spelling_variants(diagnoses: DataFrame) -> DataFrame:
         )
         .where(F.col("spellings") > 1)
     )
-    return spellings.join(preferred, "normal_form").select(
+    return lookup_join(spellings, preferred, ["normal_form"]).select(
         "diagnosis", "normal_form", "row_count", "preferred_spelling"
     )

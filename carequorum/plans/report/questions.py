@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from carequorum.operators.counting import count_by, count_rows, count_values_by
 from carequorum.operators.periods import filter_year
 from carequorum.operators.ranking import top_k
-from carequorum.plans.medicines.prescribing import prescription_sizes
+from carequorum.plans.medicines.lists import prescription_sizes
 
 COHORT_YEAR = 1999
 VISIT_YEAR = 2024

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carequorum.operators import counting, fields, periods, ranking, rows, views, voting
+from carequorum.operators import counting, fields, histograms, periods, ranking, rows, views, voting
 from carequorum.plans.epidemics import votes
 from carequorum.plans.medicines import prescribing
 from carequorum.plans.report import sql_views
@@ -109,14 +109,14 @@ def count_distinct_by(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often each doctor made each diagnosis in each month."""
     doctor_month = ["year_month", "doctor_id"]
-    return counting.group_histogram(_voting_rows(spark, data_dir), doctor_month, "diagnosis")
+    return histograms.group_histogram(_voting_rows(spark, data_dir), doctor_month, "diagnosis")
 
 
 def nested_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nest the doctors' histograms under their months, and list the entries of the result."""
     voters = _voting_rows(spark, data_dir)
     return (
-        counting.nested_histogram(voters, "year_month", "doctor_id", "diagnosis")
+        histograms.nested_histogram(voters, "year_month", "doctor_id", "diagnosis")
         .select("year_month", F.explode("histograms").alias("doctor_id", "histogram"))
         .select("year_month", "doctor_id", F.explode("histogram").alias("diagnosis", "n"))
     )
@@ -124,7 +124,7 @@ def nested_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_group_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each month's cases per diagnosis beside the month's total."""
-    cases = counting.group_histogram(_voting_rows(spark, data_dir), votes.MONTH, "diagnosis")
+    cases = histograms.group_histogram(_voting_rows(spark, data_dir), votes.MONTH, "diagnosis")
     return counting.with_group_total(cases, votes.MONTH, "n", "month_total")
 
 
@@ -136,8 +136,8 @@ def group_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vote_tally(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each month's votes per diagnosis."""
-    histograms = group_histogram(spark, data_dir)
-    return voting.vote_tally(histograms, votes.MONTH, "doctor_id", "diagnosis")
+    counts = group_histogram(spark, data_dir)
+    return voting.vote_tally(counts, votes.MONTH, "doctor_id", "diagnosis")
 
 
 def plurality_winner(spark: SparkSession, data_dir: str) -> DataFrame:

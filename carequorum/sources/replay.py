@@ -17,16 +17,16 @@ def as_text_files(lines: DataFrame) -> str:
 
 
 def in_instalments(rows: DataFrame, count: int) -> list[DataFrame]:
-    """Cut the rows into ``count`` parts of similar size.
+    """Cut the rows into ``count`` parts, in the same way on every run.
 
-    Rows with a ``received_at`` are cut in order of arrival and no delivery is split. Rows without
-    one are dealt out by their content.
+    Rows with a ``received_at`` are cut into equal spans of time, so no delivery is split. Rows
+    without one are dealt out by their content.
     """
     if "received_at" in rows.columns:
         arrival = F.unix_micros("received_at")
-        shares = [number / count for number in range(1, count + 1)]
-        period_ends = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
-        part = sum(((arrival > end).cast("int") for end in period_ends[:-1]), F.lit(0))
+        first, last = rows.agg(F.zeroifnull(F.min(arrival)), F.zeroifnull(F.max(arrival))).first()
+        span_ends = (first + (last - first) * number // count for number in range(1, count))
+        part = sum(((arrival > end).cast("int") for end in span_ends), F.lit(0))
     else:
         part = F.pmod(F.xxhash64(*rows.columns), F.lit(count))
     return [rows.where(part == number) for number in range(count)]

@@ -1,13 +1,15 @@
 """Writing Parquet tables, and scratch space that outlives any executor."""
 
+import secrets
 import tempfile
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carequorum.sources.filesystem import create_temporary_folder
+from carequorum.sources.filesystem import create_marker, create_temporary_folder, list_names
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
+_WRITTEN = "_WRITTEN"
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -27,8 +29,36 @@ def scratch_path(spark: SparkSession) -> str:
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a new Parquet table and return its rows as stored. An existing path is an error."""
-    df.write.partitionBy(*partition_by).parquet(path)
+    """Write a Parquet table to a new or empty folder and return its rows as stored."""
+    df.write.parquet(path, new_folder_mode(df.sparkSession, path), list(partition_by))
+    return _read_like(df, path)
+
+
+def new_folder_mode(spark: SparkSession, path: str) -> str:
+    """The save mode that refuses a used folder but takes the empty one left by a failed write."""
+    return "errorifexists" if list_names(spark, path) else "append"
+
+
+def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Add rows to a Parquet table.
+
+    Each append stages its files under a number of its own. Under the default number, Hadoop would
+    publish the files that a killed job left behind along with the new ones.
+    """
+    writer = df.write.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
+    writer.parquet(path, "append", list(partition_by))
+
+
+def write_once(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a Parquet table unless that was done before. An interrupted write is completed."""
+    names = list_names(df.sparkSession, path)
+    if _WRITTEN in names:
+        return
+    append_rows(df.exceptAll(_read_like(df, path)) if names else df, path, partition_by)
+    create_marker(df.sparkSession, f"{path}/{_WRITTEN}")
+
+
+def _read_like(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 

@@ -54,6 +54,29 @@ good_diagnosis_lines AS (
       AND patient_id IS NOT NULL AND doctor_id IS NOT NULL AND prescription_id IS NOT NULL
 ),
 
+-- The ids that chains of matching registrations connect.
+registrations AS (
+    SELECT patient_id, real_day,
+           nullif(lower(trim(patient_name, ' ')), '') AS name,
+           nullif(lower(trim(address, ' ')), '') AS home
+    FROM dated_patients
+),
+id_links AS (
+    SELECT DISTINCT a.patient_id, b.patient_id AS other_id
+    FROM registrations a JOIN registrations b USING (real_day)
+    WHERE a.name = b.name OR a.home = b.home
+),
+reached_ids AS (
+    SELECT patient_id, patient_id AS other_id FROM patients
+    UNION
+    SELECT reached_ids.patient_id, id_links.other_id
+    FROM reached_ids JOIN id_links ON id_links.patient_id = reached_ids.other_id
+),
+persons AS (
+    SELECT patient_id, min(other_id) AS person_id, count(*) AS id_count
+    FROM reached_ids GROUP BY patient_id
+),
+
 -- The medicines per date and prescription in 2024.
 day_medicine_counts AS (
     SELECT diag_date, prescription_id, count(medicine_id) AS medicine_count

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carequorum.sources.storage import new_folder_mode
+
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # monotonically_increasing_id() keeps the row's position within its partition in these bits.
 _POSITION_BITS = (1 << 33) - 1
@@ -24,5 +26,6 @@ def write_lines(lines: DataFrame, path: str) -> str:
     starts_file = F.monotonically_increasing_id().bitwiseAND(_POSITION_BITS) == 0
     needs_spare = starts_file & line.startswith(_BYTE_ORDER_MARK)
     text = F.when(needs_spare, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
-    lines.select(text.alias("line")).write.text(path)
+    mode = new_folder_mode(lines.sparkSession, path)
+    lines.select(text.alias("line")).write.mode(mode).text(path)
     return path

@@ -8,15 +8,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from carequorum.sources.replay import in_instalments
-from carequorum.sources.storage import scratch_path
+from carequorum.sources.storage import write_once
 
 
 def read_inbox(
     spark: SparkSession, folder: str, schema: StructType, max_files_per_batch: int = 1000
 ) -> DataFrame:
-    """The stream of the Parquet files that arrive in a folder."""
+    """The stream of the Parquet files that arrive in a folder or its subfolders."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 class StreamJob(ABC):
@@ -57,12 +57,15 @@ class StreamJob(ABC):
                 query.stop()
 
     def backfill(self, *tables: DataFrame, instalments: int = 3) -> DataFrame:
-        """Feed stored tables to a new job in instalments, one run each, and return its table."""
-        inboxes = [scratch_path(self.spark) for _ in tables]
-        for parts in zip(*(in_instalments(table, instalments) for table in tables)):
+        """Feed stored tables to the job in instalments, one run each, and return its table.
+
+        Calling it again with the same arguments finishes a backfill that was interrupted.
+        """
+        for number, parts in enumerate(zip(*(in_instalments(t, instalments) for t in tables))):
             feeds = []
-            for part, inbox in zip(parts, inboxes):
-                part.write.mode("append").parquet(inbox)
+            for feed, part in enumerate(parts):
+                inbox = f"{self.path}/backfill/feed-{feed}"
+                write_once(part, f"{inbox}/instalment-{number}")
                 feeds.append(read_inbox(self.spark, inbox, part.schema))
             self.catch_up(*feeds)
         return self.read()

@@ -3,7 +3,7 @@ from collections import Counter
 from hypothesis import given
 from hypothesis import strategies as st
 
-from carequorum.operators.counting import group_histogram, nested_histogram
+from carequorum.operators.histograms import group_histogram, nested_histogram
 from carequorum.operators.ranking import arg_max, ordered_concat, sort_by_key, top_k
 from carequorum.operators.voting import filter_majority, plurality_winner, vote_tally
 from tests.support import frame, physical_plan, rows_of

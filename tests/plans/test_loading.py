@@ -46,6 +46,7 @@ def test_a_bad_line_is_skipped_or_stops_a_strict_load(spark, tmp_path, layout, g
     with pytest.raises(SparkRuntimeException):
         load(spark, tmp_path, layout, f"{good}\n{bad}\n{good}\n", "fail")
     assert data_files(tmp_path / "fail") == []
+    assert load(spark, tmp_path, layout, f"{good}\n", "fail").count() == 1
 
 
 def test_the_gate_publishes_only_the_files_that_pass(spark, tmp_path):

@@ -2,12 +2,23 @@
 
 import pytest
 
+from carequorum.catalog import JOBS, plain_sql
 from carequorum.plans.epidemics.ledger import EpidemicLedger, verdict_changes
 from carequorum.plans.merging.diagnosis_store import DiagnosisStore
 from carequorum.plans.merging.patient_register import PatientRegister
 from carequorum.plans.merging.prescription_store import PrescriptionStore
 from carequorum.sources.tables import PATIENTS, PRESCRIPTIONS
-from tests.support import Stopped, data_files, delivery, diagnoses_of, frame, rows_of, stop_before
+from tests.support import (
+    Stopped,
+    assert_same_table,
+    data_files,
+    delivery,
+    diagnoses_of,
+    frame,
+    rows_of,
+    run_sql,
+    stop_before,
+)
 
 ORDERS = pytest.mark.parametrize("order", [(0, 1), (1, 0, 1, 0)], ids=["in order", "shuffled"])
 
@@ -73,6 +84,16 @@ def test_only_months_with_new_records_are_written_to(spark, tmp_path, either_pla
     assert months == [("2024-01", 2), ("2024-02", 2), ("2024-2", 1), ("unknown", 1)]
 
 
+def test_files_that_a_killed_append_left_behind_never_surface(spark, tmp_path):
+    record = (1, 2, "2024-01-05", "Flu", 3)
+    finished_task = tmp_path / "_temporary" / "0" / "task_202401010000_0001_m_000000"
+    diagnoses_of(spark, record).write.parquet(str(finished_task / "year_month=2024-01"))
+
+    store = DiagnosisStore(spark, str(tmp_path))
+    store.apply(delivery(spark, "2024-03-01", 1, "1,2,2024-01-05,Flu,3"))
+    assert rows_of(store.read()) == [(*record, "2024-01")]
+
+
 @pytest.mark.parametrize("interrupted", ["counts", "verdicts"])
 def test_a_delivery_counts_once_in_the_ledger(spark, tmp_path, interrupted):
     def cases(*rows):
@@ -91,3 +112,12 @@ def test_a_delivery_counts_once_in_the_ledger(spark, tmp_path, interrupted):
         ("2024-02", "Flu", "Cold", 1, True),
         ("2024-03", "Flu", "Flu", 1, False),
     ]
+
+
+@pytest.mark.parametrize(
+    "name", ["diagnosis_incremental_append", "epidemic_months_refresh", "stream_busiest_days"]
+)
+def test_a_whole_job_can_be_run_again_on_its_output(spark, awkward_data, tmp_path, name):
+    JOBS[name](spark, awkward_data, str(tmp_path))
+    again = JOBS[name](spark, awkward_data, str(tmp_path))
+    assert_same_table(again, run_sql(awkward_data, plain_sql(JOBS[name])))

@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from carequorum.plans.doctors.case_mix import doctor_case_mix_clusters
 from carequorum.plans.doctors.forecast import doctor_volume_forecast
 from carequorum.plans.epidemics.early_warning import epidemic_early_warning
-from carequorum.plans.medicines.indications import diagnosis_from_medicines
+from carequorum.plans.medicines.indications import (
+    diagnosis_from_medicines,
+    missing_diagnosis_suggestions,
+)
 from carequorum.plans.patients.linkage import probabilistic_patient_linkage
 from carequorum.plans.patients.return_risk import return_visit_risk
 from carequorum.sources.layouts import PATIENT_FILE
@@ -64,6 +67,26 @@ def test_unseen_medicines_get_the_commonest_diagnosis_if_there_is_one(spark):
     assert untrained == [(3, "Gout", None), (4, "Gout", None)]
 
 
+def test_suggestions_recover_diagnoses_that_were_blanked_out(spark, medium_data):
+    diagnoses, prescriptions = read_tables(spark, medium_data, "diagnoses", "prescriptions")
+    kept = F.when(~F.col("diag_date").endswith("-15"), F.col("diagnosis"))
+    found = missing_diagnosis_suggestions(diagnoses.withColumn("diagnosis", kept), prescriptions)
+    truth = {(row[4], row[3]) for row in stored_rows(medium_data, "diagnoses")}
+    outcomes = [(share, (number, name) in truth) for number, _, name, share in rows_of(found)]
+    right = [is_right for _, is_right in sorted(outcomes)]
+    assert len(right) > 500
+    assert np.mean(right[len(right) // 2 :]) > np.mean(right) > 0.5
+
+
+def test_suggestions_are_made_only_for_gaps_with_evidence(spark, either_plan):
+    named = [("Flu", 1), ("Flu", 2), ("Cold", 3), (None, 3)]
+    blank = [(None, 4), (" ", 4), ("", 5), (None, 6), (None, None)]
+    diagnoses = diagnoses_of(spark, *((1, 1, "2024-01-01", *use) for use in named + blank))
+    lists = [(1, 7), (2, 8), (3, 8), (4, 7), (4, 7), (4, 8), (4, 9), (4, None), (5, 9)]
+    prescriptions = frame(spark, "prescription_id long, medicine_id long", lists)
+    assert rows_of(missing_diagnosis_suggestions(diagnoses, prescriptions)) == [(4, 2, "Flu", 0.5)]
+
+
 def test_case_mix_clusters(spark, records):
     data_dir, has_signal = records
     diagnoses = read_table(spark, data_dir, "diagnoses")

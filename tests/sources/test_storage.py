@@ -5,7 +5,7 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from carequorum.sources.replay import in_instalments
-from carequorum.sources.storage import materialize, scratch_path, write_table
+from carequorum.sources.storage import materialize, scratch_path, write_once, write_table
 from carequorum.sources.tables import read_table
 from carequorum.sources.text import scan_lines, write_lines
 from carequorum.sources.versioned import VersionedTable
@@ -30,6 +30,14 @@ def test_an_existing_folder_is_never_overwritten(spark, tmp_path):
     assert (tmp_path / "precious.txt").read_text() == "keep"
 
 
+def test_an_interrupted_first_write_is_completed_and_never_repeated(spark, tmp_path):
+    rows = frame(spark, "id long, month string", [(1, "a"), (1, "a"), (None, "a"), (2, "b")])
+    rows.dropDuplicates().where("month = 'a'").write.parquet(str(tmp_path), "append", "month")
+    for _ in range(2):
+        write_once(rows, str(tmp_path), ["month"])
+        assert rows_of(spark.read.parquet(str(tmp_path))) == rows_of(rows)
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
