@@ -26,8 +26,8 @@ from carequorum.sources.storage import materialize
 FIELDS = ("given_name", "family_name", "address", "birth_date")
 LEVELS = ("different", "similar", "same", "unknown")
 
-# Values that more profiles than this have in common do not point to one person.
-_IDENTIFYING_PROFILES = 100
+# Values that more patients than this have in common do not point to one person.
+_IDENTIFYING_HOLDERS = 100
 _RANDOM_PAIRS = 500_000
 _EM_STEPS = 100
 _KNOWN_LEVELS = 3
@@ -67,7 +67,7 @@ def probabilistic_patient_linkage(
 
 
 def _profiles(patients: DataFrame) -> DataFrame:
-    """Rows ``(patient_id, profile)``. Unknown fields of a profile are empty texts."""
+    """Distinct rows ``(patient_id, profile)``. Unknown fields of a profile are empty texts."""
     cleaned = patients.select(
         "patient_id",
         normal_form(F.col("patient_name")).alias("name"),
@@ -80,12 +80,12 @@ def _profiles(patients: DataFrame) -> DataFrame:
         "address",
         "birth_date",
     )
-    return cleaned.select("patient_id", profile.alias("profile"))
+    return cleaned.select("patient_id", profile.alias("profile")).distinct()
 
 
 def _numbered_profiles(profiles: DataFrame, side: str) -> DataFrame:
-    """The different profiles, in the column ``side``, each with a number of its own."""
-    different = profiles.select(F.col("profile").alias(side)).distinct()
+    """The different profiles, in the column ``side``, with a number and their ``holders``."""
+    different = count_by(profiles, ["profile"], "holders").withColumnRenamed("profile", side)
     return different.withColumn(f"{side}_no", F.monotonically_increasing_id())
 
 
@@ -97,25 +97,26 @@ def _keys(profiles: DataFrame, side: str) -> DataFrame:
         F.when(reduce(and_, map(F.isnotnull, values)), F.xxhash64(F.lit(number), *values))
         for number, values in enumerate(chosen)
     )
-    return profiles.select(f"{side}_no", F.explode(F.array(*keys)).alias("key")).dropna()
+    return profiles.select(f"{side}_no", "holders", F.explode(F.array(*keys)).alias("key")).dropna()
 
 
 def _candidate_pairs(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     """The pairs that agree exactly on an identifying combination of fields.
 
-    Where two fields are too common, as with a stand-in birth date, a third must agree as well. All
-    four always identify, since equal profiles are one row here.
+    Where two fields are too common, as with a stand-in birth date, a third or fourth must agree as
+    well.
     """
     delivered_keys, stored_keys = _keys(delivered, "delivered"), _keys(stored, "stored")
-    holders = count_by(delivered_keys.select("key").union(stored_keys.select("key")), ["key"])
-    common = materialize(holders.where(F.col("n") > _IDENTIFYING_PROFILES).drop("n"))
+    keys = delivered_keys.union(stored_keys).groupBy("key").agg(F.sum("holders").alias("holders"))
+    common = materialize(keys.where(F.col("holders") > _IDENTIFYING_HOLDERS).select("key"))
     numbers = (
         lookup_join(delivered_keys, common, ["key"], "anti")
         .join(lookup_join(stored_keys, common, ["key"], "anti"), "key")
-        .drop("key")
+        .select("delivered_no", "stored_no")
         .distinct()
     )
-    return numbers.join(delivered, "delivered_no").join(stored, "stored_no")
+    pairs = numbers.join(delivered, "delivered_no").join(stored, "stored_no")
+    return pairs.select("delivered", "stored")
 
 
 def _random_pairs(delivered: DataFrame, stored: DataFrame, all_pairs: int) -> DataFrame:
@@ -125,7 +126,7 @@ def _random_pairs(delivered: DataFrame, stored: DataFrame, all_pairs: int) -> Da
         side.withColumn("urn", F.pmod(F.xxhash64(F.lit(seed), side[0]), urns))
         for seed, side in enumerate((delivered, stored))
     )
-    return left.join(right, "urn").drop("urn")
+    return left.join(right, "urn").select("delivered", "stored")
 
 
 def _compared(pairs: DataFrame) -> DataFrame:

@@ -200,3 +200,19 @@ def test_linkage_sees_through_one_changed_field_but_not_a_shared_birthday(spark,
     links = probabilistic_patient_linkage(all_lines.union(lines), patients.union(stored))
     likely = links.where("stored_patient_id = 1 AND match_probability > 0.5")
     assert rows_of(likely.select("delivered_patient_id")) == [(2,), (3,), (4,)]
+
+
+def test_linkage_pairs_neither_copies_nor_the_holders_of_a_stand_in(spark, small_data):
+    # These records are made up for the test.
+    ada = 10**15
+    ids = spark.range(ada - 30_000, ada + 30_000)
+    crowd = ids.select(F.greatest("id", F.lit(ada)).alias("patient_id"))
+    name = F.when(F.col("patient_id") == ada, "Ada Quillfeather").otherwise("Not Known")
+    stored = crowd.select("patient_id", name, F.lit("No Abode"), F.lit("1900-01-01"))
+    stored = stored.toDF(*PATIENTS.names)
+    delivered = stored.select(F.concat_ws(",", *PATIENTS.names))
+
+    lines, patients = read_tables(spark, small_data, "patient_lines", "patients")
+    lines, patients = lines.select("line").union(delivered), patients.union(stored)
+    links = probabilistic_patient_linkage(lines, patients).where(F.col("stored_patient_id") >= ada)
+    assert [row[:2] for row in links.collect()] == [(ada, ada)]
