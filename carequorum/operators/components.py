@@ -46,7 +46,7 @@ def link_members(
     if not hot:
         return edges
     cell = list(dict.fromkeys([*keys, day, "_slice"]))
-    sliced = df.where(hot.matches).withColumn("_slice", F.pmod(F.hash(member), F.lit(hot.slices)))
+    sliced = hot.spread(df.where(hot.matches), "_slice", by=[member])
     sliced = sliced.select(*cell, member).distinct()
     delegates = sliced.groupBy(*cell).agg(F.min(member).alias(member))
     return union_all([edges, chained(sliced, *keys, "_slice"), chained(delegates, *keys)])

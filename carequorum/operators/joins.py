@@ -57,12 +57,12 @@ def counted_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFr
         return count_by(df, df.columns, name)
 
     hot_left, hot_right = find_hot_keys(left, on), find_hot_keys(right, on)
-    hot = hot_left | hot_right
+    is_hot = hot_left.matches | hot_right.matches
     sides = (("_left", left), ("_right", right))
-    first, second = (counted(df.where(~hot.matches).repartition(*on), name) for name, df in sides)
+    first, second = (counted(df.where(~is_hot).repartition(*on), name) for name, df in sides)
     joined = first.join(second, list(on))
-    if hot:
-        first, second = (counted(df.where(hot.matches), name) for name, df in sides)
+    if hot_left or hot_right:
+        first, second = (counted(df.where(is_hot), name) for name, df in sides)
         joined = joined.unionByName(_grid_join(first, second, on, hot_left, hot_right))
     return joined.withColumn("n", F.col("_left") * F.col("_right")).drop("_left", "_right")
 

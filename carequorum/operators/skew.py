@@ -1,7 +1,7 @@
 """Finding keys that hold too many rows for one task, and routing their rows apart."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,22 +14,21 @@ _SLICES_PER_PARTITION = 4
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of a table's hot keys. They only route rows and never affect a result."""
+    """A table's hot keys. They only route rows and never affect a result.
+
+    ``slices`` maps the hash of each key to the number of tasks that should share its rows.
+    """
 
     columns: tuple[str, ...]
-    hashes: tuple[int, ...]
-    slices: int
+    slices: Mapping[int, int]
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
-
-    def __or__(self, other: "HotKeys") -> "HotKeys":
-        return replace(self, hashes=self.hashes + other.hashes)
+        return bool(self.slices)
 
     @property
     def matches(self) -> Column:
         """Whether a row has one of the keys."""
-        return F.xxhash64(*self.columns).isin(*self.hashes) if self else F.lit(False)
+        return F.xxhash64(*self.columns).isin(*self.slices) if self else F.lit(False)
 
     def spread(self, df: DataFrame, salt: str, by: Sequence[str] = ()) -> DataFrame:
         """Deal the rows of hot keys into slices, numbered in the column ``salt``.
@@ -40,13 +39,19 @@ class HotKeys:
         """
         hashable = [name for name, data_type in df.dtypes if "map<" not in data_type]
         digest = F.hash(*by) if by else F.hash(*hashable, F.spark_partition_id())
-        own_slice = F.pmod(digest, F.lit(self.slices))
+        own_slice = F.pmod(digest, self._slice_count())
         return df.withColumn(salt, F.when(self.matches, own_slice).otherwise(0))
 
     def replicate(self, df: DataFrame, salt: str) -> DataFrame:
-        """Copy the rows of hot keys into every slice."""
-        last_slice = F.when(self.matches, self.slices - 1).otherwise(0)
-        return df.withColumn(salt, F.explode(F.sequence(F.lit(0), last_slice)))
+        """Copy the rows of hot keys into each of their slices."""
+        return df.withColumn(salt, F.explode(F.sequence(F.lit(0), self._slice_count() - 1)))
+
+    def _slice_count(self) -> Column:
+        count = F.lit(1)
+        for size in sorted(set(self.slices.values())):
+            keys = [key for key, slices in self.slices.items() if slices == size]
+            count = F.when(F.xxhash64(*self.columns).isin(keys), size).otherwise(count)
+        return count
 
 
 def find_hot_keys(df: DataFrame, columns: Sequence[str], fan_out: int = 1) -> HotKeys:
@@ -55,11 +60,12 @@ def find_hot_keys(df: DataFrame, columns: Sequence[str], fan_out: int = 1) -> Ho
     A row that a later step will multiply counts ``fan_out`` times.
 
     At most four keys per shuffle partition are reported, the heaviest first. Any further key is
-    smaller than a quarter of an average partition and needs no help.
+    smaller than a quarter of an average partition and needs no help. The keys share a budget of
+    slices by weight, so replication grows with the cluster and not with the data.
     """
     spark = df.sparkSession
     hot_rows = HOT_KEY_ROWS.of(spark)
-    slices = _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    budget = _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     fraction = min(1.0, _PROBE_HITS / hot_rows)
     heaviest = (
         df.select(*columns)
@@ -69,9 +75,12 @@ def find_hot_keys(df: DataFrame, columns: Sequence[str], fan_out: int = 1) -> Ho
         .count()
         .where(F.col("count") * fan_out >= hot_rows * fraction)
         .orderBy(F.desc("count"), "key")
-        .take(slices)
+        .take(budget)
     )
-    return HotKeys(tuple(columns), tuple(row.key for row in heaviest), slices)
+    total = sum(hits for _, hits in heaviest)
+    # Powers of two leave few different sizes, and so a short expression to look them up.
+    slices = {key: 1 << (budget * hits // total).bit_length() for key, hits in heaviest}
+    return HotKeys(tuple(columns), slices)
 
 
 def per_key(df: DataFrame, hot: HotKeys, steps: Callable[[DataFrame], DataFrame]) -> DataFrame:

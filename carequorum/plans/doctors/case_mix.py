@@ -16,6 +16,7 @@ GROUPS = 8
 # Diagnoses are free text, so there is no bound on their number. Hashing them into this many signed
 # slots keeps the model's size fixed and nearly preserves the distances between profiles.
 _SLOTS = 512
+_ENTRIES_PER_TASK = 500_000
 
 
 def doctor_case_mix_clusters(
@@ -68,23 +69,31 @@ def _clustered(counts: DataFrame, groups: int, seed: int) -> DataFrame:
         .groupBy("doctor_id")
         .agg(
             F.sum("n").alias("diagnosis_count"),
-            F.map_from_entries(F.collect_list(F.struct("slot", "signed"))).alias("slots"),
+            F.sort_array(F.collect_list(F.struct("slot", "signed"))).alias("slots"),
         )
     )
-    if counts.isEmpty():
+    entries = counts.count()
+    if entries == 0:
         return doctors.drop("slots").withColumn("cluster_id", F.lit(0))
 
-    profile = F.transform(
-        F.sequence(F.lit(0), F.lit(_SLOTS - 1)),
-        lambda slot: F.zeroifnull(F.try_element_at("slots", slot)) / F.col("diagnosis_count"),
-    )
+    profile = F.transform(_dense(F.col("slots")), lambda signed: signed / F.col("diagnosis_count"))
     # The first centres are drawn by position, so the rows get a layout that every run reproduces.
-    partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     profiles = (
-        doctors.repartition(partitions, "doctor_id")
+        doctors.repartition(1 + entries // _ENTRIES_PER_TASK, "doctor_id")
         .sortWithinPartitions("doctor_id")
         .select("doctor_id", "diagnosis_count", array_to_vector(profile).alias("features"))
     )
     # The block solver fails when there are fewer different profiles than groups.
     k_means = KMeans(k=groups, seed=seed, initSteps=4, solver="row", predictionCol="cluster_id")
     return materialize(k_means.fit(profiles).transform(profiles).drop("features"))
+
+
+def _dense(entries: Column) -> Column:
+    """The values of sorted ``(slot, signed)`` entries, with zeros in the slots between them."""
+
+    def with_zeros_before(entry: Column, previous_slot: Column) -> Column:
+        gap = F.coalesce(entry.slot, F.lit(_SLOTS)) - previous_slot - 1
+        return F.array_append(F.array_repeat(F.lit(0.0), gap), entry.signed)
+
+    pieces = F.zip_with(entries, F.array_prepend(entries.slot, -1), with_zeros_before)
+    return F.slice(F.flatten(pieces), 1, _SLOTS)

@@ -38,6 +38,8 @@ class EpidemicLedger:
         Both steps happen once per ``delivery`` name. Offering a delivery again completes a run that
         stopped between them, and otherwise changes nothing.
         """
+        if self._verdicts.contains(delivery):
+            return
         delivered = self._counts.append(monthly_histograms(diagnoses), delivery)
         histograms = restrict_to_values(self._counts.read(), "year_month", delivered)
         revised = winners(histograms).withColumn(
@@ -53,10 +55,7 @@ class EpidemicLedger:
 
         By default the verdicts are the current ones, otherwise those right ``after`` a delivery.
         """
-        saved = self._verdicts.read() if after is None else self._verdicts.written_as(after)
-        if saved is None:
-            raise ValueError(f"The ledger has no delivery named {after!r}.")
-        return saved
+        return self._verdicts.read() if after is None else self._verdicts.written_as(after)
 
 
 def verdict_changes(before: DataFrame, after: DataFrame) -> DataFrame:

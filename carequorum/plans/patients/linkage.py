@@ -10,7 +10,6 @@ import math
 from collections.abc import Mapping
 from functools import reduce
 from itertools import combinations
-from operator import and_
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -91,13 +90,16 @@ def _numbered_profiles(profiles: DataFrame, side: str) -> DataFrame:
 
 def _keys(profiles: DataFrame, side: str) -> DataFrame:
     """Each profile's number with a hash of every combination of two or more known fields."""
-    known = [F.nullif(F.col(side)[name], F.lit("")) for name in FIELDS]
-    chosen = (some for size in range(2, len(known) + 1) for some in combinations(known, size))
+    values = {name: F.col(side)[name] for name in FIELDS}
+    hashed = profiles.withColumns(
+        {name: F.when(text != "", F.xxhash64(F.lit(name), text)) for name, text in values.items()}
+    )
     keys = (
-        F.when(reduce(and_, map(F.isnotnull, values)), F.xxhash64(F.lit(number), *values))
-        for number, values in enumerate(chosen)
+        reduce(lambda key, other: key.bitwiseXOR(other), map(F.col, names))
+        for size in range(2, len(FIELDS) + 1)
+        for names in combinations(FIELDS, size)
     )
-    return profiles.select(f"{side}_no", "holders", F.explode(F.array(*keys)).alias("key")).dropna()
+    return hashed.select(f"{side}_no", "holders", F.explode(F.array(*keys)).alias("key")).dropna()
 
 
 def _candidate_pairs(delivered: DataFrame, stored: DataFrame) -> DataFrame:

@@ -70,10 +70,16 @@ class VersionedTable:
             return self._scan(snapshot)
         return self._merge(self._scan(snapshot), self._scan(changes))
 
-    def written_as(self, label: str) -> DataFrame | None:
-        """The rows of the write with this label, if there was one."""
+    def contains(self, label: str) -> bool:
+        """Whether there was a write with this label."""
+        return any(commit.label == _escaped(label) for commit in self._commits())
+
+    def written_as(self, label: str) -> DataFrame:
+        """The rows of the write with this label."""
         folders = [self._folder(c) for c in self._commits() if c.label == _escaped(label)]
-        return self._scan(folders) if folders else None
+        if not folders:
+            raise KeyError(f"{self._path} has no write labelled {label!r}.")
+        return self._scan(folders)
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the whole content of the table, and return them as stored."""
@@ -116,8 +122,8 @@ class VersionedTable:
         return self._spark.read.schema(self._schema).parquet(*folders)
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
-        if label and (stored := self.written_as(label)) is not None:
-            return stored
+        if label and self.contains(label):
+            return self.written_as(label)
         commit = _Commit(f"{len(self._commits()):010d}", kind, uuid.uuid4().hex, _escaped(label))
         rows = rows.to(self._schema)
         if self._cluster_by:

@@ -49,7 +49,7 @@ def test_salting_does_not_change_a_join(spark, large_scale_plans, how):
     keys = [1] * 12 + [2] * 7 + [None] * 6 + [3, 4]
     left = frame(spark, "key long, a int", [(key, n % 5) for n, key in enumerate(keys)])
     right = frame(spark, "key long, b int", [(1, 1), (1, 1), (3, 2), (None, 3), (5, 4)])
-    assert len(find_hot_keys(left, ["key"]).hashes) == 2
+    assert len(find_hot_keys(left, ["key"]).slices) == 2
     assert rows_of(salted_join(left, right, ["key"], how)) == rows_of(left.join(right, "key", how))
 
 
@@ -73,6 +73,14 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, shuffles_only, skewed):
     assert largest_task_share(many_to_many_join(lookup, skewed, ["key"])) < 1 / 8
 
 
+def test_many_hot_keys_share_a_bounded_number_of_slices(spark, shuffles_only):
+    key = F.when(F.col("id") < 100_000, -1).otherwise(F.col("id") % 100)
+    hot = find_hot_keys(spark.range(300_000).withColumn("key", key), ["key"])
+    copies = dict(rows_of(count_by(hot.replicate(spark.range(-1, 100).toDF("key"), "s"), ["key"])))
+    assert copies.pop(-1) >= 16
+    assert max(copies.values()) <= 2
+
+
 def test_steps_per_key_share_one_shuffle_unless_a_key_is_hot(spark, shuffles_only, skewed):
     def steps(df):
         return count_by(df.distinct(), ["key", "id"])
