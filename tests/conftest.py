@@ -5,10 +5,9 @@ import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
-from carequorum import settings as limits
 from carequorum.session import build_session
 from tests.awkward_records import awkward_tables
-from tests.support import properties, write_data_folder
+from tests.support import TINY_LIMITS, properties, write_data_folder
 
 settings.register_profile(
     "spark",
@@ -25,7 +24,7 @@ settings.load_profile("spark")
 def spark() -> SparkSession:
     session = build_session(
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[8]",
             "spark.sql.shuffle.partitions": "4",
             # No result may depend on the session's time zone.
             "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -37,15 +36,7 @@ def spark() -> SparkSession:
 
 @pytest.fixture
 def large_scale_plans(spark: SparkSession) -> Iterator[None]:
-    """Shrink every size limit, so that small inputs take the plans meant for huge, skewed ones."""
-    tiny = {
-        limits.HOT_KEY_ROWS.key: 5,
-        limits.BROADCAST_BYTES.key: 0,
-        limits.BLOCK_EDGES.key: 24,
-        limits.PAIR_BLOCK_SIZE.key: 3,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-    }
-    with properties(spark, tiny):
+    with properties(spark, TINY_LIMITS):
         yield
 
 

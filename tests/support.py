@@ -14,9 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from carequorum import settings
 from carequorum.sources import versioned
 from carequorum.sources.tables import DELIVERED_LINES, DIAGNOSES, SCHEMAS
 
+# With these limits, small inputs take the plans that are meant for huge, skewed ones.
+TINY_LIMITS = {
+    settings.HOT_KEY_ROWS.key: 5,
+    settings.BROADCAST_BYTES.key: 0,
+    settings.BLOCK_EDGES.key: 24,
+    settings.PAIR_BLOCK_SIZE.key: 3,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 
 def utc(text: str) -> datetime.datetime:
     return datetime.datetime.fromisoformat(text).replace(tzinfo=datetime.timezone.utc)
@@ -64,8 +74,8 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
-    result = actual.toArrow()
+def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
+    result = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert result.schema.names == expected.schema.names
     assert result.schema.types == expected.schema.types
     tolerant = [

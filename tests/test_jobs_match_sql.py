@@ -1,40 +1,59 @@
-"""Every job whose result SQL can state is compared with that statement, row for row."""
+"""Every job whose result SQL can state is compared with that statement, row for row.
+
+Awkward records take the plans meant for huge, skewed tables; the others take the ordinary ones.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from carequorum.catalog import JOBS, plain_sql
-from carequorum.plans.steps import jobs as steps
-from tests.support import assert_same_table, physical_plan, run_sql
+from tests.support import TINY_LIMITS, assert_same_table, physical_plan, properties, run_sql
 
 STATED = [name for name, job in JOBS.items() if plain_sql(job)]
 UNSTATED = [name for name in JOBS if name not in STATED]
-ANALYSES = [name for name in STATED if JOBS[name].__module__ != steps.__name__]
 
 
-def check(spark, name, data_dir):
-    result = JOBS[name](spark, data_dir)
-    assert_same_table(result, run_sql(data_dir, plain_sql(JOBS[name])))
-    return result
+@pytest.fixture(scope="module")
+def folders(small_data, awkward_data, empty_data):
+    return {"ordinary": small_data, "awkward": awkward_data, "empty": empty_data}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_ordinary_records(spark, small_data, name):
-    check(spark, name, small_data)
+@pytest.fixture(scope="module")
+def runs(request, spark, folders):
+    """The future rows and plan of each selected case. Small jobs mostly wait, so they overlap."""
+
+    def run(name, records):
+        session = spark.newSession()
+        with properties(session, TINY_LIMITS if records == "awkward" else {}):
+            result = JOBS[name](session, folders[records])
+            return result.toArrow(), physical_plan(result)
+
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    # PySpark sets up its callbacks for streams without a lock, so streams take turns.
+    batches, streams = ThreadPoolExecutor(4), ThreadPoolExecutor(1)
+    futures = {}
+    for case in selected:
+        pool = streams if case["name"].startswith("stream_") else batches
+        futures[case["name"], case["records"]] = pool.submit(run, **case)
+    yield futures
+    for pool in (batches, streams):
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_records_with_large_scale_plans(spark, awkward_data, large_scale_plans, name):
-    assert run_sql(awkward_data, plain_sql(JOBS[name])).num_rows > 0
-    plan = physical_plan(check(spark, name, awkward_data))
+@pytest.mark.parametrize("records", ["ordinary", "awkward", "empty"])
+def test_the_job_returns_what_its_sql_states(runs, folders, name, records):
+    expected = run_sql(folders[records], plain_sql(JOBS[name]))
+    assert expected.num_rows > 0 or records == "empty"
+    rows, plan = runs[name, records].result()
+    assert_same_table(rows, expected)
     for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert unscalable not in plan
 
 
-@pytest.mark.parametrize("name", ANALYSES)
-def test_on_empty_tables(spark, empty_data, name):
-    check(spark, name, empty_data)
-
-
 @pytest.mark.parametrize("name", UNSTATED)
-def test_estimates_and_models_return_nothing_for_empty_tables(spark, empty_data, name):
-    assert JOBS[name](spark, empty_data).collect() == []
+@pytest.mark.parametrize("records", ["empty"])
+def test_estimates_and_models_return_nothing_without_input(runs, name, records):
+    rows, _ = runs[name, records].result()
+    assert rows.num_rows == 0
