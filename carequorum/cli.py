@@ -4,12 +4,16 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException, SparkRuntimeException
+
 from carequorum.catalog import JOBS, Job
 from carequorum.plans.loading.loaders import load_file
 from carequorum.plans.report.questions import COHORT_YEAR, VISIT_YEAR
 from carequorum.plans.report.raw_answers import clinical_report
 from carequorum.session import build_session
+from carequorum.sources.filesystem import require_unused
 from carequorum.sources.layouts import FILE_LAYOUTS
+from carequorum.sources.storage import write_table
 
 _LAYOUTS = {layout.name: layout for layout in FILE_LAYOUTS}
 
@@ -32,7 +36,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     load.set_defaults(command=_load)
 
     for command in (report, load):
-        command.add_argument("--output", required=True, help="a folder that does not exist yet")
+        command.add_argument("--output", required=True, help="a new or empty folder")
         command.add_argument(
             "--strict",
             dest="on_error",
@@ -48,7 +52,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         _add_job_options(jobs.add_parser(name, help=job.__doc__, description=job.__doc__), job)
 
     arguments = parser.parse_args(argv)
-    arguments.command(arguments)
+    try:
+        arguments.command(arguments)
+    except (AnalysisException, FileExistsError, SparkRuntimeException) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
 
 
 def _options_of(job: Job) -> list[inspect.Parameter]:
@@ -87,12 +94,12 @@ def _load(arguments: argparse.Namespace) -> None:
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    job, output = arguments.job, arguments.output
+    spark, job, output = build_session(), arguments.job, arguments.output
     options = {option.name: getattr(arguments, option.name) for option in _options_of(job)}
-    if output and "output_dir" in inspect.signature(job).parameters:
+    if output is None:
+        job(spark, arguments.data_dir, **options).show(truncate=60)
+        return
+    require_unused(spark, f"{output}/result")
+    if "output_dir" in inspect.signature(job).parameters:
         options["output_dir"] = f"{output}/tables"
-    result = job(build_session(), arguments.data_dir, **options)
-    if output:
-        result.write.parquet(f"{output}/result")
-    else:
-        result.show(truncate=60)
+    write_table(job(spark, arguments.data_dir, **options), f"{output}/result")

@@ -15,6 +15,7 @@ from carequorum.operators.rows import OnError
 from carequorum.operators.views import labelled_report, register_views
 from carequorum.plans.epidemics.votes import monthly_histograms, verdicts
 from carequorum.plans.report.questions import COHORT_YEAR, VISIT_YEAR
+from carequorum.sources.filesystem import require_unused
 from carequorum.sources.layouts import DIAGNOSIS_FILE, PATIENT_FILE, PRESCRIPTION_FILE
 from carequorum.sources.storage import materialize
 from carequorum.sources.text import scan_lines, write_lines
@@ -61,6 +62,7 @@ def clinical_report(
     The typed tables stay available as the views ``patients``, ``prescriptions`` and ``diagnoses``.
     With ``on_error="fail"`` any bad line that is not a stray patient line stops the run.
     """
+    require_unused(spark, output_dir)
     patients = PATIENT_FILE.parse(scan_lines(spark, patients_path), on_error)
     prescriptions = PRESCRIPTION_FILE.parse(scan_lines(spark, prescriptions_path), on_error)
     diagnoses = DIAGNOSIS_FILE.parse(scan_lines(spark, diagnoses_path), on_error)

@@ -18,6 +18,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in filesystem.listStatus(path))
 
 
+def require_unused(spark: SparkSession, folder: str) -> None:
+    """Refuse a folder that holds anything. The empty one that a failed write leaves is fine."""
+    if list_names(spark, folder):
+        raise FileExistsError(f"{folder} already exists and is not empty.")
+
+
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
     """The total size of the files below a folder."""
     filesystem, path = _locate(spark, folder)

@@ -6,7 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carequorum.sources.filesystem import create_marker, create_temporary_folder, list_names
+from carequorum.sources.filesystem import (
+    create_marker,
+    create_temporary_folder,
+    list_names,
+    require_unused,
+)
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
 _WRITTEN = "_WRITTEN"
@@ -30,15 +35,11 @@ def scratch_path(spark: SparkSession) -> str:
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table to a new or empty folder and return its rows as stored."""
-    df.write.parquet(path, new_folder_mode(df.sparkSession, path), list(partition_by))
+    require_unused(df.sparkSession, path)
+    df.write.parquet(path, "append", list(partition_by))
     return _read_like(df, path)
 
 
-def new_folder_mode(spark: SparkSession, path: str) -> str:
-    """The save mode that refuses a used folder but takes the empty one left by a failed write."""
-    return "errorifexists" if list_names(spark, path) else "append"
-
-
 def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Add rows to a Parquet table.
 

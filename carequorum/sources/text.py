@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carequorum.sources.storage import new_folder_mode
+from carequorum.sources.filesystem import require_unused
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # monotonically_increasing_id() keeps the row's position within its partition in these bits.
@@ -21,11 +21,11 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def write_lines(lines: DataFrame, path: str) -> str:
     """Write the column ``line`` as a new folder of text files and return its path."""
+    require_unused(lines.sparkSession, path)
     line = F.col("line")
     # Readers skip one byte order mark at the start of a file, so a line's own mark needs a spare.
     starts_file = F.monotonically_increasing_id().bitwiseAND(_POSITION_BITS) == 0
     needs_spare = starts_file & line.startswith(_BYTE_ORDER_MARK)
     text = F.when(needs_spare, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
-    mode = new_folder_mode(lines.sparkSession, path)
-    lines.select(text.alias("line")).write.mode(mode).text(path)
+    lines.select(text.alias("line")).write.mode("append").text(path)
     return path

@@ -1,7 +1,7 @@
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import AnalysisException, SparkRuntimeException
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from carequorum.sources.replay import in_instalments
@@ -25,7 +25,7 @@ def test_any_common_line_ending_is_read(spark, tmp_path):
 
 def test_an_existing_folder_is_never_overwritten(spark, tmp_path):
     (tmp_path / "precious.txt").write_text("keep")
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         write_table(spark.range(1), str(tmp_path))
     assert (tmp_path / "precious.txt").read_text() == "keep"
 

@@ -24,6 +24,13 @@ def test_load_reports_the_number_of_rows(tmp_path, capsys):
     assert capsys.readouterr().out.startswith("Loaded 4 rows")
 
 
+def test_a_strict_load_exits_and_names_the_bad_line(tmp_path, capsys):
+    _, path, _ = worked_example.write_files(tmp_path, prescriptions="1;2;5mg\n")
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["load", "prescriptions", path, "--output", str(tmp_path / "out"), "--strict"])
+    assert "1;2;5mg" in capsys.readouterr().err
+
+
 def test_run_passes_options_to_the_job(small_data, capsys):
     cli.main(["run", "busiest_day", "--data-dir", small_data, "--year", "2023"])
     assert "|2023-" in capsys.readouterr().out
