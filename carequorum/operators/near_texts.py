@@ -1,46 +1,82 @@
 """All pairs of texts within two edits of each other, without comparing all pairs.
 
-Cut a text into six segments. Two edits touch at most two of them, so the other four appear in the
-partner unchanged and at nearly the same place. Joining on these four-segment signatures finds every
-pair, and few others; the edit distance then decides (after Li, Deng, Wang and Feng, "Pass-Join",
-2011).
+Cut a text into segments. Two edits touch at most two of them, so the others appear in the partner
+unchanged and at nearly the same place. Joining on such signatures finds every pair, and few others;
+the edit distance then decides (after Li, Deng, Wang and Feng, "Pass-Join", 2011).
+
+More segments give sharper signatures but also more of them. Texts are therefore cut more finely
+only while they share a signature with many others.
 """
 
 from itertools import combinations
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carequorum.operators.counting import count_by
-from carequorum.operators.joins import split_by_lookup
+from carequorum.operators.joins import lookup_join, split_by_lookup
+from carequorum.operators.rows import union_all
 from carequorum.settings import PAIR_BLOCK_SIZE
 from carequorum.sources.storage import materialize
 
-MAX_EDITS = 2
-_SEGMENTS = 6
+_MAX_EDITS = 2
+# With two segments both may be edited, so the signature is just the length.
+_SEGMENT_COUNTS = (2, 6, 16)
+
+
+class _Edits(NamedTuple):
+    """Two edited segments, how far the text between them moved, and how much the whole grew."""
 
+    first: int
+    second: int
+    shift: int
+    growth: int
 
-def _edit_patterns() -> list[tuple[int, int, int, int]]:
-    """Each way in which a text can differ from a partner that is no longer than itself.
 
-    A pattern holds the two edited segments, how far the text between them has moved, and how much
-    longer the whole text is.
+def near_pairs(texts: DataFrame, block: str) -> DataFrame:
+    """Rows ``(block, text, other_text, distance)``, each unordered pair of a block once.
+
+    ``texts`` is a stored table of distinct, non-null rows ``(block, text)``.
     """
+    bucket = [block, "signature"]
+    is_crowded = F.col("n") > PAIR_BLOCK_SIZE.of(texts.sparkSession)
+    found = []
+    for segments in _SEGMENT_COUNTS:
+        patterns = _edit_patterns(segments)
+        unmoved = [edits for edits in patterns if edits.shift == edits.growth == 0]
+        shorter, longer = (_signatures(texts, segments, some) for some in (unmoved, patterns))
+        if segments == _SEGMENT_COUNTS[-1]:
+            break
+        crowded = materialize(count_by(shorter, bucket).where(is_crowded).drop("n"))
+        if crowded.isEmpty():
+            break
+        # The longer side has all the signatures of the shorter, so both partners are postponed.
+        postponed, settled = split_by_lookup(longer, crowded, bucket)
+        found.append(_verified(lookup_join(shorter, crowded, bucket, "anti"), settled, bucket))
+        texts = materialize(postponed.drop("signature").distinct())
+    found.append(_verified(shorter, longer, bucket))
+    return union_all(found).drop("signature").distinct()
+
+
+def _edit_patterns(segments: int) -> list[_Edits]:
+    """Each way in which a text can differ from a partner that is no longer than itself."""
     return [
-        (first, second, shift, growth)
-        for first, second in combinations(range(_SEGMENTS), 2)
-        for growth in range(MAX_EDITS + 1)
+        _Edits(first, second, shift, growth)
+        for first, second in combinations(range(segments), 2)
+        for growth in range(_MAX_EDITS + 1)
         for shift in ([0] if second == first + 1 else range(growth - 1, 2))
     ]
 
 
-def _signatures(texts: DataFrame, patterns: list[tuple[int, int, int, int]]) -> DataFrame:
-    pattern = F.explode(F.expr(f"array({', '.join(f'array{row}' for row in patterns)})"))
+def _signatures(texts: DataFrame, segments: int, patterns: list[_Edits]) -> DataFrame:
+    """Each text once per pattern, with a hash of what that pattern leaves unedited."""
+    pattern = F.explode(F.array(*(F.expr(f"array{tuple(edits)}") for edits in patterns)))
     first, second, shift, growth = (F.get("pattern", position) for position in range(4))
     length = F.length("text") - growth
 
     def between(start: Column, end: Column, moved: Column) -> Column:
-        begin, stop = (F.floor(length * edge / _SEGMENTS).cast("int") for edge in (start, end))
+        begin, stop = (F.floor(length * edge / segments).cast("int") for edge in (start, end))
         return F.substring("text", begin + moved + 1, stop - begin)
 
     signature = F.xxhash64(
@@ -49,38 +85,19 @@ def _signatures(texts: DataFrame, patterns: list[tuple[int, int, int, int]]) ->
         second,
         between(F.lit(0), first, F.lit(0)),
         between(first + 1, second, shift),
-        between(second + 1, F.lit(_SEGMENTS), growth),
+        between(second + 1, F.lit(segments), growth),
     )
     return texts.withColumn("pattern", pattern).withColumn("signature", signature).drop("pattern")
 
 
-def near_pairs(texts: DataFrame, block: str) -> DataFrame:
-    """Rows ``(block, text, other_text, distance)``, each unordered pair of a block once.
-
-    ``texts`` holds distinct, non-null rows ``(block, text)``. Signatures only pay off in crowded
-    blocks; the few texts of the others are compared directly.
-    """
-    is_crowded = F.col("n") > PAIR_BLOCK_SIZE.of(texts.sparkSession)
-    crowded = materialize(count_by(texts, [block]).where(is_crowded).drop("n"))
-
-    dense, sparse = split_by_lookup(texts, crowded, [block])
-    pairs = _verified(sparse, sparse, [block])
-    if crowded.isEmpty():
-        return pairs
-
-    unedited = [(first, second, 0, 0) for first, second in combinations(range(_SEGMENTS), 2)]
-    shorter, longer = _signatures(dense, unedited), _signatures(dense, _edit_patterns())
-    return pairs.unionByName(
-        _verified(shorter, longer, [block, "signature"]).drop("signature").distinct()
-    )
-
-
 def _verified(shorter: DataFrame, longer: DataFrame, on: list[str]) -> DataFrame:
     growth = F.length("other_text") - F.length("text")
     is_in_order = (growth > 0) | ((growth == 0) & (F.col("text") < F.col("other_text")))
+    # Spark sizes the exploded signatures like the texts they came from and might broadcast them.
     return (
-        shorter.join(longer.withColumnRenamed("text", "other_text"), on)
+        shorter.hint("merge")
+        .join(longer.withColumnRenamed("text", "other_text"), on)
         .where(is_in_order)
-        .withColumn("distance", F.levenshtein("text", "other_text", MAX_EDITS))
+        .withColumn("distance", F.levenshtein("text", "other_text", _MAX_EDITS))
         .where(F.col("distance") >= 0)
     )

@@ -12,14 +12,18 @@ def _is_text(df: DataFrame, col: str) -> bool:
 
 
 def with_date_parts(df: DataFrame, col: str, prefix: str) -> DataFrame:
-    """Add ``<prefix>_year``, ``_month`` and ``_day``; all null for text that is not readable."""
+    """Add ``<prefix>_year``, ``_month`` and ``_day``; all null for text that is not readable.
+
+    Parts that the table stores already are kept, so filters on them still reach the file scan.
+    """
     date = F.col(col)
     if _is_text(df, col):
         is_readable = dates.is_readable_date(date)
-        year, month, day = (F.when(is_readable, part) for part in dates.date_parts(date))
+        parts = [F.when(is_readable, part) for part in dates.date_parts(date)]
     else:
-        year, month, day = F.year(date), F.month(date), F.dayofmonth(date)
-    return df.withColumns({f"{prefix}_year": year, f"{prefix}_month": month, f"{prefix}_day": day})
+        parts = [F.year(date), F.month(date), F.dayofmonth(date)]
+    named = zip((f"{prefix}_year", f"{prefix}_month", f"{prefix}_day"), parts)
+    return df.select("*", *(part.alias(name) for name, part in named if name not in df.columns))
 
 
 def with_year_month(df: DataFrame, col: str, drop_undated: bool = False) -> DataFrame:

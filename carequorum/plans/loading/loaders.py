@@ -12,7 +12,7 @@ from carequorum.sources.text import scan_lines
 
 def partition_columns(layout: FileLayout) -> Sequence[str]:
     """Diagnoses are stored in one folder per year, since most questions concern a single year."""
-    return ["diag_year"] if layout is DIAGNOSIS_FILE else []
+    return [layout.year_column] if layout is DIAGNOSIS_FILE else []
 
 
 def load_file(

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carequorum.operators.counting import count_by, count_rows, count_values_by
-from carequorum.operators.periods import filter_year
 from carequorum.operators.ranking import top_k
 from carequorum.plans.medicines.lists import prescription_sizes
+from carequorum.sources.layouts import DIAGNOSIS_FILE, PATIENT_FILE
 
 COHORT_YEAR = 1999
 VISIT_YEAR = 2024
@@ -17,12 +17,12 @@ VISIT_YEAR = 2024
 
 def birth_cohort_size(patients: DataFrame, year: int = COHORT_YEAR) -> DataFrame:
     """One row with the ``patient_count`` of records whose birth date lies in ``year``."""
-    return count_rows(filter_year(patients, "date_of_birth", year), "patient_count")
+    return count_rows(PATIENT_FILE.of_year(patients, year), "patient_count")
 
 
 def busiest_day(diagnoses: DataFrame, year: int = VISIT_YEAR) -> DataFrame:
     """The ``diag_date`` of ``year`` with the largest ``diagnosis_count``, if there is one."""
-    days = count_by(filter_year(diagnoses, "diag_date", year), ["diag_date"], "diagnosis_count")
+    days = count_by(DIAGNOSIS_FILE.of_year(diagnoses, year), ["diag_date"], "diagnosis_count")
     return top_k(days, "diagnosis_count", ["diag_date"])
 
 
@@ -51,7 +51,7 @@ def prescription_day_medicine_counts(
 def _medicine_counts(diagnoses: DataFrame, lists: DataFrame, year: int) -> DataFrame:
     # Counting both sides first and multiplying avoids the k * m joined rows. It also leaves a
     # standing order with one row per date, however many diagnoses share it.
-    of_year = filter_year(diagnoses, "diag_date", year)
+    of_year = DIAGNOSIS_FILE.of_year(diagnoses, year)
     uses = count_by(of_year, ["prescription_id", "diag_date"], "diagnosis_rows")
     return uses.join(lists, "prescription_id").withColumn(
         "medicine_count", F.col("diagnosis_rows") * F.col("medicine_rows")

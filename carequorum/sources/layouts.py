@@ -20,7 +20,7 @@ from carequorum.operators.fields import (
     filter_numeric_key,
     split_fields,
 )
-from carequorum.operators.periods import with_date_parts
+from carequorum.operators.periods import filter_year, with_date_parts
 from carequorum.operators.rows import OnError, keep_valid, with_columns_once
 from carequorum.sources import tables
 
@@ -55,12 +55,22 @@ class FileLayout:
         position = self.schema.names.index(column)
         return F.substring_index(F.substring_index("line", ",", position + 1), ",", -1)
 
+    @property
+    def year_column(self) -> str:
+        return f"{self.date_prefix}_year"
+
     def with_date_parts(self, records: DataFrame) -> DataFrame:
         """The records with the year, month and day of their date, if the layout has one."""
         if self.date_column is None:
             return records
         return with_date_parts(records, self.date_column, self.date_prefix)
 
+    def of_year(self, records: DataFrame, year: int) -> DataFrame:
+        """The records dated in ``year``. Of a table stored by year, only one folder is read."""
+        if self.year_column in records.columns:
+            return records.where(F.col(self.year_column) == year)
+        return filter_year(records, self.date_column, year)
+
     def load(self, lines: DataFrame, on_error: OnError = "drop") -> DataFrame:
         """The typed table: one row per well-formed line, with the parts of its date."""
         return self.with_date_parts(self.parse(lines, on_error).select(*self.schema.names))

@@ -3,6 +3,7 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from carequorum.operators.itemsets import frequent_itemsets, frequent_pairs
 from carequorum.operators.near_texts import near_pairs
@@ -21,7 +22,7 @@ def mutated(rng, text):
 
 def test_near_pairs_equal_a_comparison_of_all_pairs(spark, either_plan):
     rng = random.Random(0)
-    stems = ["".join(rng.choices(LETTERS, k=length)) for length in range(1, 20)]
+    stems = ["".join(rng.choices(LETTERS, k=length)) for length in [*range(1, 20), 33, 47]]
     texts = {(len(stem) // 4, mutated(rng, stem)) for stem in stems for _ in range(25)}
     ordered = sorted(texts, key=lambda row: (len(row[1]), row[1]))
     expected = [
@@ -34,6 +35,15 @@ def test_near_pairs_equal_a_comparison_of_all_pairs(spark, either_plan):
     assert rows_of(found) == sorted(expected)
 
 
+def test_texts_with_a_long_common_prefix_are_told_apart(spark):
+    # Comparing all 450 million pairs of these would take minutes.
+    text = F.concat(F.lit("unidentified patient number "), F.substring(F.md5(F.hex("id")), 1, 14))
+    crowd = spark.range(30_000).select(F.lit(0).alias("block"), text.alias("text"))
+    first = crowd.first().text
+    typo = frame(spark, "block int, text string", [(0, f"{first[:-3]}x{first[-3:]}")])
+    assert rows_of(near_pairs(crowd.union(typo), "block")) == [(0, first, typo.first().text, 1)]
+
+
 @pytest.fixture
 def baskets():
     rng = random.Random(0)

@@ -1,7 +1,9 @@
 import pytest
 
+from carequorum.plans.loading.loaders import load_file
 from carequorum.plans.report import jobs
 from carequorum.plans.report.raw_answers import clinical_report
+from carequorum.sources.layouts import FILE_LAYOUTS
 from tests import worked_example
 from tests.support import data_files, physical_plan, rows_of
 
@@ -73,3 +75,19 @@ def test_only_the_needed_columns_are_read(spark, small_data):
     plan = physical_plan(jobs.largest_prescription_day(spark, small_data))
     assert "ReadSchema: struct<diag_date:string,prescription_id:bigint>" in plan
     assert "ReadSchema: struct<prescription_id:bigint,medicine_id:bigint>" in plan
+
+
+def test_of_a_loaded_table_only_the_folder_of_the_year_is_read(spark, tmp_path):
+    for layout, path in zip(FILE_LAYOUTS, worked_example.write_files(tmp_path)):
+        load_file(spark, layout, path, str(tmp_path / f"{layout.name}.parquet"))
+    # Corrupted on purpose: reading this file would fail.
+    for file in data_files(tmp_path / "diagnoses.parquet" / "diag_year=2023"):
+        file.write_text("not Parquet")
+
+    assert rows_of(jobs.busiest_day(spark, str(tmp_path))) == [("2024-02-02", 3)]
+    assert rows_of(jobs.largest_prescription_day(spark, str(tmp_path))) == [("2024-01-05", 10, 4)]
+    assert rows_of(jobs.sql_view_answers(spark, str(tmp_path))) == [
+        ("q21", None, 3),
+        ("q22", "2024-02-02", 3),
+        ("q23", "2024-01-05", 4),
+    ]
