@@ -26,7 +26,8 @@ def composed(text: Column) -> Column:
 
 def normal_form(text: Column) -> Column:
     """The text in Unicode NFC and lower case, trimmed, with runs of spaces made one."""
-    return F.regexp_replace(F.trim(F.lower(composed(text))), " {2,}", " ")
+    plain = F.trim(F.lower(composed(text)))
+    return F.when(text.contains("  "), F.regexp_replace(plain, " {2,}", " ")).otherwise(plain)
 
 
 def town_of(address: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from carequorum.functions.dates import is_readable_date, year_month, year_number, year_text
 from carequorum.operators.counting import count_by, with_group_total
 from carequorum.operators.periods import on_real_days
+from carequorum.operators.skew import find_hot_keys, per_key
 from carequorum.sources.storage import write_table
 
 # A patient sketch has 2^14 registers: at most 16 KB, with a standard error of 0.8%.
@@ -41,16 +42,26 @@ def diagnosis_calendar_rollup(diagnoses: DataFrame) -> DataFrame:
 
     Months and years also show the cases of the same period one year earlier.
     """
-    date = F.col("diag_date")
-    periods = F.explode(F.array(year_month(date), year_text(date), F.lit("all")))
+    cases = dated_cases(diagnoses).withColumn("month", year_month(F.col("diag_date")))
+    patient_months = per_key(cases, find_hot_keys(diagnoses, ["patient_id"]), _with_previous_month)
+
+    # Counting a patient only in their first month of a period makes the counts add up over months.
+    month, previous = F.col("month"), F.col("previous_month")
+    is_first_in = [
+        (month, F.lit(True)),
+        (year_text(month), ~F.equal_null(year_text(month), year_text(previous))),
+        (F.lit("all"), previous.isNull()),
+    ]
+    periods = (
+        F.struct(period.alias("period"), F.count_if(is_first).alias("patients"))
+        for period, is_first in is_first_in
+    )
     totals = (
-        dated_cases(diagnoses)
-        .withColumn("period", periods)
+        patient_months.groupBy("diagnosis", "month")
+        .agg(F.sum("n").alias("n"), F.array(*periods).alias("periods"))
+        .select("diagnosis", "n", F.inline("periods"))
         .groupBy("diagnosis", "period")
-        .agg(
-            F.count("*").alias("diagnosis_count"),
-            F.count_distinct("patient_id").alias("patient_count"),
-        )
+        .agg(F.sum("n").alias("diagnosis_count"), F.sum("patients").alias("patient_count"))
     )
     is_dated = F.col("period") != "all"
     year, rest = F.substr("period", F.lit(1), F.lit(4)), F.substr("period", F.lit(5))
@@ -63,6 +74,13 @@ def diagnosis_calendar_rollup(diagnoses: DataFrame) -> DataFrame:
     return totals.withColumn("prior_year_count", F.when(is_dated, prior))
 
 
+def _with_previous_month(cases: DataFrame) -> DataFrame:
+    """The rows ``n`` per patient, diagnosis and month, and the last such month before it."""
+    course = ["patient_id", "diagnosis"]
+    previous = F.lag("month").over(Window.partitionBy(*course).orderBy("month"))
+    return count_by(cases, [*course, "month"]).withColumn("previous_month", previous)
+
+
 def monthly_reach_summaries(diagnoses: DataFrame) -> DataFrame:
     """Per diagnosis and month: its row count and a HyperLogLog sketch of its patients."""
     months = dated_cases(diagnoses).groupBy(

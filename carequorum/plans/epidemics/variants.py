@@ -10,7 +10,7 @@ from carequorum.operators.periods import on_real_days, with_year_month
 from carequorum.operators.ranking import value_with_most
 from carequorum.operators.rows import with_columns_once
 from carequorum.operators.skew import find_hot_keys, per_key
-from carequorum.operators.voting import histogram_mode
+from carequorum.operators.voting import group_mode, histogram_mode
 from carequorum.plans.epidemics.votes import attributed, doctor_histograms, verdicts, voting_rows
 
 WINDOW_WEEKS = 4
@@ -52,14 +52,18 @@ def epidemic_months_by_town(diagnoses: DataFrame, patients: DataFrame) -> DataFr
 def epidemic_months_cleaned(diagnoses: DataFrame) -> DataFrame:
     """The epidemic calendar months once dates and spellings are unified and repeats removed."""
     dated = with_columns_once(attributed(diagnoses), {"day": calendar_day(F.col("diag_date"))})
-    cases = (
-        dated.where(F.isnotnull("day"))
-        .withColumn("diagnosis", normal_form(F.col("diagnosis")))
-        .where(F.col("diagnosis") != "")
-        .select("patient_id", "doctor_id", "day", "diagnosis")
-        .distinct()
-    )
-    return verdicts(doctor_histograms(with_year_month(cases, "day")))
+
+    def ballots(of_doctors: DataFrame) -> DataFrame:
+        cases = (
+            of_doctors.withColumn("diagnosis", normal_form(F.col("diagnosis")))
+            .where(F.col("diagnosis") != "")
+            .select("patient_id", "doctor_id", "day", "diagnosis")
+            .distinct()
+        )
+        return group_mode(with_year_month(cases, "day"), ["year_month", "doctor_id"], "diagnosis")
+
+    hot = find_hot_keys(diagnoses, ["doctor_id"])
+    return verdicts(per_key(dated.where(F.isnotnull("day")), hot, ballots))
 
 
 def epidemic_runs(diagnoses: DataFrame) -> DataFrame:

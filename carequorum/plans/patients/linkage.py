@@ -49,7 +49,7 @@ def probabilistic_patient_linkage(
     candidates = materialize(_compared(_candidate_pairs(delivered, stored)))
     all_pairs = delivered.count() * stored.count()
     strangers = _compared(_random_pairs(delivered, stored, all_pairs))
-    prior, weights = learn_weights(_patterns(candidates), _patterns(strangers), all_pairs)
+    prior, weights = _learn_weights(_patterns(candidates), _patterns(strangers), all_pairs)
 
     evidence = (F.get(F.lit(row.tolist()), name) for name, row in zip(FIELDS, weights))
     links = candidates.withColumn("match_probability", 1 / (1 + F.exp(-(prior + sum(evidence)))))
@@ -154,7 +154,7 @@ def _patterns(compared: DataFrame) -> PatternCounts:
     return {tuple(row[:-1]): row.n for row in count_by(compared, FIELDS).collect()}
 
 
-def learn_weights(
+def _learn_weights(
     candidates: PatternCounts, strangers: PatternCounts, all_pairs: int
 ) -> tuple[float, np.ndarray]:
     """The prior log odds of a match, and what each field's level adds to them.

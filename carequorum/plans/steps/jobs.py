@@ -123,8 +123,8 @@ def nested_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_group_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each month's cases per diagnosis beside the month's total."""
-    cases = histograms.group_histogram(_voting_rows(spark, data_dir), votes.MONTH, "diagnosis")
+    """Show each date's cases beside the total of its month."""
+    cases = counting.count_by(_voting_rows(spark, data_dir), ["year_month", "diag_date"])
     return counting.with_group_total(cases, votes.MONTH, "n", "month_total")
 
 

@@ -37,6 +37,8 @@ class BirthCohorts(StreamJob):
 class BusiestDays(StreamJob):
     """Lists each year's ``top`` dates from diagnosis rows. The state is one count per date."""
 
+    state_partitions = 4
+
     def __init__(self, spark: SparkSession, path: str, top: int = 10):
         super().__init__(spark, path)
         self._top = top

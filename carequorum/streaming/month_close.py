@@ -21,6 +21,8 @@ class MonthClose(StreamJob):
     count. The state is one row per month.
     """
 
+    state_partitions = 4
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         schema = "year_month string, on_time_lines bigint, late_lines bigint, max_delay_days int"

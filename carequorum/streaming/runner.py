@@ -1,7 +1,8 @@
 """Starting, resuming and backfilling streams."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -24,8 +25,13 @@ class StreamJob(ABC):
 
     Starting it again on the same folder resumes where it stopped. No input is lost or counted
     twice, even if the stop came in the middle of a batch.
+
+    Spark writes one state file per shuffle partition and batch. A job whose state is bounded by the
+    calendar therefore sets ``state_partitions`` instead of using the cluster's thousands.
     """
 
+    state_partitions: int | None = None
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
@@ -41,10 +47,12 @@ class StreamJob(ABC):
     def start(self, *feeds: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Start a batch every ``interval``, or without one work off what has arrived and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return [
-            sink.trigger(**trigger).start(checkpointLocation=f"{self.path}/checkpoints/{name}")
-            for name, sink in self.sinks(*feeds).items()
-        ]
+        checkpoints = f"{self.path}/checkpoints"
+        with _shuffle_partitions(feeds[0].sparkSession, self.state_partitions):
+            return [
+                sink.trigger(**trigger).start(checkpointLocation=f"{checkpoints}/{name}")
+                for name, sink in self.sinks(*feeds).items()
+            ]
 
     def catch_up(self, *feeds: DataFrame) -> None:
         """Process everything that has arrived and wait for it."""
@@ -85,3 +93,15 @@ def each_batch(
     return rows.writeStream.outputMode(mode).foreachBatch(
         lambda batch, number: handle(batch, f"batch {number}")
     )
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """Change the setting just long enough for a starting query to take its own copy."""
+    key = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(key)
+    spark.conf.set(key, count or usual)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, usual)

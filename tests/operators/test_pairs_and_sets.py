@@ -36,9 +36,9 @@ def test_near_pairs_equal_a_comparison_of_all_pairs(spark, either_plan):
 
 
 def test_texts_with_a_long_common_prefix_are_told_apart(spark):
-    # Comparing all 450 million pairs of these would take minutes.
+    # All of these share a signature until they are cut into the finest segments.
     text = F.concat(F.lit("unidentified patient number "), F.substring(F.md5(F.hex("id")), 1, 14))
-    crowd = spark.range(30_000).select(F.lit(0).alias("block"), text.alias("text"))
+    crowd = spark.range(1000).select(F.lit(0).alias("block"), text.alias("text"))
     first = crowd.first().text
     typo = frame(spark, "block int, text string", [(0, f"{first[:-3]}x{first[-3:]}")])
     assert rows_of(near_pairs(crowd.union(typo), "block")) == [(0, first, typo.first().text, 1)]

@@ -8,7 +8,7 @@ from carequorum.streaming.loading import DiagnosisLoader, ResentFilter
 from carequorum.streaming.matching import PrescriptionMatcher
 from carequorum.streaming.month_close import MonthClose
 from carequorum.streaming.runner import read_inbox
-from tests.support import data_files, delivery, diagnoses_of, rows_of, stop_before
+from tests.support import data_files, delivery, diagnoses_of, properties, rows_of, stop_before
 
 
 class Deployment:
@@ -131,6 +131,13 @@ def test_partners_are_matched_once_however_far_a_feed_lags(spark, tmp_path):
     assert [row[:2] for row in pairs] == [(1, 2), (2, 1), (3, 3)]
 
 
+def test_a_small_state_does_not_take_the_partitions_of_a_large_cluster(spark, tmp_path):
+    with properties(spark, {"spark.sql.shuffle.partitions": 500}):
+        Deployment(spark, tmp_path, BusiestDays).receive(visits(spark, (1, "2024-06-01", "Flu")))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+    assert len(list(tmp_path.rglob("*.delta"))) == BusiestDays.state_partitions
+
+
 def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     rows, inbox = visits(spark, (1, "2024-06-01", "Flu")), str(tmp_path / "inbox")
     rows.write.parquet(inbox)
