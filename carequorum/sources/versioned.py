@@ -74,12 +74,10 @@ class VersionedTable:
         """Whether there was a write with this label."""
         return any(commit.label == _escaped(label) for commit in self._commits())
 
-    def written_as(self, label: str) -> DataFrame:
-        """The rows of the write with this label."""
-        folders = [self._folder(c) for c in self._commits() if c.label == _escaped(label)]
-        if not folders:
-            raise KeyError(f"{self._path} has no write labelled {label!r}.")
-        return self._scan(folders)
+    def written_as(self, *labels: str) -> DataFrame:
+        """The rows of the writes with these labels. An unknown label is a ``KeyError``."""
+        folders = {commit.label: self._folder(commit) for commit in self._commits()}
+        return self._scan([folders[_escaped(label)] for label in labels])
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the whole content of the table, and return them as stored."""

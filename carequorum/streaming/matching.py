@@ -35,6 +35,7 @@ class PrescriptionMatcher(StreamJob):
         super().__init__(spark, path)
         self._reach = max_hours * _MICROS_PER_HOUR
         self._lines = VersionedTable(spark, f"{path}/lines", _LINES)
+        self._slots = VersionedTable(spark, f"{path}/slots", "batch string, slot bigint")
         self._pairs = VersionedTable(spark, f"{path}/pairs", _PAIRS)
 
     def sinks(
@@ -55,6 +56,8 @@ class PrescriptionMatcher(StreamJob):
 
     def _match(self, batch: DataFrame, label: str) -> None:
         arrived = self._lines.append(batch.withColumn("batch", F.lit(label)), label)
+        self._slots.append(arrived.select("batch", "slot").distinct(), label)
+        self._slots.compact_if_due()
         details = F.struct("batch", "micros", "line_no", *_DETAILS)
 
         # Slots are wider than the reach, so a partner lies in the same slot or a neighbouring one.
@@ -64,7 +67,7 @@ class PrescriptionMatcher(StreamJob):
             (~F.col("is_diagnosis")).alias("is_diagnosis"),
             details.alias("new"),
         )
-        nearby = restrict_to_values(self._lines.read(), "slot", wanted)
+        nearby = self._lines_in_slots_of(wanted)
         key = ["prescription_id", "slot", "is_diagnosis"]
         found = many_to_many_join(wanted, nearby.select(*key, details.alias("partner")), key)
 
@@ -80,3 +83,9 @@ class PrescriptionMatcher(StreamJob):
             *(F.coalesce(new[name], partner[name]).alias(name) for name in _DETAILS),
         )
         self._pairs.append(pairs, label)
+
+    def _lines_in_slots_of(self, wanted: DataFrame) -> DataFrame:
+        """The saved lines of some slots. Batches without one are not even listed."""
+        batches = restrict_to_values(self._slots.read(), "slot", wanted).select("batch").distinct()
+        lines = self._lines.written_as(*(row.batch for row in batches.collect()))
+        return restrict_to_values(lines, "slot", wanted)

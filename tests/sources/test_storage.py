@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from carequorum.sources.filesystem import list_names
 from carequorum.sources.replay import in_instalments
 from carequorum.sources.storage import materialize, scratch_path, write_once, write_table
 from carequorum.sources.tables import read_table
@@ -23,6 +24,13 @@ def test_any_common_line_ending_is_read(spark, tmp_path):
     assert rows_of(scan_lines(spark, str(tmp_path / "mixed.csv"))) == [(c,) for c in "abcd"]
 
 
+@pytest.mark.parametrize("names", [[], ["one"], ["_x", "a b", "label=a%2Fb"]])
+def test_a_folder_lists_its_names_unescaped(spark, tmp_path, names):
+    for name in names:
+        (tmp_path / name).touch()
+    assert list_names(spark, str(tmp_path)) == names
+
+
 def test_an_existing_folder_is_never_overwritten(spark, tmp_path):
     (tmp_path / "precious.txt").write_text("keep")
     with pytest.raises(FileExistsError, match="already exists"):
