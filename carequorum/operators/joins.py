@@ -27,6 +27,7 @@ def salted_join(
     on: Sequence[str],
     how: LeftJoinType = "inner",
     hot: HotKeys | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join, spreading the hot keys of ``left`` over many tasks. Key types must be the same.
 
@@ -37,8 +38,8 @@ def salted_join(
         hot = find_hot_keys(left, on)
     if not hot:
         return left.join(right, list(on), how)
-    joined = hot.spread(left, "_salt").join(hot.replicate(right, "_salt"), [*on, "_salt"], how)
-    return joined.drop("_salt")
+    left, right = hot.spread(left, "_salt", spread_by), hot.replicate(right, "_salt")
+    return left.join(right, [*on, "_salt"], how).drop("_salt")
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carequorum.operators.joins import lookup_join
+from carequorum.operators.joins import lookup_join, salted_join
 from carequorum.operators.skew import HotKeys, find_hot_keys
 from carequorum.sources.storage import materialize
 
@@ -33,7 +33,6 @@ def page_rank(
     vertices = materialize(_vertices(nodes, links))
     edges = materialize(_edges(vertices, links, damping))
     hot = find_hot_keys(edges, ["src"])
-    edges = hot.spread(edges, "slice", by=["dst"])
 
     # Every node gets 1 plus what flows in. Dead ends and random jumps add the same amount to all
     # nodes, so they only change the scale, which the final division removes.
@@ -89,7 +88,7 @@ def _step(edges: DataFrame, scores: DataFrame, step: int, hot: HotKeys) -> DataF
     is_own = F.isnotnull("base")
     received = F.col("share") * F.col(earlier[-1]) + F.zeroifnull("base")
     return (
-        edges.join(hot.replicate(scores, "slice"), ["src", "slice"])
+        salted_join(edges, scores, ["src"], hot=hot, spread_by=["dst"])
         .groupBy(F.col("dst").alias("src"))
         .agg(
             *(F.max(F.when(is_own, F.col(name))).alias(name) for name in earlier),
