@@ -20,7 +20,7 @@ from carequorum.operators.joins import salted_join
 from carequorum.operators.rows import union_all
 from carequorum.operators.skew import find_hot_keys
 from carequorum.settings import BLOCK_EDGES
-from carequorum.sources.storage import materialize
+from carequorum.sources.storage import materialize, release
 
 # The block functions travel with their tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -57,38 +57,45 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Nodes are numbers or texts. A component is named after an arbitrary one of its nodes.
     """
+    is_chosen = F.col("root") == F.col("component")
     levels = []
-    while not levels or not edges.isEmpty():
-        local = _local_roots(materialize(edges.dropna().distinct()), seed=len(levels))
+    edges = materialize(edges.dropna().distinct())
+    while (blocks := 1 + edges.count() // BLOCK_EDGES.of(edges.sparkSession)) > 1:
+        local = _local_roots(edges, blocks, seed=len(levels))
         # A node occurs once per block, so this window stays small even for a hub.
         smallest_root = F.min("root").over(Window.partitionBy("node"))
-        roots = materialize(local.withColumn("component", smallest_root).distinct())
-        is_chosen = F.col("root") == F.col("component")
-        levels.append(roots.where(is_chosen).select("node", "component"))
-        edges = roots.where(~is_chosen).select("root", "component").toDF("src", "dst")
-
-    components = levels.pop()
-    for level in reversed(levels):
+        levels.append(materialize(local.withColumn("component", smallest_root).distinct()))
+        release(edges)
+        ties = levels[-1].where(~is_chosen).select("root", "component").toDF("src", "dst")
+        edges = materialize(ties.distinct())
+
+    components = _local_roots(edges, 1, seed=len(levels)).toDF("node", "component")
+    for roots in reversed(levels):
+        level = roots.where(is_chosen).select("node", "component")
         merged = salted_join(level, components.toDF("component", "parent"), ["component"], "left")
         components = merged.select("node", F.coalesce("parent", "component").alias("component"))
-    return materialize(components) if levels else components
+    components = materialize(components)
+    release(edges, *levels)
+    return components
 
 
-def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
-    blocks = 1 + edges.count() // BLOCK_EDGES.of(edges.sparkSession)
+def _local_roots(edges: DataFrame, blocks: int, seed: int) -> DataFrame:
     node_type = edges.schema["src"].dataType.simpleString()
     ends = [
         F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
         for end in ("src", "dst")
     ]
-    # Ranges keep an ordinary node's edges together and split those of a hub.
-    return (
+    ranked = (
         edges.select(F.greatest(*ends).alias("src"), F.least(*ends).alias("dst"))
         .select("src.*", "dst.*")
         .toDF("src_rank", "src", "dst_rank", "dst")
-        .repartitionByRange(blocks, "src_rank", "dst_rank")
-        .mapInPandas(_partition_roots, f"node {node_type}, root {node_type}")
     )
+    if blocks > 1:
+        # Ranges keep an ordinary node's edges together and split those of a hub.
+        ranked = ranked.repartitionByRange(blocks, "src_rank", "dst_rank")
+    else:
+        ranked = ranked.coalesce(1)
+    return ranked.mapInPandas(_partition_roots, f"node {node_type}, root {node_type}")
 
 
 def _partition_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

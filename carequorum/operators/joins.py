@@ -5,6 +5,7 @@ when the next step reuses the join's partitioning. Both are the usual case in th
 """
 
 from collections.abc import Sequence
+from itertools import count
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -38,8 +39,10 @@ def salted_join(
         hot = find_hot_keys(left, on)
     if not hot:
         return left.join(right, list(on), how)
-    left, right = hot.spread(left, "_salt", spread_by), hot.replicate(right, "_salt")
-    return left.join(right, [*on, "_salt"], how).drop("_salt")
+    taken = {name.lower() for name in (*left.columns, *right.columns)}
+    salt = next(name for number in count() if (name := f"_salt{number}") not in taken)
+    left, right = hot.spread(left, salt, spread_by), hot.replicate(right, salt)
+    return left.join(right, [*on, salt], how).drop(salt)
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -4,6 +4,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_temporary_folders: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str):
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -48,4 +50,13 @@ def create_temporary_folder(spark: SparkSession, parent: str) -> str:
     filesystem, path = _locate(spark, folder)
     filesystem.mkdirs(path)
     filesystem.deleteOnExit(path)
+    _temporary_folders.add(folder)
     return folder
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder below one that ``create_temporary_folder`` made in this run."""
+    if folder.rpartition("/")[0] not in _temporary_folders:
+        raise ValueError(f"{folder} is not scratch space of this run.")
+    filesystem, path = _locate(spark, folder)
+    filesystem.delete(path, True)

@@ -3,6 +3,7 @@
 import secrets
 import tempfile
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,12 +11,15 @@ from carequorum.sources.filesystem import (
     create_marker,
     create_temporary_folder,
     list_names,
+    remove_folder,
     require_unused,
 )
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
 _WRITTEN = "_WRITTEN"
 
+_scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -69,4 +73,17 @@ def materialize(df: DataFrame) -> DataFrame:
     Unlike a cache, the copy survives the loss of executors, and later steps get column pruning and
     true size statistics from it.
     """
-    return write_table(df, scratch_path(df.sparkSession))
+    path = scratch_path(df.sparkSession)
+    stored = write_table(df, path)
+    _scratch_tables[stored] = path
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the scratch space of tables that ``materialize`` returned and nothing reads any more.
+
+    Any other DataFrame is left alone, so this can only remove what this same run has written.
+    """
+    for table in tables:
+        if path := _scratch_tables.pop(table, None):
+            remove_folder(table.sparkSession, path)
