@@ -32,9 +32,10 @@ def plan_sequences(histogram: np.ndarray) -> list[Pattern]:
 def solved_patterns(left: np.ndarray) -> Iterator[Pattern]:
     """Fit, round and realise the repeats of full combinations, taking their pieces from ``left``."""
     window = len(left) - 1
-    classes = min(window, _LENGTH_CLASSES)
+    step = -(-window // _LENGTH_CLASSES)
+    classes = window // step
     # Lengths are rounded up, so a combination of classes that fills the window never exceeds it.
-    class_of = -(-np.arange(window + 1) * classes // window)
+    class_of = np.minimum(-(-np.arange(window + 1) // step), classes)
     counts = np.bincount(class_of, left, classes + 1)
     combinations = full_combinations(counts)
     # A long piece is harder to place afterwards than a short one, so its residual weighs more.
