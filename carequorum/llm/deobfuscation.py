@@ -25,6 +25,8 @@ _DIGIT_NAMES = (
 )
 _DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())}
 _AT, _DOT = "(?:at|arroba|arobase)", "(?:dot|punkt|point|punto)"
+# Common endings of domains that are not everyday English words.
+_ENDING = "(?:com|org|net|edu|gov|info|biz|io|co|eu|uk|de|fr|es|ch|nl|ca|au|ru|br|mx|jp|cn)"
 _OPEN, _CLOSE = r" ?[(\[{<_] ?", r" ?[)\]}>_] ?"
 
 # The soft hyphen, zero-width spaces and joiners, direction marks and the byte order mark.
@@ -37,8 +39,8 @@ _NUMERAL_AFTER = re.compile(_GAP + _NUMERAL)
 _NUMERAL_BEFORE = re.compile(rf"{_NUMERAL}{_GAP}\Z")
 _SIGN = re.compile(
     rf"(?P<at>{_OPEN}(?:{_AT}|@){_CLOSE}| @ (?=[a-z])"
-    # A bare "at" is an ordinary word unless the domain after it is disguised too.
-    rf"| {_AT} (?=[a-z0-9.-]{{1,253}}{_DISGUISED_DOT}[a-z]{{2}}))"
+    # A bare "at" is an ordinary word unless a disguised domain with a common ending follows.
+    rf"| {_AT} (?=(?:[a-z0-9.-]{{1,253}}{_DISGUISED_DOT}){{1,9}}{_ENDING}\b))"
     rf"|(?P<dot>{_DISGUISED_DOT})"
     r"|(?P<plus>\bplus (?=[0-9]))"
 )

@@ -51,6 +51,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"(?:has|no|with)[-_]\S+|[A-Za-z][a-z]*")
 _DIGITS = re.compile(r"[0-9]+")
+# Eight digits are already beyond Unicode, and Python refuses to convert thousands.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Token(NamedTuple):
@@ -105,7 +107,9 @@ class _Reader:
         flags = self._open[-1].flags
         if flags & FURNITURE and not self._blocks[-1].flags & FURNITURE:
             return
-        self._parts.append(html.unescape(text))
+        if "&" in text:
+            text = html.unescape(_LONG_NUMBER.sub(r"&#\1", text))
+        self._parts.append(text)
         if text and not text.isspace():
             self._follows_break = False
             self._is_all_links &= bool(flags & LINK)

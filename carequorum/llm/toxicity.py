@@ -36,7 +36,7 @@ class ToxicityModel:
         return map_texts(text, lambda: self._scores, "double")
 
     def _scores(self, texts: pa.Array) -> pa.Array:
-        features = dense_features(texts, self.lexicon, np.zeros(len(texts), np.int64))
+        features = _matrix(texts, self.lexicon, np.zeros(len(texts), np.int64))
         return pa.array(self.calibration(self.trees.margins(features)))
 
 
@@ -67,6 +67,10 @@ def fit_toxicity_model(
     return ToxicityModel(final, BoostedTrees.fit(features, targets), calibration)
 
 
+def _matrix(texts: pa.Array, lexicon: Lexicon, editions: np.ndarray) -> np.ndarray:
+    return np.column_stack(list(dense_features(texts, lexicon, editions).values()))
+
+
 def _learn_lexicon(sample: DataFrame, size: int) -> Lexicon:
     """Edition f is learnt without fold f; the last edition from all folds."""
     base_rate = min(sample.agg(F.avg("label")).first()[0] or 0.0, 0.99)
@@ -101,12 +105,12 @@ def _examples(sample: DataFrame, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarr
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in (batch[part] for part in text_slices(batch["text"])):
-                features = dense_features(rows["text"], lexicon, rows["fold"].to_numpy())
+                features = _matrix(rows["text"], lexicon, rows["fold"].to_numpy())
                 column = pa.array(features.tolist(), pa.list_(pa.float64()))
                 yield rows.select(["ticket", "label", "fold"]).append_column("features", column)
 
     schema = "ticket long, label int, fold long, features array<double>"
     table = sample.mapInArrow(describe, schema).toArrow().sort_by("ticket")
-    no_rows = dense_features(pa.array([], pa.string()), lexicon, np.zeros(0, np.int64))
+    no_rows = _matrix(pa.array([], pa.string()), lexicon, np.zeros(0, np.int64))
     features = np.vstack([no_rows, *table["features"].to_numpy()])
     return features, table["label"].to_numpy().astype(np.float64), table["fold"].to_numpy()

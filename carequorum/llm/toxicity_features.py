@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from carequorum.llm.batches import Words
+from carequorum.llm.batches import Words, utf8_buffers
 
 # Common insults and profanity. The lexicon learnt from labels adds what a corpus itself uses.
 INSULTS = (
@@ -86,8 +86,10 @@ def distinct_terms(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, terms)
 
 
-def dense_features(texts: pa.Array, lexicon: Lexicon, editions: np.ndarray) -> np.ndarray:
-    """One row per text, which is read with the edition of the lexicon given for it."""
+def dense_features(
+    texts: pa.Array, lexicon: Lexicon, editions: np.ndarray
+) -> dict[str, np.ndarray]:
+    """Each feature's value per text. A text is read with the edition of the lexicon given for it."""
     wording = Wording(texts)
     owners, totals = wording.owners, wording.words.totals
     lengths = np.maximum(np.diff(wording.words.bounds), 1)
@@ -101,29 +103,34 @@ def dense_features(texts: pa.Array, lexicon: Lexicon, editions: np.ndarray) -> n
     by_word = np.maximum(by_word, is_insult)
     by_any = np.maximum.reduce([by_word, *by_stems])
 
-    features = [np.log(lengths), totals(is_insult) / lengths]
-    for evidence in (by_any, by_word):
+    features = {"words": lengths}
+    rates = {"insult": is_insult}
+    for kind, evidence in (("term", by_any), ("word", by_word)):
         hits = np.flatnonzero(evidence)
-        top = np.zeros(len(texts))
-        np.maximum.at(top, owners[hits], evidence[hits])
-        mass = np.bincount(owners[hits], evidence[hits] ** 4, len(texts))
-        strong = totals(evidence >= _STRONG_EVIDENCE)
-        features += [mass, mass / lengths, strong, strong / lengths, top]
+        rates[f"strong_{kind}"] = evidence >= _STRONG_EVIDENCE
+        features[f"{kind}_evidence"] = np.bincount(owners[hits], evidence[hits] ** 4, len(texts))
+        features[f"{kind}_density"] = features[f"{kind}_evidence"] / lengths
+        features[f"strong_{kind}s"] = totals(rates[f"strong_{kind}"])
+        features[f"strongest_{kind}"] = np.zeros(len(texts))
+        np.maximum.at(features[f"strongest_{kind}"], owners[hits], evidence[hits])
 
     is_address = wording.each_word(pc.is_in(wording.plain, pa.array(SECOND_PERSON)))
     is_disguised = wording.each_word(wording.is_disguised)
-    marks = Words.cut(wording.written, _IS_MARK.take)
-    features.append(_proximity(by_any, is_address, owners, len(texts)))
-    for per_word in (
-        is_address,
-        wording.each_word(pc.utf8_is_upper(wording.written)),
-        (np.diff(marks.bounds) - 1)[wording.codes],
-        wording.each_word(pc.count_substring(wording.written, "!")),
-        is_disguised,
-        is_disguised & (by_any >= _STRONG_EVIDENCE),
-    ):
-        features.append(totals(per_word) / lengths)
-    return np.stack(features, axis=1)
+    features["second_person_proximity"] = _proximity(by_any, is_address, owners, len(texts))
+    rates |= {
+        "second_person": is_address,
+        "capital": wording.each_word(pc.utf8_is_upper(wording.written)),
+        "punctuation": _marks_in(wording.written)[wording.codes],
+        "exclamation": wording.each_word(pc.count_substring(wording.written, "!")),
+        "disguise": is_disguised,
+        "disguised_hit": is_disguised & rates["strong_term"],
+    }
+    return features | {f"{name}_rate": totals(values) / lengths for name, values in rates.items()}
+
+
+def _marks_in(spellings: pa.Array) -> np.ndarray:
+    offsets, data = utf8_buffers(spellings)
+    return np.diff(np.searchsorted(np.flatnonzero(_IS_MARK[np.frombuffer(data, np.uint8)]), offsets))
 
 
 def _proximity(
