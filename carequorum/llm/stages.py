@@ -31,11 +31,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
         .toDF("doc_id", "stays", "rows")
         .where(~F.col("stays") | (F.col("rows") > 1))
     )
-    kept = lookup_join(docs, doubtful.select("doc_id"), ["doc_id"], "anti").select(*docs.columns)
+    kept = lookup_join(docs, doubtful.select("doc_id"), ["doc_id"], "anti").to(docs.schema)
     repeated = doubtful.where("stays").select("doc_id")
     if repeated.isEmpty():
         return kept
-    one_row = F.max_by(F.struct(*docs.columns), F.struct("text")).alias("row")
+    one_row = F.max_by(F.struct("*"), F.struct("text")).alias("row")
     merged = lookup_join(docs, repeated, ["doc_id"], "semi").groupBy("doc_id").agg(one_row)
     return kept.unionByName(merged.select("row.*"))
 
@@ -45,13 +45,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     docs = docs.where(F.col("doc_id").isNotNull())
     overlaps = decontamination.find_overlaps(docs, read_corpus_table(spark, data_dir, "benchmark"))
     contaminated = materialize(overlaps.select("doc_id").distinct())
-    return lookup_join(docs, contaminated, ["doc_id"], "anti").select(*docs.columns)
+    return lookup_join(docs, contaminated, ["doc_id"], "anti").to(docs.schema)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Mask the personal data in every row and recount ``n_chars``. A null text stays null."""
     masked = docs.withColumn("text", pii.masked("text"))
-    return masked.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    recounted = F.coalesce(F.length("text").cast("long"), "n_chars")
+    return masked.withColumn("n_chars", recounted) if "n_chars" in docs.columns else masked
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
