@@ -67,6 +67,14 @@ DOSAGES = [
     *("5mg", "2.5 mg at night", " 1G ", "40mcg/day", "007  MCG", "0mg", "5mgs", "5.mg", ".5g"),
     *("5 ml", "5\tmg", "5µg", "as needed", "", None),
 ]
+# Patients last seen years ago. Only 900 and 901 have nothing but real dates from before 2023.
+LAPSED_VISITS = [
+    *[(900, 1, "2022-12-31", "Flu", 900)] * 2,
+    *((901, 1, "2020-02-29", None, prescription) for prescription in (None, 99, 901)),
+    *((902, 1, date, "Flu", 901) for date in ("2022-01-01", None)),
+    (903, 1, "2022-1-1", "Flu", 903),
+    (904, 1, "2023-01-01", "Flu", 904),
+]
 
 
 def _id_text(rng: random.Random, value: int | None) -> str:
@@ -108,9 +116,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     medicine = (PRESCRIPTION_IDS[4:-1] + [77], MEDICINE_IDS, DOSAGES)
     diagnoses = draw(500, *visit) + [(2, 8, "2024-03-01", "Cold", 99)] * 40
     return {
-        "patients": draw(110, *person),
-        "prescriptions": draw(100, *medicine) + [(99, None, None)],
-        "diagnoses": diagnoses,
+        "patients": draw(110, *person) + [(n, None, None, None) for n in (900, 900, 902, 905)],
+        "prescriptions": draw(100, *medicine) + [(n, None, None) for n in (99, 900, 900, 901, 903)],
+        "diagnoses": diagnoses + LAPSED_VISITS,
         "patient_lines": _lines(rng, draw(120, *person), {0}),
         "prescription_lines": _lines(rng, draw(50, *medicine), {0, 1}),
         "diagnosis_lines": _lines(rng, draw(300, *visit) + diagnoses[:60], {0, 1, 4}),

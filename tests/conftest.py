@@ -25,6 +25,7 @@ def spark() -> SparkSession:
     session = build_session(
         {
             "spark.master": "local[8]",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             # No result may depend on the session's time zone.
             "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -46,14 +47,20 @@ def either_plan(request: pytest.FixtureRequest) -> None:
         request.getfixturevalue("large_scale_plans")
 
 
+def _data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit(f"Set TEST_DATA_DIR to the folder that holds {name}.", returncode=4)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

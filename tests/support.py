@@ -1,8 +1,8 @@
 """Helpers for building inputs and comparing results."""
 
 import datetime
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 from unittest import mock
 
@@ -10,7 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -26,6 +26,8 @@ TINY_LIMITS = {
     settings.PAIR_BLOCK_SIZE.key: 3,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
+_INSTANT = pa.timestamp("us", "UTC")
+_UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 def utc(text: str) -> datetime.datetime:
@@ -61,6 +63,7 @@ def write_data_folder(folder: Path, **tables: Iterable[tuple]) -> str:
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
+        connection.execute("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return connection.sql(sql).to_arrow_table()
@@ -77,6 +80,9 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
 def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     result = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert result.schema.names == expected.schema.names
+    # Instants may be stored without a time zone; they are in UTC all the same.
+    in_utc = [f.with_type(_INSTANT) if pa.types.is_timestamp(f.type) else f for f in expected.schema]
+    expected = expected.cast(pa.schema(in_utc))
     assert result.schema.types == expected.schema.types
     tolerant = [
         tuple(pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in row)
@@ -112,6 +118,52 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def unscalable_steps(df: DataFrame) -> list[str]:
+    """The products, nested loops and row-wise Python in a plan."""
+    plan = physical_plan(df)
+    return [step for step in _UNSCALABLE if step in plan]
+
+
+@contextmanager
+def before_each_write(inspect: Callable[[DataFrame], object]) -> Iterator[None]:
+    """Show ``inspect`` every DataFrame that is written, scratch tables and stream batches too."""
+
+    def watched(write: Callable) -> Callable:
+        def inspect_and_write(writer: DataFrameWriter, *args: object, **options: object) -> None:
+            inspect(writer._df)
+            write(writer, *args, **options)
+
+        return inspect_and_write
+
+    with ExitStack() as patches:
+        for name in ("parquet", "text", "save"):
+            write = watched(getattr(DataFrameWriter, name))
+            patches.enter_context(mock.patch.object(DataFrameWriter, name, write))
+        yield
+
+
+def shuffled_rows(job: Callable[[], DataFrame]) -> int:
+    """Run a job and count the rows that it shuffles for its result and for all that it writes."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        is_shuffle = node.nodeName() == "Exchange"
+        own = node.metrics().apply("shuffleRecordsWritten").value() if is_shuffle else 0
+        return own + sum(below(node.children().apply(i)) for i in range(node.children().size()))
+
+    def measure(df: DataFrame) -> None:
+        df.toArrow()
+        counts.append(below(df._jdf.queryExecution().executedPlan()))
+
+    counts: list[int] = []
+    with before_each_write(measure):
+        measure(job())
+    return sum(counts)
+
+
 @contextmanager
 def properties(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     previous = {key: spark.conf.get(key, None) for key in values}

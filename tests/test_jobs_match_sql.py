@@ -1,14 +1,27 @@
 """Every job whose result SQL can state is compared with that statement, row for row.
 
 Awkward records take the plans meant for huge, skewed tables; the others take the ordinary ones.
+The plans of each job's result and of all its writes are checked along the way.
 """
 
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from carequorum.catalog import JOBS, plain_sql
-from tests.support import TINY_LIMITS, assert_same_table, physical_plan, properties, run_sql
+from carequorum.sources.storage import materialize
+from tests.support import (
+    TINY_LIMITS,
+    assert_same_table,
+    before_each_write,
+    properties,
+    run_sql,
+    unscalable_steps,
+)
+
+# Streams copy their session's properties, so this one traces any write back to its case.
+CASE = "spark.carequorum.test.case"
 
 STATED = [name for name, job in JOBS.items() if plain_sql(job)]
 UNSTATED = [name for name in JOBS if name not in STATED]
@@ -21,24 +34,30 @@ def folders(small_data, awkward_data, empty_data):
 
 @pytest.fixture(scope="module")
 def runs(request, spark, folders):
-    """The future rows and plan of each selected case. Small jobs mostly wait, so they overlap."""
+    """The future rows and plan faults of each case. Small jobs mostly wait, so they overlap."""
+    faults = defaultdict(list)
+
+    def inspect(df):
+        faults[df.sparkSession.conf.get(CASE, None)] += unscalable_steps(df)
 
     def run(name, records):
-        session = spark.newSession()
-        with properties(session, TINY_LIMITS if records == "awkward" else {}):
+        session, case = spark.newSession(), f"{name} {records}"
+        with properties(session, {CASE: case, **(TINY_LIMITS if records == "awkward" else {})}):
             result = JOBS[name](session, folders[records])
-            return result.toArrow(), physical_plan(result)
+            inspect(result)
+            return result.toArrow(), faults[case]
 
-    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    cases = [item for item in request.session.items if "runs" in item.fixturenames]
     # PySpark sets up its callbacks for streams without a lock, so streams take turns.
     batches, streams = ThreadPoolExecutor(4), ThreadPoolExecutor(1)
     futures = {}
-    for case in selected:
-        pool = streams if case["name"].startswith("stream_") else batches
-        futures[case["name"], case["records"]] = pool.submit(run, **case)
-    yield futures
-    for pool in (batches, streams):
-        pool.shutdown(cancel_futures=True)
+    with before_each_write(inspect):
+        for case in (item.callspec.params for item in cases):
+            pool = streams if case["name"].startswith("stream_") else batches
+            futures[case["name"], case["records"]] = pool.submit(run, **case)
+        yield futures
+        for pool in (batches, streams):
+            pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -46,10 +65,9 @@ def runs(request, spark, folders):
 def test_the_job_returns_what_its_sql_states(runs, folders, name, records):
     expected = run_sql(folders[records], plain_sql(JOBS[name]))
     assert expected.num_rows > 0 or records == "empty"
-    rows, plan = runs[name, records].result()
+    rows, faults = runs[name, records].result()
     assert_same_table(rows, expected)
-    for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert unscalable not in plan
+    assert not faults
 
 
 @pytest.mark.parametrize("name", UNSTATED)
@@ -57,3 +75,17 @@ def test_the_job_returns_what_its_sql_states(runs, folders, name, records):
 def test_estimates_and_models_return_nothing_without_input(runs, name, records):
     rows, _ = runs[name, records].result()
     assert rows.num_rows == 0
+
+
+@pytest.mark.parametrize("name", UNSTATED)
+@pytest.mark.parametrize("records", ["awkward"])
+def test_estimates_and_models_have_scalable_plans(runs, name, records):
+    _, faults = runs[name, records].result()
+    assert not faults
+
+
+def test_a_cross_join_behind_a_written_table_is_noticed(spark):
+    faults = []
+    with before_each_write(lambda df: faults.extend(unscalable_steps(df))):
+        result = materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+    assert faults and not unscalable_steps(result)
