@@ -42,10 +42,8 @@ def nested_histogram(
     record grows with the data. A member is never split. Rows with a null key are left out.
     """
     rows = df.dropna(subset=[outer, inner, col])
-    members = materialize(group_histogram(rows, [outer, inner], col, as_map=True))
-    parts = F.ceil(F.count("*") / members_per_record)
-    return (
-        lookup_join(members, members.groupBy(outer).agg(parts.alias("parts")), [outer])
-        .groupBy(outer, F.pmod(F.xxhash64(inner), "parts").alias("part"))
-        .agg(_map_of(inner, "histogram").alias("histograms"))
-    )
+    parts = F.ceil(F.count_distinct(inner) / members_per_record).alias("parts")
+    parents = materialize(rows.groupBy(outer).agg(parts))
+    members = lookup_join(group_histogram(rows, [outer, inner], col, as_map=True), parents, [outer])
+    records = members.groupBy(outer, F.pmod(F.xxhash64(inner), "parts").alias("part"))
+    return records.agg(_map_of(inner, "histogram").alias("histograms"))

@@ -8,7 +8,7 @@ from carequorum.operators.joins import lookup_join
 from carequorum.operators.ranking import top_k
 from carequorum.operators.rows import union_all
 from carequorum.settings import PAIR_BLOCK_SIZE
-from carequorum.sources.storage import materialize
+from carequorum.sources.storage import materialize, release
 
 
 def _after(items: str, position: str) -> Column:
@@ -31,9 +31,10 @@ def frequent_itemsets(members: DataFrame, min_baskets: int) -> DataFrame:
         F.array().alias("itemset"), "options", F.lit(1).alias("baskets")
     )
 
-    levels = []
+    levels, spent = [], []
     while True:
         states = materialize(_extended(states))
+        release(*spent)
         extensions = materialize(
             states.select("itemset", F.explode("options").alias("item"), "baskets")
             .groupBy("itemset", "item")
@@ -44,8 +45,10 @@ def frequent_itemsets(members: DataFrame, min_baskets: int) -> DataFrame:
         levels.append(extensions.select(grown.alias("itemset"), "baskets"))
 
         allowed = extensions.groupBy("itemset").agg(F.collect_list("item").alias("allowed"))
-        allowed = allowed.where(F.size("allowed") > 1)
+        allowed = materialize(allowed.where(F.size("allowed") > 1))
+        spent = [states, allowed]
         if allowed.isEmpty():
+            release(*spent)
             return union_all(levels)
         options = F.sort_array(F.array_intersect("allowed", "options"))
         states = lookup_join(states.where(F.size("options") > 1), allowed, ["itemset"])

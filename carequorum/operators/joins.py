@@ -7,6 +7,7 @@ when the next step reuses the join's partitioning. Both are the usual case in th
 from collections.abc import Sequence
 from itertools import count
 from typing import Literal
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +15,17 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructField, Struc
 
 from carequorum.operators.counting import count_by
 from carequorum.operators.skew import HotKeys, find_hot_keys
+from carequorum.session import concurrently
 from carequorum.settings import BROADCAST_BYTES
 
 LeftJoinType = Literal["inner", "left", "semi", "anti"]
+HotSides = tuple[HotKeys, HotKeys]
 
 _SLOT_BYTES = 8
 _MAX_LITERALS = 1000
 
+_measured_bytes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def salted_join(
     left: DataFrame,
@@ -45,12 +50,16 @@ def salted_join(
     return left.join(right, [*on, salt], how).drop(salt)
 
 
-def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], hot: HotSides | None = None
+) -> DataFrame:
     """Inner join in which either side may have hot keys; one hot on both is cut into a grid."""
-    return _grid_join(left, right, on, find_hot_keys(left, on), find_hot_keys(right, on))
+    return _grid_join(left, right, on, *(hot or _hot_sides(left, right, on)))
 
 
-def counted_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+def counted_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], hot: HotSides | None = None
+) -> DataFrame:
     """The distinct rows of an inner join, each with the number ``n`` of times that it occurs.
 
     Equal rows are counted on each side and the counts multiplied, so copies are never paired.
@@ -60,7 +69,7 @@ def counted_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFr
     def counted(df: DataFrame, name: str) -> DataFrame:
         return count_by(df, df.columns, name)
 
-    hot_left, hot_right = find_hot_keys(left, on), find_hot_keys(right, on)
+    hot_left, hot_right = hot or _hot_sides(left, right, on)
     is_hot = hot_left.matches | hot_right.matches
     sides = (("_left", left), ("_right", right))
     first, second = (counted(df.where(~is_hot).repartition(*on), name) for name, df in sides)
@@ -71,6 +80,10 @@ def counted_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFr
     return joined.withColumn("n", F.col("_left") * F.col("_right")).drop("_left", "_right")
 
 
+def _hot_sides(left: DataFrame, right: DataFrame, on: Sequence[str]) -> HotSides:
+    return tuple(concurrently(lambda side: find_hot_keys(side, on), [left, right]))
+
+
 def _grid_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], hot_left: HotKeys, hot_right: HotKeys
 ) -> DataFrame:
@@ -87,9 +100,11 @@ def _bytes_of(column: StructField) -> Column:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table and say whether it is small enough to send to every executor."""
-    size = table.agg(F.sum(sum(_bytes_of(column) for column in table.schema))).first()[0]
-    return (size or 0) <= BROADCAST_BYTES.of(table.sparkSession)
+    """Measure a table, once, and say whether it is small enough to send to every executor."""
+    if table not in _measured_bytes:
+        size = table.agg(F.sum(sum(_bytes_of(column) for column in table.schema))).first()[0]
+        _measured_bytes[table] = size or 0
+    return _measured_bytes[table] <= BROADCAST_BYTES.of(table.sparkSession)
 
 
 def lookup_join(

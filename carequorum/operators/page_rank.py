@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from carequorum.operators.joins import lookup_join, salted_join
 from carequorum.operators.skew import HotKeys, find_hot_keys
-from carequorum.sources.storage import materialize
+from carequorum.sources.storage import materialize, release
 
 _STEPS = 6
 _MAX_PASSES = 100
@@ -38,10 +38,13 @@ def page_rank(
     # nodes, so they only change the scale, which the final division removes.
     scores = vertices.select(F.col("id").alias("src"), F.lit(1.0).alias("score_0"))
     last = F.col(f"score_{_STEPS}")
+    spent = []
     for _ in range(_MAX_PASSES):
         for step in range(_STEPS):
             scores = _step(edges, scores, step, hot)
         scores = materialize(scores)
+        release(*spent)
+        spent = [scores]
         mix = _best_mix(scores, tolerance)
         if mix is None:
             ranked = vertices.where("is_ranked").join(scores, F.col("id") == F.col("src"))

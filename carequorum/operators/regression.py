@@ -1,5 +1,6 @@
 """Scoring rows with a logistic regression."""
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -7,6 +8,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_MAX_ITERATIONS = 50
+
 
 def fit_probability(
     examples: DataFrame, features: Sequence[Column], label: str, penalty: float = 1e-4
@@ -24,6 +27,8 @@ def fit_probability(
     training = examples.select(
         array_to_vector(F.array(*values)).alias("features"), F.col(label).cast("int").alias("label")
     )
-    model = LogisticRegression(regParam=penalty, maxIter=50, tol=1e-4).fit(training)
+    model = LogisticRegression(regParam=penalty, maxIter=_MAX_ITERATIONS, tol=1e-4).fit(training)
+    if model.summary.totalIterations >= _MAX_ITERATIONS:
+        warnings.warn(f"The regression did not converge in {_MAX_ITERATIONS} steps.", stacklevel=2)
     log_odds = sum(value * float(weight) for value, weight in zip(values, model.coefficients))
     return 1 / (1 + F.exp(-(log_odds + model.intercept)))

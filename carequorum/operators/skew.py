@@ -2,6 +2,9 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import chain
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,33 +57,42 @@ class HotKeys:
         return count
 
 
-def find_hot_keys(df: DataFrame, columns: Sequence[str], fan_out: int = 1) -> HotKeys:
+def find_hot_keys(df: DataFrame, columns: Sequence[str]) -> HotKeys:
     """Estimate from a thin probe of the key columns which non-null keys are hot.
 
-    A row that a later step will multiply counts ``fan_out`` times.
-
     At most four keys per shuffle partition are reported, the heaviest first. Any further key is
     smaller than a quarter of an average partition and needs no help. The keys share a budget of
     slices by weight, so replication grows with the cluster and not with the data.
     """
+    return probe_keys(df, columns)[0]
+
+
+def probe_keys(df: DataFrame, *keys: Sequence[str]) -> list[HotKeys]:
+    """``find_hot_keys`` for several keys of one table, in one scan."""
     spark = df.sparkSession
     hot_rows = HOT_KEY_ROWS.of(spark)
     budget = _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     fraction = min(1.0, _PROBE_HITS / hot_rows)
+    digests = (F.when(reduce(and_, map(F.isnotnull, key)), F.xxhash64(*key)) for key in keys)
     heaviest = (
-        df.select(*columns)
-        .dropna()
+        df.select(*dict.fromkeys(chain(*keys)))
         .sample(fraction, seed=0)
-        .groupBy(F.xxhash64(*columns).alias("key"))
+        .select(F.posexplode(F.array(*digests)).alias("key", "digest"))
+        .dropna()
+        .groupBy("key", "digest")
         .count()
-        .where(F.col("count") * fan_out >= hot_rows * fraction)
-        .orderBy(F.desc("count"), "key")
-        .take(budget)
+        .where(F.col("count") >= hot_rows * fraction)
+        .orderBy(F.desc("count"), "key", "digest")
+        .take(budget * len(keys))
     )
-    total = sum(hits for _, hits in heaviest)
-    # Powers of two leave few different sizes, and so a short expression to look them up.
-    slices = {key: 1 << (budget * hits // total).bit_length() for key, hits in heaviest}
-    return HotKeys(tuple(columns), slices)
+    found = []
+    for number, key in enumerate(keys):
+        hits = dict([row[1:] for row in heaviest if row.key == number][:budget])
+        total = sum(hits.values())
+        # Powers of two leave few different sizes, and so a short expression to look them up.
+        slices = {digest: 1 << (budget * n // total).bit_length() for digest, n in hits.items()}
+        found.append(HotKeys(tuple(key), slices))
+    return found
 
 
 def per_key(df: DataFrame, hot: HotKeys, steps: Callable[[DataFrame], DataFrame]) -> DataFrame:

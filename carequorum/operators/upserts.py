@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from carequorum.operators.joins import split_by_lookup
+from carequorum.sources.storage import materialize
 
 
 def upsert(
@@ -17,5 +18,6 @@ def upsert(
 
     While the changed keys are few enough to broadcast, the other rows pass without a shuffle.
     """
-    contested, untouched = split_by_lookup(table, changes.select(*keys).distinct(), keys)
+    changed = materialize(changes.select(*keys).distinct())
+    contested, untouched = split_by_lookup(table, changed, keys)
     return untouched.unionByName(resolve(contested.unionByName(changes)))

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from carequorum.functions.dates import calendar_day, month_text
 from carequorum.functions.text import normal_form, town_of
-from carequorum.operators.joins import salted_join
+from carequorum.operators.joins import lookup_join, salted_join
 from carequorum.operators.periods import on_real_days, with_year_month
 from carequorum.operators.ranking import value_with_most
 from carequorum.operators.rows import with_columns_once
 from carequorum.operators.skew import find_hot_keys, per_key
 from carequorum.operators.voting import group_mode, histogram_mode
 from carequorum.plans.epidemics.votes import attributed, doctor_histograms, verdicts, voting_rows
+from carequorum.sources.storage import materialize
 
 WINDOW_WEEKS = 4
 
@@ -52,18 +53,18 @@ def epidemic_months_by_town(diagnoses: DataFrame, patients: DataFrame) -> DataFr
 def epidemic_months_cleaned(diagnoses: DataFrame) -> DataFrame:
     """The epidemic calendar months once dates and spellings are unified and repeats removed."""
     dated = with_columns_once(attributed(diagnoses), {"day": calendar_day(F.col("diag_date"))})
+    spellings = diagnoses.select("diagnosis").distinct()
+    forms = materialize(spellings.withColumn("form", normal_form(F.col("diagnosis"))))
+    cleaned = lookup_join(dated.where(F.isnotnull("day")), forms, ["diagnosis"]).select(
+        "patient_id", "doctor_id", "day", F.col("form").alias("diagnosis")
+    )
 
     def ballots(of_doctors: DataFrame) -> DataFrame:
-        cases = (
-            of_doctors.withColumn("diagnosis", normal_form(F.col("diagnosis")))
-            .where(F.col("diagnosis") != "")
-            .select("patient_id", "doctor_id", "day", "diagnosis")
-            .distinct()
-        )
-        return group_mode(with_year_month(cases, "day"), ["year_month", "doctor_id"], "diagnosis")
+        cases = with_year_month(of_doctors.distinct(), "day")
+        return group_mode(cases, ["year_month", "doctor_id"], "diagnosis")
 
     hot = find_hot_keys(diagnoses, ["doctor_id"])
-    return verdicts(per_key(dated.where(F.isnotnull("day")), hot, ballots))
+    return verdicts(per_key(cleaned.where(F.col("diagnosis") != ""), hot, ballots))
 
 
 def epidemic_runs(diagnoses: DataFrame) -> DataFrame:

@@ -117,6 +117,6 @@ def diagnosis_spelling_variants(diagnoses: DataFrame) -> DataFrame:
         )
         .where(F.col("spellings") > 1)
     )
-    return lookup_join(spellings, preferred, ["normal_form"]).select(
+    return lookup_join(spellings, materialize(preferred), ["normal_form"]).select(
         "diagnosis", "normal_form", "row_count", "preferred_spelling"
     )

@@ -6,6 +6,7 @@ from carequorum.operators.rows import OnError
 from carequorum.operators.views import register_views
 from carequorum.plans.report import questions, raw_answers, sql_views
 from carequorum.plans.report.questions import COHORT_YEAR, VISIT_YEAR
+from carequorum.session import concurrently
 from carequorum.sources.replay import as_text_files
 from carequorum.sources.storage import scratch_path
 from carequorum.sources.tables import LINE_TABLES, STORED_TABLES, read_table, read_tables
@@ -15,7 +16,7 @@ def clinical_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, on_error: OnError = "drop"
 ) -> DataFrame:
     """Write the seven labelled answers for the archived raw files."""
-    paths = [as_text_files(lines) for lines in read_tables(spark, data_dir, *LINE_TABLES)]
+    paths = concurrently(as_text_files, read_tables(spark, data_dir, *LINE_TABLES))
     return raw_answers.clinical_report(spark, *paths, output_dir or scratch_path(spark), on_error)
 
 

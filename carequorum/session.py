@@ -1,9 +1,13 @@
-"""The Spark session that the command line runs on."""
+"""The Spark session that the command line runs on, and overlapping independent jobs in one."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
-from pyspark import SparkConf
-from pyspark.sql import SparkSession
+from pyspark import SparkConf, inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+Result = TypeVar("Result")
 
 _DEFAULTS = {
     # Lets Spark split a skewed join even when the next step then needs its own shuffle.
@@ -19,3 +23,10 @@ def build_session(properties: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and the resources come from ``spark-submit``."""
     conf = SparkConf().setAll(list({**_DEFAULTS, **(properties or {})}.items()))
     return SparkSession.builder.appName("carequorum").config(conf=conf).getOrCreate()
+
+
+def concurrently(action: Callable[[DataFrame], Result], tables: Sequence[DataFrame]) -> list[Result]:
+    """Run an action on several tables at once, in the caller's job group and scheduler pool."""
+    with ThreadPoolExecutor(len(tables)) as pool:
+        runs = [pool.submit(inheritable_thread_target(t.sparkSession)(action), t) for t in tables]
+        return [run.result() for run in runs]
