@@ -7,7 +7,7 @@ more than a common painkiller. A prescription's date and diagnosis come from its
 import datetime
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carequorum.operators.counting import count_by, count_distinct_by
@@ -21,10 +21,8 @@ from carequorum.sources.storage import materialize
 
 FIRST_TEST_DAY = datetime.date(2025, 1, 1)
 
-# A medicine is no evidence for a diagnosis behind less than this share of its uses.
-_MIN_SHARE = 0.01
-# Shares are kept as whole millionths, whose sums do not depend on the order of the rows.
-_SHARE_UNITS = 1_000_000
+# Shares are kept as whole billionths, whose sums do not depend on the order of the rows.
+SHARE_UNITS = 1_000_000_000
 
 
 def diagnosis_from_medicines(
@@ -69,11 +67,10 @@ def missing_diagnosis_suggestions(diagnoses: DataFrame, prescriptions: DataFrame
     return (
         _most_voted(unexplained, gap, given.where(F.isnotnull("diagnosis")))
         .where(F.isnotnull("diagnosis"))
-        .join(count_by(unexplained, gap, "medicines"), gap)
         .select(
             *gap,
             F.col("diagnosis").alias("suggested_diagnosis"),
-            (F.col("n") / F.col("medicines") / _SHARE_UNITS).alias("vote_share"),
+            (F.col("n") / F.col("medicines") / SHARE_UNITS).alias("vote_share"),
         )
     )
 
@@ -92,22 +89,54 @@ def _with_medicines(wanted: DataFrame, prescriptions: DataFrame) -> DataFrame:
 
 
 def _most_voted(medicines: DataFrame, keys: Sequence[str], training: DataFrame) -> DataFrame:
-    """Per key, the ``diagnosis`` with the most votes ``n``; both are null if there is no vote."""
+    """Per key, its ``medicines`` and the ``diagnosis`` with the most votes ``n``, null without any.
+
+    Each different list of medicines is scored once, however many prescriptions have it.
+    """
+    model = materialize(_indications(training))
+    tops = materialize(model.groupBy("medicine_id").agg(F.max("share").alias("top")))
+    digests = (F.bit_xor(F.xxhash64(F.lit(seed), "medicine_id")).alias(seed) for seed in "ab")
+    described = materialize(
+        lookup_join(medicines, tops, ["medicine_id"], "left")
+        .groupBy(*keys)
+        .agg(F.struct(*digests), F.count("*"), F.max("top"))
+        .toDF(*keys, "list", "medicines", "top")
+    )
+    first = F.min("prescription_id").alias("prescription_id")
+    examples = described.groupBy("list", "medicines", "top").agg(first)
+    lists = medicines.select("prescription_id", "medicine_id").join(examples, "prescription_id")
+    return salted_join(described, _winners(materialize(lists), model), ["list"], "left")
+
+
+def _winners(lists: DataFrame, model: DataFrame) -> DataFrame:
+    """The exact vote, without listing every diagnosis that a common medicine was ever given for.
+
+    A list's winner has at least the ``top`` share of any of its medicines. Shares so small that all
+    of them together stay below half of that are at first left out. Only a diagnosis that then comes
+    within that half of the leader can still win, and only these are counted in full.
+    """
+    is_large = F.col("share") >= F.col("top") / (2 * F.col("medicines"))
+    lead = F.max("n").over(Window.partitionBy("list")) - F.col("n")
+    contenders = (
+        lookup_join(lists, model, ["medicine_id"])
+        .where(is_large)
+        .groupBy("list", "top", "diagnosis")
+        .agg(F.sum("share").alias("n"))
+        .withColumn("lead", lead)
+        .where(2 * F.col("lead") <= F.col("top"))
+        .select("list", "diagnosis")
+    )
     votes = (
-        lookup_join(medicines, materialize(_indications(training)), ["medicine_id"], "left")
-        .groupBy(*keys, "diagnosis")
+        lookup_join(materialize(lists.join(contenders, "list")), model, ["medicine_id", "diagnosis"])
+        .groupBy("list", "diagnosis")
         .agg(F.sum("share").alias("n"))
     )
-    return histogram_mode(votes, keys, "diagnosis")
+    return histogram_mode(votes, ["list"], "diagnosis")
 
 
 def _indications(given: DataFrame) -> DataFrame:
     """The model: each diagnosis's ``share`` of the prescriptions that contain a medicine."""
     counts = count_by(given, ["medicine_id", "diagnosis"])
     totals = counts.groupBy("medicine_id").agg(F.sum("n").alias("total"))
-    share = F.col("n") / F.col("total")
-    return (
-        counts.join(totals, "medicine_id")
-        .where(share >= _MIN_SHARE)
-        .select("medicine_id", "diagnosis", F.floor(share * _SHARE_UNITS).alias("share"))
-    )
+    share = F.ceil(F.col("n") / F.col("total") * SHARE_UNITS).alias("share")
+    return counts.join(totals, "medicine_id").select("medicine_id", "diagnosis", share)

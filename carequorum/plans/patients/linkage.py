@@ -1,37 +1,43 @@
 """Linking delivered patients to stored ones by name, address and birth date alone.
 
 This is the model of Fellegi and Sunter (1969). Each field of a pair is the same, similar, different
-or unknown. How often each level occurs between strangers is measured on random pairs; how often it
-occurs within one person is learnt without labels, by expectation maximisation. Patient ids play no
-part, so the links also cover people who were delivered under a new id.
+or unknown. How often each level occurs between strangers follows from the frequencies of all
+values; how often it occurs within one person is learnt without labels, by expectation maximisation.
+Patient ids play no part, so the links also cover people who were delivered under a new id.
+
+A pair must have two fields the same. What it has in common is its *clue*. The more stored patients
+share that very clue, the less it says about any one of them, so its probability is shared out.
 """
 
 import math
+import warnings
 from collections.abc import Mapping
-from functools import reduce
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carequorum.functions.dates import calendar_day
 from carequorum.functions.text import normal_form
 from carequorum.operators.counting import count_by
 from carequorum.operators.joins import lookup_join, salted_join
+from carequorum.operators.rows import union_all
+from carequorum.operators.skew import find_hot_keys
 from carequorum.sources.layouts import PATIENT_FILE
-from carequorum.sources.storage import materialize
+from carequorum.sources.storage import materialize, release
 
 FIELDS = ("given_name", "family_name", "address", "birth_date")
 LEVELS = ("different", "similar", "same", "unknown")
 
-# Values that more patients than this have in common do not point to one person.
-_IDENTIFYING_HOLDERS = 100
-_RANDOM_PAIRS = 500_000
-_EM_STEPS = 100
+# One person may well hold this many ids. Among more look-alikes, each gets its part of that.
+_IDS_PER_PERSON = 5
+_MAX_EM_STEPS = 1000
 _KNOWN_LEVELS = 3
+# A value on more than this share of all different profiles is a stand-in, not a matter of chance.
+_STAND_IN_SHARE = 0.05
 
-PatternCounts = Mapping[tuple[int, ...], int]
+PatternCounts = Mapping[tuple[int, ...], float]
 
 
 def probabilistic_patient_linkage(
@@ -39,23 +45,33 @@ def probabilistic_patient_linkage(
 ) -> DataFrame:
     """Pairs of a delivered and a stored patient id with the chance that they are one person.
 
-    Each pair shows how the fields of its best-matching records compare.
+    Each pair shows how the fields of its best-matching records compare. Similar names are one
+    slip of the pen apart, similar addresses name one town, and similar dates differ in one part.
     """
-    delivered_ids = materialize(_profiles(PATIENT_FILE.parse(patient_lines)))
-    stored_ids = materialize(_profiles(patients))
-    delivered = materialize(_numbered_profiles(delivered_ids, "delivered"))
-    stored = materialize(_numbered_profiles(stored_ids, "stored"))
-
-    candidates = materialize(_compared(_candidate_pairs(delivered, stored)))
-    all_pairs = delivered.count() * stored.count()
-    strangers = _compared(_random_pairs(delivered, stored, all_pairs))
-    prior, weights = _learn_weights(_patterns(candidates), _patterns(strangers), all_pairs)
+    ids = materialize(
+        _profiles(PATIENT_FILE.parse(patient_lines), False).union(_profiles(patients, True))
+    )
+    profiles = materialize(_described(ids))
+    candidates = materialize(_compared(_candidate_pairs(profiles, min_probability), profiles))
+
+    sides = profiles.agg(*(F.count_if(F.col(side) > 0) for side in ("delivered", "stored"))).first()
+    patterns = count_by(candidates.where(F.col("share") == 1), FIELDS).collect()
+    prior, weights = _learn_weights(
+        {tuple(row[:-1]): row.n for row in patterns},
+        _chance_pairs(profiles, sum(sides)),
+        math.prod(sides),
+    )
 
     evidence = (F.get(F.lit(row.tolist()), name) for name, row in zip(FIELDS, weights))
-    links = candidates.withColumn("match_probability", 1 / (1 + F.exp(-(prior + sum(evidence)))))
+    probability = F.col("share") / (1 + F.exp(-(prior + sum(evidence))))
+    links = candidates.withColumn("match_probability", probability)
     links = links.where(F.col("match_probability") >= min_probability)
-    for side, ids in (("delivered", delivered_ids), ("stored", stored_ids)):
-        links = salted_join(ids.toDF(f"{side}_patient_id", side), links, [side])
+    hot = find_hot_keys(ids, ["profile"])
+    for side, is_stored in (("delivered", False), ("stored", True)):
+        holders = ids.where(F.col("is_stored") == is_stored)
+        holders = holders.select("profile", F.col("patient_id").alias(f"{side}_patient_id"))
+        links = links.withColumnRenamed(f"{side}_profile", "profile")
+        links = salted_join(holders, links, ["profile"], hot=hot).drop("profile")
 
     levels = (F.get(F.lit(list(LEVELS)), name).alias(f"{name}_match") for name in FIELDS)
     return (
@@ -65,8 +81,8 @@ def probabilistic_patient_linkage(
     )
 
 
-def _profiles(patients: DataFrame) -> DataFrame:
-    """Distinct rows ``(patient_id, profile)``. Unknown fields of a profile are empty texts."""
+def _profiles(patients: DataFrame, is_stored: bool) -> DataFrame:
+    """Distinct rows ``(patient_id, profile, is_stored)``. Unknown fields are empty texts."""
     cleaned = patients.select(
         "patient_id",
         normal_form(F.col("patient_name")).alias("name"),
@@ -79,106 +95,169 @@ def _profiles(patients: DataFrame) -> DataFrame:
         "address",
         "birth_date",
     )
-    return cleaned.select("patient_id", profile.alias("profile")).distinct()
+    side = F.lit(is_stored).alias("is_stored")
+    return cleaned.select("patient_id", profile.alias("profile"), side).distinct()
+
 
+def _described(ids: DataFrame) -> DataFrame:
+    """The different profiles with a ``number``, their holders on each side and their ``traits``.
 
-def _numbered_profiles(profiles: DataFrame, side: str) -> DataFrame:
-    """The different profiles, in the column ``side``, with a number and their ``holders``."""
-    different = count_by(profiles, ["profile"], "holders").withColumnRenamed("profile", side)
-    return different.withColumn(f"{side}_no", F.monotonically_increasing_id())
+    Each field has a list of traits: the hash of its value, then those of its blurred forms. Two
+    values are similar if they share a trait. An unknown field has none.
+    """
 
+    def traits(name: str) -> Column:
+        value = F.col("profile")[name]
+        blurred = F.transform(_blurred(name, value), lambda form: F.xxhash64(F.lit(name), form))
+        known = F.array_prepend(F.array_distinct(blurred), F.xxhash64(F.lit(f"={name}"), value))
+        return F.when(value != "", known).otherwise(F.array())
 
-def _keys(profiles: DataFrame, side: str) -> DataFrame:
-    """Each profile's number with a hash of every combination of two or more known fields."""
-    values = {name: F.col(side)[name] for name in FIELDS}
-    hashed = profiles.withColumns(
-        {name: F.when(text != "", F.xxhash64(F.lit(name), text)) for name, text in values.items()}
-    )
-    keys = (
-        reduce(lambda key, other: key.bitwiseXOR(other), map(F.col, names))
-        for size in range(2, len(FIELDS) + 1)
-        for names in combinations(FIELDS, size)
+    return (
+        ids.groupBy("profile")
+        .agg(F.count_if(~F.col("is_stored")).alias("delivered"), F.count_if("is_stored"))
+        .toDF("profile", "delivered", "stored")
+        .withColumn("number", F.monotonically_increasing_id())
+        .withColumn("traits", F.array(*map(traits, FIELDS)))
     )
-    return hashed.select(f"{side}_no", "holders", F.explode(F.array(*keys)).alias("key")).dropna()
 
 
-def _candidate_pairs(delivered: DataFrame, stored: DataFrame) -> DataFrame:
-    """The pairs that agree exactly on an identifying combination of fields.
+def _blurred(name: str, value: Column) -> Column:
+    if name == "address":
+        return F.array(F.substring_index(value, " ", -1))
+    if name == "birth_date":
+        return F.array(*(F.overlay(value, F.lit("?" * n), at) for at, n in ((1, 4), (6, 2), (9, 2))))
+    # The name without each of its letters in turn, and the whole name.
+    places = F.sequence(F.lit(1), F.length(value) + 1)
+    return F.transform(places, lambda at: F.overlay(value, F.lit(""), at, F.lit(1)))
+
+
+def _candidate_pairs(profiles: DataFrame, min_probability: float) -> DataFrame:
+    """Every pair whose ``share`` of its sharpest clue lets it reach ``min_probability``.
 
-    Where two fields are too common, as with a stand-in birth date, a third or fourth must agree as
-    well.
+    A clue with many holders is sharpened by each trait of a further field, until none is left. Its
+    holders are never paired while their share is too small, so a crowd costs no quadratic work.
     """
-    delivered_keys, stored_keys = _keys(delivered, "delivered"), _keys(stored, "stored")
-    keys = delivered_keys.union(stored_keys).groupBy("key").agg(F.sum("holders").alias("holders"))
-    common = materialize(keys.where(F.col("holders") > _IDENTIFYING_HOLDERS).select("key"))
-    numbers = (
-        lookup_join(delivered_keys, common, ["key"], "anti")
-        .join(lookup_join(stored_keys, common, ["key"], "anti"), "key")
-        .select("delivered_no", "stored_no")
-        .distinct()
+
+    def clue(used: Column, key: Column) -> Column:
+        return F.struct(used.alias("used"), key.alias("clue"))
+
+    exact = [F.get(F.get("traits", field), 0) for field in range(len(FIELDS))]
+    openers = (
+        clue(F.lit(1 << a | 1 << b), exact[a].bitwiseXOR(exact[b]))
+        for a, b in combinations(range(len(FIELDS)), 2)
     )
-    pairs = numbers.join(delivered, "delivered_no").join(stored, "stored_no")
-    return pairs.select("delivered", "stored")
+    own = ["number", "delivered", "stored"]
+    clues = profiles.select(*own, F.inline(F.array(*openers))).dropna()
+    pairs = []
+    for fields in range(2, len(FIELDS) + 1):
+        shares = materialize(
+            clues.groupBy("clue")
+            .agg(F.sum("delivered").alias("delivered"), F.sum("stored").alias("stored"))
+            .where(F.least("delivered", "stored") > 0)
+            .select("clue", F.least(F.lit(1), _IDS_PER_PERSON / F.col("stored")).alias("share"))
+        )
+        shared = materialize(lookup_join(clues, shares, ["clue"]))
+        pairs.append(_paired(shared.where(F.col("share") >= min_probability)))
+        crowded = shared.where(F.col("share") < 1)
+        release(shares)
+        if fields == len(FIELDS) or crowded.isEmpty():
+            break
+        sharper = clue(F.expr("used | 1 << field"), F.col("clue").bitwiseXOR(F.col("trait")))
+        clues = materialize(
+            crowded.join(profiles.select("number", "traits"), "number")
+            .select(*own, "used", "clue", F.posexplode("traits").alias("field", "of_field"))
+            .where(F.getbit("used", F.col("field")) == 0)
+            .withColumn("trait", F.explode("of_field"))
+            .select(*own, F.inline(F.array(sharper)))
+            .distinct()
+        )
+    return union_all(pairs).groupBy("delivered", "stored").agg(F.max("share").alias("share"))
 
 
-def _random_pairs(delivered: DataFrame, stored: DataFrame, all_pairs: int) -> DataFrame:
-    """About ``_RANDOM_PAIRS`` pairs, each with the same chance of being drawn."""
-    urns = F.lit(min(max(1, all_pairs // _RANDOM_PAIRS), 2**62))
-    left, right = (
-        side.withColumn("urn", F.pmod(F.xxhash64(F.lit(seed), side[0]), urns))
-        for seed, side in enumerate((delivered, stored))
+def _paired(clues: DataFrame) -> DataFrame:
+    delivered, stored = (
+        clues.where(F.col(side) > 0).select("clue", "share", F.col("number").alias(side))
+        for side in ("delivered", "stored")
     )
-    return left.join(right, "urn").select("delivered", "stored")
-
-
-def _compared(pairs: DataFrame) -> DataFrame:
-    """Add one column per field with the pair's level, as an index into ``LEVELS``."""
-    levels = {}
-    for name in FIELDS:
-        a, b = F.col("delivered")[name], F.col("stored")[name]
-        if name == "address":
-            is_similar = F.substring_index(a, " ", -1) == F.substring_index(b, " ", -1)
-        else:
-            is_similar = F.levenshtein(a, b, 2) >= 0
-        levels[name] = (
-            F.when(F.least(a, b) == "", LEVELS.index("unknown"))
-            .when(a == b, LEVELS.index("same"))
-            .when(is_similar, LEVELS.index("similar"))
+    return delivered.join(stored.drop("share"), "clue").drop("clue")
+
+
+def _compared(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each pair's profiles and share, and per field its level as an index into ``LEVELS``."""
+    for side in ("delivered", "stored"):
+        described = profiles.select("number", "profile", "traits")
+        pairs = pairs.join(described.toDF(side, f"{side}_profile", f"{side}_traits"), side)
+    levels = []
+    for field, name in enumerate(FIELDS):
+        a, b = F.get("delivered_traits", field), F.get("stored_traits", field)
+        levels.append(
+            F.when(F.least(F.size(a), F.size(b)) == 0, LEVELS.index("unknown"))
+            .when(F.get(a, 0) == F.get(b, 0), LEVELS.index("same"))
+            .when(F.arrays_overlap(a, b), LEVELS.index("similar"))
             .otherwise(LEVELS.index("different"))
+            .alias(name)
         )
-    return pairs.withColumns(levels)
+    return pairs.select("delivered_profile", "stored_profile", "share", *levels)
+
 
+def _chance_pairs(profiles: DataFrame, total: int) -> np.ndarray:
+    """Per field, how many of all pairs of a delivered and a stored profile have each known level.
 
-def _patterns(compared: DataFrame) -> PatternCounts:
-    """The number of pairs with each of the 256 combinations of levels."""
-    return {tuple(row[:-1]): row.n for row in count_by(compared, FIELDS).collect()}
+    Pairs are counted by multiplying frequencies. Names that share two blurred forms count twice.
+    """
+    sides = ("delivered", "stored")
+    values = (
+        profiles.select(*sides, F.posexplode("traits").alias("field", "traits"))
+        .groupBy("field", "traits")
+        .agg(*(F.count_if(F.col(side) > 0).cast("double").alias(side) for side in sides))
+        .where(F.col("delivered") + F.col("stored") <= _STAND_IN_SHARE * total)
+    )
+    pairs = F.col("delivered") * F.col("stored")
+
+    def of_values(count: Column) -> Column:
+        return F.sum(F.when(F.col("is_value"), count))
+
+    fields = (
+        values.select("field", *sides, F.posexplode("traits").alias("place", "trait"))
+        .groupBy("field", "trait", (F.col("place") == 0).alias("is_value"))
+        .agg(*(F.sum(side).alias(side) for side in sides), F.sum(pairs).alias("same"))
+        .groupBy("field")
+        .agg(
+            of_values(F.col("delivered")) * of_values(F.col("stored")),
+            F.sum(pairs - F.col("same")),
+            of_values(F.col("same")),
+        )
+    )
+    counts = np.zeros((len(FIELDS), _KNOWN_LEVELS))
+    for field, known, similar, same in fields.collect():
+        counts[field] = max(known - similar - same, 0), similar, same
+    return counts
 
 
 def _learn_weights(
-    candidates: PatternCounts, strangers: PatternCounts, all_pairs: int
+    candidates: PatternCounts, chance_pairs: np.ndarray, all_pairs: int
 ) -> tuple[float, np.ndarray]:
     """The prior log odds of a match, and what each field's level adds to them.
 
     The prior refers to all pairs and not just the candidates, whose agreement is no coincidence.
     """
 
-    def as_arrays(counts: PatternCounts) -> tuple[np.ndarray, np.ndarray]:
-        ordered = sorted(counts)
-        levels = np.array(ordered, dtype=int).reshape(-1, len(FIELDS))
-        return levels, np.array([counts[pattern] for pattern in ordered], dtype=float)
-
-    def log_shares(levels: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-        known = [np.bincount(column, pairs, len(LEVELS))[:_KNOWN_LEVELS] for column in levels.T]
-        smoothed = np.array(known) + 0.5
+    def log_shares(counts: np.ndarray) -> np.ndarray:
+        smoothed = counts[:, :_KNOWN_LEVELS] + 0.5
         return np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
 
-    levels, pairs = as_arrays(candidates)
-    by_chance = log_shares(*as_arrays(strangers))
+    patterns = sorted(candidates)
+    levels = np.array(patterns, dtype=int).reshape(-1, len(FIELDS))
+    pairs = np.array([candidates[pattern] for pattern in patterns], dtype=float)
     weights = np.zeros((len(FIELDS), len(LEVELS)))
     belief = ((levels == LEVELS.index("same")).sum(axis=1) >= 3).astype(float)
-    for _ in range(_EM_STEPS):
-        matches = belief * pairs
+    for _ in range(_MAX_EM_STEPS):
+        matches, earlier = belief * pairs, belief
         prior = math.log((matches.sum() + 0.5) / (all_pairs - matches.sum() + 0.5))
-        weights[:, :_KNOWN_LEVELS] = log_shares(levels, matches) - by_chance
+        in_matches = np.array([np.bincount(column, matches, len(LEVELS)) for column in levels.T])
+        weights[:, :_KNOWN_LEVELS] = log_shares(in_matches) - log_shares(chance_pairs)
         belief = 1 / (1 + np.exp(-prior - weights[np.arange(len(FIELDS)), levels].sum(axis=1)))
+        if np.allclose(belief, earlier, rtol=0, atol=1e-9):
+            return prior, weights
+    warnings.warn(f"The linkage weights did not converge in {_MAX_EM_STEPS} steps.", stacklevel=2)
     return prior, weights

@@ -2,7 +2,9 @@
 
 import datetime
 import math
-from collections import Counter
+import random
+import string
+from collections import Counter, defaultdict
 from itertools import product
 
 import numpy as np
@@ -14,6 +16,7 @@ from carequorum.plans.doctors.case_mix import doctor_case_mix_clusters
 from carequorum.plans.doctors.forecast import doctor_volume_forecast
 from carequorum.plans.epidemics.early_warning import epidemic_early_warning
 from carequorum.plans.medicines.indications import (
+    SHARE_UNITS,
     diagnosis_from_medicines,
     missing_diagnosis_suggestions,
 )
@@ -67,6 +70,36 @@ def test_unseen_medicines_get_the_commonest_diagnosis_if_there_is_one(spark):
     assert untrained == [(3, "Gout", None), (4, "Gout", None)]
 
 
+def test_votes_equal_a_count_over_all_evidence(spark, either_plan):
+    # Medicine 0 is spread evenly over 200 diagnoses. The others lean towards a few each.
+    rng = random.Random(0)
+    lists = [(f"D{n % 200}", {0, n % 200 // 7 + 1, rng.randint(1, 40)}) for n in range(2000)]
+    asked = [("?", set(rng.sample(range(45), rng.randint(1, 6)))) for _ in range(300)]
+    asked.append(("?", {0}))
+    uses = defaultdict(Counter)
+    for name, medicines in lists:
+        for medicine in medicines:
+            uses[medicine][name] += 1
+    expected = {}
+    for number, (_, medicines) in enumerate(asked, len(lists)):
+        votes = Counter()
+        for counts in (uses[medicine] for medicine in medicines):
+            votes.update({d: math.ceil(n / counts.total() * SHARE_UNITS) for d, n in counts.items()})
+        if votes:
+            winner = min(votes, key=lambda name: (-votes[name], name))
+            expected[number] = winner, votes[winner] / len(medicines) / SHARE_UNITS
+
+    numbered = list(enumerate(lists + asked))
+    rows = [(1, 1, f"{2024 + (name == '?')}-01-01", name, n) for n, (name, _) in numbered]
+    diagnoses = diagnoses_of(spark, *rows)
+    listed = [(n, medicine) for n, (_, medicines) in numbered for medicine in medicines]
+    prescriptions = frame(spark, "prescription_id long, medicine_id long", listed)
+    predicted = rows_of(diagnosis_from_medicines(diagnoses, prescriptions))
+    assert all(name == expected.get(number, ["D0"])[0] for number, _, name in predicted)
+    suggested = rows_of(missing_diagnosis_suggestions(diagnoses.replace("?", ""), prescriptions))
+    assert {number: (name, share) for number, _, name, share in suggested} == expected
+
+
 def test_suggestions_recover_diagnoses_that_were_blanked_out(spark, medium_data):
     diagnoses, prescriptions = read_tables(spark, medium_data, "diagnoses", "prescriptions")
     kept = F.when(~F.col("diag_date").endswith("-15"), F.col("diagnosis"))
@@ -202,6 +235,20 @@ def test_linkage_sees_through_one_changed_field_but_not_a_shared_birthday(spark,
     assert rows_of(likely.select("delivered_patient_id")) == [(2,), (3,), (4,)]
 
 
+@pytest.mark.parametrize("holders", [101, 10_000])
+def test_linkage_finds_a_pair_among_many_holders_of_its_name_and_date(spark, medium_data, holders):
+    # These people are made up for the test.
+    rng, born = random.Random(0), "1961-03-14"
+    families = ("".join(rng.choices(string.ascii_lowercase, k=9)) for _ in range(holders))
+    crowd = [(-n, f"Ada {name}", f"{n} Ash St Northwick", born) for n, name in enumerate(families)]
+    stored = frame(spark, PATIENTS, [(1, "Ada Quillfeather", "1 Elm St Northwick", born), *crowd])
+    line = delivery(spark, "2024-01-01", -9, f"2,Ada Quillfether,9 Oak St Northwick,{born}")
+    lines, patients = read_tables(spark, medium_data, "patient_lines", "patients")
+    links = probabilistic_patient_linkage(lines.union(line), patients.union(stored))
+    (link,) = links.where("delivered_patient_id = 2").collect()
+    assert link.stored_patient_id == 1 and link.match_probability > 0.9
+
+
 def test_linkage_pairs_neither_copies_nor_the_holders_of_a_stand_in(spark, small_data):
     # These records are made up for the test.
     ada = 10**15
