@@ -4,34 +4,23 @@ Cut a text into segments. Two edits touch at most two of them, so the others app
 unchanged and at nearly the same place. Joining on such signatures finds every pair, and few others;
 the edit distance then decides (after Li, Deng, Wang and Feng, "Pass-Join", 2011).
 
-More segments give sharper signatures but also more of them. Texts are therefore cut more finely
-only while they share a signature with many others.
+Texts start in one bucket per block and length. Only a crowded bucket is cut, and only on its
+*rest*: the part in which its texts may still differ. Each cut halves that rest.
 """
 
 from itertools import combinations
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carequorum.operators.counting import count_by
-from carequorum.operators.joins import lookup_join, split_by_lookup
-from carequorum.operators.rows import union_all
+from carequorum.operators.joins import lookup_join
+from carequorum.operators.rows import union_all, with_columns_once
 from carequorum.settings import PAIR_BLOCK_SIZE
 from carequorum.sources.storage import materialize
 
 _MAX_EDITS = 2
-# With two segments both may be edited, so the signature is just the length.
-_SEGMENT_COUNTS = (2, 6, 16)
-
-
-class _Edits(NamedTuple):
-    """Two edited segments, how far the text between them moved, and how much the whole grew."""
-
-    first: int
-    second: int
-    shift: int
-    growth: int
+_SEGMENTS = 4
 
 
 def near_pairs(texts: DataFrame, block: str) -> DataFrame:
@@ -39,65 +28,97 @@ def near_pairs(texts: DataFrame, block: str) -> DataFrame:
 
     ``texts`` is a stored table of distinct, non-null rows ``(block, text)``.
     """
-    bucket = [block, "signature"]
-    is_crowded = F.col("n") > PAIR_BLOCK_SIZE.of(texts.sparkSession)
-    found = []
-    for segments in _SEGMENT_COUNTS:
-        patterns = _edit_patterns(segments)
-        unmoved = [edits for edits in patterns if edits.shift == edits.growth == 0]
-        shorter, longer = (_signatures(texts, segments, some) for some in (unmoved, patterns))
-        if segments == _SEGMENT_COUNTS[-1]:
-            break
-        crowded = materialize(count_by(shorter, bucket).where(is_crowded).drop("n"))
-        if crowded.isEmpty():
-            break
-        # The longer side has all the signatures of the shorter, so both partners are postponed.
-        postponed, settled = split_by_lookup(longer, crowded, bucket)
-        found.append(_verified(lookup_join(shorter, crowded, bucket, "anti"), settled, bucket))
-        texts = materialize(postponed.drop("signature").distinct())
-    found.append(_verified(shorter, longer, bucket))
-    return union_all(found).drop("signature").distinct()
-
-
-def _edit_patterns(segments: int) -> list[_Edits]:
-    """Each way in which a text can differ from a partner that is no longer than itself."""
-    return [
-        _Edits(first, second, shift, growth)
-        for first, second in combinations(range(segments), 2)
-        for growth in range(_MAX_EDITS + 1)
-        for shift in ([0] if second == first + 1 else range(growth - 1, 2))
-    ]
-
-
-def _signatures(texts: DataFrame, segments: int, patterns: list[_Edits]) -> DataFrame:
-    """Each text once per pattern, with a hash of what that pattern leaves unedited."""
-    pattern = F.explode(F.array(*(F.expr(f"array{tuple(edits)}") for edits in patterns)))
-    first, second, shift, growth = (F.get("pattern", position) for position in range(4))
-    length = F.length("text") - growth
-
-    def between(start: Column, end: Column, moved: Column) -> Column:
-        begin, stop = (F.floor(length * edge / segments).cast("int") for edge in (start, end))
-        return F.substring("text", begin + moved + 1, stop - begin)
-
-    signature = F.xxhash64(
-        length,
-        first,
-        second,
-        between(F.lit(0), first, F.lit(0)),
-        between(first + 1, second, shift),
-        between(second + 1, F.lit(segments), growth),
+    # A row seeks partners that are ``growth`` shorter. A base row also stands for such a partner.
+    growth = F.explode(F.sequence(F.lit(0), F.least(F.length("text"), F.lit(_MAX_EDITS))))
+    rows = texts.select(block, "text", F.col("text").alias("rest"), growth.alias("growth"))
+    bucket = F.xxhash64(block, F.length("text") - F.col("growth"))
+    rows = rows.withColumns({"is_base": F.col("growth") == 0, "bucket": bucket})
+
+    block_size = PAIR_BLOCK_SIZE.of(texts.sparkSession)
+    whole = F.lit(1).alias("slices")
+    settled = []
+    while True:
+        sizes = count_by(rows.where("is_base"), ["bucket"])
+        crowds = materialize(sizes.where(F.col("n") > block_size))
+        if crowds.isEmpty():
+            return _verified(union_all([*settled, rows.select("*", whole)]), block)
+        marked = lookup_join(rows, crowds, ["bucket"], "left")
+        crowded = _stripped(materialize(marked.where(F.isnotnull("n"))))
+        # What is too short to cut matches throughout, so its pairs can only be spread over tasks.
+        is_short = F.length("rest") - F.col("growth") <= _MAX_EDITS
+        slices = F.ceil(F.col("n") / block_size).alias("slices")
+        settled.append(marked.where(F.isnull("n")).select(*rows.columns, whole))
+        settled.append(crowded.where(is_short).select(*rows.columns, slices))
+        rows = materialize(_cut(crowded.where(~is_short)).select(*rows.columns))
+
+
+def _stripped(rows: DataFrame) -> DataFrame:
+    """Remove what all rests of a bucket begin and end with, which changes no distance."""
+
+    def common_length(text: Column) -> Column:
+        first, last = F.min(text), F.max(text)
+        lengths = F.sequence(F.lit(0), F.length(first))
+        return F.array_max(F.filter(lengths, lambda n: F.left(first, n) == F.left(last, n)))
+
+    rest = F.col("rest")
+    affixes = rows.groupBy("bucket").agg(
+        common_length(rest).alias("prefix"),
+        F.least(common_length(rest) + common_length(F.reverse(rest)), F.min(F.length(rest))),
+    )
+    rows = lookup_join(rows, materialize(affixes.toDF("bucket", "prefix", "common")), ["bucket"])
+    middle = F.substring(rest, F.col("prefix") + 1, F.length(rest) - F.col("common"))
+    return rows.withColumn("rest", middle)
+
+
+def _cut(rows: DataFrame) -> DataFrame:
+    """Each row once per way to edit two segments. The other two decide its new bucket."""
+
+    def patterns(growth: int) -> str:
+        """The two edited segments, and how far the text between them has moved."""
+        return ", ".join(
+            f"named_struct('first', {first}, 'second', {second}, 'shift', {shift})"
+            for first, second in combinations(range(_SEGMENTS), 2)
+            for shift in ([0] if second == first + 1 else range(growth - 1, 2))
+        )
+
+    def edge(segment: Column) -> Column:
+        return F.floor((F.length("rest") - F.col("growth")) * segment / _SEGMENTS).cast("int")
+
+    def between(start: Column, stop: Column) -> Column:
+        return F.substring("rest", start + 1, stop - start)
+
+    by_growth = F.array(*(F.expr(f"array({patterns(n)})") for n in range(_MAX_EDITS + 1)))
+    first, second, shift = F.col("first"), F.col("second"), F.col("shift")
+    a, b = edge(first), edge(first + 1) + shift
+    c, d = edge(second) + shift, edge(second + 1) + F.col("growth")
+    unedited = between(F.lit(0), a), between(b, c), between(d, F.length("rest"))
+    return (
+        rows.select("*", F.inline(F.get(by_growth, "growth")))
+        .where((a <= b) & (c <= d))
+        .withColumns(
+            {
+                "bucket": F.xxhash64("bucket", first, second, *unedited),
+                "rest": F.concat(between(a, b), between(c, d)),
+                "is_base": F.col("is_base") & (shift == 0),
+            }
+        )
     )
-    return texts.withColumn("pattern", pattern).withColumn("signature", signature).drop("pattern")
 
 
-def _verified(shorter: DataFrame, longer: DataFrame, on: list[str]) -> DataFrame:
-    growth = F.length("other_text") - F.length("text")
-    is_in_order = (growth > 0) | ((growth == 0) & (F.col("text") < F.col("other_text")))
-    # Spark sizes the exploded signatures like the texts they came from and might broadcast them.
+def _verified(rows: DataFrame, block: str) -> DataFrame:
+    own_slice = F.pmod(F.xxhash64("text"), F.col("slices")).alias("slice")
+    every_slice = F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice")
+    shorter = rows.where("is_base").select("bucket", own_slice, block, "text", "rest")
+    longer = rows.select("bucket", every_slice, "growth", "text", "rest")
+    longer = longer.withColumnsRenamed({"text": "other_text", "rest": "other_rest"})
+    is_in_order = (F.col("growth") > 0) | (F.col("text") < F.col("other_text"))
+    # Spark sizes the exploded rows like the texts they came from and might broadcast them.
     return (
         shorter.hint("merge")
-        .join(longer.withColumnRenamed("text", "other_text"), on)
-        .where(is_in_order)
-        .withColumn("distance", F.levenshtein("text", "other_text", _MAX_EDITS))
+        .join(longer, ["bucket", "slice"])
+        .where(is_in_order & (F.levenshtein("rest", "other_rest", _MAX_EDITS) >= 0))
+        .select(block, "text", "other_text")
+        .distinct()
+        .transform(with_columns_once, {"distance": F.levenshtein("text", "other_text", _MAX_EDITS)})
         .where(F.col("distance") >= 0)
     )

@@ -1,5 +1,5 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carequorum.operators.itemsets import frequent_itemsets, frequent_pairs
 from carequorum.operators.near_texts import near_pairs
 from tests.brute_force import edit_distance
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, shuffled_rows
 
 LETTERS = "abé\U0001f912"
 
@@ -36,7 +36,6 @@ def test_near_pairs_equal_a_comparison_of_all_pairs(spark, either_plan):
 
 
 def test_texts_with_a_long_common_prefix_are_told_apart(spark):
-    # All of these share a signature until they are cut into the finest segments.
     text = F.concat(F.lit("unidentified patient number "), F.substring(F.md5(F.hex("id")), 1, 14))
     crowd = spark.range(1000).select(F.lit(0).alias("block"), text.alias("text"))
     first = crowd.first().text
@@ -44,6 +43,27 @@ def test_texts_with_a_long_common_prefix_are_told_apart(spark):
     assert rows_of(near_pairs(crowd.union(typo), "block")) == [(0, first, typo.first().text, 1)]
 
 
+def test_a_crowd_that_differs_only_at_its_end_costs_linear_work(spark):
+    rng = random.Random(0)
+    ends = {f"{rng.getrandbits(28):07x}" for _ in range(20_000)}
+    crowd = frame(spark, "block int, text string", [(0, "x" * 57 + end) for end in ends])
+    found = []
+
+    def job():
+        found.append(near_pairs(crowd, "block"))
+        return found[0]
+
+    assert shuffled_rows(job) < 200 * len(ends)
+    # Two texts within two edits have a common form with at most two letters left out of each.
+    holders = defaultdict(set)
+    for end in ends:
+        for kept in combinations(end, 5):
+            holders[kept].add(end)
+    suspects = {pair for group in holders.values() for pair in combinations(sorted(group), 2)}
+    expected = sorted(pair for pair in suspects if edit_distance(*pair) <= 2)
+    assert [(a[57:], b[57:]) for _, a, b, _ in rows_of(found[0])] == expected
+
+
 @pytest.fixture
 def baskets():
     rng = random.Random(0)
