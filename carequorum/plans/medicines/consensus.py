@@ -4,10 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carequorum.operators.counting import count_by
-from carequorum.operators.joins import lookup_join
+from carequorum.operators.joins import lookup_join, many_to_many_join
 from carequorum.operators.ranking import value_with_most
 from carequorum.operators.voting import is_majority, plurality_winner, vote_tally
-from carequorum.plans.medicines.lists import BulkOrder, find_bulk_order, medicines_given
+from carequorum.plans.medicines.lists import (
+    BulkOrders,
+    find_bulk_orders,
+    list_lengths,
+    medicines_given,
+)
+from carequorum.sources.storage import materialize
 
 _VOTER = ["diagnosis", "doctor_id"]
 
@@ -18,7 +24,7 @@ def treatment_consensus(diagnoses: DataFrame, prescriptions: DataFrame) -> DataF
     Each doctor votes for the medicine that they prescribed most often for the diagnosis.
     """
     uses = diagnoses.select(*_VOTER, "prescription_id").dropna()
-    if bulk := find_bulk_order(uses, prescriptions):
+    if bulk := find_bulk_orders(uses, prescriptions, list_lengths(prescriptions)):
         histograms = _histograms_around(bulk, uses, prescriptions)
     else:
         histograms = _added_up(medicines_given(uses, prescriptions))
@@ -34,19 +40,33 @@ def _added_up(given: DataFrame) -> DataFrame:
     return given.groupBy(*_VOTER, "medicine_id").agg(F.sum("n").alias("n"))
 
 
-def _histograms_around(bulk: BulkOrder, uses: DataFrame, prescriptions: DataFrame) -> DataFrame:
-    """The exact counts of all medicines that can be a voter's favourite, given a bulk order.
+def _histograms_around(bulk: BulkOrders, uses: DataFrame, prescriptions: DataFrame) -> DataFrame:
+    """The exact counts of all medicines that can be a voter's favourite, given bulk orders.
 
-    These are the medicines of their other prescriptions and the bulk order's own first. Any further
-    medicine of the bulk order trails that first one.
+    These are the medicines of their other prescriptions and the first of their bulk orders taken
+    together, which any further medicine trails. That one is found once per ``mix`` of orders.
     """
-    bulk_uses = count_by(uses.where(bulk.matches), _VOTER, "uses")
-    first = bulk.medicines.agg(value_with_most("medicine_id", "listed")).scalar()
-    candidates = medicines_given(uses.where(~bulk.matches), prescriptions).unionByName(
-        bulk_uses.withColumns({"medicine_id": first, "n": F.lit(0)}), allowMissingColumns=True
+    bulk_uses, other_uses = bulk.split(uses)
+    order = F.struct("prescription_id", "uses")
+    voters = materialize(
+        count_by(bulk_uses, [*_VOTER, "prescription_id"], "uses")
+        .groupBy(*_VOTER)
+        .agg(F.sort_array(F.collect_list(order)).alias("mix"))
     )
-    with_uses = _added_up(candidates).join(bulk_uses, _VOTER, "left")
-    from_bulk = F.zeroifnull(F.col("uses") * F.col("listed"))
-    return lookup_join(with_uses, bulk.medicines, ["medicine_id"], "left").select(
-        *_VOTER, "medicine_id", (F.col("n") + from_bulk).alias("n")
+    pairs = (F.col("uses") * F.col("listed")).alias("n")
+    orders = voters.select("mix").distinct().select("mix", F.inline("mix"))
+    firsts = (
+        many_to_many_join(materialize(orders), bulk.medicines, ["prescription_id"])
+        .groupBy("mix", "medicine_id")
+        .agg(F.sum(pairs).alias("n"))
+        .groupBy("mix")
+        .agg(value_with_most("medicine_id", "n").alias("medicine_id"), F.lit(0).alias("n"))
     )
+    candidates = medicines_given(other_uses, prescriptions).unionByName(
+        lookup_join(voters, materialize(firsts), ["mix"]), allowMissingColumns=True
+    )
+    candidates = materialize(_added_up(candidates))
+
+    asked = candidates.join(voters, _VOTER).select(*_VOTER, "medicine_id", F.inline("mix"))
+    from_bulk = lookup_join(asked, bulk.medicines, ["prescription_id", "medicine_id"])
+    return _added_up(candidates.unionByName(from_bulk.select(*_VOTER, "medicine_id", pairs)))

@@ -6,18 +6,16 @@ diagnoses. These helpers let an analysis work on counts instead of the joined ro
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carequorum.operators.counting import count_by, count_distinct_by
-from carequorum.operators.joins import counted_join
-from carequorum.operators.ranking import arg_max
+from carequorum.operators.counting import count_by
+from carequorum.operators.joins import HotSides, counted_join, lookup_join, split_by_lookup
 from carequorum.operators.skew import find_hot_keys, per_key
 from carequorum.settings import PAIR_BLOCK_SIZE
 from carequorum.sources.storage import materialize
 
-# A long list makes even a moderately used prescription hot, so the probe looks this much closer.
-_LONG_LIST_FAN_OUT = 20
+_ID = ["prescription_id"]
 
 
 def with_medicine(prescriptions: DataFrame) -> DataFrame:
@@ -25,13 +23,15 @@ def with_medicine(prescriptions: DataFrame) -> DataFrame:
     return prescriptions.where(F.isnotnull("medicine_id"))
 
 
-def medicines_given(uses: DataFrame, prescriptions: DataFrame) -> DataFrame:
+def medicines_given(
+    uses: DataFrame, prescriptions: DataFrame, hot: HotSides | None = None
+) -> DataFrame:
     """Each distinct row of ``uses`` with each ``medicine_id`` of its prescription.
 
     ``n`` is the number of pairs that the row stands for, counting repeats on both sides.
     """
     lists = with_medicine(prescriptions).select("prescription_id", "medicine_id")
-    return counted_join(uses, lists, ["prescription_id"])
+    return counted_join(uses, lists, _ID, hot)
 
 
 def prescription_sizes(prescriptions: DataFrame) -> DataFrame:
@@ -43,34 +43,40 @@ def prescription_sizes(prescriptions: DataFrame) -> DataFrame:
             F.count_distinct("medicine_id").alias("distinct_medicines"),
         )
 
-    return per_key(prescriptions, find_hot_keys(prescriptions, ["prescription_id"]), sizes)
+    return per_key(prescriptions, find_hot_keys(prescriptions, _ID), sizes)
 
 
-class BulkOrder(NamedTuple):
-    """A much-used prescription with too many medicines to list them for each use.
+def list_lengths(prescriptions: DataFrame) -> DataFrame:
+    """The number ``n`` of each prescription's rows that name a medicine."""
+    return count_by(with_medicine(prescriptions), _ID)
 
-    A stand-in id that collects unrelated rows in both tables looks like this.
+
+class BulkOrders(NamedTuple):
+    """The prescriptions with too many uses and too many medicines to multiply the two.
+
+    Stand-in ids that collect unrelated rows in both tables look like this. ``medicines`` says how
+    often each medicine is ``listed`` on each of them.
     """
 
-    prescription_id: int
-    size: int
+    ids: DataFrame
     medicines: DataFrame
 
-    @property
-    def matches(self) -> Column:
-        return F.col("prescription_id").eqNullSafe(self.prescription_id)
+    def split(self, uses: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The uses of bulk orders, and the others."""
+        return split_by_lookup(uses, self.ids, _ID)
 
 
-def find_bulk_order(diagnoses: DataFrame, prescriptions: DataFrame) -> BulkOrder | None:
-    """The longest bulk order, if any, with how often each of its medicines is ``listed``."""
-    much_used = find_hot_keys(diagnoses, ["prescription_id"], _LONG_LIST_FAN_OUT)
-    if not much_used:
+def find_bulk_orders(
+    uses: DataFrame, prescriptions: DataFrame, lengths: DataFrame
+) -> BulkOrders | None:
+    """All bulk orders, if there are any. ``lengths`` is the result of ``list_lengths``."""
+    is_many = F.col("n") > PAIR_BLOCK_SIZE.of(uses.sparkSession)
+    long_lists = materialize(lengths.where(is_many).select(*_ID))
+    if long_lists.isEmpty():
         return None
-    rows = with_medicine(prescriptions).where(much_used.matches)
-    sizes = count_distinct_by(rows, ["prescription_id"], "medicine_id")
-    longest = arg_max(sizes, "n", ["prescription_id"]).first()
-    if longest is None or longest.n <= PAIR_BLOCK_SIZE.of(diagnoses.sparkSession):
+    use_counts = count_by(lookup_join(uses.select(*_ID), long_lists, _ID, "semi"), _ID)
+    ids = materialize(use_counts.where(is_many).select(*_ID))
+    if ids.isEmpty():
         return None
-    its_rows = rows.where(F.col("prescription_id") == longest.prescription_id)
-    medicines = materialize(count_by(its_rows, ["medicine_id"], "listed"))
-    return BulkOrder(longest.prescription_id, longest.n, medicines)
+    rows = lookup_join(with_medicine(prescriptions), ids, _ID, "semi")
+    return BulkOrders(ids, materialize(count_by(rows, [*_ID, "medicine_id"], "listed")))

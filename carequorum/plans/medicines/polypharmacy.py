@@ -1,26 +1,28 @@
 """Patients who are given many different medicines within a short time."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carequorum.operators.counting import count_by
-from carequorum.operators.joins import lookup_join, salted_join
+from carequorum.operators.joins import lookup_join, many_to_many_join, salted_join
 from carequorum.operators.periods import on_real_days
 from carequorum.operators.ranking import top_k_per_group
-from carequorum.operators.skew import HotKeys, find_hot_keys, per_key
+from carequorum.operators.skew import HotKeys, find_hot_keys, per_key, probe_keys
 from carequorum.plans.medicines.lists import (
-    BulkOrder,
-    find_bulk_order,
+    BulkOrders,
+    find_bulk_orders,
+    list_lengths,
     medicines_given,
-    with_medicine,
 )
 from carequorum.sources.storage import materialize
 
 WINDOW_DAYS = 30
 MIN_MEDICINES = 10
 
-# What is counted in a window. The last two occur only if there is a bulk order.
-_KINDS = ("prescriptions", "medicines", "bulk_orders", "bulk_medicines")
+# What is counted in a window. A bulk order is one item, whatever medicines it lists.
+_PRESCRIPTION, _MEDICINE, _BULK_ORDER = range(3)
 
 
 def polypharmacy_patients(
@@ -33,91 +35,119 @@ def polypharmacy_patients(
 
     Each comes with the first day of their highest count, and the prescriptions behind it.
     """
-    hot = find_hot_keys(diagnoses, ["patient_id"])
-    uses = _uses_worth_counting(diagnoses, prescriptions, hot, window_days, min_medicines)
-    bulk = find_bulk_order(diagnoses, prescriptions)
-    # A window that holds the bulk order holds all of its medicines.
-    of_bulk_order = F.greatest("bulk_medicines", F.col("bulk_orders") * (bulk.size if bulk else 0))
-
-    def peaks(items: DataFrame) -> DataFrame:
-        days = _running_counts(items, window_days).select(
-            "patient_id",
-            F.col("day").alias("peak_date"),
-            (F.col("medicines") + of_bulk_order).alias("medicine_count"),
-            (F.col("prescriptions") + F.col("bulk_orders")).alias("prescription_count"),
-        )
+    hot, much_used = probe_keys(diagnoses, ["patient_id"], ["prescription_id"])
+    hot_orders = much_used, find_hot_keys(prescriptions, ["prescription_id"])
+    lengths = materialize(list_lengths(prescriptions))
+    uses = on_real_days(diagnoses, "diag_date").select("patient_id", "day", "prescription_id")
+    # The uses of hot patients are all kept, since they would not fit into one task's window.
+    ordinary = salted_join(uses.where(~hot.matches), lengths, ["prescription_id"], hot=much_used)
+    busy = _in_busy_windows(ordinary, window_days, min_medicines).select(*uses.columns)
+    uses = materialize(busy.unionByName(uses.where(hot.matches)))
+
+    def peaks(days: DataFrame) -> DataFrame:
         reported = days.where(F.col("medicine_count") >= min_medicines)
-        return top_k_per_group(reported, ["patient_id"], "medicine_count", ["peak_date"], 1)
+        return top_k_per_group(reported, ["patient_id"], "medicine_count", ["day"], 1).select(
+            "patient_id", F.col("day").alias("peak_date"), "medicine_count", "prescription_count"
+        )
+
+    def listed(some_uses: DataFrame) -> DataFrame:
+        given = medicines_given(some_uses, prescriptions, hot_orders)
+        return _items(given, {_PRESCRIPTION: "prescription_id", _MEDICINE: "medicine_id"})
 
-    return per_key(_items(materialize(uses), prescriptions, bulk), hot, peaks).drop("rank")
+    bulk = find_bulk_orders(uses, prescriptions, lengths)
+    if bulk is None:
+        return per_key(listed(uses), hot, lambda df: peaks(_running_counts(_spans(df, window_days))))
+    bulk_uses, other_uses = bulk.split(uses)
+    items = listed(other_uses).unionByName(_items(bulk_uses, {_BULK_ORDER: "prescription_id"}))
+    spans = materialize(per_key(items, hot, lambda df: _spans(df, window_days)))
+    return peaks(_counts_with_bulk_orders(spans, bulk, hot, window_days))
 
 
-def _uses_worth_counting(
-    diagnoses: DataFrame, prescriptions: DataFrame, hot: HotKeys, window_days: int, min_rows: int
-) -> DataFrame:
-    """The uses of a prescription that lie in some window with at least ``min_rows`` medicine rows.
+def _in_busy_windows(uses: DataFrame, window_days: int, min_rows: int) -> DataFrame:
+    """The uses, of ``n`` medicine rows each, that lie in some window with ``min_rows`` such rows.
 
-    The other uses, which are the great majority, cannot contribute to a reported count. The uses of
-    ``hot`` patients are all kept, since they would not fit into one task's window.
+    The other uses, which are the great majority, cannot contribute to a reported count.
     """
-    uses = on_real_days(diagnoses, "diag_date").select("patient_id", "day", "prescription_id")
-    sizes = count_by(with_medicine(prescriptions), ["prescription_id"])
-    standing_orders = find_hot_keys(diagnoses, ["prescription_id"])
     timeline = Window.partitionBy("patient_id").orderBy("day_no")
     behind = timeline.rangeBetween(1 - window_days, Window.currentRow)
     ahead = timeline.rangeBetween(Window.currentRow, window_days - 1)
     return (
-        salted_join(uses.where(~hot.matches), sizes, ["prescription_id"], hot=standing_orders)
-        .withColumn("day_no", F.unix_date("day"))
+        uses.withColumn("day_no", F.unix_date("day"))
         .withColumn("rows", F.sum("n").over(behind))
         .withColumn("most_rows", F.max("rows").over(ahead))
         .where(F.col("most_rows") >= min_rows)
-        .select(*uses.columns)
-        .unionByName(uses.where(hot.matches))
     )
 
 
-def _items(uses: DataFrame, prescriptions: DataFrame, bulk: BulkOrder | None) -> DataFrame:
-    """Rows ``(patient_id, day, kind, item)`` for everything given. A bulk order stays one item."""
-
-    def item(kind: str, column: str) -> Column:
-        return F.struct(F.lit(_KINDS.index(kind)).alias("kind"), F.col(column).alias("item"))
-
-    def listed(rows: DataFrame, *items: Column) -> DataFrame:
-        return rows.select("patient_id", "day", F.inline(F.array(*items)))
+def _items(rows: DataFrame, columns: Mapping[int, str]) -> DataFrame:
+    """Rows ``(patient_id, day, kind, item)``, one for each kind's column."""
+    items = (
+        F.struct(F.lit(kind).alias("kind"), F.col(name).alias("item"))
+        for kind, name in columns.items()
+    )
+    return rows.select("patient_id", "day", F.inline(F.array(*items)))
 
-    prescription = item("prescriptions", "prescription_id")
-    medicine = item("medicines", "medicine_id")
-    if bulk is None:
-        return listed(medicines_given(uses, prescriptions), prescription, medicine)
 
-    given = medicines_given(uses.where(~bulk.matches), prescriptions)
-    marked = lookup_join(given, bulk.medicines, ["medicine_id"], "left")
-    medicine = F.when(F.isnull("listed"), medicine).otherwise(item("bulk_medicines", "medicine_id"))
-    bulk_uses = listed(uses.where(bulk.matches), item("bulk_orders", "prescription_id"))
-    return listed(marked, prescription, medicine).unionByName(bulk_uses)
+def _spans(items: DataFrame, window_days: int) -> DataFrame:
+    """An item counts from the ``day`` it is given ``until`` it leaves the window or comes again."""
+    repeats = Window.partitionBy("patient_id", "kind", "item").orderBy("day")
+    until = F.least(F.lead("day").over(repeats), F.date_add("day", window_days))
+    return items.distinct().withColumn("until", until)
 
 
-def _running_counts(items: DataFrame, window_days: int) -> DataFrame:
-    """The different items of each kind in a patient's window, on each day that changes it.
+def _running_counts(spans: DataFrame, *further: Column) -> DataFrame:
+    """The different medicines and prescriptions in a patient's window, on each day it changes.
 
-    An item counts from the day it is given until it leaves the window or is given again. Adding up
-    these starts and ends gives exact distinct counts without ever listing a window's content.
+    Adding up the spans' starts and ends gives exact distinct counts without listing any window.
     """
-    repeats = Window.partitionBy("patient_id", "kind", "item").orderBy("day")
-    until = F.least(F.lead("day").over(repeats), F.date_add("day", window_days))
     start = F.struct("day", F.lit(1).alias("change"))
     end = F.struct(F.col("until").alias("day"), F.lit(-1).alias("change"))
-    change_by_kind = (
-        F.sum(F.when(F.col("kind") == number, F.col("change")).otherwise(0)).alias(kind)
-        for number, kind in enumerate(_KINDS)
+    is_medicine = F.col("kind") == _MEDICINE
+    counted = {"medicine_count": is_medicine, "prescription_count": ~is_medicine}
+    changes = (
+        F.sum(F.when(is_counted, F.col("change")).otherwise(0)).alias(name)
+        for name, is_counted in counted.items()
     )
     so_far = Window.partitionBy("patient_id").orderBy("day")
     return (
-        items.distinct()
-        .withColumn("until", until)
-        .select("patient_id", "kind", F.inline(F.array(start, end)))
+        spans.select("patient_id", "kind", "item", F.inline(F.array(start, end)))
         .groupBy("patient_id", "day")
-        .agg(*change_by_kind)
-        .withColumns({kind: F.sum(kind).over(so_far) for kind in _KINDS})
+        .agg(*changes, *further)
+        .withColumns({name: F.sum(name).over(so_far) for name in counted})
+    )
+
+
+def _counts_with_bulk_orders(
+    spans: DataFrame, bulk: BulkOrders, hot: HotKeys, window_days: int
+) -> DataFrame:
+    """Running counts that include the medicines of the bulk orders in each window.
+
+    These are united once per ``mix`` of orders. What a patient gets otherwise too is taken off.
+    """
+    is_ordered = (F.col("kind") == _BULK_ORDER) & (F.col("change") > 0)
+    ordered = F.collect_set(F.when(is_ordered, F.col("item"))).alias("ordered")
+    timeline = Window.partitionBy("patient_id").orderBy(F.unix_date("day"))
+    recent = F.collect_list("ordered").over(timeline.rangeBetween(1 - window_days, 0))
+    days = per_key(spans, hot, lambda df: _running_counts(df, ordered).withColumn("mix", recent))
+    days = materialize(days.withColumn("mix", F.sort_array(F.array_distinct(F.flatten("mix")))))
+
+    orders = days.select("mix").distinct().withColumn("prescription_id", F.explode("mix"))
+    unions = many_to_many_join(materialize(orders), bulk.medicines, ["prescription_id"])
+    unions = materialize(unions.select("mix", F.col("medicine_id").alias("item")).distinct())
+
+    # A span is no longer than a period, so it starts in the period of a day or in the one before.
+    period = F.floor(F.unix_date("day") / window_days)
+    medicines = spans.where(F.col("kind") == _MEDICINE).withColumn("period", period)
+    mixed = days.where(F.size("mix") > 0).select("patient_id", "day", "mix")
+    mixed = mixed.withColumn("period", F.explode(F.array(period - 1, period)))
+    held = medicines.withColumnRenamed("day", "since").join(mixed, ["patient_id", "period"])
+    held = held.where((F.col("since") <= F.col("day")) & (F.col("day") < F.col("until")))
+    twice = count_by(lookup_join(held, unions, ["mix", "item"], "semi"), ["patient_id", "day"])
+
+    sizes = materialize(count_by(unions, ["mix"], "united"))
+    added = F.zeroifnull("united") - F.zeroifnull("n")
+    return (
+        lookup_join(days, sizes, ["mix"], "left")
+        .join(twice, ["patient_id", "day"], "left")
+        .withColumn("medicine_count", F.col("medicine_count") + added)
     )

@@ -1,19 +1,27 @@
-"""One prescription id on a third of both tables must not be multiplied out."""
+"""Prescriptions with many uses and many medicines must not be multiplied out."""
 
 import random
 
 import pytest
 
 from carequorum.catalog import JOBS, plain_sql
-from carequorum.plans.medicines.lists import find_bulk_order
+from carequorum.plans.medicines.lists import find_bulk_orders, list_lengths
 from carequorum.sources.tables import read_tables
-from tests.support import assert_same_table, run_sql, write_data_folder
+from tests.support import assert_same_table, rows_of, run_sql, shuffled_rows, write_data_folder
+
+BULK_ORDERS = {0: (0, 1, 2, 3, 3, 4, 5, 5, 6), -1: (4, 4, 5, 6, 7, 8), -2: (2, 2, 6, 6, 8, 9, 20)}
+BOTH_JOBS = pytest.mark.parametrize("name", ["treatment_consensus", "polypharmacy_patients"])
+
+
+@pytest.fixture(scope="module", params=[[0], [0, -1, -2]], ids=["one", "three overlapping"])
+def orders(request):
+    return request.param
 
 
 @pytest.fixture(scope="module")
-def data_dir(tmp_path_factory):
+def data_dir(tmp_path_factory, orders):
     rng = random.Random(0)
-    bulk = [(0, medicine, None) for medicine in (0, 1, 2, 3, 3, 4, 5, 5, 6)]
+    bulk = [(number, medicine, None) for number in orders for medicine in BULK_ORDERS[number]]
     others = [(number, rng.randrange(14), None) for number in range(1, 200) for _ in range(3)]
     diagnoses = [
         (
@@ -21,7 +29,7 @@ def data_dir(tmp_path_factory):
             rng.randrange(3),
             f"2024-0{rng.randint(1, 4)}-{rng.randint(10, 28)}",
             f"Fever {rng.randrange(70)}",
-            rng.choice([0, rng.randrange(200), rng.randrange(200)]),
+            rng.choice([rng.choice(orders), rng.randrange(200), rng.randrange(200)]),
         )
         for _ in range(600)
     ]
@@ -29,10 +37,21 @@ def data_dir(tmp_path_factory):
     return write_data_folder(folder, diagnoses=diagnoses, prescriptions=bulk + others)
 
 
-@pytest.mark.parametrize("name", ["treatment_consensus", "polypharmacy_patients"])
-def test_working_around_a_bulk_order_is_exact(spark, data_dir, large_scale_plans, name):
-    bulk = find_bulk_order(*read_tables(spark, data_dir, "diagnoses", "prescriptions"))
-    assert (bulk.prescription_id, bulk.size) == (0, 7)
+@BOTH_JOBS
+def test_working_around_bulk_orders_is_exact(spark, data_dir, orders, large_scale_plans, name):
+    diagnoses, prescriptions = read_tables(spark, data_dir, "diagnoses", "prescriptions")
+    bulk = find_bulk_orders(diagnoses, prescriptions, list_lengths(prescriptions))
+    sizes = dict(rows_of(bulk.medicines.groupBy("prescription_id").count()))
+    assert sizes == {number: len(set(BULK_ORDERS[number])) for number in orders}
     expected = run_sql(data_dir, plain_sql(JOBS[name]))
     assert expected.num_rows > 20
     assert_same_table(JOBS[name](spark, data_dir), expected)
+
+
+@BOTH_JOBS
+def test_shuffles_do_not_grow_as_uses_times_medicines(spark, tmp_path, name):
+    uses, medicines = 3000, 300
+    diagnoses = [(n // 2, n // 2, "2024-01-01", "Flu", n % 3) for n in range(uses)]
+    lists = [(number, 100 * number + n, None) for number in range(3) for n in range(medicines)]
+    folder = write_data_folder(tmp_path, diagnoses=diagnoses, prescriptions=lists)
+    assert uses < shuffled_rows(lambda: JOBS[name](spark, folder)) < uses * medicines / 20
