@@ -6,6 +6,9 @@ calendar: ``2024-2-5``, ``2024-13-45`` and ``2024-01-05-b`` are all readable.
 A *real* date is a Gregorian day of the years 1 to 9999, written exactly ``yyyy-MM-dd``.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,10 +47,14 @@ def is_readable_date(text: Column) -> Column:
     return text.rlike(_READABLE) & (too_short_to_overflow | parts_fit)
 
 
+def year_prefixes(year: int) -> tuple[str, ...]:
+    """How a readable date of ``year`` can begin. A Parquet scan can skip row groups with these."""
+    return f"{year:d}-", "0", "+"
+
+
 def is_in_year(text: Column, year: int) -> Column:
     """Whether the text is a readable date whose year equals ``year`` as a number."""
-    # Implied by the other two tests, but a Parquet scan can skip row groups with it.
-    may_match = text.startswith(f"{year}-") | text.startswith("0") | text.startswith("+")
+    may_match = reduce(or_, map(text.startswith, year_prefixes(year)))
     return may_match & is_readable_date(text) & (year_number(text) == year)
 
 

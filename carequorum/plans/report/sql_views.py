@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame
 
+from carequorum.functions.dates import year_prefixes
 from carequorum.operators.views import derived_view, register_views
 from carequorum.plans.report.questions import COHORT_YEAR, VISIT_YEAR
-from carequorum.sources.layouts import DIAGNOSIS_FILE, PATIENT_FILE
+from carequorum.sources.layouts import DIAGNOSIS_FILE, PATIENT_FILE, FileLayout
 
 _MEDICINE_COUNTS = """
 SELECT diag_date, prescription_id, diagnosis_rows * medicine_rows AS medicine_count
 FROM (
     SELECT diag_date, prescription_id, count(*) AS diagnosis_rows
-    FROM diagnoses WHERE diag_year = {visit_year:d} GROUP BY ALL
+    FROM diagnoses WHERE {is_visit_year} GROUP BY ALL
 )
 JOIN (SELECT prescription_id, count(medicine_id) AS medicine_rows FROM prescriptions GROUP BY ALL)
 USING (prescription_id)
@@ -19,13 +20,13 @@ USING (prescription_id)
 # The outer aggregates turn "no candidate" into a row with a null date and a count of 0.
 _ANSWERS = """
 WITH busiest AS (
-    SELECT diag_date, count(*) AS n FROM diagnoses WHERE diag_year = {visit_year:d}
+    SELECT diag_date, count(*) AS n FROM diagnoses WHERE {is_visit_year}
     GROUP BY diag_date ORDER BY n DESC, diag_date LIMIT 1
 ), largest AS (
     SELECT diag_date, medicine_count AS n FROM medicine_counts ORDER BY n DESC, diag_date LIMIT 1
 )
 SELECT 'q21' AS label, CAST(NULL AS STRING) AS diag_date, count(*) AS row_count
-FROM patients WHERE birth_year = {cohort_year:d}
+FROM patients WHERE {is_cohort_year}
 UNION ALL SELECT 'q22', min(diag_date), coalesce(min(n), 0) FROM busiest
 UNION ALL SELECT 'q23', min(diag_date), coalesce(min(n), 0) FROM largest
 """
@@ -43,7 +44,7 @@ def publish_views(
         prescriptions=prescriptions,
         diagnoses=DIAGNOSIS_FILE.with_date_parts(diagnoses),
     )
-    statement = _MEDICINE_COUNTS.format(visit_year=year)
+    statement = _MEDICINE_COUNTS.format(is_visit_year=_is_in_year(DIAGNOSIS_FILE, year))
     return derived_view(diagnoses.sparkSession, "medicine_counts", statement)
 
 
@@ -56,5 +57,13 @@ def sql_view_answers(
 ) -> DataFrame:
     """Publish the views and answer through them, as rows ``(label, diag_date, row_count)``."""
     publish_views(patients, prescriptions, diagnoses, visit_year)
-    statement = _ANSWERS.format(cohort_year=cohort_year, visit_year=visit_year)
+    statement = _ANSWERS.format(
+        is_cohort_year=_is_in_year(PATIENT_FILE, cohort_year),
+        is_visit_year=_is_in_year(DIAGNOSIS_FILE, visit_year),
+    )
     return diagnoses.sparkSession.sql(statement)
+
+
+def _is_in_year(layout: FileLayout, year: int) -> str:
+    may_match = " OR ".join(f"{layout.date_column} LIKE '{start}%'" for start in year_prefixes(year))
+    return f"({may_match}) AND {layout.year_column} = {year:d}"

@@ -1,11 +1,12 @@
 import pytest
 
+from carequorum.catalog import JOBS
 from carequorum.plans.loading.loaders import load_file
 from carequorum.plans.report import jobs
 from carequorum.plans.report.raw_answers import clinical_report
 from carequorum.sources.layouts import FILE_LAYOUTS
 from tests import worked_example
-from tests.support import data_files, physical_plan, rows_of
+from tests.support import data_files, physical_plan, properties, rows_of
 
 
 def report_text(spark, folder, on_error="drop", **files):
@@ -77,6 +78,15 @@ def test_only_the_needed_columns_are_read(spark, small_data):
     assert "ReadSchema: struct<prescription_id:bigint,medicine_id:bigint>" in plan
 
 
+@pytest.mark.parametrize("name", ["sql_view_answers", "derived_view", "labelled_report"])
+def test_the_year_of_a_statement_reaches_the_scan(spark, small_data, name):
+    with properties(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        plan = physical_plan(JOBS[name](spark, small_data))
+    pushed = {"diagnoses": "(diag_date,2024-)", "patients": "(date_of_birth,1999-)"}
+    scans = [(t, line) for line in plan.splitlines() for t in pushed if f"{t}.parquet" in line]
+    assert scans and all(f"StringStartsWith{pushed[table]}" in line for table, line in scans)
+
+
 def test_of_a_loaded_table_only_the_folder_of_the_year_is_read(spark, tmp_path):
     for layout, path in zip(FILE_LAYOUTS, worked_example.write_files(tmp_path)):
         load_file(spark, layout, path, str(tmp_path / f"{layout.name}.parquet"))
