@@ -4,8 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carequorum.plans.epidemics import early_warning, impact, poll, variants, votes
 from carequorum.plans.epidemics.ledger import EpidemicLedger, verdict_changes
-from carequorum.sources.layouts import DIAGNOSIS_FILE
-from carequorum.sources.replay import in_instalments
 from carequorum.sources.storage import scratch_path
 from carequorum.sources.tables import read_table, read_tables
 
@@ -84,6 +82,5 @@ def epidemic_months_refresh(
     diagnoses, lines = read_tables(spark, data_dir, "diagnoses", "diagnosis_lines")
     ledger = EpidemicLedger(spark, output_dir or scratch_path(spark))
     ledger.add(diagnoses, "stored")
-    for number, delivery in enumerate(in_instalments(lines, runs), 1):
-        ledger.add(DIAGNOSIS_FILE.parse(delivery), f"archive {number} of {runs}")
+    ledger.add_archive(lines, runs)
     return verdict_changes(ledger.verdicts(after="stored"), ledger.verdicts())

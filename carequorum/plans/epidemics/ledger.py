@@ -1,11 +1,16 @@
 """Saved epidemic verdicts that follow new diagnoses without a look at the earlier ones."""
 
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carequorum.operators.joins import restrict_to_values
 from carequorum.operators.voting import is_majority
 from carequorum.plans.epidemics.votes import MONTH, monthly_histograms, winners
+from carequorum.sources.filesystem import list_names
+from carequorum.sources.layouts import DIAGNOSIS_FILE
+from carequorum.sources.replay import fill_inbox
 from carequorum.sources.versioned import VersionedTable
 
 
@@ -18,12 +23,13 @@ class EpidemicLedger:
     """The doctors' monthly histograms and the verdict that follows for each month."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._inbox = f"{path}/inbox"
         self._counts = VersionedTable(
             spark,
             f"{path}/counts",
             "year_month string, doctor_id bigint, diagnosis string, n bigint",
             merge=_added_up,
-            cluster_by=MONTH,
+            layout=lambda rows: rows.hint("rebalance", *MONTH).sortWithinPartitions(*MONTH),
         )
         self._verdicts = VersionedTable(
             spark,
@@ -50,6 +56,17 @@ class EpidemicLedger:
         self._verdicts.replace(untouched.unionByName(revised), delivery)
         self._counts.compact_if_due()
 
+    def add_archive(self, lines: DataFrame, runs: int = 1) -> None:
+        """Count the archived diagnosis lines that are not counted yet, in ``runs`` steps.
+
+        New lines are first saved as an instalment, whose name then stands for exactly those lines.
+        Only the last saved one can have been interrupted, so it is offered again.
+        """
+        spark = lines.sparkSession
+        for name in chain(list_names(spark, self._inbox)[-1:], fill_inbox(lines, self._inbox, runs)):
+            instalment = spark.read.schema(lines.schema).parquet(f"{self._inbox}/{name}")
+            self.add(DIAGNOSIS_FILE.parse(instalment), name)
+
     def verdicts(self, after: str | None = None) -> DataFrame:
         """Each month's most voted diagnosis and whether it ``is_epidemic``.
 

@@ -12,6 +12,12 @@ def _locate(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def exists(spark: SparkSession, folder: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    filesystem, path = _locate(spark, folder)
+    return filesystem.exists(path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     filesystem, path = _locate(spark, folder)

@@ -4,10 +4,13 @@ This is how a new table or stream is backfilled from the archive. Every row is p
 once and unchanged.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carequorum.sources.storage import scratch_path
+from carequorum.sources.filesystem import list_names
+from carequorum.sources.storage import append_rows, materialize, scratch_path
 from carequorum.sources.text import write_lines
 
 
@@ -30,3 +33,22 @@ def in_instalments(rows: DataFrame, count: int) -> list[DataFrame]:
     else:
         part = F.pmod(F.xxhash64(*rows.columns), F.lit(count))
     return [rows.where(part == number) for number in range(count)]
+
+
+def fill_inbox(rows: DataFrame, inbox: str, count: int) -> Iterator[str]:
+    """Write the rows that an inbox does not hold yet as ``count`` new instalments, one per step.
+
+    Yields the name of each new subfolder. Rows are recognised by their content and repeats are
+    counted, so a table may grow or be cut differently between runs. An instalment never changes
+    afterwards: what an interrupted write left out is simply still missing next time.
+    """
+    spark = rows.sparkSession
+    if earlier := list_names(spark, inbox):
+        held = spark.read.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
+        rows = materialize(rows.exceptAll(held))
+        if rows.isEmpty():
+            return
+    for number, part in enumerate(in_instalments(rows, count), len(earlier)):
+        name = f"instalment-{number:010d}"
+        append_rows(part, f"{inbox}/{name}")
+        yield name

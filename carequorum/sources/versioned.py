@@ -3,10 +3,13 @@
 Every write goes to a folder of its own and counts only once a marker in ``_commits`` names it. A
 job that stops midway therefore leaves the earlier state readable, without relying on atomic
 renames. A table has one writer at a time. Nothing is ever deleted, so readers are never cut off.
+
+Each snapshot starts a new folder of markers, and ``_labels`` has a folder per label. No operation
+therefore lists the table's history.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -25,10 +28,9 @@ _COMPACT_AT_COMMITS = 200
 
 
 class _Commit(NamedTuple):
-    number: str
+    generation: str
     kind: str
     attempt: str
-    label: str
 
     @property
     def name(self) -> str:
@@ -39,7 +41,7 @@ class VersionedTable:
     """A snapshot and the changes appended since.
 
     ``merge(snapshot, changes)`` gives the current rows; by default the changes are simply added.
-    Files are clustered by ``cluster_by``, so that filters on these columns skip most of them.
+    ``layout`` arranges the rows of each write, so that filters can skip most of its files.
 
     A write may carry a label, such as the name of a delivery. It then happens only once, however
     often it is attempted.
@@ -51,17 +53,18 @@ class VersionedTable:
         path: str,
         schema: StructType | str,
         merge: Callable[[DataFrame, DataFrame], DataFrame] = DataFrame.unionByName,
-        cluster_by: Sequence[str] = (),
+        layout: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
         self._spark = spark
         self._path = path
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._merge = merge
-        self._cluster_by = cluster_by
+        self._layout = layout
+        self._generation = 0
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._commits())
+        return bool(self._live_commits())
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not affect the returned frame."""
@@ -72,12 +75,13 @@ class VersionedTable:
 
     def contains(self, label: str) -> bool:
         """Whether there was a write with this label."""
-        return any(commit.label == _escaped(label) for commit in self._commits())
+        return self._labelled(label) is not None
 
-    def written_as(self, *labels: str) -> DataFrame:
-        """The rows of the writes with these labels. An unknown label is a ``KeyError``."""
-        folders = {commit.label: self._folder(commit) for commit in self._commits()}
-        return self._scan([folders[_escaped(label)] for label in labels])
+    def written_as(self, label: str) -> DataFrame:
+        """The rows of the write with this label. An unknown label is a ``KeyError``."""
+        if (commit := self._labelled(label)) is None:
+            raise KeyError(label)
+        return self._scan([self._folder(commit)])
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the whole content of the table, and return them as stored."""
@@ -97,24 +101,38 @@ class VersionedTable:
         """Compact once merging the changes on every read costs too much."""
         snapshot, changes = self._live_folders()
         sizes = [size_in_bytes(self._spark, folder) for folder in snapshot + changes]
-        if len(sizes) > _COMPACT_AT_COMMITS or sum(sizes[1:]) > _COMPACT_AT_SHARE * sum(sizes[:1]):
+        # Until there is a snapshot, the largest change stands in for it.
+        base = sizes[0] if snapshot else max(sizes, default=0)
+        if len(sizes) > _COMPACT_AT_COMMITS or sum(sizes) - base > _COMPACT_AT_SHARE * base:
             self.compact()
 
-    def _commits(self) -> list[_Commit]:
-        names = list_names(self._spark, f"{self._path}/_commits")
-        return [_Commit(*name.split(".", 3)) for name in names]
+    def _markers(self, folder: str) -> list[_Commit]:
+        names = list_names(self._spark, f"{self._path}/{folder}")
+        return [_Commit(*name.split(".")) for name in names]
+
+    def _newest_generation(self) -> int:
+        """The number of snapshots so far, found by doubling and halving the stride."""
+        stride = 1
+        while stride:
+            if self._markers(f"_commits/{self._generation + stride:010d}"):
+                self._generation, stride = self._generation + stride, 2 * stride
+            else:
+                stride //= 2
+        return self._generation
+
+    def _live_commits(self) -> list[_Commit]:
+        return self._markers(f"_commits/{self._newest_generation():010d}")
+
+    def _labelled(self, label: str) -> _Commit | None:
+        attempts = self._markers(_label_folder(label))
+        return next((c for c in attempts if c in self._markers(f"_commits/{c.generation}")), None)
 
     def _folder(self, commit: _Commit) -> str:
-        return f"{self._path}/{commit.number}.{commit.kind}.{commit.attempt}"
+        return f"{self._path}/{commit.name}"
 
     def _live_folders(self) -> tuple[list[str], list[str]]:
-        snapshot, changes = [], []
-        for commit in self._commits():
-            if commit.kind == _SNAPSHOT:
-                snapshot, changes = [self._folder(commit)], []
-            else:
-                changes.append(self._folder(commit))
-        return snapshot, changes
+        live = self._live_commits()
+        return tuple([self._folder(c) for c in live if c.kind == k] for k in (_SNAPSHOT, _CHANGES))
 
     def _scan(self, folders: list[str]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*folders)
@@ -122,14 +140,14 @@ class VersionedTable:
     def _write(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
         if label and self.contains(label):
             return self.written_as(label)
-        commit = _Commit(f"{len(self._commits()):010d}", kind, uuid.uuid4().hex, _escaped(label))
-        rows = rows.to(self._schema)
-        if self._cluster_by:
-            rows = rows.hint("rebalance", *self._cluster_by).sortWithinPartitions(*self._cluster_by)
-        rows.write.parquet(self._folder(commit))
-        create_marker(self._spark, f"{self._path}/_commits/{commit.name}")
+        generation = self._newest_generation() + (kind == _SNAPSHOT)
+        commit = _Commit(f"{generation:010d}", kind, uuid.uuid4().hex)
+        self._layout(rows.to(self._schema)).write.parquet(self._folder(commit))
+        if label:
+            create_marker(self._spark, f"{self._path}/{_label_folder(label)}/{commit.name}")
+        create_marker(self._spark, f"{self._path}/_commits/{commit.generation}/{commit.name}")
         return self._scan([self._folder(commit)])
 
 
-def _escaped(label: str) -> str:
-    return f"label={quote(label, safe='')}"
+def _label_folder(label: str) -> str:
+    return f"_labels/label={quote(label, safe='')}"

@@ -5,33 +5,68 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from carequorum.functions.dates import year_number
-from carequorum.operators.counting import count_by
+from carequorum.operators.joins import restrict_to_values
 from carequorum.operators.ranking import top_k_per_group
 from carequorum.plans.diagnoses.over_time import daily_counts
 from carequorum.plans.epidemics.ledger import EpidemicLedger
-from carequorum.plans.merging.patient_register import PatientRegister
+from carequorum.sources.layouts import PATIENT_FILE
+from carequorum.sources.storage import materialize, release
 from carequorum.sources.versioned import VersionedTable
 from carequorum.streaming.runner import StreamJob, each_batch
 
 
+def _current_lines(lines: DataFrame) -> DataFrame:
+    newest = F.max(F.struct("received_at", "line_no", "birth_year")).alias("newest")
+    return lines.groupBy("patient_id").agg(newest).select("patient_id", "newest.*")
+
+
 class BirthCohorts(StreamJob):
-    """Counts patients per birth year from patient lines; a corrected date moves the patient."""
+    """Counts patients per birth year from patient lines; a corrected date moves the patient.
+
+    A batch looks up only its own patients, in files sorted by id. It saves the year that each of
+    them leaves and enters, and adds just these moves to the sizes.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._register = PatientRegister(spark, f"{path}/register")
+        self._patients = VersionedTable(
+            spark,
+            f"{path}/patients",
+            "patient_id bigint, received_at timestamp, line_no bigint, birth_year int, "
+            "former_year int",
+            merge=lambda saved, moves: _current_lines(saved.unionByName(moves)),
+            layout=lambda rows: rows.orderBy("patient_id"),
+        )
         self._sizes = VersionedTable(spark, f"{path}/sizes", "birth_year int, patient_count bigint")
 
     def sinks(self, lines: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"sizes": each_batch(lines, self._update)}
+        year = year_number(F.col("date_of_birth")).alias("birth_year")
+        years = PATIENT_FILE.parse(lines).select("patient_id", "received_at", "line_no", year)
+        return {"sizes": each_batch(years, self._update)}
 
     def read(self) -> DataFrame:
         return self._sizes.read()
 
     def _update(self, lines: DataFrame, label: str) -> None:
-        self._register.apply(lines)
-        years = self._register.read().withColumn("birth_year", year_number(F.col("date_of_birth")))
-        self._sizes.replace(count_by(years, ["birth_year"], "patient_count"), label)
+        arrived = materialize(_current_lines(lines))
+        age = F.struct("received_at", "line_no")
+        former = restrict_to_values(self._patients.read(), "patient_id", arrived).select(
+            "patient_id", age.alias("former_line"), F.col("birth_year").alias("former_year")
+        )
+        newer = arrived.join(former, "patient_id", "left")
+        newer = newer.where(F.isnull("former_line") | (age > F.col("former_line")))
+        moves = self._patients.append(newer, label)
+        release(arrived)
+
+        sizes = (
+            self._sizes.read()
+            .union(moves.select("birth_year", F.lit(1)))
+            .union(moves.select("former_year", F.lit(-1)).dropna())
+            .groupBy("birth_year")
+            .agg(F.sum("patient_count").alias("patient_count"))
+        )
+        self._sizes.replace(sizes.where(F.col("patient_count") > 0), label)
+        self._patients.compact_if_due()
 
 
 class BusiestDays(StreamJob):

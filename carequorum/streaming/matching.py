@@ -1,11 +1,15 @@
 """Matching diagnosis lines with the medicine lines that a separate feed delivers."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from carequorum.operators.joins import many_to_many_join, restrict_to_values
+from carequorum.operators.joins import many_to_many_join
+from carequorum.sources.filesystem import exists
 from carequorum.sources.layouts import DIAGNOSIS_FILE, PRESCRIPTION_FILE
+from carequorum.sources.storage import append_rows, materialize, release
 from carequorum.sources.versioned import VersionedTable
 from carequorum.streaming.runner import StreamJob, each_batch
 
@@ -14,8 +18,8 @@ MAX_HOURS_APART = 168
 _MICROS_PER_HOUR = 60 * 60 * 1_000_000
 _DETAILS = ("patient_id", "diag_date", "medicine_id")
 _LINES = (
-    "batch string, is_diagnosis boolean, micros bigint, slot bigint, line_no bigint, "
-    "prescription_id bigint, patient_id bigint, diag_date string, medicine_id bigint"
+    "batch string, is_diagnosis boolean, micros bigint, line_no bigint, prescription_id bigint, "
+    "patient_id bigint, diag_date string, medicine_id bigint, slot bigint"
 )
 _PAIRS = (
     "diagnosis_line_no bigint, prescription_line_no bigint, prescription_id bigint, "
@@ -26,16 +30,15 @@ _PAIRS = (
 class PrescriptionMatcher(StreamJob):
     """Pairs the lines of one prescription that were received at most ``max_hours`` apart.
 
-    Each batch is saved and joined to the saved lines of nearby weeks. Unlike a watermarked join of
-    two streams, this loses nothing when one feed lags, and it can spread a standing order over many
-    tasks.
+    Lines are saved in one folder per time slot, and a batch opens only the folders near its own.
+    Unlike a watermarked join of two streams, this loses nothing when one feed lags, and it can
+    spread a standing order over many tasks.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_hours: int = MAX_HOURS_APART):
         super().__init__(spark, path)
         self._reach = max_hours * _MICROS_PER_HOUR
-        self._lines = VersionedTable(spark, f"{path}/lines", _LINES)
-        self._slots = VersionedTable(spark, f"{path}/slots", "batch string, slot bigint")
+        self._lines = f"{path}/lines"
         self._pairs = VersionedTable(spark, f"{path}/pairs", _PAIRS)
 
     def sinks(
@@ -55,9 +58,9 @@ class PrescriptionMatcher(StreamJob):
         return self._pairs.read()
 
     def _match(self, batch: DataFrame, label: str) -> None:
-        arrived = self._lines.append(batch.withColumn("batch", F.lit(label)), label)
-        self._slots.append(arrived.select("batch", "slot").distinct(), label)
-        self._slots.compact_if_due()
+        columns = self._saved_lines([]).columns
+        arrived = materialize(batch.withColumn("batch", F.lit(label)).select(*columns))
+        nearby = self._save(arrived, label)
         details = F.struct("batch", "micros", "line_no", *_DETAILS)
 
         # Slots are wider than the reach, so a partner lies in the same slot or a neighbouring one.
@@ -67,7 +70,6 @@ class PrescriptionMatcher(StreamJob):
             (~F.col("is_diagnosis")).alias("is_diagnosis"),
             details.alias("new"),
         )
-        nearby = self._lines_in_slots_of(wanted)
         key = ["prescription_id", "slot", "is_diagnosis"]
         found = many_to_many_join(wanted, nearby.select(*key, details.alias("partner")), key)
 
@@ -83,9 +85,21 @@ class PrescriptionMatcher(StreamJob):
             *(F.coalesce(new[name], partner[name]).alias(name) for name in _DETAILS),
         )
         self._pairs.append(pairs, label)
+        self._pairs.compact_if_due()
+        release(arrived)
+
+    def _save(self, arrived: DataFrame, label: str) -> DataFrame:
+        """Save what an earlier attempt at the batch has not, and return the lines near its own."""
+        # The calendar bounds this list: there is one slot per week or so.
+        slots = {row.slot for row in arrived.select("slot").distinct().collect()}
+        saved = self._saved_lines(slots).where(F.col("batch") == label)
+        unsaved = arrived.join(saved, ["is_diagnosis", "line_no"], "anti")
+        append_rows(unsaved.hint("rebalance", "slot"), self._lines, ["slot"])
+        return self._saved_lines({slot + step for slot in slots for step in (-1, 0, 1)})
 
-    def _lines_in_slots_of(self, wanted: DataFrame) -> DataFrame:
-        """The saved lines of some slots. Batches without one are not even listed."""
-        batches = restrict_to_values(self._slots.read(), "slot", wanted).select("batch").distinct()
-        lines = self._lines.written_as(*(row.batch for row in batches.collect()))
-        return restrict_to_values(lines, "slot", wanted)
+    def _saved_lines(self, slots: Iterable[int]) -> DataFrame:
+        folders = (f"{self._lines}/slot={slot}" for slot in slots)
+        reader = self.spark.read.schema(_LINES)
+        if found := [folder for folder in folders if exists(self.spark, folder)]:
+            reader = reader.option("basePath", self._lines)
+        return reader.parquet(*found)

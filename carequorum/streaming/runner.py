@@ -3,13 +3,13 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import chain, zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from carequorum.sources.replay import in_instalments
-from carequorum.sources.storage import write_once
+from carequorum.sources.replay import fill_inbox
 
 
 def read_inbox(
@@ -67,15 +67,16 @@ class StreamJob(ABC):
     def backfill(self, *tables: DataFrame, instalments: int = 3) -> DataFrame:
         """Feed stored tables to the job in instalments, one run each, and return its table.
 
-        Calling it again with the same arguments finishes a backfill that was interrupted.
+        Calling it again feeds only the rows that the job has not been given yet. That finishes an
+        interrupted backfill, and it brings the job up to date after the tables have grown.
         """
-        for number, parts in enumerate(zip(*(in_instalments(t, instalments) for t in tables))):
-            feeds = []
-            for feed, part in enumerate(parts):
-                inbox = f"{self.path}/backfill/feed-{feed}"
-                write_once(part, f"{inbox}/instalment-{number}")
-                feeds.append(read_inbox(self.spark, inbox, part.schema))
-            self.catch_up(*feeds)
+        inboxes = [f"{self.path}/backfill/feed-{feed}" for feed in range(len(tables))]
+        writers = [fill_inbox(table, inbox, instalments) for table, inbox in zip(tables, inboxes)]
+        steps = zip_longest(*writers)
+        # Even without new rows there is one run, for those that an earlier call only wrote.
+        next(steps, None)
+        for _ in chain([None], steps):
+            self.catch_up(*(read_inbox(self.spark, i, t.schema) for t, i in zip(tables, inboxes)))
         return self.read()
 
     def append_to(

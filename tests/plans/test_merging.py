@@ -8,6 +8,7 @@ from carequorum.plans.merging.diagnosis_store import DiagnosisStore
 from carequorum.plans.merging.patient_register import PatientRegister
 from carequorum.plans.merging.prescription_store import PrescriptionStore
 from carequorum.sources.tables import PATIENTS, PRESCRIPTIONS
+from tests.awkward_records import awkward_tables
 from tests.support import (
     Stopped,
     assert_same_table,
@@ -18,6 +19,7 @@ from tests.support import (
     rows_of,
     run_sql,
     stop_before,
+    write_data_folder,
 )
 
 ORDERS = pytest.mark.parametrize("order", [(0, 1), (1, 0, 1, 0)], ids=["in order", "shuffled"])
@@ -121,3 +123,31 @@ def test_a_whole_job_can_be_run_again_on_its_output(spark, awkward_data, tmp_pat
     JOBS[name](spark, awkward_data, str(tmp_path))
     again = JOBS[name](spark, awkward_data, str(tmp_path))
     assert_same_table(again, run_sql(awkward_data, plain_sql(JOBS[name])))
+
+
+@pytest.mark.parametrize(
+    "name", ["epidemic_months_refresh", *(name for name in JOBS if name.startswith("stream_"))]
+)
+def test_a_job_catches_up_after_its_input_has_grown(spark, awkward_data, tmp_path, name):
+    # Every other row splits deliveries and sets of repeated rows. A refresh's history stays whole.
+    half = {table: list(rows)[::2] for table, rows in awkward_tables().items()}
+    if name == "epidemic_months_refresh":
+        half["diagnoses"] = awkward_tables()["diagnoses"]
+    JOBS[name](spark, write_data_folder(tmp_path, **half), str(tmp_path / "job"))
+    caught_up = JOBS[name](spark, awkward_data, str(tmp_path / "job"))
+    assert_same_table(caught_up, run_sql(awkward_data, plain_sql(JOBS[name])))
+
+
+def test_a_stopped_refresh_resumes_with_another_number_of_runs(spark, tmp_path):
+    def line(month, line_no, name):
+        return delivery(spark, f"2024-0{month}-01", line_no, f"1,1,2024-01-01,{name},0")
+
+    # Losing the first cold, or counting the flu twice, would hand the tie to the flu.
+    lines = line(1, 1, "Cold").union(line(2, 2, "Flu")).union(line(3, 3, "Gout"))
+    ledger = EpidemicLedger(spark, str(tmp_path))
+    with stop_before("verdicts"), pytest.raises(Stopped):
+        ledger.add_archive(lines, runs=2)
+    for runs in (3, 1):
+        ledger.add_archive(lines, runs)
+        assert rows_of(ledger.verdicts()) == [("2024-01", "Cold", 1, 1, True)]
+        assert rows_of(ledger._counts.read().select("n")) == [(1,)] * 3

@@ -1,12 +1,14 @@
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from carequorum.sources.filesystem import list_names
+from carequorum.sources import versioned
+from carequorum.sources.filesystem import exists, list_names, remove_folder
 from carequorum.sources.replay import in_instalments
-from carequorum.sources.storage import materialize, scratch_path, write_once, write_table
+from carequorum.sources.storage import materialize, release, scratch_path, write_once, write_table
 from carequorum.sources.tables import read_table
 from carequorum.sources.text import scan_lines, write_lines
 from carequorum.sources.versioned import VersionedTable
@@ -52,6 +54,15 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    scratch, stored = materialize(spark.range(3)), write_table(spark.range(3), str(tmp_path))
+    release(scratch, stored)
+    assert not any(exists(spark, file) for file in scratch.inputFiles())
+    with pytest.raises(ValueError, match="not scratch space"):
+        remove_folder(spark, str(tmp_path))
+    assert stored.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
@@ -106,6 +117,25 @@ class TestVersionedTable:
         table.replace(spark.range(1), "second")
         assert rows_of(table.read()) == [(0,)]
 
+    def test_a_write_does_not_list_the_history(self, spark, table, tmp_path):
+        table.append(spark.range(1), "first")
+        for number in (f"{generation:010d}" for generation in range(1, 2000)):
+            (tmp_path / "table" / "_commits" / number).mkdir()
+            (tmp_path / "table" / "_commits" / number / f"{number}.snapshot.made-up").touch()
+        table.replace(spark.range(7, 8))
+        listed = []
+
+        def watched(*arguments):
+            listed.append(list_names(*arguments))
+            return listed[-1]
+
+        reopened = VersionedTable(spark, str(tmp_path / "table"), "id bigint")
+        with mock.patch.object(versioned, "list_names", watched):
+            reopened.append(spark.range(1), "first")
+            reopened.append(spark.range(1), "second")
+        assert rows_of(reopened.read()) == [(0,), (7,)]
+        assert len(listed) < 60 and max(map(len, listed)) == 1
+
     def test_a_reader_keeps_its_version(self, spark, table):
         table.replace(spark.range(2))
         earlier = table.read()

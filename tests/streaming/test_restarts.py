@@ -8,7 +8,16 @@ from carequorum.streaming.loading import DiagnosisLoader, ResentFilter
 from carequorum.streaming.matching import PrescriptionMatcher
 from carequorum.streaming.month_close import MonthClose
 from carequorum.streaming.runner import read_inbox
-from tests.support import data_files, delivery, diagnoses_of, properties, rows_of, stop_before
+from tests.support import (
+    before_each_write,
+    data_files,
+    delivery,
+    diagnoses_of,
+    physical_plan,
+    properties,
+    rows_of,
+    stop_before,
+)
 
 
 class Deployment:
@@ -150,3 +159,41 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     finally:
         query.stop()
     assert rows_of(job.read()) == [(2024, 1, "2024-06-01", 2)]
+
+
+def test_a_stopped_backfill_resumes_with_another_number_of_instalments(spark, tmp_path):
+    rows = visits(spark, *((doctor % 7, "2024-06-01", "Flu") for doctor in range(30)))
+    job = BusiestDays(spark, str(tmp_path))
+    with stop_before("ranking"), pytest.raises(StreamingQueryException, match="Stopped"):
+        job.backfill(rows, instalments=3)
+    assert rows_of(job.backfill(rows, instalments=2)) == [(2024, 1, "2024-06-01", 30)]
+
+
+def test_a_small_batch_looks_up_only_its_own_patients(spark, tmp_path):
+    stream = Deployment(spark, tmp_path, BirthCohorts)
+    stream.receive(delivery(spark, "2024-01-01", 1, *(f"{n},,,1999-01-01" for n in range(5000))))
+    (register,) = {file.parent.name for file in data_files(tmp_path / "job" / "patients")}
+    plans = []
+    with (
+        properties(spark, {"spark.sql.maxMetadataStringLength": 1000}),
+        before_each_write(lambda df: plans.extend(physical_plan(df).splitlines())),
+    ):
+        sizes = stream.receive(delivery(spark, "2024-01-02", 9000, "77,,,1980-01-01"))
+    assert sizes == [(1980, 1), (1999, 4999)]
+    scans = [line for line in plans if register in line]
+    assert scans and all("EqualTo(patient_id,77)" in scan for scan in scans)
+
+
+def test_a_batch_opens_only_the_saved_lines_of_nearby_weeks(spark, tmp_path):
+    def arrivals(year):
+        lines = ("1,2,2024-01-08,Flu,7", "7,100,5mg")
+        return [delivery(spark, f"{year}-01-01", year, line) for line in lines]
+
+    stream = Deployment(spark, tmp_path, PrescriptionMatcher)
+    stream.receive(*arrivals(2020))
+    old = {file.name for file in data_files(tmp_path / "job" / "lines")}
+    opened = set()
+    with before_each_write(lambda df: opened.update(f.split("/")[-1] for f in df.inputFiles())):
+        assert len(stream.receive(*arrivals(2024))) == 2
+    new = {file.name for file in data_files(tmp_path / "job" / "lines")} - old
+    assert new and opened & (old | new) == new
