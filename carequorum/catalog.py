@@ -13,6 +13,7 @@ from carequorum.plans.loading import jobs as loading
 from carequorum.plans.medicines import jobs as medicines
 from carequorum.plans.merging import jobs as merging
 from carequorum.plans.patients import jobs as patients
+from carequorum.plans.privacy import jobs as privacy
 from carequorum.plans.quality import jobs as quality
 from carequorum.plans.report import jobs as report
 from carequorum.plans.steps import jobs as steps
@@ -25,6 +26,7 @@ _MODULES = (
     loading,
     merging,
     quality,
+    privacy,
     epidemics,
     diagnoses,
     doctors,

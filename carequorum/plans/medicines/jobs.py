@@ -2,7 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carequorum.plans.medicines import consensus, frequent, indications, polypharmacy, prescribing
+from carequorum.plans.medicines import (
+    consensus,
+    frequent,
+    indications,
+    polypharmacy,
+    prescribing,
+    side_effects,
+)
 from carequorum.sources.storage import scratch_path
 from carequorum.sources.tables import read_table, read_tables
 
@@ -37,6 +44,11 @@ def polypharmacy_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     return polypharmacy.polypharmacy_patients(*read_tables(spark, data_dir, *_JOINED))
 
 
+def medicine_side_effect_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Screen for diagnoses that first appear more often after a medicine is started than before."""
+    return side_effects.medicine_side_effect_signals(*read_tables(spark, data_dir, *_JOINED))
+
+
 def diagnosis_from_medicines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn to tell the diagnosis from the medicines, and try it on later prescriptions."""
     return indications.diagnosis_from_medicines(*read_tables(spark, data_dir, *_JOINED))

@@ -5,9 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from carequorum.plans.merging.diagnosis_store import DiagnosisStore, monthly_growth
 from carequorum.plans.merging.patient_register import PatientRegister
 from carequorum.plans.merging.prescription_store import PrescriptionStore
+from carequorum.plans.merging.registration_history import (
+    registration_versions,
+    versions_at_arrival,
+)
 from carequorum.sources.replay import in_instalments
-from carequorum.sources.storage import scratch_path
-from carequorum.sources.tables import read_tables
+from carequorum.sources.storage import scratch_path, write_table
+from carequorum.sources.tables import read_table, read_tables
 
 
 def patient_register_upsert(
@@ -46,3 +50,12 @@ def diagnosis_incremental_append(
     for delivery in in_instalments(lines, runs):
         store.apply(delivery)
     return monthly_growth(diagnoses, lines, store.read())
+
+
+def registration_history_lookup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store all versions of each registration, and give each diagnosis line the one in force."""
+    versions = registration_versions(*read_tables(spark, data_dir, "patients", "patient_lines"))
+    stored = write_table(versions, output_dir or scratch_path(spark))
+    return versions_at_arrival(read_table(spark, data_dir, "diagnosis_lines"), stored)

@@ -7,16 +7,22 @@ from carequorum.operators.upserts import upsert
 from carequorum.sources.layouts import PATIENT_FILE
 from carequorum.sources.versioned import VersionedTable
 
-_DETAILS = ["patient_name", "address", "date_of_birth"]
+DETAILS = ["patient_name", "address", "date_of_birth"]
 _SCHEMA = (
     "patient_id bigint, patient_name string, address string, date_of_birth string, "
     "received_at timestamp, line_no bigint, was_stored boolean"
 )
 
 
+def first_records(patients: DataFrame) -> DataFrame:
+    """One stored record per id: the smallest, taken whole, nulls last."""
+    order = Window.partitionBy("patient_id").orderBy(*map(F.asc_nulls_last, DETAILS))
+    return patients.withColumn("rank", F.row_number().over(order)).where("rank = 1").drop("rank")
+
+
 def _current_rows(rows: DataFrame) -> DataFrame:
     # A stored row has null for both ordering fields and so loses to every delivered one.
-    newest = F.max(F.struct("received_at", "line_no", *_DETAILS))
+    newest = F.max(F.struct("received_at", "line_no", *DETAILS))
     return (
         rows.groupBy("patient_id")
         .agg(newest.alias("newest"), F.max("was_stored").alias("was_stored"))
@@ -39,15 +45,9 @@ class PatientRegister:
         self._table = VersionedTable(spark, path, _SCHEMA, merge=_merged)
 
     def create(self, patients: DataFrame) -> None:
-        """Start from the stored records, unless the register exists already.
-
-        Of several records with one id the smallest is taken whole, nulls last.
-        """
-        if self._table.exists():
-            return
-        order = Window.partitionBy("patient_id").orderBy(*map(F.asc_nulls_last, _DETAILS))
-        first = patients.withColumn("rank", F.row_number().over(order)).where("rank = 1")
-        self._table.replace(first.withColumn("was_stored", F.lit(True)))
+        """Start from the stored records, unless the register exists already."""
+        if not self._table.exists():
+            self._table.replace(first_records(patients).withColumn("was_stored", F.lit(True)))
 
     def apply(self, lines: DataFrame) -> None:
         """Merge the well-formed lines of any number of deliveries."""
@@ -66,4 +66,4 @@ class PatientRegister:
             .when(F.col("was_stored"), "updated")
             .otherwise("inserted")
         )
-        return self._table.read().select("patient_id", *_DETAILS, outcome.alias("outcome"))
+        return self._table.read().select("patient_id", *DETAILS, outcome.alias("outcome"))
