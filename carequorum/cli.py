@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException, SparkRuntimeException
 
@@ -47,10 +47,25 @@ def main(argv: Sequence[str] | None = None) -> None:
         )
 
     run = commands.add_parser("run", help="run a job on a data folder; 'run --help' lists them")
-    jobs = run.add_subparsers(required=True, metavar="JOB")
-    for name, job in JOBS.items():
-        _add_job_options(jobs.add_parser(name, help=job.__doc__, description=job.__doc__), job)
+    _add_jobs(run, JOBS.values())
+    _execute(parser, argv)
 
+
+def run_jobs(program: str, jobs: Iterable[Job], argv: Sequence[str] | None = None) -> None:
+    """A command line like ``carequorum run`` for jobs that are not in the catalogue."""
+    parser = argparse.ArgumentParser(prog=program)
+    _add_jobs(parser, jobs)
+    _execute(parser, argv)
+
+
+def _add_jobs(parser: argparse.ArgumentParser, jobs: Iterable[Job]) -> None:
+    choices = parser.add_subparsers(required=True, metavar="JOB")
+    for job in jobs:
+        summary = job.__doc__
+        _add_job_options(choices.add_parser(job.__name__, help=summary, description=summary), job)
+
+
+def _execute(parser: argparse.ArgumentParser, argv: Sequence[str] | None) -> None:
     arguments = parser.parse_args(argv)
     try:
         arguments.command(arguments)
