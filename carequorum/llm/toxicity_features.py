@@ -106,13 +106,11 @@ def dense_features(
     features = {"words": lengths}
     rates = {"insult": is_insult}
     for kind, evidence in (("term", by_any), ("word", by_word)):
-        hits = np.flatnonzero(evidence)
+        # Weak evidence is never summed up as such: a long text collects plenty of it by chance.
         rates[f"strong_{kind}"] = evidence >= _STRONG_EVIDENCE
-        features[f"{kind}_evidence"] = np.bincount(owners[hits], evidence[hits] ** 4, len(texts))
-        features[f"{kind}_density"] = features[f"{kind}_evidence"] / lengths
         features[f"strong_{kind}s"] = totals(rates[f"strong_{kind}"])
-        features[f"strongest_{kind}"] = np.zeros(len(texts))
-        np.maximum.at(features[f"strongest_{kind}"], owners[hits], evidence[hits])
+        features[f"top_{kind}"], features[f"top_{kind}s"] = _strongest(evidence, owners, len(texts))
+        features[f"{kind}_density"] = np.bincount(owners, evidence**2, len(texts)) / lengths
 
     is_address = wording.each_word(pc.is_in(wording.plain, pa.array(SECOND_PERSON)))
     is_disguised = wording.each_word(wording.is_disguised)
@@ -128,6 +126,14 @@ def dense_features(
     return features | {f"{name}_rate": totals(values) / lengths for name, values in rates.items()}
 
 
+def _strongest(evidence: np.ndarray, owners: np.ndarray, texts: int) -> list[np.ndarray]:
+    """The evidence of each text's strongest hit, and that of its three strongest together."""
+    hits = np.flatnonzero(evidence)
+    hits = hits[np.lexsort((-evidence[hits], owners[hits]))]
+    ranks = np.arange(len(hits)) - np.searchsorted(owners[hits], owners[hits])
+    return [np.bincount(owners[hits], evidence[hits] * (ranks < top), texts) for top in (1, 3)]
+
+
 def _marks_in(spellings: pa.Array) -> np.ndarray:
     offsets, data = utf8_buffers(spellings)
     return np.diff(np.searchsorted(np.flatnonzero(_IS_MARK[np.frombuffer(data, np.uint8)]), offsets))
