@@ -2,7 +2,8 @@
 
 A spaced seed hashes the words at the 1s of a mask and ignores those at its 0s (Ma, Tromp and Li,
 "PatternHunter", 2002). A seed that a document shares with an item suggests how the two align. The
-alignment is then verified word by word, so substituted words are tolerated and chance hits dropped.
+words around the hit are then compared, so substituted words are tolerated and chance hits dropped.
+The corpus is read once, and no text is shuffled.
 """
 
 from dataclasses import dataclass
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from carequorum.llm.batches import whole_text
 from carequorum.operators.joins import fits_broadcast, lookup_join, salted_join
+from carequorum.operators.rows import with_columns_once
 from carequorum.sources.storage import materialize
 
 # The sieve for a large benchmark has at most this many rows of 64 bits, whatever the benchmark.
@@ -47,6 +49,11 @@ class OverlapRule:
             if not any(placement.isdisjoint(changed) for placement in placements):
                 raise ValueError(f"The masks miss substitutions at {changed}.")
 
+    @property
+    def steps_around_seed(self) -> range:
+        """Where, from a seed's start, the words lie that can share a window with it."""
+        return range(min(map(len, self.masks)) - self.window, self.window)
+
 
 def find_overlaps(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
@@ -54,7 +61,9 @@ def find_overlaps(
     """Verified overlaps between ``(doc_id, text)`` and ``(item_id, text)``.
 
     Words are runs of letters and digits in lower case. A row ``(doc_id, item_id, shift,
-    matched_words, item_words)`` aligns word i of the item with word ``shift + i`` of the document.
+    matched_words, item_words)`` aligns word i of the item with word ``shift + i`` of the document
+    and counts the equal words in all windows that overlap.
+
     An item too short for the rule must occur whole, and one shorter than every mask, like a null
     or empty text, overlaps nothing. Items with the same words count once, under the smallest id.
     Repeated rows give one result row, rows without a ``doc_id`` none. Other columns are ignored.
@@ -64,34 +73,22 @@ def find_overlaps(
         .agg(F.min("item_id").alias("item_id"))
         .withColumns({"item_key": F.xxhash64("item"), "item_words": F.size("item")})
     )
-    texts = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
-    alignments = materialize(
-        _seed_hits(texts, items, rule)
-        .select("doc_id", "item_key", "item_words", (F.col("at") - F.col("item_at")).alias("shift"))
-        .distinct()
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("item_key", "item_words", "shift")).alias("alignments"))
-    )
+    hits = _seed_hits(docs.select("doc_id", "text").dropna(), items, rule)
 
-    positions = F.sequence(F.lit(0), F.col("item_words") - 1)
-    passage = F.transform(positions, lambda i: F.get("words", i + F.col("shift")))
-    passages = materialize(
-        lookup_join(texts, alignments, ["doc_id"])
-        .withColumn("words", _words("text"))
-        .select("doc_id", "words", F.inline("alignments"))
-        .select("doc_id", "item_key", "shift", passage.alias("passage"))
-    )
-
-    equal = F.filter(positions, lambda i: F.get("passage", i) == F.get("item", i))
+    places = F.array(*(F.col("item_at") + step for step in rule.steps_around_seed))
+    equal = F.filter(places, lambda place, n: F.get("around", n) == F.get("item", place))
     needed = F.least(F.lit(rule.window - rule.substitutions), "item_words")
-    dense = F.filter("equal", lambda first, n: F.get("equal", n + needed - 1) - first < rule.window)
+    firsts = F.filter("equal", lambda first, n: F.get("equal", n + needed - 1) - first < rule.window)
+    # The windows around one hit overlap each other, so together they form a single stretch.
+    last = F.try_element_at("firsts", F.lit(-1)) + rule.window - 1
+    matched = F.filter("equal", lambda place: place.between(F.get("firsts", 0), last))
     return (
-        lookup_join(passages, items, ["item_key"])
-        # A generator keeps the optimiser from copying the comparison into each of its uses.
-        .withColumn("equal", F.explode(F.array(equal)))
-        .where(F.size(dense) > 0)
-        .select("doc_id", "item_id", "shift", F.size("equal").alias("matched_words"), "item_words")
-        .distinct()
+        hits.transform(with_columns_once, {"equal": equal})
+        .transform(with_columns_once, {"firsts": firsts})
+        .withColumn("matched", F.explode(matched))
+        .groupBy("doc_id", "item_key", "item_id", "item_words", "shift")
+        .agg(F.count_distinct("matched").alias("matched_words"))
+        .select("doc_id", "item_id", "shift", "matched_words", "item_words")
     )
 
 
@@ -123,32 +120,44 @@ def _words(text: str) -> Column:
     return F.regexp_extract_all(F.lower(whole_text(text)), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
-def _seeds(df: DataFrame, words: Column, rule: OverlapRule, *kept: str) -> DataFrame:
-    """Rows of the ``kept`` columns, a position ``at``, and the ``seed`` of one mask there."""
+def _seeds(df: DataFrame, key: str, words: Column, rule: OverlapRule) -> DataFrame:
+    """Rows of the ``key``, all ``words``, a place ``at``, and the ``seed`` of one mask there.
+
+    Generated code passes the words by reference, so they cost nothing while they stay in the task.
+    """
     seeds = []
     for number, mask in enumerate(rule.masks):
         cared_for = [F.get("words", F.col("at") + position) for position in _cared_for(mask)]
         is_inside = F.col("at") + len(mask) <= F.size("words")
         seeds.append(F.when(is_inside, F.xxhash64(F.lit(number), *cared_for)))
     return (
-        df.select(*kept, words.alias("words"))
-        .select(*kept, "words", F.posexplode_outer("words").alias("at", "word"))
-        .select(*kept, "at", F.explode(F.array(*seeds)).alias("seed"))
+        df.select(key, words.alias("words"))
+        .select(key, "words", F.posexplode_outer("words").alias("at", "word"))
+        .select(key, "words", "at", F.explode(F.array(*seeds)).alias("seed"))
         .where(F.col("seed").isNotNull())
     )
 
 
 def _seed_hits(texts: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
-    wanted = _seeds(items, F.col("item"), rule, "item_key", "item_words")
-    wanted = materialize(wanted.withColumnRenamed("at", "item_at"))
-    seeds = _seeds(texts, _words("text"), rule, "doc_id")
-    if fits_broadcast(wanted):
-        return seeds.join(F.broadcast(wanted), "seed")
-
-    # A blocked Bloom filter of fixed size keeps nearly all of the corpus's seeds out of the shuffle.
+    """Each seed that a document shares with an item, with that item and the words ``around``."""
+    wanted = _seeds(items, "item_key", F.col("item"), rule)
+    wanted = materialize(wanted.select("seed", "item_key", F.col("at").alias("item_at")))
+    seeds = _seeds(texts, "doc_id", _words("text"), rule)
+    # Unlike a lambda, this stays in generated code and so never copies the document.
+    around = F.array(*(F.get("words", F.col("at") + step) for step in rule.steps_around_seed))
+    if fits_broadcast(wanted) and fits_broadcast(items):
+        hits = seeds.join(F.broadcast(wanted), "seed").withColumn("around", around)
+        hits = hits.join(F.broadcast(items), "item_key")
+    else:
+        likely = materialize(_sifted(seeds, wanted).withColumn("around", around).drop("words"))
+        hits = lookup_join(materialize(salted_join(likely, wanted, ["seed"])), items, ["item_key"])
+    return hits.withColumn("shift", F.col("at") - F.col("item_at"))
+
+
+def _sifted(seeds: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The seeds that pass a blocked Bloom filter of the wanted ones: all of those, and few others."""
     row = F.pmod(F.shiftright("seed", 18), F.lit(_SIEVE_ROWS))
     bits = F.expr(" | ".join(f"shiftleft(1L, int(seed >> {at} & 63))" for at in (0, 6, 12)))
     sieve = wanted.groupBy(row.alias("row")).agg(F.bit_or(bits).alias("bits"))
     sifted = seeds.join(F.broadcast(sieve), row == F.col("row"))
-    sifted = sifted.where(F.col("bits").bitwiseAND(bits) == bits).select(*seeds.columns)
-    return salted_join(materialize(sifted), wanted, ["seed"])
+    return sifted.where(F.col("bits").bitwiseAND(bits) == bits).select(*seeds.columns)

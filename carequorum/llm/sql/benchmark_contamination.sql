@@ -10,19 +10,22 @@ WITH doc_words AS (
     )
     WHERE size >= 6
 ), equal_words AS (
-    SELECT doc_id, item_id, size, place - item_place AS shift,
+    SELECT doc_id, item_id, size, item_place, place - item_place AS shift,
            count(*) OVER (
                PARTITION BY doc_id, item_id, place - item_place ORDER BY item_place
                RANGE BETWEEN CURRENT ROW AND 12 FOLLOWING
            ) AS in_window
     FROM doc_words JOIN item_words USING (word)
+), matched_words AS (
+    SELECT * FROM equal_words
+    QUALIFY least(10, size) <= max(in_window) OVER (
+        PARTITION BY doc_id, item_id, shift ORDER BY item_place
+        RANGE BETWEEN 12 PRECEDING AND CURRENT ROW
+    )
 ), alignments AS (
-    SELECT doc_id, item_id, count(*) AS matched
-    FROM equal_words
-    GROUP BY doc_id, item_id, size, shift
-    HAVING max(in_window) >= least(10, size)
+    SELECT doc_id, item_id, count(*) AS matched FROM matched_words GROUP BY doc_id, item_id, shift
 )
 SELECT doc_id, count(item_id) > 0 AS contaminated, count(DISTINCT item_id) AS n_items,
-       CAST(coalesce(max(matched), 0) AS INTEGER) AS matched_words
+       coalesce(max(matched), 0) AS matched_words
 FROM documents LEFT JOIN alignments USING (doc_id)
 GROUP BY doc_id
