@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carequorum.llm.multi_index import CODE_TYPE, Coder, MultiIndex
+from carequorum.llm.training import likely_draws
+from carequorum.operators.counting import count_by
+from carequorum.operators.ranking import top_k
 from carequorum.sources.storage import materialize
 
 Shortlister = Callable[[np.ndarray], Callable[[np.ndarray], np.ndarray]]
@@ -87,9 +90,11 @@ def build_index(
     if not 1 <= substring_bits <= 8 * CODE_TYPE.itemsize:
         raise ValueError("A substring has 1 to 16 bits.")
     usable = _usable(vectors)
-    dimensions = usable.agg(F.mode(F.size("embedding"), True)).first()[0] or 1
-    drawn = usable.where(F.size("embedding") == dimensions)
-    drawn = drawn.orderBy(F.xxhash64("vec_id"), "embedding").limit(sample_rows).toArrow()
+    lengths = count_by(usable.select(F.size("embedding").alias("dimensions")), ["dimensions"])
+    dimensions, total = top_k(lengths, "n", ["dimensions"]).first() or (1, 0)
+    usable = usable.where(F.size("embedding") == dimensions)
+    drawn = likely_draws(usable, "vec_id", total, sample_rows)
+    drawn = drawn.orderBy("ticket", "embedding").limit(sample_rows).toArrow()
     sample = _units(drawn["embedding"].combine_chunks()) if len(drawn) else np.ones((1, dimensions))
     coder = Coder.fit(sample, substrings, substring_bits)
     return VectorIndex(_encoded(usable, coder), coder)

@@ -1,4 +1,4 @@
-"""Choosing the labelled documents that a classifier learns from."""
+"""Drawing the bounded samples that models learn from."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from carequorum.sources.storage import materialize
 
 _FAMILY_HASHES = 4
 _FAMILY_SHINGLE = 3
+_SPARE_DRAWS = 1000
 
 
 def in_fold(doc_id: Column | str, folds: int, fold: int) -> Column:
@@ -16,6 +17,17 @@ def in_fold(doc_id: Column | str, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds == fold, F.lit(False))
 
 
+def likely_draws(rows: DataFrame, key: str, total: int, wanted: int) -> DataFrame:
+    """Of ``total`` rows, a few more than the ``wanted`` ones with the smallest ``ticket``.
+
+    The ticket is a hash of the key. Without this step, every task would send its own best rows to
+    the one task that picks the winners.
+    """
+    share = min(1.0, (2 * wanted + _SPARE_DRAWS) / max(total, 1))
+    drawn = rows.withColumn("ticket", F.xxhash64(F.col(key).cast("long")))
+    return drawn.where(F.col("ticket") <= int(share * 2**64) - 2**63 - 1)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """At most ``max_rows`` rows ``(ticket, label, text)``; ``ticket`` is a unique hash of the id.
 
@@ -23,11 +35,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     conflicting labels or texts of one id, the greatest counts. A family of copies and near copies
     is one example, so that a much copied text cannot pass its own words off as evidence.
     """
+    usable = labels.select("doc_id", label).dropna().where(F.col(label).isin(0, 1))
     drawn = (
-        labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1))
-        .groupBy("doc_id")
+        likely_draws(usable, "doc_id", usable.count(), max_rows)
+        .groupBy("doc_id", "ticket")
         .agg(F.max(label).cast("int").alias("label"))
-        .withColumn("ticket", F.xxhash64(F.col("doc_id").cast("long")))
         .orderBy("ticket")
         .limit(max_rows)
     )
