@@ -75,7 +75,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str = "") -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens and list where each piece lies."""
-    return packing_manifest(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+    pieces = checked_pieces(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+    return packing.place_pieces(pieces.drop("ids"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,12 +111,12 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     return fit_toxicity_model(read_corpus_table(spark, data_dir, "documents"), labels)
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str = "") -> DataFrame:
-    """The placed pieces of ``docs``, with a checksum in the place of each piece's ids."""
+def checked_pieces(docs: DataFrame, tokenizer_dir: str = "") -> DataFrame:
+    """The pieces of ``docs`` under the production tokenizer, each with a checksum of its ids."""
     tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
     pieces = packing.cut_pieces(docs, tokenizer, END_OF_DOCUMENT)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return packing.place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
 
 
 def _toxicity_held_out() -> Column:

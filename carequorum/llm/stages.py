@@ -6,7 +6,7 @@ All but ``pack`` return the columns that they were given, whatever these are cal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carequorum.llm import decontamination, jobs, pii, simhash
+from carequorum.llm import decontamination, jobs, packing, pii, simhash
 from carequorum.llm.tables import read_corpus_table
 from carequorum.operators.joins import lookup_join
 from carequorum.sources.storage import materialize
@@ -56,5 +56,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack every row into training sequences and list the pieces. A null text is empty."""
-    return jobs.packing_manifest(docs)
+    """Pack every row into training sequences: its placed pieces with their token ``ids``.
+
+    A null text is empty. ``packing.assemble_sequences`` turns the result into padded sequences.
+    """
+    placed = packing.place_pieces(jobs.checked_pieces(docs))
+    return placed.select(*placed.drop("ids").columns, "ids")

@@ -1,5 +1,8 @@
 """The planted abuse, addresses and benchmark items in these tests are made up."""
 
+from collections import defaultdict
+
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -65,8 +68,10 @@ def test_the_whole_pipeline_packs_the_cleaned_texts(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, write_folder(spark, tmp_path, rows))
     tokenizer = Tokenizer.from_file(tokenizer_file(jobs.PACKING_TOKENIZER))
     kept = [*CLEAN, ORIGINAL, (400, MASKED)]
-    tokens = dict(pieces.groupBy("doc_id").sum("length").collect())
-    assert tokens == {n: len(tokenizer.encode(text).ids) + 1 for n, text in kept}
+    ids = defaultdict(list)
+    for piece in pieces.orderBy("start").collect():
+        ids[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+    assert {n: tokenizer.decode(tokens[:-1]) for n, tokens in ids.items()} == dict(kept)
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):

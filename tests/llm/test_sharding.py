@@ -5,7 +5,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from carequorum import cli
 from carequorum.llm import jobs
+from carequorum.llm.__main__ import JOBS
 from carequorum.llm.sharding import Ring, assign_shards, write_shards
 from tests.llm.corpus import ODD_DOCUMENTS, documents
 from tests.support import data_files, rows_of, stored_rows
@@ -65,3 +67,10 @@ def test_the_job_balances_rows_and_describes_their_texts(spark, small_data):
     texts = {row[0]: row[1].encode() for row in stored_rows(small_data, "documents")}
     expected = [(n, len(text) + 1, zlib.crc32(text), "rows") for n, text in texts.items()]
     assert sorted(row[:4] for row in rows) == expected
+
+
+def test_the_command_line_passes_the_number_of_shards(spark, small_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    options = ["--data-dir", small_data, "--output", str(tmp_path), "--shards", "3"]
+    cli.run_jobs("corpus", JOBS, ["document_shards", *options])
+    assert len(loads_of(spark.read.parquet(str(tmp_path / "result")).collect())) == 3
