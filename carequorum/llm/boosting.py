@@ -19,7 +19,7 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Complete binary trees, one per row. Node n, counted from 1, has the children 2n and 2n + 1."""
+    """Complete binary trees, one per row. The root is node 1; node n leads to 2n and 2n + 1."""
 
     prior: float
     columns: np.ndarray
@@ -31,7 +31,7 @@ class BoostedTrees:
         """Newton boosting of the logistic loss, with splits chosen from histograms."""
         width = features.shape[1]
         edges = np.stack([_bin_edges(column) for column in features.T])
-        bins = np.stack([np.searchsorted(e, column) for e, column in zip(edges, features.T)], axis=1)
+        bins = np.column_stack(list(map(np.searchsorted, edges, features.T)))
         cells = bins + _BINS * np.arange(width)
         prior = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
         columns = np.zeros((_TREES, 1 << _DEPTH), np.int64)
@@ -46,7 +46,8 @@ class BoostedTrees:
                 columns[tree, nodes : 2 * nodes] = column
                 thresholds[tree, nodes : 2 * nodes] = edges[column, last_bin]
                 position = 2 * position + (bins[rows, column[position]] > last_bin[position])
-            pull, stiffness = (np.bincount(position, v, 1 << _DEPTH) for v in (residuals, curvatures))
+            pull = np.bincount(position, residuals, 1 << _DEPTH)
+            stiffness = np.bincount(position, curvatures, 1 << _DEPTH)
             leaves[tree] = _LEARNING_RATE * pull / (stiffness + _RIDGE)
             margins += leaves[tree, position]
         return cls(prior, columns, thresholds, leaves)
@@ -88,7 +89,7 @@ class Calibration:
 
 
 def _bin_edges(column: np.ndarray) -> np.ndarray:
-    """Upper edges halfway between values, spread over the different values; the last is infinite."""
+    """Upper edges that lie halfway between the different values; the last is infinite."""
     values = np.unique(column)
     halfway = (values[:-1] + values[1:]) / 2
     if len(halfway) >= _BINS:

@@ -78,7 +78,7 @@ def find_overlaps(
     places = F.array(*(F.col("item_at") + step for step in rule.steps_around_seed))
     equal = F.filter(places, lambda place, n: F.get("around", n) == F.get("item", place))
     needed = F.least(F.lit(rule.window - rule.substitutions), "item_words")
-    firsts = F.filter("equal", lambda first, n: F.get("equal", n + needed - 1) - first < rule.window)
+    firsts = F.filter("equal", lambda at, n: F.get("equal", n + needed - 1) - at < rule.window)
     # The windows around one hit overlap each other, so together they form a single stretch.
     last = F.try_element_at("firsts", F.lit(-1)) + rule.window - 1
     matched = F.filter("equal", lambda place: place.between(F.get("firsts", 0), last))
@@ -155,7 +155,7 @@ def _seed_hits(texts: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFra
 
 
 def _sifted(seeds: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The seeds that pass a blocked Bloom filter of the wanted ones: all of those, and few others."""
+    """The seeds that pass a blocked Bloom filter: all wanted ones, and few others."""
     row = F.pmod(F.shiftright("seed", 18), F.lit(_SIEVE_ROWS))
     bits = F.expr(" | ".join(f"shiftleft(1L, int(seed >> {at} & 63))" for at in (0, 6, 12)))
     sieve = wanted.groupBy(row.alias("row")).agg(F.bit_or(bits).alias("bits"))

@@ -30,7 +30,7 @@ _ENDING = "(?:com|org|net|edu|gov|info|biz|io|co|eu|uk|de|fr|es|ch|nl|ca|au|ru|b
 _OPEN, _CLOSE = r" ?[(\[{<_] ?", r" ?[)\]}>_] ?"
 
 # The soft hyphen, zero-width spaces and joiners, direction marks and the byte order mark.
-_INVISIBLE = re.compile(r"[\xad​-‏⁠﻿]+")
+_INVISIBLE = re.compile(r"[\xad\u200b-\u200f\u2060\ufeff]+")
 _NAMES = f"(?:{'|'.join(_DIGITS)})"
 _DISGUISED_DOT = rf"(?:{_OPEN}(?:{_DOT}|\.){_CLOSE}| {_DOT} )"
 _NUMERAL, _GAP = rf"\b(?:{_NAMES}|[0-9]{{1,4}})\b", rf"(?:[ ,().-]{{1,3}}|{_DISGUISED_DOT})"

@@ -86,7 +86,7 @@ def deduce_templates(pages: DataFrame, min_pages: int, min_share: float) -> Data
 
 
 def _equivalence_classes(skeletons: DataFrame, min_pages: int, min_share: float) -> DataFrame:
-    """Per ``host`` the frequent keys, as ``members`` with ``class_ids``, and the ``steady`` ones."""
+    """Per ``host`` the frequent keys: ``members``, their ``class_ids`` and the ``steady``."""
 
     def fingerprint(count: Column) -> Column:
         return F.sum(F.xxhash64("page_key", count).cast("decimal(20)"))

@@ -76,7 +76,7 @@ def tokenize(page: str) -> list[Token]:
     white space, and two in a row end the block.
     """
     reader = _Reader()
-    parts = _MARKUP.split(page.removeprefix("﻿"))
+    parts = _MARKUP.split(page.removeprefix("\ufeff"))
     reader.add_text(parts[0])
     for is_end, name, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
         if is_end:

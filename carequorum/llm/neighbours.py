@@ -53,7 +53,7 @@ class VectorIndex:
 
     def recall(self, queries: DataFrame, found: DataFrame, k: int) -> float:
         """The share of the true k nearest, by brute force, that a search found; 1 if none exist."""
-        exact = self._nearest(queries, k, _BLOCK_ROWS, lambda codes: lambda _: np.arange(len(codes)))
+        exact = self._nearest(queries, k, _BLOCK_ROWS, _every_row)
         hits = found.select("query_id", "vec_id", F.lit(1).alias("hit"))
         share = exact.join(hits, ["query_id", "vec_id"], "left").agg(F.avg(F.zeroifnull("hit")))
         return share.fillna(1.0).first()[0]
@@ -73,7 +73,8 @@ class VectorIndex:
             .cogroup(_dealt(queries, "down", down, "across", across).groupBy("across", "down"))
             .applyInArrow(rerank, "query_id long, vec_id long, score double")
         )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(nearest_first)
         ranked = pairs.select("query_id", rank.alias("rank"), "vec_id", "score")
         return ranked.where(F.col("rank") <= k)
 
@@ -100,6 +101,10 @@ def build_index(
     return VectorIndex(_encoded(usable, coder), coder)
 
 
+def _every_row(codes: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    return lambda _: np.arange(len(codes))
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     # NaN sorts above every number, so the two extremes show all that is not finite.
     largest = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))

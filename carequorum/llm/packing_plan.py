@@ -24,13 +24,13 @@ class Pattern(NamedTuple):
 
 
 def plan_sequences(histogram: np.ndarray) -> list[Pattern]:
-    """Patterns that use up exactly ``histogram[n]`` pieces of length n; the last n is the window."""
+    """Patterns that use up ``histogram[n]`` pieces of length n; the last n is the window."""
     left = histogram.copy()
     return [*solved_patterns(left), *greedy_patterns(left)]
 
 
 def solved_patterns(left: np.ndarray) -> Iterator[Pattern]:
-    """Fit, round and realise the repeats of full combinations, taking their pieces from ``left``."""
+    """Fit and round the repeats of full combinations, and take their pieces from ``left``."""
     window = len(left) - 1
     step = -(-window // _LENGTH_CLASSES)
     classes = window // step

@@ -27,7 +27,7 @@ _IP = regex.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = regex.compile(r"[0-9]++(?:[ -][0-9]++)*+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
-_SPAN_FIELDS = {"start": pa.int64(), "kind": pa.string(), "end": pa.int64(), "disguised": pa.bool_()}
+_SPAN = {"start": pa.int64(), "kind": pa.string(), "end": pa.int64(), "disguised": pa.bool_()}
 _SPANS = "array<struct<start: long, kind: string, end: long, disguised: boolean>>"
 
 
@@ -116,7 +116,7 @@ _NUMERIC_DETECTORS = (
 def _span_lists(texts: pa.Array) -> pa.Array:
     suspects = pc.if_else(pc.match_substring_regex(texts, TRACES), texts, None).to_pylist()
     spans = (spans_of(text) if text else [] for text in suspects)
-    return pa.array(spans, pa.list_(pa.struct(_SPAN_FIELDS)))
+    return pa.array(spans, pa.list_(pa.struct(_SPAN)))
 
 
 def _masked_texts(texts: pa.Array) -> pa.Array:

@@ -46,7 +46,7 @@ class QualityModel:
     bias: float
 
     def score(self, text: Column | str) -> Column:
-        """From 0 to 1, at least 0.5 for good texts. Null and empty ones get the intercept's score."""
+        """From 0 to 1, at least 0.5 for good texts. Null and empty ones score by the intercept."""
         return map_texts(text, lambda: self._scores, "double")
 
     def _scores(self, texts: pa.Array) -> pa.Array:
@@ -98,7 +98,7 @@ def ngram_features(texts: pa.Array) -> pa.ListArray:
     lowered = pc.utf8_lower(tokens).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, lowered), np.uint64, len(lowered))[codes]
 
-    # Marks are their own shape. A word's shape is its case and whether it echoes a word just before.
+    # Marks are their own shape. A word's shape is its case and whether it echoes one just before.
     tests = (pc.utf8_is_lower, pc.utf8_is_title, pc.utf8_is_upper, pc.utf8_is_alnum)
     cases = np.select([test(tokens).to_numpy(zero_copy_only=False) for test in tests], [1, 2, 3, 4])
     shapes = cases.astype(np.uint64)[codes]
@@ -159,7 +159,7 @@ def fit_hinge(
         is_settled = largest_step < _GRADIENT_TOLERANCE
         if is_settled and visited is everyone:
             return weights, float(bias)
-        # Most rows lie beyond the margin and need a look only once the support vectors have settled.
+        # Most rows lie beyond the margin and are revisited only once the others have settled.
         visited = everyone if is_settled else np.flatnonzero(duals)
     warnings.warn(f"The hinge loss did not converge in {_MAX_EPOCHS} passes.", stacklevel=2)
     return weights, float(bias)

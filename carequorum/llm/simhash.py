@@ -64,9 +64,8 @@ def group_fingerprints(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     """Add ``component_id`` to a stored table ``(doc_id, fingerprint)``."""
     if not 0 <= radius < 64:
         raise ValueError("The radius must lie between 0 and 63.")
-    distinct = materialize(
-        prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows"))
-    )
+    copies = prints.groupBy("fingerprint")
+    distinct = materialize(copies.agg(F.min("doc_id").alias("first"), F.count("*").alias("rows")))
     linked = connected_components(_links(distinct, radius)).toDF("fingerprint", "component")
     # Only fingerprints with company go on; every other document is its own group.
     members = materialize(

@@ -13,7 +13,7 @@ from carequorum.sources.storage import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the rows that the folder's toxicity model accepts. Each row is judged by its text."""
+    """Keep the rows that the folder's toxicity model accepts. Only a row's text counts."""
     return docs.where(jobs.toxicity_model(spark, data_dir).score("text") < jobs.THRESHOLD)
 
 

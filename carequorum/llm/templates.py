@@ -66,7 +66,7 @@ def roles_of(keys: Sequence[int], steady: Container[int]) -> list[int]:
 
 
 def page_votes(page: Skeleton, class_of: Mapping[int, int], steady: Container[int]) -> list[Vote]:
-    """Check on one page that the candidate classes are ordered and nest, and measure their slots."""
+    """Check on one page that the classes are ordered and nest, and measure their slots."""
     roles = roles_of(page.keys, steady)
     members = _members(page, class_of)
     places: dict[int, tuple[int, int]] = {}

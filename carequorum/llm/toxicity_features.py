@@ -35,7 +35,7 @@ _SEPARATORS = string.whitespace + ',;:?"()[]{}<>/|'
 _IS_SEPARATOR = np.array([chr(byte) in _SEPARATORS for byte in range(256)])
 _IS_MARK = np.array([chr(byte) in string.punctuation for byte in range(256)])
 _STEM_LENGTHS = (4, 5, 7)
-STEM_SIGN = "…"
+_STEM_SIGN = "…"
 _STRONG_EVIDENCE = 0.6
 
 
@@ -66,7 +66,7 @@ class Wording:
 
     def terms(self) -> list[pa.Array]:
         """For each spelling its plain form, then its stem of each length."""
-        stems = (pc.utf8_replace_slice(self.plain, n, 1 << 31, STEM_SIGN) for n in _STEM_LENGTHS)
+        stems = (pc.utf8_replace_slice(self.plain, n, 1 << 31, _STEM_SIGN) for n in _STEM_LENGTHS)
         return [self.plain, *stems]
 
     def each_word(self, per_spelling: pa.Array) -> np.ndarray:
@@ -89,7 +89,7 @@ def distinct_terms(texts: pa.Array) -> pa.Array:
 def dense_features(
     texts: pa.Array, lexicon: Lexicon, editions: np.ndarray
 ) -> dict[str, np.ndarray]:
-    """Each feature's value per text. A text is read with the edition of the lexicon given for it."""
+    """Each feature's value per text. A text is read with its own edition of the lexicon."""
     wording = Wording(texts)
     owners, totals = wording.owners, wording.words.totals
     lengths = np.maximum(np.diff(wording.words.bounds), 1)
@@ -136,7 +136,8 @@ def _strongest(evidence: np.ndarray, owners: np.ndarray, texts: int) -> list[np.
 
 def _marks_in(spellings: pa.Array) -> np.ndarray:
     offsets, data = utf8_buffers(spellings)
-    return np.diff(np.searchsorted(np.flatnonzero(_IS_MARK[np.frombuffer(data, np.uint8)]), offsets))
+    marks = np.flatnonzero(_IS_MARK[np.frombuffer(data, np.uint8)])
+    return np.diff(np.searchsorted(marks, offsets))
 
 
 def _proximity(

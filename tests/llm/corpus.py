@@ -36,7 +36,7 @@ ODD_DOCUMENTS = [
     (-2, ""),
     (-3, " \t\r\n\x0b\x0c"),
     (-4, "x"),
-    (-5, "İß  \xa0 a  b\n\n\n c's 漢字　 \U0001f600\x00 <s> <|endoftext|> end  "),
+    (-5, "İß  \xa0 a  b\n\n\n c's 漢字\u3000 \U0001f600\x00 <s> <|endoftext|> end  "),
     (-6, prose("long", 70_000)),
     (-7, "y" * 5000),
     (-8, "The very same row."),

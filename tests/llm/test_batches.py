@@ -11,7 +11,7 @@ from tests.support import frame, rows_of
 
 
 @settings(max_examples=200)
-@given(st.lists(st.text("ab \n\xa0　é漢"), min_size=1))
+@given(st.lists(st.text("ab \n\xa0\u3000é漢"), min_size=1))
 def test_cutting_texts_into_words_loses_nothing(texts):
     words = Words.cut(pa.array(["before", *texts])[1:], before_blanks)
     values = words.values.to_pylist()
@@ -44,4 +44,4 @@ def test_invalid_utf8_and_null_are_read_as_text(spark):
     text = F.col("bytes").cast("string")
     read = map_texts(text, lambda: lambda texts: pa.array(texts.to_pylist()), "string")
     rows = frame(spark, "bytes binary", [(b"a\xffb",), (None,)])
-    assert rows_of(rows.select(read)) == [("",), ("a�b",)]
+    assert rows_of(rows.select(read)) == [("",), ("a\ufffdb",)]

@@ -23,6 +23,7 @@ NAMED_BOXES = """
 </div><div class=g>All rights reserved</div>"""
 BARE_CELLS = """
 <table><tr><td>{boilerplate}<td><h1>{title}</h1>{paragraphs}<td>{advert}</table>Imprint"""
+FRAGMENTS = '<p> </p> <div> </div> <li> <td> <b> </b> <!-- < x &#0; "'.split()
 
 
 def pages_of(spark, rows):
@@ -58,14 +59,15 @@ def test_a_class_that_crosses_the_one_around_it_is_invalid():
     keys = [0, 10, 20, 11, 21, 30, 31, 30, 31, 1]
     page = Skeleton([OPEN, *[LEAF] * 8, CLOSE], keys, [0] * 10, [0] * 10)
     votes = page_votes(page, {key: key // 10 for key in keys}, ())
-    assert {vote.class_id: vote.is_nested for vote in votes} == {0: True, 1: True, 2: False, 3: True}
+    nested = {vote.class_id: vote.is_nested for vote in votes}
+    assert nested == {0: True, 1: True, 2: False, 3: True}
 
 
 @pytest.mark.parametrize(
     "page, text",
     [
         ("a < b &amp;&#x41;&nbsp;\n c&lt;p&gt; &am", "a < b &A c<p> &am"),
-        ("<P title='>'>un<B>bro</b>ken<br>line<br> <br>next<p>last", "unbroken line\n\nnext\n\nlast"),
+        ("<P title='>'>un<B>bro</b>ken<br>line<br> <br>a<p>b", "unbroken line\n\na\n\nb"),
         ("<title>t</title><script>x='</p>'</script><!-- <p>c --><p>a<style>p{}", "a"),
         ("<header>h</header><nav>n</nav><p>a</p><aside>s</aside><form>f</form><footer>f", "a"),
         ("<p>a</div></i><p hidden>b<p>c<button>d</button><div id=cookie-bar>e", "a\n\nc"),
@@ -81,7 +83,7 @@ def test_a_page_is_read_on_its_own(page, text):
 
 
 @settings(max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <b> </b> <!-- < x &#0; \"".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_is_well_nested(parts):
     tokens = tokenize("".join(parts))
     depth = 0
@@ -98,7 +100,7 @@ def test_odd_pages(spark):
         (2, "not a url", None, ""),
         (3, "http://odd.example", "", ""),
         (4, "http://odd.example", "<div>" * 20_000 + long_text, long_text),
-        (5, "http://odd.example", f"&#{'9' * 5000};", "�"),
+        (5, "http://odd.example", f"&#{'9' * 5000};", "\ufffd"),
         (None, "http://odd.example", "<p>No id", "No id"),
         *[(6, "http://copies.example", "<nav>Menu</nav><p>The only story", "The only story")] * 9,
     ]

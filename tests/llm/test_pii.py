@@ -21,14 +21,14 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 FRAGMENTS = [
-    *"a@.-+ (0٣１İ​", "b.c", "@d.e", "1.2", "256", "0000", "4111 1111", "1111-1111",
+    *"a@.-+ (0٣１İ\u200b", "b.c", "@d.e", "1.2", "256", "0000", "4111 1111", "1111-1111",
     "+1 (555) ", " one", " TWO ", " dot ", " at ", "[at]", "(.)", "org",
 ]
 DISGUISED = [
     ("email", "jo [at] mail (dot) example {.} org"),
     ("email", "Jo dot Bloggs AT example DOT org"),
     ("email", "jo @ example.org"),
-    ("email", "jо​hn＠ехаmple。org"),
+    ("email", "jо\u200bhn＠ехаmple。org"),
     ("ip", "10[.]0[.]0[.]7"),
     ("ip", "one nine two dot zero dot two dot 44"),
     ("card", "４１１１ １１１１ １１１１ １１１１"),

@@ -66,8 +66,9 @@ def test_some_mask_survives_any_four_flips(fingerprints, tables):
 def test_crowded_buckets_lose_no_link(spark, either_plan):
     prints = drifting_prints(120, bits=20) + [0] * 60
     signed = np.array(prints, np.uint64).view(np.int64).tolist()
+    table = frame(spark, "doc_id long, fingerprint long", enumerate(signed))
     with properties(spark, {TILE_SIZE.key: 3}):
-        groups = group_fingerprints(frame(spark, "doc_id long, fingerprint long", enumerate(signed)))
+        groups = group_fingerprints(table)
     expected = smallest_reachable(dict(enumerate(prints)))
     assert 10 < len(set(expected.values())) < 100
     assert rows_of(groups.select("doc_id", "component_id")) == sorted(expected.items())

@@ -89,7 +89,7 @@ def test_the_job_is_right_on_labels_that_it_never_reads(spark, medium_data, tmp_
     scores = {row.doc_id: row for row in jobs.toxicity_scores(spark, medium_data).collect()}
     assert all(row.held_out == (zlib.crc32(b"%d" % n) % 5 == 0) for n, row in scores.items())
     labels = [(n, toxic) for n, _, toxic in stored_rows(medium_data, "labels")]
-    assert np.mean([scores[n].predicted == toxic for n, toxic in labels if scores[n].held_out]) > 0.9
+    assert np.mean([scores[n].predicted == y for n, y in labels if scores[n].held_out]) > 0.9
 
     flipped = [{"doc_id": n, "quality": 0, "toxic": y ^ scores[n].held_out} for n, y in labels]
     pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")
