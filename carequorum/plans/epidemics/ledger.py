@@ -63,7 +63,8 @@ class EpidemicLedger:
         Only the last saved one can have been interrupted, so it is offered again.
         """
         spark = lines.sparkSession
-        for name in chain(list_names(spark, self._inbox)[-1:], fill_inbox(lines, self._inbox, runs)):
+        last_saved = list_names(spark, self._inbox)[-1:]
+        for name in chain(last_saved, fill_inbox(lines, self._inbox, runs)):
             instalment = spark.read.schema(lines.schema).parquet(f"{self._inbox}/{name}")
             self.add(DIAGNOSIS_FILE.parse(instalment), name)
 

@@ -126,8 +126,9 @@ def _winners(lists: DataFrame, model: DataFrame) -> DataFrame:
         .where(2 * F.col("lead") <= F.col("top"))
         .select("list", "diagnosis")
     )
+    wanted = materialize(lists.join(contenders, "list"))
     votes = (
-        lookup_join(materialize(lists.join(contenders, "list")), model, ["medicine_id", "diagnosis"])
+        lookup_join(wanted, model, ["medicine_id", "diagnosis"])
         .groupBy("list", "diagnosis")
         .agg(F.sum("share").alias("n"))
     )

@@ -1,6 +1,7 @@
 """Patients who are given many different medicines within a short time."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,12 +55,13 @@ def polypharmacy_patients(
         given = medicines_given(some_uses, prescriptions, hot_orders)
         return _items(given, {_PRESCRIPTION: "prescription_id", _MEDICINE: "medicine_id"})
 
+    spans_of = partial(_spans, window_days=window_days)
     bulk = find_bulk_orders(uses, prescriptions, lengths)
     if bulk is None:
-        return per_key(listed(uses), hot, lambda df: peaks(_running_counts(_spans(df, window_days))))
+        return per_key(listed(uses), hot, lambda df: peaks(_running_counts(spans_of(df))))
     bulk_uses, other_uses = bulk.split(uses)
     items = listed(other_uses).unionByName(_items(bulk_uses, {_BULK_ORDER: "prescription_id"}))
-    spans = materialize(per_key(items, hot, lambda df: _spans(df, window_days)))
+    spans = materialize(per_key(items, hot, spans_of))
     return peaks(_counts_with_bulk_orders(spans, bulk, hot, window_days))
 
 

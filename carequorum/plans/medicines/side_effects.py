@@ -23,7 +23,7 @@ def medicine_side_effect_signals(
     """How many patients first had a diagnosis shortly after, and shortly before, a new medicine.
 
     Without an effect both orders are equally likely, and ``z_score`` measures the departure from
-    that. The same day counts for neither. Pairs with fewer than ``min_patients`` after are left out.
+    that. The same day counts for neither. A pair needs at least ``min_patients`` after.
     """
     hot, much_used = probe_keys(diagnoses, ["patient_id"], ["prescription_id"])
     hot_orders = much_used, find_hot_keys(prescriptions, ["prescription_id"])

@@ -125,7 +125,8 @@ def _blurred(name: str, value: Column) -> Column:
     if name == "address":
         return F.array(F.substring_index(value, " ", -1))
     if name == "birth_date":
-        return F.array(*(F.overlay(value, F.lit("?" * n), at) for at, n in ((1, 4), (6, 2), (9, 2))))
+        parts = {1: "yyyy", 6: "MM", 9: "dd"}
+        return F.array(*(F.overlay(value, F.lit(part), at) for at, part in parts.items()))
     # The name without each of its letters in turn, and the whole name.
     places = F.sequence(F.lit(1), F.length(value) + 1)
     return F.transform(places, lambda at: F.overlay(value, F.lit(""), at, F.lit(1)))

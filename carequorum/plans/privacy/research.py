@@ -74,7 +74,8 @@ def _released_patients(
         .select("patient_id", F.struct("birth_decade", "town").alias("group"))
     )
     town = F.when(F.col("n") >= min_patients, F.col("group.town"))
-    groups = count_by(members, ["group"]).withColumn("shown", F.col("group").withField("town", town))
+    shown = F.col("group").withField("town", town)
+    groups = count_by(members, ["group"]).withColumn("shown", shown)
     large = groups.groupBy("shown").agg(F.sum("n").alias("n")).where(F.col("n") >= min_patients)
     kept = materialize(groups.join(large, "shown", "semi"))
     return lookup_join(members, kept, ["group"]).select(

@@ -50,8 +50,9 @@ def purge(
         rows.select("prescription_id", F.lit(goes).alias("goes"))
         for rows, goes in ((erased_diagnoses, True), (kept_diagnoses, False))
     )
-    unused = uses.groupBy("prescription_id").agg(F.every("goes").alias("goes")).where("goes")
-    erased_lists, kept_lists = split_by_lookup(prescriptions, materialize(unused), ["prescription_id"])
+    named = uses.groupBy("prescription_id").agg(F.every("goes").alias("goes"))
+    unused = materialize(named.where("goes"))
+    erased_lists, kept_lists = split_by_lookup(prescriptions, unused, ["prescription_id"])
 
     erased = {
         "patients": count_by(erased_patients, ["patient_id"]),

@@ -65,5 +65,5 @@ def sql_view_answers(
 
 
 def _is_in_year(layout: FileLayout, year: int) -> str:
-    may_match = " OR ".join(f"{layout.date_column} LIKE '{start}%'" for start in year_prefixes(year))
-    return f"({may_match}) AND {layout.year_column} = {year:d}"
+    may_match = (f"{layout.date_column} LIKE '{start}%'" for start in year_prefixes(year))
+    return f"({' OR '.join(may_match)}) AND {layout.year_column} = {year:d}"

@@ -25,7 +25,9 @@ def build_session(properties: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("carequorum").config(conf=conf).getOrCreate()
 
 
-def concurrently(action: Callable[[DataFrame], Result], tables: Sequence[DataFrame]) -> list[Result]:
+def concurrently(
+    action: Callable[[DataFrame], Result], tables: Sequence[DataFrame]
+) -> list[Result]:
     """Run an action on several tables at once, in the caller's job group and scheduler pool."""
     with ThreadPoolExecutor(len(tables)) as pool:
         runs = [pool.submit(inheritable_thread_target(t.sparkSession)(action), t) for t in tables]

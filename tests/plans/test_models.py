@@ -84,7 +84,8 @@ def test_votes_equal_a_count_over_all_evidence(spark, either_plan):
     for number, (_, medicines) in enumerate(asked, len(lists)):
         votes = Counter()
         for counts in (uses[medicine] for medicine in medicines):
-            votes.update({d: math.ceil(n / counts.total() * SHARE_UNITS) for d, n in counts.items()})
+            for name, n in counts.items():
+                votes[name] += math.ceil(n / counts.total() * SHARE_UNITS)
         if votes:
             winner = min(votes, key=lambda name: (-votes[name], name))
             expected[number] = winner, votes[winner] / len(medicines) / SHARE_UNITS

@@ -81,8 +81,8 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     result = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert result.schema.names == expected.schema.names
     # Instants may be stored without a time zone; they are in UTC all the same.
-    in_utc = [f.with_type(_INSTANT) if pa.types.is_timestamp(f.type) else f for f in expected.schema]
-    expected = expected.cast(pa.schema(in_utc))
+    types = [_INSTANT if pa.types.is_timestamp(kind) else kind for kind in expected.schema.types]
+    expected = expected.cast(pa.schema(zip(expected.schema.names, types)))
     assert result.schema.types == expected.schema.types
     tolerant = [
         tuple(pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in row)
