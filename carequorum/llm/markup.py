@@ -7,6 +7,8 @@ on two pages therefore mean the same thing in the same place.
 import html
 import re
 from collections import Counter
+from dataclasses import dataclass
+from itertools import takewhile
 from typing import NamedTuple
 
 import xxhash
@@ -14,9 +16,17 @@ import xxhash
 # Kinds of token. A leaf is an element that holds text, such as a paragraph, and has no end token.
 OPEN, CLOSE, LEAF, TEXT = range(4)
 
-# What the markup says about a token. The first three are inherited by everything inside.
-FURNITURE, LINK, IN_ARTICLE, ARTICLE, MAIN, REGION, UNNAMED, HEADLINE = (1 << n for n in range(8))
-_INHERITED = FURNITURE | LINK | IN_ARTICLE
+# What the markup says about a token.
+FURNITURE, IN_ARTICLE, ARTICLE, MAIN, REGION, UNNAMED, HEADLINE = (1 << n for n in range(7))
+# Furniture by a word alone is not sure: it may yet turn out to wrap the article.
+_SURE, _IN_LINK = 1 << 7, 1 << 8
+_INHERITED = FURNITURE | IN_ARTICLE | _SURE | _IN_LINK
+_TAG_FLAGS = {
+    "a": _IN_LINK,
+    "article": ARTICLE | IN_ARTICLE,
+    "h1": HEADLINE,
+    "main": MAIN | IN_ARTICLE,
+}
 
 _REGIONS = frozenset("article center div main section td".split())
 _CONTAINERS = _REGIONS | frozenset(
@@ -32,15 +42,15 @@ _WITHOUT_CONTENT = frozenset(
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"td", "th", "tr"}}
 _ENDS |= dict.fromkeys(("td", "th"), {"td", "th"})
 
-# Elements, and words in a class, id or role, that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav select svg template".split())
+# Elements that surround an article, and words in a tag, class, id or role that suggest as much.
+_FURNITURE_TAGS = frozenset("aside button dialog footer menu nav select svg template".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies share sharing sidebar sponsor "
-    "sponsored subscribe".split()
+    "complementary consent contentinfo cookie cookies footer form menu modal nav navbar "
+    "navigation newsletter notice pagination popup promo related replies share sharing sidebar "
+    "sponsor sponsored subscribe".split()
 )
-_HEADER_WORDS = frozenset(("header", "masthead"))
+_HEADER_NAMES = frozenset(("header", "masthead", "site-header"))
 
 _MARKUP = re.compile(
     r"<(?:(script|style|title|textarea|noscript|iframe)(?![\w-])(?:[^<>]*/>|.*?(?:</\1\s*>|\Z))"
@@ -62,7 +72,8 @@ class Token(NamedTuple):
     text: str = ""
 
 
-class _Element(NamedTuple):
+@dataclass(slots=True)
+class _Element:
     name: str
     key: int
     flags: int
@@ -112,7 +123,7 @@ class _Reader:
         self._parts.append(text)
         if text and not text.isspace():
             self._follows_break = False
-            self._is_all_links &= bool(flags & LINK)
+            self._is_all_links &= bool(flags & _IN_LINK)
 
     def start(self, name: str, attributes: str) -> None:
         is_block = name in _CONTAINERS or name in _LEAVES
@@ -147,11 +158,17 @@ class _Reader:
         self._end_text()
         while self._blocks[-1].name in _PARAGRAPHS or self._blocks[-1].name in _ENDS.get(name, ()):
             self._pop()
+        if name in ("h1", "main") and not self._open[-1].flags & _SURE:
+            for wrapper in takewhile(lambda outer: outer.flags & FURNITURE, reversed(self._open)):
+                wrapper.flags &= ~FURNITURE
         label, flags = _describe(name, attributes, self._open[-1].flags)
         block = _Element(name, _key(label, self._blocks[-1].key), flags)
         self._push(block)
         self._blocks.append(block)
-        self._tokens.append(Token(OPEN if name in _CONTAINERS else LEAF, block.key, flags))
+        self._emit(OPEN if name in _CONTAINERS else LEAF, block.key, flags)
+
+    def _emit(self, kind: int, key: int, flags: int, text: str = "") -> None:
+        self._tokens.append(Token(kind, key, flags & ~(_SURE | _IN_LINK), text))
 
     def _push(self, element: _Element) -> None:
         self._open.append(element)
@@ -164,16 +181,15 @@ class _Reader:
             self._end_text()
             self._blocks.pop()
             if element.name in _CONTAINERS:
-                self._tokens.append(Token(CLOSE, _key("/", element.key), element.flags))
+                self._emit(CLOSE, _key("/", element.key), element.flags)
         return element
 
     def _end_text(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
-            name, key, flags = self._blocks[-1]
+            block = self._blocks[-1]
             # Links that stand alone are a menu, unless they make up a paragraph or a heading.
-            is_menu = self._is_all_links and name not in _PARAGRAPHS
-            flags = flags & ~LINK | (LINK if is_menu else 0)
-            self._tokens.append(Token(TEXT, _key(f">{text}", key), flags, text))
+            is_menu = self._is_all_links and block.name not in _PARAGRAPHS
+            self._emit(TEXT, _key(f">{text}", block.key), block.flags | FURNITURE * is_menu, text)
         self._parts, self._is_all_links = [], True
 
 
@@ -185,13 +201,13 @@ def _describe(name: str, attributes: str, outer_flags: int) -> tuple[str, int]:
         names = " ".join([values.get(key, "") for key in ("class", "id", "role")]).split()
         words.update(word.lower() for each in names for word in _NAME_WORD.findall(each))
         if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-            flags |= FURNITURE
-    is_header = not flags & IN_ARTICLE and not words.isdisjoint(_HEADER_WORDS)
-    if name in _FURNITURE_TAGS or is_header or not words.isdisjoint(_FURNITURE_WORDS):
+            flags |= FURNITURE | _SURE
+    is_page_header = not flags & IN_ARTICLE and not _HEADER_NAMES.isdisjoint([name, *names])
+    if name in _FURNITURE_TAGS or is_page_header:
+        flags |= FURNITURE | _SURE
+    if not words.isdisjoint(_FURNITURE_WORDS):
         flags |= FURNITURE
     if name in _REGIONS:
         flags |= REGION | (UNNAMED if not names and name in ("div", "td") else 0)
-    if name == "main":
-        flags &= ~FURNITURE
-    flags |= {"a": LINK, "article": ARTICLE | IN_ARTICLE, "h1": HEADLINE, "main": MAIN}.get(name, 0)
+    flags |= _TAG_FLAGS.get(name, 0)
     return f"{name}.{_DIGITS.sub('', names[0])}" if names else name, flags

@@ -5,7 +5,7 @@ of the class around it (Arasu and Garcia-Molina, "Extracting structured data fro
 The valid classes, nested in this way, are the template. All other text fills its slots.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Container, Mapping, Sequence
 from typing import NamedTuple
 
@@ -16,7 +16,6 @@ from carequorum.llm.markup import (
     HEADLINE,
     IN_ARTICLE,
     LEAF,
-    LINK,
     MAIN,
     OPEN,
     REGION,
@@ -25,8 +24,10 @@ from carequorum.llm.markup import (
     Token,
 )
 
-# Text in repeated records, such as comments and teasers, says little about where the article is.
-_RECORD_WEIGHT = 0.1
+# In the search for the article, text counts less in repeated records such as comments and teasers,
+# and more in the slot that holds a headline.
+_RECORD_WEIGHT = 0.25
+_HEADLINE_WEIGHT = 2.0
 
 
 class Skeleton(NamedTuple):
@@ -40,7 +41,7 @@ class Skeleton(NamedTuple):
     @classmethod
     def of(cls, tokens: Sequence[Token]) -> "Skeleton":
         kinds, keys, flags, texts = zip(*tokens)
-        sizes = [0 if flag & (FURNITURE | LINK) else len(text) for flag, text in zip(flags, texts)]
+        sizes = [0 if flag & FURNITURE else len(text) for flag, text in zip(flags, texts)]
         return cls(kinds, keys, flags, sizes)
 
 
@@ -54,6 +55,14 @@ class Vote(NamedTuple):
     slot_size: float
 
 
+class _Block(NamedTuple):
+    """The index of a text that is data, and that of the innermost known region around it."""
+
+    index: int
+    slot: int
+    is_record: bool
+
+
 def roles_of(keys: Sequence[int], steady: Container[int]) -> list[int]:
     """A token that occurs equally often on all its pages plays a different role each time."""
     seen = Counter()
@@ -78,8 +87,8 @@ def page_votes(page: Skeleton, class_of: Mapping[int, int], steady: Container[in
             class_sizes[class_id] += 1
 
     broken = _badly_nested([places[roles[index]] for index in members], class_sizes)
-    slots = _slot_sizes(page, roles, {role for role, at in places.items() if at[0] not in broken})
-    sizes = {roles[index]: size for index, size in slots.items()}
+    nested = {role for role, (class_id, _) in places.items() if class_id not in broken}
+    sizes = _slot_sizes(page, roles, _data_blocks(page, roles, nested, steady))
     return [
         Vote(role, class_id, place, class_id not in broken, sizes.get(role, 0.0))
         for role, (class_id, place) in places.items()
@@ -92,24 +101,26 @@ def main_text(
     """The text in the article's slots. ``template`` gives each role the size of its slot."""
     page = Skeleton.of(tokens)
     roles = roles_of(page.keys, steady)
-    slots = _slot_sizes(page, roles, template)
+    blocks = _data_blocks(page, roles, template, steady)
+    regions = {role for role, kind in zip(roles, page.kinds) if kind == OPEN}
+    every_block = _data_blocks(page, roles, regions, set(page.keys))
+    # Where the page marks one article as such, the body lies inside it.
+    marked = [block for block in every_block if page.flags[block.index] & IN_ARTICLE]
+    inside = IN_ARTICLE * any(not block.is_record for block in marked)
+    slots = [index for index, flags in enumerate(page.flags) if flags & inside == inside]
     body = max(slots, key=lambda index: template.get(roles[index], 0.0))
-    wrappers = ARTICLE
-    if not body:
+    if body and template.get(roles[body]):
+        start, end = _article_span(page, roles, body, ARTICLE)
+        blocks = _without_insertions(page, blocks, body)
+    else:
         # The template does not place the article, so the page's own text has to.
-        template = template if template.get(roles[0]) else {}
-        regions = {role for role, kind in zip(roles, page.kinds) if kind == OPEN}
-        slots = _slot_sizes(page, roles, regions | set(template))
-        marked = [i for i, size in slots.items() if size and page.flags[i] & (IN_ARTICLE | MAIN)]
-        body, wrappers = max(marked or slots, key=slots.get), ARTICLE | MAIN
-
-    start, end = _article_span(page, body, wrappers)
-    kept = [
-        index
-        for index, (kind, _, flags, _) in enumerate(tokens[:end])
-        if kind == TEXT and roles[index] not in template and not flags & FURNITURE
-        if flags & IN_ARTICLE or not flags & LINK
-    ]
+        unplaced = {i for i, slot, _ in blocks if not slot and page.flags[i] & inside == inside}
+        blocks = [block for block in every_block if block.index in unplaced] or every_block
+        sizes = _slot_sizes(page, roles, marked if inside else blocks)
+        body = roles.index(max(sizes, key=sizes.get, default=roles[0]))
+        start, end = _article_span(page, roles, body, ARTICLE | MAIN)
+
+    kept = [block.index for block in blocks if block.index < end]
     headlines = [index for index in kept if page.flags[index] & HEADLINE]
     return "\n\n".join(tokens[i].text for i in kept if i >= start or i in headlines[-1:])
 
@@ -148,28 +159,56 @@ def _badly_nested(sequence: list[tuple[int, int]], class_sizes: Mapping[int, int
     return broken | set(expected)
 
 
-def _slot_sizes(page: Skeleton, roles: list[int], template: Container[int]) -> dict[int, float]:
-    """The data text of the page itself and of each template region that it has once, by index."""
+def _data_blocks(
+    page: Skeleton, roles: list[int], known: Container[int], steady: Container[int]
+) -> list[_Block]:
+    """The texts that are neither furniture nor ``known``, each in the slot of a known region.
+
+    A region is a record if the page has several, or if it is known to vary in number.
+    """
     counts = Counter(roles)
-    slots = {0: 0.0}
-    around = [(0, 1.0)]
-    for index, (kind, role, flags, size) in enumerate(zip(page.kinds, roles, *page[2:])):
-        slot, weight = around[-1]
-        if kind == CLOSE:
-            around.pop()
-        elif kind == OPEN and flags & REGION and counts[role] > 1:
-            around.append((slot, _RECORD_WEIGHT))
-        elif kind == OPEN and flags & REGION and role in template:
-            around.append((index, 1.0))
-            slots[index] = 0.0
+    blocks, around = [], [(0, False)]
+    for index, (kind, key, flags, size) in enumerate(zip(*page)):
+        slot, is_record = around[-1]
+        if kind == OPEN and flags & REGION:
+            is_known = roles[index] in known
+            repeats = counts[roles[index]] > 1 or (is_known and key not in steady)
+            around.append((index if is_known else slot, is_record or repeats))
         elif kind == OPEN:
-            around.append((slot, weight))
-        elif size and role not in template:
-            slots[slot] += weight * size
-    return slots
+            around.append(around[-1])
+        elif kind == CLOSE:
+            around.pop()
+        elif size and roles[index] not in known:
+            blocks.append(_Block(index, slot, is_record))
+    return blocks
+
+
+def _slot_sizes(page: Skeleton, roles: list[int], blocks: list[_Block]) -> dict[int, float]:
+    """The weighted text of each role that has any."""
+    sizes = defaultdict(float)
+    for index, slot, is_record in blocks:
+        sizes[roles[slot]] += page.sizes[index] * (_RECORD_WEIGHT if is_record else 1.0)
+    for role in {roles[slot] for index, slot, _ in blocks if page.flags[index] & HEADLINE}:
+        sizes[role] *= _HEADLINE_WEIGHT
+    return sizes
+
+
+def _without_insertions(page: Skeleton, blocks: list[_Block], body: int) -> list[_Block]:
+    """Leave out the template's other named boxes once the body has begun.
+
+    Loose text in them is an advert or a notice, and records after the body's end are comments.
+    """
+    own = [block.index for block in blocks if page.keys[block.slot] == page.keys[body]] or [body]
+
+    def is_inserted(index: int, slot: int, is_record: bool) -> bool:
+        is_other_box = page.keys[slot] != page.keys[body] and not page.flags[slot] & UNNAMED
+        is_foreign = page.flags[index] & REGION or (is_record and slot > own[-1])
+        return is_other_box and slot > own[0] and is_foreign
+
+    return [block for block in blocks if not is_inserted(*block)]
 
 
-def _article_span(page: Skeleton, body: int, wrappers: int) -> tuple[int, int]:
+def _article_span(page: Skeleton, roles: list[int], body: int, wrappers: int) -> tuple[int, int]:
     """The tokens of the wrapper around the body or, without one, of the body and its namesakes."""
     starts, ends = [], {}
     for index, kind in enumerate(page.kinds):
@@ -181,6 +220,6 @@ def _article_span(page: Skeleton, body: int, wrappers: int) -> tuple[int, int]:
     for start, end in ends.items():
         if start <= body < end and page.flags[start] & wrappers:
             return start, end
-    namesakes = [start for start in ends if page.keys[start] == page.keys[body]]
-    parts = [body] if page.flags[body] & UNNAMED else namesakes
+    names = roles if page.flags[body] & UNNAMED else page.keys
+    parts = [start for start in ends if names[start] == names[body]]
     return parts[0], ends[parts[-1]]

@@ -23,6 +23,13 @@ NAMED_BOXES = """
 </div><div class=g>All rights reserved</div>"""
 BARE_CELLS = """
 <table><tr><td>{boilerplate}<td><h1>{title}</h1>{paragraphs}<td>{advert}</table>Imprint"""
+INSERTIONS = """
+<div class="page sidebar-left"><div class=k>{boilerplate}</div><div class=m><h1>{title}</h1>
+{paragraphs}<div class=n>{advert}</div>{remarks}<ul><li><a href=/>{advert}</a></ul></div></div>"""
+BOXED_PARAGRAPHS = "<div class=o>{advert}</div><h1>{title}</h1>{boxes}<div class=q>Imprint</div>"
+NO_BOX = "<div class=r>{advert}</div><h1>{title}</h1>{paragraphs}<div class=s>{remarks}</div>Bye"
+MARKED_ARTICLE = "<div>{advert}</div><article><h1>{title}</h1><div>{paragraphs}</div>{remarks}"
+LAYOUTS = [NAMED_BOXES, BARE_CELLS, INSERTIONS, BOXED_PARAGRAPHS, NO_BOX, MARKED_ARTICLE]
 FRAGMENTS = '<p> </p> <div> </div> <li> <td> <b> </b> <!-- < x &#0; "'.split()
 
 
@@ -43,13 +50,14 @@ def site(layout, numbers):
             advert=prose((n, "advert"), 12),
             title=f"Title {n}",
             paragraphs="".join(f"<p>{block}</p>" for block in blocks),
+            boxes="".join(f"<div class=p>{block}</div>" for block in blocks),
             remarks="".join(remarks),
         )
         yield n, page, "\n\n".join([f"Title {n}", *blocks])
 
 
 def test_templates_find_the_article_without_help_from_the_markup(spark, either_plan):
-    sites = {"boxes": site(NAMED_BOXES, range(30)), "cells": site(BARE_CELLS, range(30, 60))}
+    sites = {h: site(layout, range(30 * h, 30 * h + 30)) for h, layout in enumerate(LAYOUTS)}
     rows = [(n, f"https://{h}.example/{n}", *rest) for h in sites for n, *rest in sites[h]]
     found = extract_main_text(pages_of(spark, [row[:3] for row in rows]))
     assert rows_of(found) == [(n, url, text) for n, url, _, text in rows]
@@ -103,6 +111,7 @@ def test_odd_pages(spark):
         (5, "http://odd.example", f"&#{'9' * 5000};", "\ufffd"),
         (None, "http://odd.example", "<p>No id", "No id"),
         *[(6, "http://copies.example", "<nav>Menu</nav><p>The only story", "The only story")] * 9,
+        *((n, "//ads.example", f"<div>Buy {n}</div><article>Same", "Same") for n in range(7, 15)),
     ]
     found = extract_main_text(pages_of(spark, [row[:3] for row in rows]))
     expected = pages_of(spark, [(n, url, text) for n, url, _, text in rows])
