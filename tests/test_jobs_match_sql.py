@@ -6,6 +6,7 @@ The plans of each job's result and of all its writes are checked along the way.
 
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from unittest import mock
 
 import pytest
 
@@ -35,11 +36,20 @@ def folders(small_data, awkward_data, empty_data):
 @pytest.fixture(scope="module")
 def runs(request, spark, folders):
     """The future rows and plan faults of each case. Small jobs mostly wait, so they overlap."""
-    faults = defaultdict(list)
+    faults, probed = defaultdict(list), set()
+    sample = type(spark.range(0)).sample
 
     def inspect(df):
         faults[df.sparkSession.conf.get(CASE, None)] += unscalable_steps(df)
 
+    def probe(df, *arguments, **options):
+        """Unless every size limit is tiny, no job looks for hot keys in one table twice."""
+        case, files = df.sparkSession.conf.get(CASE), tuple(df.inputFiles())
+        if (case, files) in probed and case.endswith("ordinary") and "/part-" not in str(files):
+            faults[case].append(f"second probe of {files}")
+        probed.add((case, files))
+        return sample(df, *arguments, **options)
+
     def run(name, records):
         session, case = spark.newSession(), f"{name} {records}"
         with properties(session, {CASE: case, **(TINY_LIMITS if records == "awkward" else {})}):
@@ -51,7 +61,7 @@ def runs(request, spark, folders):
     # PySpark sets up its callbacks for streams without a lock, so streams take turns.
     batches, streams = ThreadPoolExecutor(4), ThreadPoolExecutor(1)
     futures = {}
-    with before_each_write(inspect):
+    with before_each_write(inspect), mock.patch.object(type(spark.range(0)), "sample", probe):
         for case in (item.callspec.params for item in cases):
             pool = streams if case["name"].startswith("stream_") else batches
             futures[case["name"], case["records"]] = pool.submit(run, **case)
