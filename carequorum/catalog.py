@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -49,7 +50,7 @@ def plain_sql(job: Job) -> str | None:
 
     The statements are written for clarity, not speed. Estimates and models have none.
     """
-    statement = resources.files(inspect.getmodule(job).__package__) / "sql" / f"{job.__name__}.sql"
+    statement = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
     if not statement.is_file():
         return None
     terms = (resources.files("carequorum.sources") / "terms.sql").read_text("utf-8")

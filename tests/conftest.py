@@ -26,6 +26,9 @@ def spark() -> SparkSession:
         {
             "spark.master": "local[8]",
             "spark.driver.memory": "4g",
+            # Thousands of tiny queries never repay the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "4",
             # No result may depend on the session's time zone.
             "spark.sql.session.timeZone": "Pacific/Auckland",
