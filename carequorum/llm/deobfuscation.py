@@ -121,10 +121,10 @@ def _spelled_digits(text: str) -> Iterator[Edit]:
         start, end = name.span()
         if last_end is not None and start - last_end <= 2 and text[last_end:start] in ", -":
             start = last_end
-        elif not (
-            _NUMERAL_AFTER.match(text, end)
-            or _NUMERAL_BEFORE.search(text, max(0, start - _CONTEXT), start)
-        ):
-            continue
+        elif not _NUMERAL_AFTER.match(text, end):
+            before = _NUMERAL_BEFORE.search(text, max(0, start - _CONTEXT), start)
+            # After a number in figures, a lone "un" is the French article.
+            if not before or (name.group() == "un" and before.group()[0].isdigit()):
+                continue
         last_end = end
         yield start, end, _DIGITS[name.group()]

@@ -89,6 +89,10 @@ def test_ordinary_text_is_left_alone(text):
     assert mask(text) == text
 
 
+def test_an_article_after_a_number_is_not_one_of_its_digits():
+    assert mask("Appelez le +1 555 010 0199 un soir.") == "Appelez le [PHONE] un soir."
+
+
 def test_overlapping_spans_become_one_mask():
     assert mask("to a@10.0.0.1, +1 555.010.0.199!") == "to [EMAIL], [PHONE]!"
 
