@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 ArrayFunction = Callable[[pa.Array], pa.Array]
 CutRule = Callable[[np.ndarray], np.ndarray]
 
-_SLICE_BYTES = 4 << 20
-_REMEMBERED_WORDS = 1_000_000
-_REMEMBERED_BYTES = 32 << 20
+_SLICE_BYTES = 2 << 20
+_REMEMBERED_WORDS = 400_000
+_REMEMBERED_BYTES = 16 << 20
 
 
 def whole_text(text: Column | str) -> Column:
@@ -31,7 +31,9 @@ def even_slices(sizes: np.ndarray, target: int) -> Iterator[slice]:
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Slices of a batch small enough that per-byte working arrays stay small."""
-    return even_slices(pc.binary_length(texts).to_numpy(), _SLICE_BYTES)
+    yield from even_slices(pc.binary_length(texts).to_numpy(), _SLICE_BYTES)
+    # Workers outlive their tasks, and Arrow would hold on to its peak for all that time.
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(text: Column | str, start_task: Callable[[], ArrayFunction], returns: str) -> Column:
