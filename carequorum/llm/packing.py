@@ -7,6 +7,7 @@ window is ever cut.
 
 import json
 import os
+import string
 from collections.abc import Iterator
 from itertools import pairwise
 from pathlib import Path
@@ -35,6 +36,8 @@ ID_TYPE = np.dtype("<u4")
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _WORDS_PER_CALL = 2000
+_IS_LETTER = np.array([chr(byte) in string.ascii_letters for byte in range(256)])
+_IS_MARK = np.array([chr(byte) in '.,;:!?"()' for byte in range(256)])
 
 
 def cut_pieces(
@@ -55,7 +58,7 @@ def cut_pieces(
         ids_of = WordMemo(_WordEncoder(definition), pa.list_(pa.uint32()))
         for batch in batches:
             for part in text_slices(batch["text"]):
-                words = Words.cut(batch["text"][part], before_blanks)
+                words = Words.cut(batch["text"][part], _before_words)
                 encoded = ids_of(words.values)
                 bounds = encoded.offsets.to_numpy()[words.bounds].astype(np.int64)
                 ids = np.insert(encoded.values.to_numpy(), bounds[1:], end_id)
@@ -102,12 +105,24 @@ def assemble_sequences(placed: DataFrame, pad_id: int, window: int = WINDOW) ->
     return sequences.select("sequence_id", "tokens", offsets, padded.alias("ids"))
 
 
+def _before_words(data: np.ndarray) -> np.ndarray:
+    """Where a byte-level tokenizer always starts afresh: at blanks, and at marks after a letter."""
+    is_cut = before_blanks(data)
+    marks = np.flatnonzero(_IS_MARK[data])
+    is_cut[marks[_IS_LETTER[data[marks - 1]]]] = True
+    return is_cut
+
+
 def _require_byte_level(definition: dict) -> None:
-    """Such a tokenizer never joins a word to the blank after it, so words can be encoded apart."""
+    """Only such a tokenizer gives the same ids when words are encoded apart."""
     split = definition["pre_tokenizer"] or {}
     is_plain = split.get("use_regex", True) and not split.get("add_prefix_space")
     if split.get("type") != "ByteLevel" or not is_plain or definition["normalizer"]:
         raise ValueError("Packing needs a byte-level tokenizer that leaves the text as it is.")
+    for token in definition["added_tokens"]:
+        words = Words.cut(pa.array([token["content"]]), _before_words).values
+        if len(words) > 1 or token["lstrip"] or token["rstrip"] or not token["content"].isascii():
+            raise ValueError(f"The added token {token['content']!r} is not one plain ASCII word.")
 
 
 class _WordEncoder:
@@ -126,7 +141,7 @@ class _WordEncoder:
     def __call__(self, words: pa.Array) -> pa.Array:
         # Words are run together wherever the tokenizer is sure to part them again.
         offsets, data = utf8_buffers(words)
-        is_joint = np.append(before_blanks(np.frombuffer(data, np.uint8)), False)[offsets]
+        is_joint = np.append(_before_words(np.frombuffer(data, np.uint8)), False)[offsets]
         is_joint[::_WORDS_PER_CALL] = False
         edges = offsets[~is_joint].tolist()
         runs = (str(data[start:end], "utf-8") for start, end in pairwise(edges))

@@ -1,3 +1,4 @@
+import random
 import zlib
 from collections import defaultdict
 
@@ -70,7 +71,9 @@ def test_least_squares_leave_little_to_the_greedy_step():
 
 
 def test_sequences_give_back_every_document(spark, tokenizer_path, ids_of):
-    rows = ODD_DOCUMENTS + [(n, prose(n, n)) for n in range(60)]
+    rng = random.Random(0)
+    jumbles = ["".join(rng.choices("ats1é漢'.,!(  \n\t\xa0\u2003", k=80)) for _ in range(300)]
+    rows = [*ODD_DOCUMENTS, *enumerate([prose(n, n) for n in range(60)] + jumbles)]
     placed = place_pieces(cut_pieces(documents(spark, rows), tokenizer_path, 1, 96), 96)
     pieces = placed.collect()
     lengths = sequence_lengths(pieces)
