@@ -114,8 +114,8 @@ _NUMERIC_DETECTORS = (
 
 
 def _span_lists(texts: pa.Array) -> pa.Array:
-    suspects = pc.if_else(pc.match_substring_regex(texts, TRACES), texts, None).to_pylist()
-    spans = (spans_of(text) if text else [] for text in suspects)
+    suspects = pc.match_substring_regex(texts, TRACES).to_pylist()
+    spans = (spans_of(text.as_py()) if suspect else [] for text, suspect in zip(texts, suspects))
     return pa.array(spans, pa.list_(pa.struct(_SPAN)))
 
 

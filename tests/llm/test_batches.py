@@ -1,12 +1,15 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from carequorum.llm import batches
+from carequorum.llm import batches, pii
 from carequorum.llm.batches import WordMemo, Words, before_blanks, even_slices, map_texts
+from carequorum.llm.quality import ngram_features
+from carequorum.llm.toxicity_features import distinct_terms
 from tests.support import frame, rows_of
 
 
@@ -24,6 +27,21 @@ def test_slices_cover_everything_and_keep_a_large_item_whole():
     assert [sizes[part].tolist() for part in even_slices(sizes, 10)] == [[1, 1], [50, 0, 4], [4, 4]]
 
 
+def sorted_terms(texts):
+    return pa.array(map(sorted, distinct_terms(texts).to_pylist()), pa.list_(pa.string()))
+
+
+@pytest.mark.parametrize(
+    "compute", [pii._span_lists, pii._masked_texts, ngram_features, sorted_terms]
+)
+def test_a_slice_of_a_batch_gives_what_its_texts_give_alone(compute):
+    # The addresses are made up.
+    texts = ["é" * n + f" to {n}@example.org" * (n % 3) for n in range(20)]
+    alone = [compute(pa.array([text]))[0].as_py() for text in texts]
+    for start in range(len(texts)):
+        assert compute(pa.array(texts)[start:]).to_pylist() == alone[start:]
+
+
 def test_a_full_memo_forgets_words_but_stays_right(monkeypatch):
     monkeypatch.setattr(batches, "_REMEMBERED_WORDS", 4)
     computed = []
