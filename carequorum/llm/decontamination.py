@@ -4,6 +4,10 @@ A spaced seed hashes the words at the 1s of a mask and ignores those at its 0s (
 "PatternHunter", 2002). A seed that a document shares with an item suggests how the two align. The
 words around the hit are then compared, so substituted words are tolerated and chance hits dropped.
 The corpus is read once, and no text is shuffled.
+
+A seed that many items hold, as in a question template, would pair each of them with each document
+that holds it too. Around such seeds a second pass compares the different windows of both sides
+under every possible set of substitutions, which is an equi-join and finds the same overlaps.
 """
 
 from dataclasses import dataclass
@@ -13,10 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carequorum.llm.batches import whole_text
-from carequorum.operators.joins import fits_broadcast, lookup_join, salted_join
+from carequorum.operators.counting import count_by
+from carequorum.operators.joins import fits_broadcast, lookup_join, salted_join, split_by_lookup
 from carequorum.operators.rows import with_columns_once
+from carequorum.settings import Setting
 from carequorum.sources.storage import materialize
 
+# A seed at more places of the benchmark is not verified against each of them in turn.
+SEED_PLACES = Setting("spark.carequorum.seedPlaces", 64)
+
 # The sieve for a large benchmark has at most this many rows of 64 bits, whatever the benchmark.
 _SIEVE_ROWS = 1 << 21
 
@@ -54,6 +63,17 @@ class OverlapRule:
         """Where, from a seed's start, the words lie that can share a window with it."""
         return range(min(map(len, self.masks)) - self.window, self.window)
 
+    @property
+    def outlines(self) -> list[list[int]]:
+        """Every way in which the equal words of an overlap can lie, counted from the first."""
+        equal = self.window - self.substitutions
+        short_items = [list(range(words)) for words in range(min(map(len, self.masks)), equal)]
+        return short_items + [[0, *rest] for rest in combinations(range(1, self.window), equal - 1)]
+
+    def needed(self, item_words: str) -> Column:
+        """How many equal words an overlap with an item of this length takes."""
+        return F.least(F.lit(self.window - self.substitutions), item_words)
+
 
 def find_overlaps(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
@@ -67,55 +87,74 @@ def find_overlaps(
     An item too short for the rule must occur whole, and one shorter than every mask, like a null
     or empty text, overlaps nothing. Items with the same words count once, under the smallest id.
     Repeated rows give one result row, rows without a ``doc_id`` none. Other columns are ignored.
-    """
-    items = materialize(
-        benchmark.groupBy(_words("text").alias("item"))
-        .agg(F.min("item_id").alias("item_id"))
-        .withColumns({"item_key": F.xxhash64("item"), "item_words": F.size("item")})
-    )
-    hits = _seed_hits(docs.select("doc_id", "text").dropna(), items, rule)
 
-    places = F.array(*(F.col("item_at") + step for step in rule.steps_around_seed))
-    equal = F.filter(places, lambda place, n: F.get("around", n) == F.get("item", place))
-    needed = F.least(F.lit(rule.window - rule.substitutions), "item_words")
-    firsts = F.filter("equal", lambda at, n: F.get("equal", n + needed - 1) - at < rule.window)
-    # The windows around one hit overlap each other, so together they form a single stretch.
-    last = F.try_element_at("firsts", F.lit(-1)) + rule.window - 1
-    matched = F.filter("equal", lambda place: place.between(F.get("firsts", 0), last))
+    This names every pair, for auditing. To filter a corpus, use ``contaminated_documents``.
+    """
+    items, wanted = _indexed(benchmark, rule)
     return (
-        hits.transform(with_columns_once, {"equal": equal})
-        .transform(with_columns_once, {"firsts": firsts})
-        .withColumn("matched", F.explode(matched))
+        _verified(_seed_hits(docs.select("doc_id", "text").dropna(), items, wanted, rule), rule)
         .groupBy("doc_id", "item_key", "item_id", "item_words", "shift")
         .agg(F.count_distinct("matched").alias("matched_words"))
         .select("doc_id", "item_id", "shift", "matched_words", "item_words")
     )
 
 
+def contaminated_documents(
+    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
+) -> DataFrame:
+    """A stored table ``(doc_id, item_id, matched_words)`` of the documents that have an overlap.
+
+    ``item_id`` is the smallest that the document overlaps, and ``matched_words`` counts the places
+    of the document that are equal in any overlap. Odd rows are treated as in ``find_overlaps``.
+    The work per document does not grow with the number of items that share a passage.
+    """
+    texts = docs.select("doc_id", "text").dropna()
+    items, wanted = _indexed(benchmark, rule)
+    is_crowded = F.col("n") > SEED_PLACES.of(docs.sparkSession)
+    crowded = materialize(count_by(wanted, ["seed"]).where(is_crowded).select("seed"))
+
+    def matches_of(seeds: DataFrame) -> DataFrame:
+        verified = _verified(_seed_hits(texts, items, seeds, rule), rule)
+        return verified.select("doc_id", "item_id", F.expr("shift + matched").alias("place"))
+
+    if crowded.isEmpty():
+        matches = matches_of(wanted)
+    else:
+        common, rare = map(materialize, split_by_lookup(wanted, crowded, ["seed"]))
+        matches = matches_of(rare).unionByName(_window_matches(texts, items, common, rule))
+    first_item, words = F.min("item_id").alias("item_id"), F.count("*").alias("matched_words")
+    places = matches.groupBy("doc_id", "place").agg(first_item)
+    return materialize(places.groupBy("doc_id").agg(first_item, words))
+
+
 def flag_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
 ) -> DataFrame:
-    """One row ``(doc_id, contaminated, n_items, matched_words)`` per input row.
+    """One row ``(doc_id, contaminated, item_id, matched_words)`` per input row.
 
-    ``matched_words`` is that of the document's best overlap; both counts are 0 for a clean one.
-    Odd rows are treated as in ``find_overlaps``, so a row without an id is never flagged.
+    The last two are those of ``contaminated_documents``, or null and 0 for a clean document. Odd
+    rows are treated as in ``find_overlaps``, so a row without an id is never flagged.
     """
-    summary = (
-        find_overlaps(docs, benchmark, rule)
-        .groupBy("doc_id", "item_id")
-        .agg(F.max("matched_words").alias("matched_words"))
-        .groupBy("doc_id")
-        .agg(F.count("*").alias("n_items"), F.max("matched_words").alias("matched_words"))
-    )
-    flagged = lookup_join(docs.select("doc_id"), materialize(summary), ["doc_id"], "left")
-    return flagged.select(
+    found = contaminated_documents(docs, benchmark, rule)
+    return lookup_join(docs.select("doc_id"), found, ["doc_id"], "left").select(
         "doc_id",
-        F.col("n_items").isNotNull().alias("contaminated"),
-        F.zeroifnull("n_items").alias("n_items"),
+        F.col("matched_words").isNotNull().alias("contaminated"),
+        "item_id",
         F.zeroifnull("matched_words").alias("matched_words"),
     )
 
 
+def _indexed(benchmark: DataFrame, rule: OverlapRule) -> tuple[DataFrame, DataFrame]:
+    """Stored tables of the different items and of their seeds."""
+    items = materialize(
+        benchmark.groupBy(_words("text").alias("item"))
+        .agg(F.min("item_id").alias("item_id"))
+        .withColumns({"item_key": F.xxhash64("item"), "item_words": F.size("item")})
+    )
+    seeds = _seeds(items, "item_key", F.col("item"), rule)
+    return items, materialize(seeds.select("seed", "item_key", F.col("at").alias("item_at")))
+
+
 def _words(text: str) -> Column:
     return F.regexp_extract_all(F.lower(whole_text(text)), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
@@ -138,10 +177,10 @@ def _seeds(df: DataFrame, key: str, words: Column, rule: OverlapRule) -> DataFra
     )
 
 
-def _seed_hits(texts: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
-    """Each seed that a document shares with an item, with that item and the words ``around``."""
-    wanted = _seeds(items, "item_key", F.col("item"), rule)
-    wanted = materialize(wanted.select("seed", "item_key", F.col("at").alias("item_at")))
+def _seed_hits(
+    texts: DataFrame, items: DataFrame, wanted: DataFrame, rule: OverlapRule
+) -> DataFrame:
+    """Each ``wanted`` seed that a document holds, with its item and the words ``around``."""
     seeds = _seeds(texts, "doc_id", _words("text"), rule)
     # Unlike a lambda, this stays in generated code and so never copies the document.
     around = F.array(*(F.get("words", F.col("at") + step) for step in rule.steps_around_seed))
@@ -154,6 +193,77 @@ def _seed_hits(texts: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFra
     return hits.withColumn("shift", F.col("at") - F.col("item_at"))
 
 
+def _verified(hits: DataFrame, rule: OverlapRule) -> DataFrame:
+    """A row for each place of the item that is ``matched`` in an overlap around a hit."""
+    places = F.array(*(F.col("item_at") + step for step in rule.steps_around_seed))
+    equal = F.filter(places, lambda place, n: F.get("around", n) == F.get("item", place))
+    needed = rule.needed("item_words")
+    firsts = F.filter("equal", lambda at, n: F.get("equal", n + needed - 1) - at < rule.window)
+    # The windows around one hit overlap each other, so together they form a single stretch.
+    last = F.try_element_at("firsts", F.lit(-1)) + rule.window - 1
+    matched = F.filter("equal", lambda place: place.between(F.get("firsts", 0), last))
+    return (
+        hits.transform(with_columns_once, {"equal": equal})
+        .transform(with_columns_once, {"firsts": firsts})
+        .withColumn("matched", F.explode(matched))
+    )
+
+
+def _window_matches(
+    texts: DataFrame, items: DataFrame, wanted: DataFrame, rule: OverlapRule
+) -> DataFrame:
+    """Rows ``(doc_id, item_id, place)`` for the overlaps that hold one of the ``wanted`` seeds.
+
+    Equal windows are compared once, and of the items that share an outline the smallest id stays.
+    """
+    held = lookup_join(wanted, items, ["item_key"])
+    held = held.withColumnsRenamed({"item": "words", "item_at": "at"})
+    known = materialize(
+        _windows(held, rule)
+        .groupBy("window", rule.needed("item_words").alias("needed"))
+        .agg(F.min("item_id").alias("item_id"))
+        .transform(_outlined, rule)
+        .where(F.size("outline") == F.col("needed"))
+        .groupBy("seed")
+        .agg(F.min("item_id").alias("item_id"))
+    )
+    hits = _sifted(_seeds(texts, "doc_id", _words("text"), rule), wanted)
+    windows = materialize(_windows(hits, rule).select("doc_id", "start", "window").distinct())
+    likely = _sifted(_outlined(windows.select("window").distinct(), rule), known)
+    overlapping = materialize(
+        lookup_join(materialize(likely.select("window", "outline", "seed")), known, ["seed"])
+        .withColumn("step", F.explode("outline"))
+        .groupBy("window")
+        .agg(F.min("item_id").alias("item_id"), F.collect_set("step").alias("steps"))
+    )
+    matches = lookup_join(windows, overlapping, ["window"]).withColumn("step", F.explode("steps"))
+    return matches.select("doc_id", "item_id", F.expr("start + step").alias("place"))
+
+
+def _windows(seeds: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Each seed with the ``start`` and the text of every ``window`` that can hold it."""
+    earliest = F.greatest(F.col("at") + rule.steps_around_seed.start, F.lit(0))
+    window = F.array_join(F.slice("words", F.col("start") + 1, rule.window), " ")
+    starts = seeds.withColumn("start", F.explode_outer(F.sequence(earliest, "at")))
+    return starts.withColumn("window", window)
+
+
+def _outlined(windows: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Each ``outline`` that fits into a window, with a ``seed`` that hashes all its words."""
+    outlines = F.from_json(F.lit(str(rule.outlines)), "array<array<int>>")
+    words = (F.get("words", F.get("outline", n)) for n in range(rule.window - rule.substitutions))
+    # Every row becomes hundreds, which adaptive partition sizes do not foresee. Splitting ahead of
+    # the shuffle also keeps generated code from doing it once per outline.
+    tasks = int(windows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        windows.withColumn("words", F.split("window", " "))
+        .repartition(tasks, "words")
+        .withColumn("outline", F.explode(outlines))
+        .where(F.array_max("outline") < F.size("words"))
+        .withColumn("seed", F.xxhash64("outline", *words))
+    )
+
+
 def _sifted(seeds: DataFrame, wanted: DataFrame) -> DataFrame:
     """The seeds that pass a blocked Bloom filter: all wanted ones, and few others."""
     row = F.pmod(F.shiftright("seed", 18), F.lit(_SIEVE_ROWS))

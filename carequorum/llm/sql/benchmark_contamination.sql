@@ -10,7 +10,7 @@ WITH doc_words AS (
     )
     WHERE size >= 6
 ), equal_words AS (
-    SELECT doc_id, item_id, size, item_place, place - item_place AS shift,
+    SELECT doc_id, item_id, size, place, item_place, place - item_place AS shift,
            count(*) OVER (
                PARTITION BY doc_id, item_id, place - item_place ORDER BY item_place
                RANGE BETWEEN CURRENT ROW AND 12 FOLLOWING
@@ -22,10 +22,8 @@ WITH doc_words AS (
         PARTITION BY doc_id, item_id, shift ORDER BY item_place
         RANGE BETWEEN 12 PRECEDING AND CURRENT ROW
     )
-), alignments AS (
-    SELECT doc_id, item_id, count(*) AS matched FROM matched_words GROUP BY doc_id, item_id, shift
 )
-SELECT doc_id, count(item_id) > 0 AS contaminated, count(DISTINCT item_id) AS n_items,
-       coalesce(max(matched), 0) AS matched_words
-FROM documents LEFT JOIN alignments USING (doc_id)
+SELECT doc_id, count(place) > 0 AS contaminated, min(item_id) AS item_id,
+       count(DISTINCT place) AS matched_words
+FROM documents LEFT JOIN matched_words USING (doc_id)
 GROUP BY doc_id

@@ -43,8 +43,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the rows whose id has no overlap with the folder's benchmark; rows without an id go."""
     docs = docs.where(F.col("doc_id").isNotNull())
-    overlaps = decontamination.find_overlaps(docs, read_corpus_table(spark, data_dir, "benchmark"))
-    contaminated = materialize(overlaps.select("doc_id").distinct())
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    contaminated = decontamination.contaminated_documents(docs, benchmark).select("doc_id")
     return lookup_join(docs, contaminated, ["doc_id"], "anti").to(docs.schema)
 
 

@@ -1,3 +1,4 @@
+import random
 from importlib import resources
 from itertools import combinations
 
@@ -5,9 +6,17 @@ import duckdb
 import pytest
 
 from carequorum.llm import jobs
-from carequorum.llm.decontamination import OverlapRule, find_overlaps, flag_contaminated
+from carequorum.llm.decontamination import SEED_PLACES, OverlapRule, find_overlaps, flag_contaminated
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, with_clashing_columns
-from tests.support import assert_same_table, before_each_write, frame, physical_plan, rows_of
+from tests.support import (
+    assert_same_table,
+    before_each_write,
+    frame,
+    physical_plan,
+    properties,
+    rows_of,
+    unscalable_steps,
+)
 
 ITEM = [f"w{n}" for n in range(30)]
 
@@ -37,7 +46,8 @@ def test_any_three_substitutions_are_tolerated_and_no_four(spark, either_plan):
     assert rows_of(found) == [(n, 7, -4, 10, 30) for n, c in enumerate(changes) if len(c) == 3]
 
 
-def test_odd_documents_and_items(spark, either_plan):
+@pytest.mark.parametrize("places", [0, SEED_PLACES.default])
+def test_odd_documents_and_items(spark, either_plan, places):
     whole, short = " ".join(ITEM), "a b c d e f g"
     items = [(2, whole), (1, whole), (1, whole), (3, short), (4, "a b c"), (5, None), (6, "")]
     planted = [
@@ -48,20 +58,43 @@ def test_odd_documents_and_items(spark, either_plan):
         (None, whole),
     ]
     benchmark = benchmark_of(spark, [*items, (None, "v " * 12)])
-    flags = rows_of(flag_contaminated(documents(spark, planted + ODD_DOCUMENTS), benchmark))
+    with properties(spark, {SEED_PLACES.key: places}):
+        flags = rows_of(flag_contaminated(documents(spark, planted + ODD_DOCUMENTS), benchmark))
     assert len(flags) == len(planted + ODD_DOCUMENTS)
-    assert [row for row in flags if row[1:] != (False, 0, 0)] == [
-        *[(1, True, 2, 30)] * 2,
+    assert [row for row in flags if row[1:] != (False, None, 0)] == [
+        *[(1, True, 1, 30 + 7 + 30)] * 2,
         (2, True, 1, 10),
-        (4, True, 1, 12),
+        (4, True, None, 15),
     ]
 
 
+@pytest.mark.parametrize("places", [0, 3, 1000])
+def test_shared_templates_lose_no_overlap(spark, places):
+    rng = random.Random(0)
+    items = [
+        [*prose(n, n % 7).split(), *ITEM[: rng.choice([6, 8, 9, 16])], *prose(-n, n % 5).split()]
+        for n in range(40)
+    ]
+
+    def quoted(words):
+        return " ".join("x" if rng.random() < 0.2 else word for word in words)
+
+    docs = documents(spark, [(n, f"{prose(n, n % 3)} {quoted(items[n % 40])}") for n in range(400)])
+    benchmark = benchmark_of(spark, enumerate(map(" ".join, items)))
+    steps = []
+    with properties(spark, {SEED_PLACES.key: places}):
+        with before_each_write(lambda df: steps.extend(unscalable_steps(df))):
+            flags = flag_contaminated(docs, benchmark)
+    expected = stated_result(docs, benchmark)
+    assert 100 < sum(expected["contaminated"].to_pylist()) < 350 and not steps
+    assert_same_table(flags, expected)
+
+
 def test_empty_tables_overlap_nothing(spark):
     rows = [(1, " ".join(ITEM))]
     assert flag_contaminated(documents(spark, []), benchmark_of(spark, rows)).collect() == []
     flags = flag_contaminated(documents(spark, rows), benchmark_of(spark, []))
-    assert rows_of(flags) == [(1, False, 0, 0)]
+    assert rows_of(flags) == [(1, False, None, 0)]
 
 
 def test_the_job_returns_what_its_sql_states_without_any_python(spark, small_data):
