@@ -24,25 +24,33 @@ _DIGIT_NAMES = (
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
 _DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())}
+# When numbers are read out, "oh" is 0, and these words repeat the next digit.
+_DIGITS["oh"] = "0"
+_REPEATS = {"double ": 2, "triple ": 3}
 _AT, _DOT = "(?:at|arroba|arobase)", "(?:dot|punkt|point|punto)"
 # Common endings of domains that are not everyday English words.
 _ENDING = "(?:com|org|net|edu|gov|info|biz|io|co|eu|uk|de|fr|es|ch|nl|ca|au|ru|br|mx|jp|cn)"
 _OPEN, _CLOSE = r" ?[(\[{<_] ?", r" ?[)\]}>_] ?"
+# The three signs as HTML character references and as URL escapes.
+_ESCAPED_AT = "&#0{0,4}64;|&#x0{0,4}40;|&commat;|%40"
+_ESCAPED_DOT = "&#0{0,4}46;|&#x0{0,4}2e;|&period;|%2e"
+_ESCAPED_PLUS = "&#0{0,4}43;|&#x0{0,4}2b;|&plus;|%2b"
 
 # The soft hyphen, zero-width spaces and joiners, direction marks and the byte order mark.
 _INVISIBLE = re.compile(r"[\xad\u200b-\u200f\u2060\ufeff]+")
 _NAMES = f"(?:{'|'.join(_DIGITS)})"
-_DISGUISED_DOT = rf"(?:{_OPEN}(?:{_DOT}|\.){_CLOSE}| {_DOT} )"
-_NUMERAL, _GAP = rf"\b(?:{_NAMES}|[0-9]{{1,4}})\b", rf"(?:[ ,().-]{{1,3}}|{_DISGUISED_DOT})"
+_DISGUISED_DOT = rf"(?:{_OPEN}(?:{_DOT}|\.){_CLOSE}| {_DOT} |-{_DOT}-)"
+_NUMERAL = rf"\b(?:(?:{'|'.join(_REPEATS)})?{_NAMES}|[0-9]{{1,4}})\b"
+_GAP = rf"(?:[ ,().-]{{1,3}}|{_DISGUISED_DOT})"
 _DIGIT_NAME = re.compile(rf"\b{_NAMES}\b")
 _NUMERAL_AFTER = re.compile(_GAP + _NUMERAL)
 _NUMERAL_BEFORE = re.compile(rf"{_NUMERAL}{_GAP}\Z")
 _SIGN = re.compile(
-    rf"(?P<at>{_OPEN}(?:{_AT}|@){_CLOSE}| @ (?=[a-z])"
+    rf"(?P<at>{_OPEN}(?:{_AT}|@){_CLOSE}| @ (?=[a-z])|{_ESCAPED_AT}"
     # A bare "at" is an ordinary word unless a disguised domain with a common ending follows.
-    rf"| {_AT} (?=(?:[a-z0-9.-]{{1,253}}{_DISGUISED_DOT}){{1,9}}{_ENDING}\b))"
-    rf"|(?P<dot>{_DISGUISED_DOT})"
-    r"|(?P<plus>\bplus (?=[0-9]))"
+    rf"|(?: {_AT} |-{_AT}-)(?=(?>[a-z0-9.-]{{1,253}}?{_DISGUISED_DOT}){{1,9}}{_ENDING}\b))"
+    rf"|(?P<dot>{_DISGUISED_DOT}| \. (?={_ENDING}\b)|{_ESCAPED_DOT})"
+    rf"|(?P<plus>(?:\bplus |{_ESCAPED_PLUS})(?=[0-9]))"
 )
 _SIGNS = {"at": "@", "dot": ".", "plus": "+"}
 _CONTEXT = 24
@@ -63,7 +71,8 @@ _BEYOND_LATIN = re.compile(r"[^\x00-\x7fÀ-ž]")
 
 # Only a text with a match for this holds a digit or an at sign once normalised.
 TRACES = (
-    f"[0-9@İ]|{_BEYOND_LATIN.pattern}|(?i:{_NAMES}{_GAP}{_NAMES}|{_OPEN}{_AT}|{_DISGUISED_DOT})"
+    f"[0-9@İ]|{_BEYOND_LATIN.pattern}|(?i:(?:{_NAMES}{_GAP}|{'|'.join(_REPEATS)}){_NAMES}"
+    f"|{_OPEN}{_AT}|{_ESCAPED_AT}|{_DISGUISED_DOT})"
 )
 
 
@@ -119,12 +128,14 @@ def _spelled_digits(text: str) -> Iterator[Edit]:
     last_end = None
     for name in _DIGIT_NAME.finditer(text):
         start, end = name.span()
+        repeat = next((word for word in _REPEATS if text.endswith(word, 0, start)), "")
+        start -= len(repeat)
         if last_end is not None and start - last_end <= 2 and text[last_end:start] in ", -":
             start = last_end
         elif not _NUMERAL_AFTER.match(text, end):
             before = _NUMERAL_BEFORE.search(text, max(0, start - _CONTEXT), start)
-            # After a number in figures, a lone "un" is the French article.
-            if not before or (name.group() == "un" and before.group()[0].isdigit()):
+            # After a number in figures, a lone "un" is the French article and "oh" an exclamation.
+            if not before or (name.group() in ("un", "oh") and before.group()[0].isdigit()):
                 continue
         last_end = end
-        yield start, end, _DIGITS[name.group()]
+        yield start, end, _DIGITS[name.group()] * _REPEATS.get(repeat, 1)

@@ -23,17 +23,25 @@ PATTERNS = {
 FRAGMENTS = [
     *"a@.-+ (0٣１İ\u200b", "b.c", "@d.e", "1.2", "256", "0000", "4111 1111", "1111-1111",
     "+1 (555) ", " one", " TWO ", " dot ", " at ", "[at]", "(.)", "org",
+    " oh", " double", " triple", "-at-", "-dot-", "&commat;", "&period;", "%40", "%2B",
 ]
 DISGUISED = [
     ("email", "jo [at] mail (dot) example {.} org"),
     ("email", "Jo dot Bloggs AT example DOT org"),
     ("email", "jo @ example.org"),
     ("email", "jо\u200bhn＠ехаmple。org"),
+    ("email", "jo-at-my-mail-dot-example-dot-org"),
+    ("email", "jo&#64;example&#x2E;org"),
+    ("email", "jo&commat;example&period;org"),
+    ("email", "jo%40example.org"),
+    ("email", "jo @ example . org"),
     ("ip", "10[.]0[.]0[.]7"),
     ("ip", "one nine two dot zero dot two dot 44"),
     ("card", "４１１１ １１１１ １１１１ １１１１"),
     ("card", "four one one one 1111–1111 111 one"),
     ("phone", "plus one (five five five) 010-0199"),
+    ("phone", "+1 triple five oh one oh oh one double nine"),
+    ("phone", "%2B1 555 010 0199"),
     ("phone", "+49 drei null fünf fünf fünf null eins neun neun"),
     ("phone", "+١ ٥٥٥ ٠١٠ ٠١٩٩"),
 ]
@@ -81,6 +89,7 @@ def test_a_disguise_is_found_at_its_place_in_the_source(spark):
         "Meet me at noon. Or at home.",
         "It is for sale at example.com now.",
         "At one point we stopped at that point and looked at the dot on the map.",
+        "Oh, a stay-at-home dot-com founder got a double one day, 5%40 of the time.",
         "un 4111111111111112 dos",
         "Version 1.2.3 of 300.1.2.3",
     ],
@@ -97,7 +106,9 @@ def test_overlapping_spans_become_one_mask():
     assert mask("to a@10.0.0.1, +1 555.010.0.199!") == "to [EMAIL], [PHONE]!"
 
 
-@pytest.mark.parametrize("unit", ["a", "a@", "1", "1.", "+1", " ", "one ", "a at ", "[at]", "-."])
+@pytest.mark.parametrize(
+    "unit", ["a", "a@", "1", "1.", "+1", " ", "one ", "a at ", "[at]", "-.", "a-at-b-dot-", "-at"]
+)
 def test_long_runs_take_linear_time(unit):
     started = time.process_time()
     assert spans_of(unit * 50_000 + " @, a@b.c")[-1].kind == "email"
