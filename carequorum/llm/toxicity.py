@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from carequorum.llm.batches import map_texts, text_slices
 from carequorum.llm.boosting import BoostedTrees, Calibration
-from carequorum.llm.toxicity_features import Lexicon, dense_features, distinct_terms
+from carequorum.llm.toxicity_features import Lexicon, dense_features, weighted_terms
 from carequorum.llm.training import labelled_sample
 
 _FOLDS = 5
@@ -76,11 +76,11 @@ def _learn_lexicon(sample: DataFrame, size: int) -> Lexicon:
     base_rate = min(sample.agg(F.avg("label")).first()[0] or 0.0, 0.99)
     counts = []
     for edition in range(_FOLDS + 1):
-        is_seen = F.col("fold") != edition
-        counts.append((F.count_if(is_seen & (F.col("label") == 1)), F.count_if(is_seen)))
-    terms = map_texts("text", lambda: distinct_terms, "array<string>")
+        seen = F.when(F.col("fold") != edition, F.col("weight")).otherwise(0.0)
+        counts.append((F.sum(seen * F.col("label")), F.sum(seen)))
+    terms = map_texts("text", lambda: weighted_terms, "array<struct<term: string, weight: double>>")
     strongest = (
-        sample.select("fold", "label", F.explode_outer(terms).alias("term"))
+        sample.select("fold", "label", F.inline_outer(terms))
         .groupBy("term")
         .agg(F.array(*(_evidence(*pair, base_rate) for pair in counts)).alias("evidence"))
         .where(F.array_max("evidence") > 0)
@@ -93,11 +93,11 @@ def _learn_lexicon(sample: DataFrame, size: int) -> Lexicon:
     return Lexicon(strongest["term"].combine_chunks(), evidence)
 
 
-def _evidence(toxic: Column, texts: Column, base_rate: float) -> Column:
+def _evidence(toxic: Column, uses: Column, base_rate: float) -> Column:
     """How far the Wilson lower bound of a term's toxic share lies from the base rate towards 1."""
     z = _CONFIDENCE_Z
-    spread = z * F.sqrt(F.try_divide(toxic * (texts - toxic), texts) + z**2 / 4)
-    lift = ((toxic + z**2 / 2 - spread) / (texts + z**2) - base_rate) / (1 - base_rate)
+    spread = z * F.sqrt(F.try_divide(toxic * (uses - toxic), uses) + z**2 / 4)
+    lift = ((toxic + z**2 / 2 - spread) / (uses + z**2) - base_rate) / (1 - base_rate)
     return F.when(lift >= _LEAST_EVIDENCE, lift).otherwise(0.0)
 
 

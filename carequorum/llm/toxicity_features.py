@@ -37,6 +37,10 @@ _IS_MARK = np.array([chr(byte) in string.punctuation for byte in range(256)])
 _STEM_LENGTHS = (4, 5, 7)
 _STEM_SIGN = "…"
 _STRONG_EVIDENCE = 0.6
+_PASSAGE_WORDS = 200
+_MOST_USES = 3
+# Multiples of a power of two add up alike in any order, which keeps training repeatable.
+_WEIGHT_STEP = 2**-10
 
 
 @dataclass(frozen=True)
@@ -73,17 +77,28 @@ class Wording:
         return per_spelling.to_numpy(zero_copy_only=False)[self.codes]
 
 
-def distinct_terms(texts: pa.Array) -> pa.Array:
-    """The different words and stems of each text."""
+def weighted_terms(texts: pa.Array) -> pa.Array:
+    """The different words and stems of each text, as ``(term, weight)``.
+
+    The weight is the number of uses per passage, and 3 at most. So a text's label says much about
+    a term that it dwells on, and little about one that a long text holds by chance.
+    """
     wording = Wording(texts)
     kinds = wording.terms()
     encoded = pa.concat_arrays(kinds).dictionary_encode()
     numbers = encoded.indices.to_numpy().reshape(len(kinds), len(wording.plain))
-    keys = np.sort((wording.owners << 32) | numbers[:, wording.codes], axis=None)
-    keys = keys[np.diff(keys, prepend=-1) != 0]
-    offsets = np.searchsorted(keys, np.arange(len(texts) + 1) << 32).astype(np.int32)
+    # The stems of a short word are all the same, and are one use.
+    is_new = np.diff(numbers, axis=0, prepend=-1) != 0
+    keys = (wording.owners << 32) | numbers[:, wording.codes]
+    keys, uses = np.unique(keys[is_new[:, wording.codes]], return_counts=True)
+
+    passages = np.maximum(np.diff(wording.words.bounds) / _PASSAGE_WORDS, 1)
+    weights = np.minimum(uses / passages[keys >> 32], _MOST_USES)
+    weights = np.ceil(weights / _WEIGHT_STEP) * _WEIGHT_STEP
     terms = encoded.dictionary.take(keys & 0xFFFFFFFF).cast(pa.string())
-    return pa.ListArray.from_arrays(offsets, terms)
+    entries = pa.StructArray.from_arrays([terms, weights], ["term", "weight"])
+    offsets = np.searchsorted(keys, np.arange(len(texts) + 1) << 32).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, entries)
 
 
 def dense_features(

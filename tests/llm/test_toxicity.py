@@ -10,7 +10,7 @@ import pytest
 from carequorum.llm import jobs
 from carequorum.llm.boosting import BoostedTrees, Calibration
 from carequorum.llm.toxicity import fit_toxicity_model
-from carequorum.llm.toxicity_features import Lexicon, Wording, dense_features
+from carequorum.llm.toxicity_features import Lexicon, Wording, dense_features, weighted_terms
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, with_clashing_columns
 from tests.support import frame, rows_of, stored_rows
 
@@ -42,6 +42,16 @@ def test_features_see_one_text_at_a_time():
     assert together["disguised_hit_rate"].tolist() == [0, 0, 0, 0, 0.25]
 
 
+def test_a_term_weighs_its_uses_per_passage():
+    texts = pa.array(["zork Zorkface", "", "zork " * 9, "zork" + " a" * 799])
+    short, empty, repetitive, long = (
+        {entry["term"]: entry["weight"] for entry in text}
+        for text in weighted_terms(texts).to_pylist()
+    )
+    assert short == {"zork": 1, "zorkface": 1, "zork…": 2, "zorkf…": 1, "zorkfac…": 1}
+    assert (empty, repetitive["zork"], long["zork"]) == ({}, 3, 0.25)
+
+
 def test_trees_learn_an_interaction():
     features = np.random.default_rng(0).random((3000, 4))
     labels = (features[:, 0] > 0.3) ^ (features[:, 1] > 0.6)
