@@ -3,6 +3,10 @@
 Equal fingerprints are merged first, so copies cost nothing further. The 64 bits are cut into more
 parts than the radius, so two linked fingerprints agree on whole parts and meet in a bucket (Manku,
 Jain and Das Sarma, 2007). Buckets are compared bit-sliced and give spanning trees instead of pairs.
+
+A family of near copies crowds its buckets. These are cut into tiles, and linking each tile by
+itself already joins nearly all of the family. Only the remaining strays meet the other tiles, so no
+link is lost and the family's members are never all compared with each other.
 """
 
 import math
@@ -18,6 +22,7 @@ from pyspark.sql import functions as F
 from carequorum.llm.batches import even_slices, map_texts
 from carequorum.llm.bit_slices import link_within_cells
 from carequorum.operators.components import connected_components
+from carequorum.operators.counting import count_by
 from carequorum.operators.joins import lookup_join
 from carequorum.settings import Setting
 from carequorum.sources.storage import materialize
@@ -25,7 +30,7 @@ from carequorum.sources.storage import materialize
 SHINGLE_WORDS = 4
 RADIUS = 4
 
-# A bucket with more fingerprints is cut into tiles of this size, and each task compares two tiles.
+# A crowded bucket is cut into tiles of this many fingerprints. No task compares more than two.
 TILE_SIZE = Setting("spark.carequorum.simhashTileSize", 8192)
 
 _SEED = 42
@@ -66,7 +71,7 @@ def group_fingerprints(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
         raise ValueError("The radius must lie between 0 and 63.")
     copies = prints.groupBy("fingerprint")
     distinct = materialize(copies.agg(F.min("doc_id").alias("first"), F.count("*").alias("rows")))
-    linked = connected_components(_links(distinct, radius)).toDF("fingerprint", "component")
+    linked = _components(distinct, radius)
     # Only fingerprints with company go on; every other document is its own group.
     members = materialize(
         lookup_join(distinct, linked, ["fingerprint"], "left")
@@ -96,24 +101,66 @@ def bucket_masks(fingerprints: int, radius: int, bucket_size: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _links(distinct: DataFrame, radius: int) -> DataFrame:
+def _components(distinct: DataFrame, radius: int) -> DataFrame:
+    """Rows ``(fingerprint, component)`` for the fingerprints that have a link."""
     tile_size = TILE_SIZE.of(distinct.sparkSession)
     masks = bucket_masks(distinct.count(), radius, tile_size // 2)
     keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
     entries = distinct.select("fingerprint", F.explode(F.array(*keys)).alias("bucket"))
     crowded = materialize(
         entries.groupBy("bucket")
-        .agg(F.ceil(F.count("*") / tile_size).cast("int").alias("tiles"))
+        .agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
         .where(F.col("tiles") > 2)
     )
 
-    # In a crowded bucket every tile meets every other. Any other bucket is one cell.
-    own = F.pmod(F.hash("fingerprint"), F.col("tiles"))
-    others = F.array_remove(F.sequence(F.lit(0), F.col("tiles") - 1), own)
+    # Each tile of a crowded bucket is a cell, and so is any other bucket.
+    tiled = lookup_join(entries, crowded, ["bucket"], "left")
+    cells = tiled.withColumn("cell", F.xxhash64("bucket", _tile_among("tiles")))
+    linked = connected_components(_links(cells, radius, tile_size)).toDF("fingerprint", "component")
+    if crowded.isEmpty():
+        return linked
+
+    members = materialize(
+        lookup_join(tiled.where(F.col("tiles").isNotNull()), linked, ["fingerprint"], "left")
+        .select("bucket", "fingerprint", F.coalesce("component", "fingerprint").alias("component"))
+    )
+    further = _links(_stray_cells(members, tile_size), radius, tile_size)
+    return connected_components(further.union(linked)).toDF("fingerprint", "component")
+
+
+def _tile_among(tiles: str) -> Column:
+    # Every bucket deals differently, so the links found in one tie the tiles of another together.
+    return F.pmod(F.xxhash64("fingerprint", "bucket"), F.col(tiles))
+
+
+def _stray_cells(members: DataFrame, tile_size: int) -> DataFrame:
+    """Cells in which those outside a bucket's largest component, its core, meet all its members."""
+    layouts = materialize(
+        count_by(members, ["bucket", "component"])
+        .groupBy("bucket")
+        .agg(
+            F.max_by("component", "n").alias("core"),
+            F.ceil(F.max("n") / tile_size).alias("core_tiles"),
+            F.ceil((F.sum("n") - F.max("n")) / tile_size).alias("stray_tiles"),
+        )
+        .where(F.col("stray_tiles") > 0)
+    )
+    # The strays' tiles are numbered from 0 upwards, and those of the core from -1 downwards.
+    is_stray = F.col("component") != F.col("core")
+    own = F.when(is_stray, _tile_among("stray_tiles")).otherwise(-1 - _tile_among("core_tiles"))
+    first = F.when(is_stray, -F.col("core_tiles")).otherwise(0)
+    others = F.array_remove(F.sequence(first, F.col("stray_tiles") - 1), own)
+    return (
+        lookup_join(members, layouts, ["bucket"])
+        .withColumn("other", F.explode(others))
+        .withColumn("cell", F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other")))
+    )
+
+
+def _links(entries: DataFrame, radius: int, tile_size: int) -> DataFrame:
+    """Edges ``(src, dst)`` that span the linked fingerprints of each ``cell``."""
     cells = (
-        lookup_join(entries, crowded, ["bucket"], "left")
-        .withColumn("other", F.explode_outer(others))
-        .groupBy(F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other")))
+        entries.groupBy("cell")
         .agg(F.collect_list("fingerprint").alias("members"))
         .where(F.size("members") > 1)
         .select("members")

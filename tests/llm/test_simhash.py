@@ -16,7 +16,7 @@ from carequorum.llm.simhash import (
 )
 from tests.brute_force import components
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose
-from tests.support import frame, properties, rows_of, stored_rows
+from tests.support import frame, properties, rows_of, shuffled_rows, stored_rows
 
 
 def plain_fingerprint(text):
@@ -74,6 +74,23 @@ def test_crowded_buckets_lose_no_link(spark, either_plan):
     assert rows_of(groups.select("doc_id", "component_id")) == sorted(expected.items())
 
 
+def test_a_family_of_near_copies_takes_linear_work_and_keeps_its_strays(spark):
+    family = list(range(1 << 14))
+    # Each stray lies four bits from one member of the family, and so meets it in a single bucket.
+    strays = [member | 0b1111 << shift for member, shift in ((7, 20), (500, 30), (9000, 40))]
+    loner = 0b100001111 << 50
+    table = frame(spark, "doc_id long, fingerprint long", enumerate([*family, *strays, loner]))
+    groups = []
+
+    def job():
+        groups.append(group_fingerprints(table))
+        return groups[0]
+
+    with properties(spark, {TILE_SIZE.key: 64}):
+        assert shuffled_rows(job) < 40 * len(family)
+    assert rows_of(groups[0].where("component_id != 0").select("fingerprint")) == [(loner,)]
+
+
 def test_odd_rows_and_near_copies(spark):
     text = prose("original", 3000)
     rows = [*ODD_DOCUMENTS, (5, text), (3, text.upper().replace(" ", "\n ")), (4, text + " more")]
