@@ -30,6 +30,7 @@ _REPEATS = {"double ": 2, "triple ": 3}
 _AT, _DOT = "(?:at|arroba|arobase)", "(?:dot|punkt|point|punto)"
 # Common endings of domains that are not everyday English words.
 _ENDING = "(?:com|org|net|edu|gov|info|biz|io|co|eu|uk|de|fr|es|ch|nl|ca|au|ru|br|mx|jp|cn)"
+_FILE_TYPE = "(?:css|csv|doc|exe|html|jpg|js|json|md|pdf|php|png|py|txt|xml|zip)"
 _OPEN, _CLOSE = r" ?[(\[{<_] ?", r" ?[)\]}>_] ?"
 # The three signs as HTML character references and as URL escapes.
 _ESCAPED_AT = "&#0{0,4}64;|&#x0{0,4}40;|&commat;|%40"
@@ -54,6 +55,15 @@ _SIGN = re.compile(
 )
 _SIGNS = {"at": "@", "dot": ".", "plus": "+"}
 _CONTEXT = 24
+# Before a plain domain, a bare "at" counts only after a name such as jo.bloggs, jo_b or bloggs84.
+_BARE_AT = re.compile(rf" {_AT} (?=(?:[a-z0-9-]{{1,63}}\.){{1,9}}{_ENDING}\b(?!/))")
+_MAILBOX = re.compile(
+    r"(?<![\w./@-])[a-z]+"
+    rf"(?:[._](?!{_ENDING}\Z|{_FILE_TYPE}\Z)[a-z]+[0-9]*|[a-z]{{3}}[0-9]{{2,}})\Z"
+)
+_SPACED_DOMAIN = re.compile(r" @(?: [a-z0-9-])++(?: \.(?: [a-z0-9-]\b){2,}+)++")
+_SPACED_MAILBOX = re.compile(r"(?<![\w'’])[a-z0-9](?: [a-z0-9._+-])*+\Z")
+_LONGEST_MAILBOX = 64
 
 
 def _homoglyphs() -> dict[int, str]:
@@ -72,7 +82,7 @@ _BEYOND_LATIN = re.compile(r"[^\x00-\x7fÀ-ž]")
 # Only a text with a match for this holds a digit or an at sign once normalised.
 TRACES = (
     f"[0-9@İ]|{_BEYOND_LATIN.pattern}|(?i:(?:{_NAMES}{_GAP}|{'|'.join(_REPEATS)}){_NAMES}"
-    f"|{_OPEN}{_AT}|{_ESCAPED_AT}|{_DISGUISED_DOT})"
+    f"|{_OPEN}{_AT}| {_AT} [a-z0-9-]+[.][a-z0-9-]|{_ESCAPED_AT}|{_DISGUISED_DOT})"
 )
 
 
@@ -86,8 +96,9 @@ class Normalised:
             self.text = source.translate(_HOMOGLYPHS)
             self._rewrite((*found.span(), "") for found in _INVISIBLE.finditer(self.text))
         lowered = _lowered(self.text)
-        if self._rewrite(_spelled_digits(lowered)):
-            lowered = _lowered(self.text)
+        for transducer in (_spaced_addresses, _spelled_digits, _bare_ats):
+            if self._rewrite(transducer(lowered)):
+                lowered = _lowered(self.text)
         self._rewrite((*sign.span(), _SIGNS[sign.lastgroup]) for sign in _SIGN.finditer(lowered))
 
     def source_span(self, start: int, end: int) -> tuple[int, int]:
@@ -123,6 +134,22 @@ def _lowered(text: str) -> str:
     return text.replace("İ", "I").lower()
 
 
+def _spaced_addresses(text: str) -> Iterator[Edit]:
+    """Close the gaps of an address that is written letter by letter."""
+    read = 0
+    for domain in _SPACED_DOMAIN.finditer(text):
+        earliest = max(read, domain.start() - 2 * _LONGEST_MAILBOX)
+        if mailbox := _SPACED_MAILBOX.search(text, earliest, domain.start()):
+            read = domain.end()
+            yield from ((gap, gap + 1, "") for gap in range(mailbox.start() + 1, read, 2))
+
+
+def _bare_ats(text: str) -> Iterator[Edit]:
+    for word in _BARE_AT.finditer(text):
+        if _MAILBOX.search(text, max(0, word.start() - _LONGEST_MAILBOX), word.start()):
+            yield *word.span(), "@"
+
+
 def _spelled_digits(text: str) -> Iterator[Edit]:
     """Digits for the names that stand beside another numeral; adjacent names form one number."""
     last_end = None

@@ -24,6 +24,7 @@ FRAGMENTS = [
     *"a@.-+ (0٣１İ\u200b", "b.c", "@d.e", "1.2", "256", "0000", "4111 1111", "1111-1111",
     "+1 (555) ", " one", " TWO ", " dot ", " at ", "[at]", "(.)", "org",
     " oh", " double", " triple", "-at-", "-dot-", "&commat;", "&period;", "%40", "%2B",
+    " j o", " @ x . d e", "jo_b", "x.org",
 ]
 DISGUISED = [
     ("email", "jo [at] mail (dot) example {.} org"),
@@ -35,6 +36,9 @@ DISGUISED = [
     ("email", "jo&commat;example&period;org"),
     ("email", "jo%40example.org"),
     ("email", "jo @ example . org"),
+    ("email", "j o . b @ e x a m p l e . o r g"),
+    ("email", "Jo.Bloggs at mail.example.org"),
+    ("email", "bloggs84 AT example.org"),
     ("ip", "10[.]0[.]0[.]7"),
     ("ip", "one nine two dot zero dot two dot 44"),
     ("card", "４１１１ １１１１ １１１１ １１１１"),
@@ -88,6 +92,8 @@ def test_a_disguise_is_found_at_its_place_in_the_source(spark):
     [
         "Meet me at noon. Or at home.",
         "It is for sale at example.com now.",
+        "Get notes.pdf at example.org, the mp3 at example.org and jo_b at example.org/people.",
+        "Buy 3 @ 4 . 5 each, or example.net at example.com.",
         "At one point we stopped at that point and looked at the dot on the map.",
         "Oh, a stay-at-home dot-com founder got a double one day, 5%40 of the time.",
         "un 4111111111111112 dos",
@@ -107,7 +113,11 @@ def test_overlapping_spans_become_one_mask():
 
 
 @pytest.mark.parametrize(
-    "unit", ["a", "a@", "1", "1.", "+1", " ", "one ", "a at ", "[at]", "-.", "a-at-b-dot-", "-at"]
+    "unit",
+    [
+        "a", "a@", "1", "1.", "+1", " ", "one ", "a at ", "[at]", "-.", "a-at-b-dot-", "-at",
+        "a ", "a @ b . c d ", "a.b at c.org ",
+    ],
 )
 def test_long_runs_take_linear_time(unit):
     started = time.process_time()
