@@ -9,7 +9,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carequorum.settings import HOT_KEY_ROWS
+from carequorum.operators.partitions import in_tasks
+from carequorum.settings import HOT_KEY_ROWS, TASK_ROWS
 
 _PROBE_HITS = 100
 _SLICES_PER_PARTITION = 4
@@ -20,10 +21,12 @@ class HotKeys:
     """A table's hot keys. They only route rows and never affect a result.
 
     ``slices`` maps the hash of each key to the number of tasks that should share its rows.
+    ``rows`` estimates the size of the whole table.
     """
 
     columns: tuple[str, ...]
     slices: Mapping[int, int]
+    rows: int
 
     def __bool__(self) -> bool:
         return bool(self.slices)
@@ -72,34 +75,43 @@ def probe_keys(df: DataFrame, *keys: Sequence[str]) -> list[HotKeys]:
     spark = df.sparkSession
     hot_rows = HOT_KEY_ROWS.of(spark)
     budget = _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    fraction = min(1.0, _PROBE_HITS / hot_rows)
+    fraction = min(1.0, _PROBE_HITS / min(hot_rows, TASK_ROWS.of(spark)))
     digests = (F.when(reduce(and_, map(F.isnotnull, key)), F.xxhash64(*key)) for key in keys)
+    # One more key, which is the same on all rows, counts the table.
+    whole = len(keys)
     heaviest = (
         df.select(*dict.fromkeys(chain(*keys)))
         .sample(fraction, seed=0)
-        .select(F.posexplode(F.array(*digests)).alias("key", "digest"))
+        .select(F.posexplode(F.array(*digests, F.lit(0))).alias("key", "digest"))
         .dropna()
         .groupBy("key", "digest")
         .count()
-        .where(F.col("count") >= hot_rows * fraction)
+        .where((F.col("count") >= hot_rows * fraction) | (F.col("key") == whole))
         .orderBy(F.desc("count"), "key", "digest")
-        .take(budget * len(keys))
+        .take(budget * len(keys) + 1)
     )
+    rows = round(sum(row["count"] for row in heaviest if row.key == whole) / fraction)
     found = []
     for number, key in enumerate(keys):
         hits = dict([row[1:] for row in heaviest if row.key == number][:budget])
         total = sum(hits.values())
         # Powers of two leave few different sizes, and so a short expression to look them up.
         slices = {digest: 1 << (budget * n // total).bit_length() for digest, n in hits.items()}
-        found.append(HotKeys(tuple(key), slices))
+        found.append(HotKeys(tuple(key), slices, rows))
     return found
 
 
-def per_key(df: DataFrame, hot: HotKeys, steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def per_key(
+    df: DataFrame, hot: HotKeys, steps: Callable[[DataFrame], DataFrame], rows: int | None = None
+) -> DataFrame:
     """Run ``steps``, whose groupings all include the key, with as few shuffles as is safe.
 
     Ordinary keys are shuffled once, and every step reuses that partitioning. Hot keys are not:
     each step combines their rows and shuffles them by its own, finer grouping.
+
+    The number of tasks follows the size of the table that ``hot`` was found in. Pass ``rows`` if
+    the steps hold more than that.
     """
-    ordinary = steps(df.where(~hot.matches).repartition(*hot.columns))
+    together = df.where(~hot.matches).repartition(*hot.columns)
+    ordinary = steps(in_tasks(together, hot.columns, rows or hot.rows))
     return ordinary.unionByName(steps(df.where(hot.matches))) if hot else ordinary

@@ -1,11 +1,14 @@
 """The doctors' vote over other periods, in smaller areas and on cleaned records."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carequorum.functions.dates import calendar_day, month_text
 from carequorum.functions.text import normal_form, town_of
 from carequorum.operators.joins import lookup_join, salted_join
+from carequorum.operators.partitions import in_tasks
 from carequorum.operators.periods import on_real_days, with_year_month
 from carequorum.operators.ranking import value_with_most
 from carequorum.operators.rows import with_columns_once
@@ -34,7 +37,13 @@ def epidemic_rolling_windows(diagnoses: DataFrame, weeks: int = WINDOW_WEEKS) ->
         )
         return histogram_mode(histograms, voter, "diagnosis")
 
-    return verdicts(per_key(rows, find_hot_keys(diagnoses, ["doctor_id"]), ballots), ["window_end"])
+    hot = find_hot_keys(diagnoses, ["doctor_id"])
+    return _decided(per_key(rows, hot, ballots, weeks * hot.rows), ["window_end"], hot.rows)
+
+
+def _decided(ballots: DataFrame, period: Sequence[str], rows: int) -> DataFrame:
+    """The verdicts on ballots that may be nearly as many as the ``rows`` behind them."""
+    return verdicts(in_tasks(ballots, [*period, "doctor_id"], rows), period)
 
 
 def epidemic_months_by_town(diagnoses: DataFrame, patients: DataFrame) -> DataFrame:

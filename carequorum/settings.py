@@ -22,6 +22,9 @@ class Setting:
 # A key on at least this many rows is spread over many tasks.
 HOT_KEY_ROWS = Setting("spark.carequorum.hotKeyRows", 100_000)
 
+# The rows that one task should get of a large table that is grouped, sorted or joined.
+TASK_ROWS = Setting("spark.carequorum.taskRows", 250_000)
+
 # A lookup table is broadcast while its uncompressed size stays within this many bytes.
 BROADCAST_BYTES = Setting("spark.carequorum.broadcastBytes", 32 * 1024 * 1024)
 

@@ -164,6 +164,23 @@ def shuffled_rows(job: Callable[[], DataFrame]) -> int:
     return sum(counts)
 
 
+def rows_per_task(df: DataFrame) -> float:
+    """The most rows that a grouping or a sorted join made per task when ``df`` was collected."""
+
+    def below(node) -> float:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = 0
+        if node.nodeName().endswith(("Aggregate", "SortMergeJoin")):
+            rows = node.metrics().apply("numOutputRows").value()
+            own = rows / max(node.execute().getNumPartitions(), 1)
+        return max([own, *(below(node.children().apply(i)) for i in range(node.children().size()))])
+
+    return below(df._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def properties(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     previous = {key: spark.conf.get(key, None) for key in values}
