@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from carequorum.operators.counting import count_by
+from carequorum.operators.partitions import in_tasks
 from carequorum.operators.skew import HotKeys, find_hot_keys
 from carequorum.session import concurrently
 from carequorum.settings import BROADCAST_BYTES
@@ -34,20 +35,26 @@ def salted_join(
     how: LeftJoinType = "inner",
     hot: HotKeys | None = None,
     spread_by: Sequence[str] = (),
+    rows: int = 0,
 ) -> DataFrame:
     """Join, spreading the hot keys of ``left`` over many tasks. Key types must be the same.
 
     Finding the hot keys reads ``left`` once more. Where that is costly, pass ``hot`` as found in
-    the table that ``left`` derives from.
+    the table that ``left`` derives from. Where both sides are large, pass about how many ``rows``
+    they have, and the number of tasks follows that.
     """
+
+    def joined(first: DataFrame, second: DataFrame, keys: list[str]) -> DataFrame:
+        return in_tasks(first, keys, rows).join(in_tasks(second, keys, rows), keys, how)
+
     if hot is None:
         hot = find_hot_keys(left, on)
     if not hot:
-        return left.join(right, list(on), how)
+        return joined(left, right, list(on))
     taken = {name.lower() for name in (*left.columns, *right.columns)}
     salt = next(name for number in count() if (name := f"_salt{number}") not in taken)
     left, right = hot.spread(left, salt, spread_by), hot.replicate(right, salt)
-    return left.join(right, [*on, salt], how).drop(salt)
+    return joined(left, right, [*on, salt]).drop(salt)
 
 
 def many_to_many_join(
@@ -72,7 +79,10 @@ def counted_join(
     hot_left, hot_right = hot or _hot_sides(left, right, on)
     is_hot = hot_left.matches | hot_right.matches
     sides = (("_left", left), ("_right", right))
-    first, second = (counted(df.where(~is_hot).repartition(*on), name) for name, df in sides)
+    rows = hot_left.rows + hot_right.rows
+    first, second = (
+        counted(in_tasks(df.where(~is_hot).repartition(*on), on, rows), name) for name, df in sides
+    )
     joined = first.join(second, list(on))
     if hot_left or hot_right:
         first, second = (counted(df.where(is_hot), name) for name, df in sides)

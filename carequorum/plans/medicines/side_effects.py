@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from carequorum.operators.counting import count_by
 from carequorum.operators.joins import lookup_join, salted_join
 from carequorum.operators.periods import on_real_days
-from carequorum.operators.skew import find_hot_keys, probe_keys
+from carequorum.operators.skew import HotKeys, find_hot_keys, per_key, probe_keys
 from carequorum.plans.medicines.lists import medicines_given
 from carequorum.sources.storage import materialize
 
@@ -28,16 +28,18 @@ def medicine_side_effect_signals(
     hot, much_used = probe_keys(diagnoses, ["patient_id"], ["prescription_id"])
     hot_orders = much_used, find_hot_keys(prescriptions, ["prescription_id"])
     visits = on_real_days(diagnoses, "diag_date")
-    given = medicines_given(_first_days(visits, "prescription_id"), prescriptions, hot_orders)
-    starts = materialize(_first_days(given, "medicine_id"))
+    rows = sum(side.rows for side in hot_orders)
+    uses = _first_days(visits, "prescription_id", hot, hot.rows)
+    given = medicines_given(uses, prescriptions, hot_orders)
+    starts = materialize(_first_days(given, "medicine_id", hot, rows))
     exposed = materialize(count_by(starts, ["medicine_id"], "exposed_patients"))
 
     # Each side has one row per patient and medicine or diagnosis, however often they visited.
-    onsets = _first_days(visits, "diagnosis").withColumnRenamed("day", "onset")
+    onsets = _first_days(visits, "diagnosis", hot, rows).withColumnRenamed("day", "onset")
     gap = F.datediff("onset", "day")
     after, before = F.col("patients_after"), F.col("patients_before")
     signals = (
-        salted_join(starts, onsets, ["patient_id"], hot=hot, spread_by=["medicine_id"])
+        salted_join(starts, onsets, ["patient_id"], hot=hot, spread_by=["medicine_id"], rows=rows)
         .where(F.abs(gap).between(1, window_days))
         .groupBy("medicine_id", "diagnosis")
         .agg(F.count_if(gap > 0).alias("patients_after"), F.count_if(gap < 0))
@@ -50,5 +52,8 @@ def medicine_side_effect_signals(
     )
 
 
-def _first_days(rows: DataFrame, item: str) -> DataFrame:
-    return rows.dropna(subset=[item]).groupBy("patient_id", item).agg(F.min("day").alias("day"))
+def _first_days(events: DataFrame, item: str, hot: HotKeys, rows: int) -> DataFrame:
+    def earliest(df: DataFrame) -> DataFrame:
+        return df.groupBy("patient_id", item).agg(F.min("day").alias("day"))
+
+    return per_key(events.dropna(subset=[item]), hot, earliest, rows)
