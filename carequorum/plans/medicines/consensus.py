@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from carequorum.operators.counting import count_by
 from carequorum.operators.joins import lookup_join, many_to_many_join
 from carequorum.operators.ranking import value_with_most
+from carequorum.operators.skew import HotKeys, find_hot_keys, per_key, probe_keys
 from carequorum.operators.voting import is_majority, plurality_winner, vote_tally
 from carequorum.plans.medicines.lists import (
     BulkOrders,
@@ -24,10 +25,14 @@ def treatment_consensus(diagnoses: DataFrame, prescriptions: DataFrame) -> DataF
     Each doctor votes for the medicine that they prescribed most often for the diagnosis.
     """
     uses = diagnoses.select(*_VOTER, "prescription_id").dropna()
-    if bulk := find_bulk_orders(uses, prescriptions, list_lengths(prescriptions)):
-        histograms = _histograms_around(bulk, uses, prescriptions)
+    hot, much_used = probe_keys(uses, _VOTER, ["prescription_id"])
+    long_lists = find_hot_keys(prescriptions, ["prescription_id"])
+    rows = much_used.rows + long_lists.rows
+    if bulk := find_bulk_orders(uses, prescriptions, list_lengths(prescriptions, long_lists)):
+        histograms = _histograms_around(bulk, uses, prescriptions, hot, rows)
     else:
-        histograms = _added_up(medicines_given(uses, prescriptions))
+        given = medicines_given(uses, prescriptions, (much_used, long_lists))
+        histograms = _added_up(given, hot, rows)
     votes = vote_tally(histograms, ["diagnosis"], "doctor_id", "medicine_id")
     return (
         plurality_winner(votes, ["diagnosis"], "medicine_id")
@@ -36,11 +41,16 @@ def treatment_consensus(diagnoses: DataFrame, prescriptions: DataFrame) -> DataF
     )
 
 
-def _added_up(given: DataFrame) -> DataFrame:
-    return given.groupBy(*_VOTER, "medicine_id").agg(F.sum("n").alias("n"))
+def _added_up(given: DataFrame, hot: HotKeys, rows: int) -> DataFrame:
+    def totals(df: DataFrame) -> DataFrame:
+        return df.groupBy(*_VOTER, "medicine_id").agg(F.sum("n").alias("n"))
 
+    return per_key(given, hot, totals, rows)
 
-def _histograms_around(bulk: BulkOrders, uses: DataFrame, prescriptions: DataFrame) -> DataFrame:
+
+def _histograms_around(
+    bulk: BulkOrders, uses: DataFrame, prescriptions: DataFrame, hot: HotKeys, rows: int
+) -> DataFrame:
     """The exact counts of all medicines that can be a voter's favourite, given bulk orders.
 
     These are the medicines of their other prescriptions and the first of their bulk orders taken
@@ -65,8 +75,9 @@ def _histograms_around(bulk: BulkOrders, uses: DataFrame, prescriptions: DataFra
     candidates = medicines_given(other_uses, prescriptions).unionByName(
         lookup_join(voters, materialize(firsts), ["mix"]), allowMissingColumns=True
     )
-    candidates = materialize(_added_up(candidates))
+    candidates = materialize(_added_up(candidates, hot, rows))
 
     asked = candidates.join(voters, _VOTER).select(*_VOTER, "medicine_id", F.inline("mix"))
     from_bulk = lookup_join(asked, bulk.medicines, ["prescription_id", "medicine_id"])
-    return _added_up(candidates.unionByName(from_bulk.select(*_VOTER, "medicine_id", pairs)))
+    counts = candidates.unionByName(from_bulk.select(*_VOTER, "medicine_id", pairs))
+    return _added_up(counts, hot, rows)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from carequorum.operators.counting import count_by
 from carequorum.operators.joins import HotSides, counted_join, lookup_join, split_by_lookup
-from carequorum.operators.skew import find_hot_keys, per_key
+from carequorum.operators.skew import HotKeys, find_hot_keys, per_key
 from carequorum.settings import PAIR_BLOCK_SIZE
 from carequorum.sources.storage import materialize
 
@@ -46,9 +46,11 @@ def prescription_sizes(prescriptions: DataFrame) -> DataFrame:
     return per_key(prescriptions, find_hot_keys(prescriptions, _ID), sizes)
 
 
-def list_lengths(prescriptions: DataFrame) -> DataFrame:
+def list_lengths(prescriptions: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The number ``n`` of each prescription's rows that name a medicine."""
-    return count_by(with_medicine(prescriptions), _ID)
+    if hot is None:
+        hot = find_hot_keys(prescriptions, _ID)
+    return per_key(with_medicine(prescriptions), hot, lambda df: count_by(df, _ID))
 
 
 class BulkOrders(NamedTuple):

@@ -37,8 +37,9 @@ def polypharmacy_patients(
     Each comes with the first day of their highest count, and the prescriptions behind it.
     """
     hot, much_used = probe_keys(diagnoses, ["patient_id"], ["prescription_id"])
-    hot_orders = much_used, find_hot_keys(prescriptions, ["prescription_id"])
-    lengths = materialize(list_lengths(prescriptions))
+    long_lists = find_hot_keys(prescriptions, ["prescription_id"])
+    hot_orders = much_used, long_lists
+    lengths = materialize(list_lengths(prescriptions, long_lists))
     uses = on_real_days(diagnoses, "diag_date").select("patient_id", "day", "prescription_id")
     # The uses of hot patients are all kept, since they would not fit into one task's window.
     ordinary = salted_join(uses.where(~hot.matches), lengths, ["prescription_id"], hot=much_used)

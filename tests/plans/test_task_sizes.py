@@ -26,6 +26,7 @@ SMALL_TASKS = {
 NAMES = [
     "epidemic_rolling_windows",
     "medicine_side_effect_signals",
+    "treatment_consensus",
 ]
 
 
