@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from carequorum.operators.counting import count_by, count_distinct_by
 from carequorum.operators.joins import lookup_join, salted_join
+from carequorum.operators.partitions import in_tasks
 from carequorum.operators.ranking import top_k_per_group, value_with_most
+from carequorum.operators.skew import find_hot_keys, per_key
 from carequorum.plans.epidemics.votes import MONTH, monthly_histograms, verdicts, voting_rows
 from carequorum.plans.medicines.lists import medicines_given
 from carequorum.plans.patients.cohorts import birth_years
@@ -47,7 +49,8 @@ def epidemic_medicine_demand(
     diagnoses: DataFrame, prescriptions: DataFrame, top: int = TOP_MEDICINES
 ) -> DataFrame:
     """The ``top`` medicines prescribed for the epidemic diagnosis of each epidemic month."""
-    epidemics = _epidemics(monthly_histograms(diagnoses))
+    hot = find_hot_keys(diagnoses, ["doctor_id"])
+    epidemics = _epidemics(per_key(diagnoses, hot, monthly_histograms))
     rows = lookup_join(voting_rows(diagnoses), epidemics, _EPIDEMIC)
     cases = materialize(rows.select(*_EPIDEMIC, "prescription_id", "patient_id").dropna())
 
@@ -60,7 +63,9 @@ def epidemic_medicine_demand(
 
     leader = ["year_month", "medicine_id"]
     sources = lookup_join(given.select(*leader, "prescription_id"), leaders, leader, "semi")
-    treated = salted_join(cases, sources, ["year_month", "prescription_id"])
+    most_pairs = top * cases.count()
+    treated = salted_join(cases, sources, ["year_month", "prescription_id"], rows=most_pairs)
+    treated = in_tasks(treated, [*leader, "patient_id"], most_pairs)
     patients = count_distinct_by(treated, leader, "patient_id", "patient_count")
     return leaders.join(patients, leader).select(
         "year_month", "demand_rank", "diagnosis", "medicine_id", "medicine_rows", "patient_count"

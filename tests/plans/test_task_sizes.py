@@ -27,6 +27,7 @@ NAMES = [
     "epidemic_rolling_windows",
     "medicine_side_effect_signals",
     "treatment_consensus",
+    "epidemic_medicine_demand",
 ]
 
 
