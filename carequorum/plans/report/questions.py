@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from carequorum.operators.counting import count_by, count_rows, count_values_by
 from carequorum.operators.ranking import top_k
+from carequorum.operators.skew import find_hot_keys, per_key
 from carequorum.plans.medicines.lists import prescription_sizes
 from carequorum.sources.layouts import DIAGNOSIS_FILE, PATIENT_FILE
 
@@ -51,8 +52,10 @@ def prescription_day_medicine_counts(
 def _medicine_counts(diagnoses: DataFrame, lists: DataFrame, year: int) -> DataFrame:
     # Counting both sides first and multiplying avoids the k * m joined rows. It also leaves a
     # standing order with one row per date, however many diagnoses share it.
-    of_year = DIAGNOSIS_FILE.of_year(diagnoses, year)
-    uses = count_by(of_year, ["prescription_id", "diag_date"], "diagnosis_rows")
+    use = ["prescription_id", "diag_date"]
+    of_year = DIAGNOSIS_FILE.of_year(diagnoses, year).dropna(subset=use)
+    hot = find_hot_keys(diagnoses, ["prescription_id"])
+    uses = per_key(of_year, hot, lambda df: count_by(df, use, "diagnosis_rows"))
     return uses.join(lists, "prescription_id").withColumn(
         "medicine_count", F.col("diagnosis_rows") * F.col("medicine_rows")
     )
