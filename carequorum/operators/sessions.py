@@ -1,16 +1,23 @@
 """Cutting each key's days into sessions wherever too long a gap lies between them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carequorum.operators.joins import lookup_join
+from carequorum.operators.partitions import in_tasks
 from carequorum.operators.skew import find_hot_keys
 from carequorum.sources.storage import materialize
 
 
-def with_sessions(df: DataFrame, keys: Sequence[str], day: str, max_gap_days: int) -> DataFrame:
+def with_sessions(
+    df: DataFrame,
+    keys: Sequence[str],
+    day: str,
+    max_gap_days: int,
+    steps: Callable[[DataFrame], DataFrame] = lambda df: df,
+) -> DataFrame:
     """Add each row's session, which continues while the next day is at most ``max_gap_days`` later.
 
     ``session_no`` and ``day_no`` count a key's sessions and different days from 1. ``session_id``
@@ -18,16 +25,17 @@ def with_sessions(df: DataFrame, keys: Sequence[str], day: str, max_gap_days: in
     be null.
 
     The rows of a hot key never enter a window: only its different days do, and the rows look their
-    session up.
+    session up. Further ``steps`` whose groupings include the keys need no shuffle of their own for
+    the other rows.
     """
     hot = find_hot_keys(df, keys)
-    ordinary = _numbered(df.where(~hot.matches), keys, day, max_gap_days)
+    ordinary = _numbered(in_tasks(df.where(~hot.matches), keys, hot.rows), keys, day, max_gap_days)
     if not hot:
-        return ordinary
+        return steps(ordinary)
     hot_rows = df.where(hot.matches)
     hot_days = _numbered(hot_rows.select(*keys, day).distinct(), keys, day, max_gap_days)
     hot_days = materialize(hot_days.withColumn("session_id", -1 - F.col("session_id")))
-    return ordinary.unionByName(lookup_join(hot_rows, hot_days, [*keys, day]))
+    return steps(ordinary).unionByName(steps(lookup_join(hot_rows, hot_days, [*keys, day])))
 
 
 def _numbered(df: DataFrame, keys: Sequence[str], day: str, max_gap_days: int) -> DataFrame:

@@ -52,10 +52,14 @@ def patient_care_episodes(diagnoses: DataFrame, max_gap_days: int = EPISODE_GAP_
     """A patient's visits for one diagnosis, grouped while at most ``max_gap_days`` lie between."""
     course = ["patient_id", "diagnosis"]
     rows = on_real_days(diagnoses.where(F.isnotnull("diagnosis")), "diag_date")
-    visits = with_sessions(rows.select(*course, "day", "doctor_id"), course, "day", max_gap_days)
-    return visits.groupBy(*course, F.col("session_no").alias("episode_no")).agg(
-        F.min("day").alias("start_date"),
-        F.max("day").alias("end_date"),
-        (F.max("day_no") - F.min("day_no") + 1).cast("long").alias("visit_days"),
-        F.count_distinct("doctor_id").alias("doctor_count"),
-    )
+
+    def episodes(visits: DataFrame) -> DataFrame:
+        return visits.groupBy(*course, F.col("session_no").alias("episode_no")).agg(
+            F.min("day").alias("start_date"),
+            F.max("day").alias("end_date"),
+            (F.max("day_no") - F.min("day_no") + 1).cast("long").alias("visit_days"),
+            F.count_distinct("doctor_id").alias("doctor_count"),
+        )
+
+    rows = rows.select(*course, "day", "doctor_id")
+    return with_sessions(rows, course, "day", max_gap_days, episodes)

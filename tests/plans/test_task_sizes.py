@@ -29,6 +29,7 @@ NAMES = [
     "treatment_consensus",
     "epidemic_medicine_demand",
     "prescription_day_medicine_counts",
+    "patient_care_episodes",
 ]
 
 
