@@ -9,6 +9,7 @@ from carequorum.operators.counting import count_by
 from carequorum.operators.joins import lookup_join, many_to_many_join, salted_join
 from carequorum.operators.periods import with_date_parts, with_year_month
 from carequorum.operators.ranking import top_k_per_group
+from carequorum.operators.skew import find_hot_keys, per_key
 from carequorum.plans.medicines.lists import prescription_sizes, with_medicine
 from carequorum.sources.storage import materialize, write_table
 
@@ -45,7 +46,9 @@ def largest_prescriptions_per_month(
     rows = with_year_month(diagnoses, "diag_date", drop_undated=True)
     use = ["year_month", "prescription_id"]
     sizes = prescription_sizes(with_medicine(prescriptions)).drop("medicine_rows")
-    candidates = rows.select(*use).distinct().join(sizes, "prescription_id")
+    hot = find_hot_keys(diagnoses, ["prescription_id"])
+    uses = per_key(rows.select(*use).dropna(), hot, lambda df: df.distinct())
+    candidates = uses.join(sizes, "prescription_id")
     largest = top_k_per_group(
         candidates, ["year_month"], "distinct_medicines", ["prescription_id"], top, "size_rank"
     )

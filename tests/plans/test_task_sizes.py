@@ -30,6 +30,7 @@ NAMES = [
     "epidemic_medicine_demand",
     "prescription_day_medicine_counts",
     "patient_care_episodes",
+    "largest_prescriptions_per_month",
 ]
 
 
