@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from carequorum.operators.counting import count_by
 from carequorum.operators.joins import lookup_join, many_to_many_join, salted_join
+from carequorum.operators.partitions import in_tasks
 from carequorum.operators.periods import on_real_days
 from carequorum.operators.ranking import top_k_per_group
 from carequorum.operators.skew import HotKeys, find_hot_keys, per_key, probe_keys
@@ -42,9 +43,15 @@ def polypharmacy_patients(
     lengths = materialize(list_lengths(prescriptions, long_lists))
     uses = on_real_days(diagnoses, "diag_date").select("patient_id", "day", "prescription_id")
     # The uses of hot patients are all kept, since they would not fit into one task's window.
-    ordinary = salted_join(uses.where(~hot.matches), lengths, ["prescription_id"], hot=much_used)
-    busy = _in_busy_windows(ordinary, window_days, min_medicines).select(*uses.columns)
-    uses = materialize(busy.unionByName(uses.where(hot.matches)))
+    rows = hot.rows + long_lists.rows
+    ordinary = uses.where(~hot.matches)
+    ordinary = salted_join(ordinary, lengths, ["prescription_id"], hot=much_used, rows=rows)
+    busy = _in_busy_windows(in_tasks(ordinary, hot.columns, hot.rows), window_days, min_medicines)
+    busy = busy.select(*uses.columns, "n")
+    kept = materialize(busy.unionByName(uses.where(hot.matches), allowMissingColumns=True))
+    uses = kept.drop("n")
+    # A use stands for its prescription and each of its medicines.
+    item_rows = kept.agg(F.sum(F.col("n") + 1)).first()[0]
 
     def peaks(days: DataFrame) -> DataFrame:
         reported = days.where(F.col("medicine_count") >= min_medicines)
@@ -59,10 +66,11 @@ def polypharmacy_patients(
     spans_of = partial(_spans, window_days=window_days)
     bulk = find_bulk_orders(uses, prescriptions, lengths)
     if bulk is None:
-        return per_key(listed(uses), hot, lambda df: peaks(_running_counts(spans_of(df))))
+        items = listed(uses)
+        return per_key(items, hot, lambda df: peaks(_running_counts(spans_of(df))), item_rows)
     bulk_uses, other_uses = bulk.split(uses)
     items = listed(other_uses).unionByName(_items(bulk_uses, {_BULK_ORDER: "prescription_id"}))
-    spans = materialize(per_key(items, hot, spans_of))
+    spans = materialize(per_key(items, hot, spans_of, item_rows))
     return peaks(_counts_with_bulk_orders(spans, bulk, hot, window_days))
 
 

@@ -31,6 +31,7 @@ NAMES = [
     "prescription_day_medicine_counts",
     "patient_care_episodes",
     "largest_prescriptions_per_month",
+    "polypharmacy_patients",
 ]
 
 
