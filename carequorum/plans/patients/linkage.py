@@ -11,18 +11,19 @@ share that very clue, the less it says about any one of them, so its probability
 
 import math
 import warnings
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carequorum.functions.dates import calendar_day
 from carequorum.functions.text import normal_form
 from carequorum.operators.counting import count_by
 from carequorum.operators.joins import lookup_join, salted_join
-from carequorum.operators.rows import union_all
+from carequorum.operators.partitions import in_tasks
+from carequorum.operators.rows import with_columns_once
 from carequorum.operators.skew import find_hot_keys
 from carequorum.sources.layouts import PATIENT_FILE
 from carequorum.sources.storage import materialize, release
@@ -37,7 +38,15 @@ _KNOWN_LEVELS = 3
 # A value on more than this share of all different profiles is a stand-in, not a matter of chance.
 _STAND_IN_SHARE = 0.05
 
+# Each kind of clue opens with two fields that are the same. The other two can sharpen it.
+_KINDS = tuple(combinations(FIELDS, 2))
+_OTHER_FIELDS = tuple([name for name in FIELDS if name not in same] for same in _KINDS)
+_OTHERS = ("third", "fourth")
+_CLUE = ("opener", "clue")
+
 PatternCounts = Mapping[tuple[int, ...], float]
+# Adds aggregates over the holders of each row's clue.
+WithTotals = Callable[[DataFrame, Mapping[str, Column]], DataFrame]
 
 
 def probabilistic_patient_linkage(
@@ -52,9 +61,9 @@ def probabilistic_patient_linkage(
         _profiles(PATIENT_FILE.parse(patient_lines), False).union(_profiles(patients, True))
     )
     profiles = materialize(_described(ids))
-    candidates = materialize(_compared(_candidate_pairs(profiles, min_probability), profiles))
-
     sides = profiles.agg(*(F.count_if(F.col(side) > 0) for side in ("delivered", "stored"))).first()
+    candidates = materialize(_candidate_pairs(profiles, sum(sides), min_probability))
+
     patterns = count_by(candidates.where(F.col("share") == 1), FIELDS).collect()
     prior, weights = _learn_weights(
         {tuple(row[:-1]): row.n for row in patterns},
@@ -66,12 +75,15 @@ def probabilistic_patient_linkage(
     probability = F.col("share") / (1 + F.exp(-(prior + sum(evidence))))
     links = candidates.withColumn("match_probability", probability)
     links = links.where(F.col("match_probability") >= min_probability)
-    hot = find_hot_keys(ids, ["profile"])
+    numbered = salted_join(ids, profiles.select("profile", "number"), ["profile"], rows=sum(sides))
+    numbered = materialize(numbered.drop("profile"))
+    release(ids, profiles)
+    hot = find_hot_keys(numbered, ["number"])
     for side, is_stored in (("delivered", False), ("stored", True)):
-        holders = ids.where(F.col("is_stored") == is_stored)
-        holders = holders.select("profile", F.col("patient_id").alias(f"{side}_patient_id"))
-        links = links.withColumnRenamed(f"{side}_profile", "profile")
-        links = salted_join(holders, links, ["profile"], hot=hot).drop("profile")
+        holders = numbered.where(F.col("is_stored") == is_stored)
+        holders = holders.select("number", F.col("patient_id").alias(f"{side}_patient_id"))
+        links = links.withColumnRenamed(side, "number")
+        links = salted_join(holders, links, ["number"], hot=hot, rows=hot.rows).drop("number")
 
     levels = (F.get(F.lit(list(LEVELS)), name).alias(f"{name}_match") for name in FIELDS)
     return (
@@ -100,27 +112,30 @@ def _profiles(patients: DataFrame, is_stored: bool) -> DataFrame:
 
 
 def _described(ids: DataFrame) -> DataFrame:
-    """The different profiles with a ``number``, their holders on each side and their ``traits``.
-
-    Each field has a list of traits: the hash of its value, then those of its blurred forms. Two
-    values are similar if they share a trait. An unknown field has none.
-    """
-
-    def traits(name: str) -> Column:
-        value = F.col("profile")[name]
-        blurred = F.transform(_blurred(name, value), lambda form: F.xxhash64(F.lit(name), form))
-        known = F.array_prepend(F.array_distinct(blurred), F.xxhash64(F.lit(f"={name}"), value))
-        return F.when(value != "", known).otherwise(F.array())
-
+    """The different profiles with a ``number`` and their holders on each side."""
     return (
         ids.groupBy("profile")
         .agg(F.count_if(~F.col("is_stored")).alias("delivered"), F.count_if("is_stored"))
         .toDF("profile", "delivered", "stored")
         .withColumn("number", F.monotonically_increasing_id())
-        .withColumn("traits", F.array(*map(traits, FIELDS)))
     )
 
 
+def _traits(field: Column, value: Column) -> Column:
+    """The hash of a value of the named ``field``, then the hashes of its blurred forms.
+
+    Two values are similar if they share a trait. An unknown value has none. Traits take many times
+    the space of their text, so they are worked out where they are used.
+    """
+
+    def of_field(name: str) -> Column:
+        blurred = F.transform(_blurred(name, value), lambda form: F.xxhash64(F.lit(name), form))
+        return F.array_prepend(F.array_distinct(blurred), F.xxhash64(F.lit(f"={name}"), value))
+
+    known = F.coalesce(*(F.when(field == name, of_field(name)) for name in FIELDS))
+    return F.when(value != "", known).otherwise(F.array())
+
+
 def _blurred(name: str, value: Column) -> Column:
     if name == "address":
         return F.array(F.substring_index(value, " ", -1))
@@ -132,73 +147,114 @@ def _blurred(name: str, value: Column) -> Column:
     return F.transform(places, lambda at: F.overlay(value, F.lit(""), at, F.lit(1)))
 
 
-def _candidate_pairs(profiles: DataFrame, min_probability: float) -> DataFrame:
-    """Every pair whose ``share`` of its sharpest clue lets it reach ``min_probability``.
+def _candidate_pairs(profiles: DataFrame, rows: int, min_probability: float) -> DataFrame:
+    """Every pair whose ``share`` of its sharpest clue lets it reach ``min_probability``, compared.
+
+    The holders of an opener meet in one task, which sharpens their clues, pairs and compares them
+    without a further shuffle. The holders of a hot opener stay apart and look their totals up.
+    """
+    openings = _openings(profiles)
+    hot = find_hot_keys(openings, ["opener"])
+    ordinary = _openings(in_tasks(profiles, ["number"], rows)).where(~hot.matches)
+    ordinary = in_tasks(ordinary.repartition("opener"), ["opener"], hot.rows)
+    pairs = _pairs_of(ordinary, _totals_in_place, min_probability)
+    if not hot:
+        return pairs
+    return pairs.union(_pairs_of(openings.where(hot.matches), _totals_by_lookup, min_probability))
+
+
+def _openings(profiles: DataFrame) -> DataFrame:
+    """Each profile once per two known fields: their hash as ``opener``, and the other two."""
+    profile = F.col("profile")
+
+    def opening(kind: int) -> Column:
+        a, b = (profile[name] for name in _KINDS[kind])
+        opener = F.when((a != "") & (b != ""), F.xxhash64(F.lit(kind), a, b))
+        others = (profile[name].alias(other) for name, other in zip(_OTHER_FIELDS[kind], _OTHERS))
+        return F.struct(opener.alias("opener"), F.lit(kind).alias("kind"), *others)
+
+    openings = F.inline(F.array(*map(opening, range(len(_KINDS)))))
+    return profiles.select("number", "delivered", "stored", openings).dropna(subset=["opener"])
+
+
+def _field_in(other: str) -> Column:
+    """The name of the field that a row holds in one of the columns ``_OTHERS``."""
+    return F.get(F.lit([names[_OTHERS.index(other)] for names in _OTHER_FIELDS]), "kind")
+
+
+def _totals_in_place(clues: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
+    holders = Window.partitionBy(*_CLUE)
+    return clues.withColumns({name: total.over(holders) for name, total in totals.items()})
+
+
+def _totals_by_lookup(clues: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
+    clues = materialize(clues)
+    per_clue = clues.groupBy(*_CLUE).agg(*(total.alias(name) for name, total in totals.items()))
+    return lookup_join(clues, materialize(per_clue), _CLUE)
+
+
+def _pairs_of(openings: DataFrame, with_totals: WithTotals, min_probability: float) -> DataFrame:
+    """The compared pairs among the holders of each opener.
 
     A clue with many holders is sharpened by each trait of a further field, until none is left. Its
     holders are never paired while their share is too small, so a crowd costs no quadratic work.
     """
 
-    def clue(used: Column, key: Column) -> Column:
-        return F.struct(used.alias("used"), key.alias("clue"))
-
-    exact = [F.get(F.get("traits", field), 0) for field in range(len(FIELDS))]
-    openers = (
-        clue(F.lit(1 << a | 1 << b), exact[a].bitwiseXOR(exact[b]))
-        for a, b in combinations(range(len(FIELDS)), 2)
-    )
-    own = ["number", "delivered", "stored"]
-    clues = profiles.select(*own, F.inline(F.array(*openers))).dropna()
-    pairs = []
-    for fields in range(2, len(FIELDS) + 1):
-        shares = materialize(
-            clues.groupBy("clue")
-            .agg(F.sum("delivered").alias("delivered"), F.sum("stored").alias("stored"))
-            .where(F.least("delivered", "stored") > 0)
-            .select("clue", F.least(F.lit(1), _IDS_PER_PERSON / F.col("stored")).alias("share"))
-        )
-        shared = materialize(lookup_join(clues, shares, ["clue"]))
-        pairs.append(_paired(shared.where(F.col("share") >= min_probability)))
-        crowded = shared.where(F.col("share") < 1)
-        release(shares)
-        if fields == len(FIELDS) or crowded.isEmpty():
-            break
-        sharper = clue(F.expr("used | 1 << field"), F.col("clue").bitwiseXOR(F.col("trait")))
-        clues = materialize(
-            crowded.join(profiles.select("number", "traits"), "number")
-            .select(*own, "used", "clue", F.posexplode("traits").alias("field", "of_field"))
-            .where(F.getbit("used", F.col("field")) == 0)
-            .withColumn("trait", F.explode("of_field"))
-            .select(*own, F.inline(F.array(sharper)))
-            .distinct()
+    def shared(clues: DataFrame) -> DataFrame:
+        totals = {"all_delivered": F.sum("delivered"), "all_stored": F.sum("stored")}
+        return (
+            with_totals(clues, totals)
+            .where(F.least(*totals) > 0)
+            .withColumn("share", _IDS_PER_PERSON / F.greatest("all_stored", F.lit(_IDS_PER_PERSON)))
+            .drop(*totals)
         )
-    return union_all(pairs).groupBy("delivered", "stored").agg(F.max("share").alias("share"))
 
+    clues = shared(openings.withColumn("clue", F.col("opener")))
+    clues = clues.withColumns({name: _traits(_field_in(name), F.col(name)) for name in _OTHERS})
+    for other in _OTHERS:
+        # The trait 0 keeps the clue as it is, for the pairs that differ in this field.
+        traits = F.array_prepend(F.when(F.col("share") < 1, F.col(other)).otherwise(F.array()), 0)
+        clues = clues.withColumn("trait", F.explode(traits))
+        clues = shared(clues.withColumn("clue", F.col("clue").bitwiseXOR(F.col("trait"))))
+    return _compared(_paired(clues.where(F.col("share") >= min_probability), with_totals))
 
-def _paired(clues: DataFrame) -> DataFrame:
-    delivered, stored = (
-        clues.where(F.col(side) > 0).select("clue", "share", F.col("number").alias(side))
-        for side in ("delivered", "stored")
-    )
-    return delivered.join(stored.drop("share"), "clue").drop("clue")
-
-
-def _compared(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Each pair's profiles and share, and per field its level as an index into ``LEVELS``."""
-    for side in ("delivered", "stored"):
-        described = profiles.select("number", "profile", "traits")
-        pairs = pairs.join(described.toDF(side, f"{side}_profile", f"{side}_traits"), side)
-    levels = []
-    for field, name in enumerate(FIELDS):
-        a, b = F.get("delivered_traits", field), F.get("stored_traits", field)
-        levels.append(
+
+def _paired(clues: DataFrame, with_totals: WithTotals) -> DataFrame:
+    """Each delivered holder of a clue beside each of its few stored ones, the ``partner``."""
+    partners = F.collect_list(F.when(F.col("stored") > 0, F.struct("number", *_OTHERS)))
+    delivered = with_totals(clues, {"partners": partners}).where(F.col("delivered") > 0)
+    return delivered.withColumn("partner", F.explode("partners"))
+
+
+def _compared(pairs: DataFrame) -> DataFrame:
+    """Each pair once, with its best share and per field its level as an index into ``LEVELS``."""
+    same = LEVELS.index("same")
+
+    def level(other: str) -> Column:
+        a, b = F.col(other), F.col("partner")[other]
+        return (
             F.when(F.least(F.size(a), F.size(b)) == 0, LEVELS.index("unknown"))
-            .when(F.get(a, 0) == F.get(b, 0), LEVELS.index("same"))
+            .when(F.get(a, 0) == F.get(b, 0), same)
             .when(F.arrays_overlap(a, b), LEVELS.index("similar"))
             .otherwise(LEVELS.index("different"))
-            .alias(name)
         )
-    return pairs.select("delivered_profile", "stored_profile", "share", *levels)
+
+    def of_field(name: str) -> Column:
+        found = (F.when(_field_in(other) == name, level(other)) for other in _OTHERS)
+        return F.coalesce(*found, F.lit(same))
+
+    # A pair reaches the same share under all openers that it has in common. The first one counts.
+    common = (
+        F.when((F.col(a) == same) & (F.col(b) == same), kind) for kind, (a, b) in enumerate(_KINDS)
+    )
+    sides = F.col("number").alias("delivered"), F.col("partner.number").alias("stored")
+    return (
+        with_columns_once(pairs, {name: of_field(name) for name in FIELDS})
+        .where(F.col("kind") == F.coalesce(*common))
+        .groupBy("opener", *sides, *FIELDS)
+        .agg(F.max("share").alias("share"))
+        .drop("opener")
+    )
 
 
 def _chance_pairs(profiles: DataFrame, total: int) -> np.ndarray:
@@ -207,11 +263,13 @@ def _chance_pairs(profiles: DataFrame, total: int) -> np.ndarray:
     Pairs are counted by multiplying frequencies. Names that share two blurred forms count twice.
     """
     sides = ("delivered", "stored")
+    texts = F.array(*(F.col("profile")[name] for name in FIELDS))
     values = (
-        profiles.select(*sides, F.posexplode("traits").alias("field", "traits"))
-        .groupBy("field", "traits")
+        profiles.select(*sides, F.posexplode(texts).alias("field", "value"))
+        .groupBy("field", "value")
         .agg(*(F.count_if(F.col(side) > 0).cast("double").alias(side) for side in sides))
         .where(F.col("delivered") + F.col("stored") <= _STAND_IN_SHARE * total)
+        .withColumn("traits", _traits(F.get(F.lit(list(FIELDS)), "field"), F.col("value")))
     )
     pairs = F.col("delivered") * F.col("stored")
 
