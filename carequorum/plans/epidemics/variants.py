@@ -73,7 +73,8 @@ def epidemic_months_cleaned(diagnoses: DataFrame) -> DataFrame:
         return group_mode(cases, ["year_month", "doctor_id"], "diagnosis")
 
     hot = find_hot_keys(diagnoses, ["doctor_id"])
-    return verdicts(per_key(cleaned.where(F.col("diagnosis") != ""), hot, ballots))
+    named = cleaned.where(F.col("diagnosis") != "")
+    return _decided(per_key(named, hot, ballots), ["year_month"], hot.rows)
 
 
 def epidemic_runs(diagnoses: DataFrame) -> DataFrame:

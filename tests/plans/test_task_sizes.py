@@ -32,6 +32,7 @@ NAMES = [
     "patient_care_episodes",
     "largest_prescriptions_per_month",
     "polypharmacy_patients",
+    "epidemic_months_cleaned",
 ]
 
 
