@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from carequorum.operators.counting import count_by, count_distinct_by
 from carequorum.operators.joins import lookup_join, salted_join
+from carequorum.operators.partitions import in_tasks
 from carequorum.operators.ranking import value_with_most
 from carequorum.operators.skew import find_hot_keys, per_key
 from carequorum.operators.voting import histogram_mode
@@ -24,6 +25,10 @@ FIRST_TEST_DAY = datetime.date(2025, 1, 1)
 # Shares are kept as whole billionths, whose sums do not depend on the order of the rows.
 SHARE_UNITS = 1_000_000_000
 
+_ID = ["prescription_id"]
+# Tasks leave room for so many large shares per medicine. More only make them larger.
+_LARGE_SHARES = 4
+
 
 def diagnosis_from_medicines(
     diagnoses: DataFrame, prescriptions: DataFrame, first_test_day: datetime.date = FIRST_TEST_DAY
@@ -53,12 +58,18 @@ def missing_diagnosis_suggestions(diagnoses: DataFrame, prescriptions: DataFrame
     Prescriptions whose medicines point to no diagnosis get no row.
     """
     is_named = F.coalesce(F.trim("diagnosis") != "", F.lit(False))
-    gaps = (
-        diagnoses.groupBy("prescription_id")
-        .agg(F.count("*").alias("blank_rows"), F.some(is_named).alias("is_named"))
-        .where(~F.col("is_named"))
-    )
-    named = _first_uses(dated_cases(diagnoses.where(is_named)))
+
+    def unnamed(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy("prescription_id")
+            .agg(F.count("*").alias("blank_rows"), F.some(is_named).alias("is_named"))
+            .where(~F.col("is_named"))
+        )
+
+    uses = diagnoses.dropna(subset=_ID)
+    hot = find_hot_keys(uses, _ID)
+    gaps = per_key(uses, hot, unnamed)
+    named = per_key(dated_cases(uses.where(is_named)), hot, _first_uses)
     wanted = named.unionByName(gaps.drop("is_named"), allowMissingColumns=True)
     given = materialize(_with_medicines(wanted, prescriptions))
 
@@ -85,7 +96,7 @@ def _with_medicines(wanted: DataFrame, prescriptions: DataFrame) -> DataFrame:
     rows = with_medicine(prescriptions).select("prescription_id", "medicine_id")
     hot = find_hot_keys(rows, ["prescription_id"])
     lists = per_key(rows, hot, lambda df: df.distinct())
-    return salted_join(lists, wanted, ["prescription_id"], hot=hot)
+    return salted_join(lists, wanted, ["prescription_id"], hot=hot, rows=hot.rows)
 
 
 def _most_voted(medicines: DataFrame, keys: Sequence[str], training: DataFrame) -> DataFrame:
@@ -95,17 +106,24 @@ def _most_voted(medicines: DataFrame, keys: Sequence[str], training: DataFrame)
     """
     model = materialize(_indications(training))
     tops = materialize(model.groupBy("medicine_id").agg(F.max("share").alias("top")))
-    digests = (F.bit_xor(F.xxhash64(F.lit(seed), "medicine_id")).alias(seed) for seed in "ab")
-    described = materialize(
-        lookup_join(medicines, tops, ["medicine_id"], "left")
-        .groupBy(*keys)
-        .agg(F.struct(*digests), F.count("*"), F.max("top"))
-        .toDF(*keys, "list", "medicines", "top")
-    )
-    first = F.min("prescription_id").alias("prescription_id")
-    examples = described.groupBy("list", "medicines", "top").agg(first)
-    lists = medicines.select("prescription_id", "medicine_id").join(examples, "prescription_id")
-    return salted_join(described, _winners(materialize(lists), model), ["list"], "left")
+    digests = [F.bit_xor(F.xxhash64(F.lit(seed), "medicine_id")).alias(seed) for seed in "ab"]
+
+    def describe(rows: DataFrame) -> DataFrame:
+        found = rows.groupBy(*keys).agg(F.struct(*digests), F.count("*"), F.max("top"))
+        return found.toDF(*keys, "list", "medicines", "top")
+
+    def first_of_each(rows: DataFrame) -> DataFrame:
+        first = F.min("prescription_id").alias("prescription_id")
+        return rows.groupBy("list", "medicines", "top").agg(first)
+
+    hot = find_hot_keys(medicines, _ID)
+    with_tops = lookup_join(medicines, tops, ["medicine_id"], "left")
+    described = materialize(per_key(with_tops, hot, describe))
+    common = find_hot_keys(described, ["list"])
+    examples = per_key(described, common, first_of_each)
+    listed = medicines.select("prescription_id", "medicine_id")
+    lists = materialize(salted_join(listed, examples, _ID, hot=hot, rows=hot.rows))
+    return salted_join(described, _winners(lists, model), ["list"], "left", common)
 
 
 def _winners(lists: DataFrame, model: DataFrame) -> DataFrame:
@@ -117,9 +135,9 @@ def _winners(lists: DataFrame, model: DataFrame) -> DataFrame:
     """
     is_large = F.col("share") >= F.col("top") / (2 * F.col("medicines"))
     lead = F.max("n").over(Window.partitionBy("list")) - F.col("n")
+    rows = _LARGE_SHARES * lists.count()
     contenders = (
-        lookup_join(lists, model, ["medicine_id"])
-        .where(is_large)
+        in_tasks(lookup_join(lists, model, ["medicine_id"]).where(is_large), ["list"], rows)
         .groupBy("list", "top", "diagnosis")
         .agg(F.sum("share").alias("n"))
         .withColumn("lead", lead)
@@ -128,7 +146,7 @@ def _winners(lists: DataFrame, model: DataFrame) -> DataFrame:
     )
     wanted = materialize(lists.join(contenders, "list"))
     votes = (
-        lookup_join(wanted, model, ["medicine_id", "diagnosis"])
+        in_tasks(lookup_join(wanted, model, ["medicine_id", "diagnosis"]), ["list"], wanted.count())
         .groupBy("list", "diagnosis")
         .agg(F.sum("share").alias("n"))
     )

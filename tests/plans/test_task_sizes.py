@@ -33,6 +33,7 @@ NAMES = [
     "largest_prescriptions_per_month",
     "polypharmacy_patients",
     "epidemic_months_cleaned",
+    "missing_diagnosis_suggestions",
 ]
 
 
