@@ -38,12 +38,15 @@ def diagnosis_from_medicines(
     Only earlier prescriptions are learnt from. Without any vote, their commonest diagnosis is
     predicted.
     """
-    given = materialize(_with_medicines(_first_uses(dated_cases(diagnoses)), prescriptions))
+    uses = diagnoses.dropna(subset=_ID)
+    examples = per_key(dated_cases(uses), find_hot_keys(uses, _ID), _first_uses)
+    given = materialize(_with_medicines(examples, prescriptions))
     is_past = F.col("day") < first_test_day
     training = given.where(is_past)
     testing = given.where(~is_past).withColumnRenamed("diagnosis", "actual_diagnosis")
 
-    sizes = count_distinct_by(training, ["diagnosis"], "prescription_id")
+    by_example = in_tasks(training, _ID, given.count())
+    sizes = count_distinct_by(by_example, ["diagnosis"], "prescription_id")
     commonest = sizes.agg(value_with_most("diagnosis", "n")).scalar()
     example = ["prescription_id", "actual_diagnosis"]
     return _most_voted(testing, example, training).select(

@@ -34,6 +34,7 @@ NAMES = [
     "polypharmacy_patients",
     "epidemic_months_cleaned",
     "missing_diagnosis_suggestions",
+    "diagnosis_from_medicines",
 ]
 
 
