@@ -12,7 +12,7 @@ from carequorum.operators.partitions import in_tasks
 from carequorum.operators.periods import on_real_days, with_year_month
 from carequorum.operators.ranking import value_with_most
 from carequorum.operators.rows import with_columns_once
-from carequorum.operators.skew import find_hot_keys, per_key
+from carequorum.operators.skew import find_hot_keys, per_key, probe_keys
 from carequorum.operators.voting import group_mode, histogram_mode
 from carequorum.plans.epidemics.votes import attributed, doctor_histograms, verdicts, voting_rows
 from carequorum.sources.storage import materialize
@@ -51,12 +51,22 @@ def epidemic_months_by_town(diagnoses: DataFrame, patients: DataFrame) -> DataFr
 
     A patient registered in several towns belongs to the first in text order.
     """
-    towns = patients.groupBy("patient_id").agg(F.min(town_of(F.col("address"))).alias("town"))
-    rows = voting_rows(diagnoses).select("patient_id", "year_month", "doctor_id", "diagnosis")
-    hot = find_hot_keys(diagnoses, ["patient_id"])
-    located = salted_join(rows, towns.where(F.isnotnull("town")), ["patient_id"], hot=hot)
     period = ["town", "year_month"]
-    return verdicts(doctor_histograms(located, period), period)
+
+    def first_towns(registered: DataFrame) -> DataFrame:
+        town = F.min(town_of(F.col("address"))).alias("town")
+        return registered.groupBy("patient_id").agg(town).where(F.isnotnull("town"))
+
+    towns = per_key(patients, find_hot_keys(patients, ["patient_id"]), first_towns)
+    rows = voting_rows(diagnoses).select("patient_id", "year_month", "doctor_id", "diagnosis")
+    hot, hot_doctors = probe_keys(diagnoses, ["patient_id"], ["doctor_id"])
+    located = salted_join(rows, towns, ["patient_id"], hot=hot, rows=hot.rows)
+
+    def ballots(of_doctors: DataFrame) -> DataFrame:
+        histograms = doctor_histograms(of_doctors, period)
+        return histogram_mode(histograms, [*period, "doctor_id"], "diagnosis")
+
+    return _decided(per_key(located, hot_doctors, ballots), period, hot.rows)
 
 
 def epidemic_months_cleaned(diagnoses: DataFrame) -> DataFrame:

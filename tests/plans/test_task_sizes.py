@@ -35,6 +35,7 @@ NAMES = [
     "epidemic_months_cleaned",
     "missing_diagnosis_suggestions",
     "diagnosis_from_medicines",
+    "epidemic_months_by_town",
 ]
 
 
