@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from carequorum.llm import batches, pii
 from carequorum.llm.batches import WordMemo, Words, before_blanks, even_slices, map_texts
 from carequorum.llm.quality import ngram_features
-from carequorum.llm.toxicity_features import distinct_terms
+from carequorum.llm.toxicity_features import weighted_terms
 from tests.support import frame, rows_of
 
 
@@ -28,7 +28,9 @@ def test_slices_cover_everything_and_keep_a_large_item_whole():
 
 
 def sorted_terms(texts):
-    return pa.array(map(sorted, distinct_terms(texts).to_pylist()), pa.list_(pa.string()))
+    terms = weighted_terms(texts)
+    ordered = [sorted(entries, key=lambda entry: entry["term"]) for entries in terms.to_pylist()]
+    return pa.array(ordered, terms.type)
 
 
 @pytest.mark.parametrize(
