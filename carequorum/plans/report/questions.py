@@ -54,7 +54,7 @@ def _medicine_counts(diagnoses: DataFrame, lists: DataFrame, year: int) -> DataF
     # standing order with one row per date, however many diagnoses share it.
     use = ["prescription_id", "diag_date"]
     of_year = DIAGNOSIS_FILE.of_year(diagnoses, year).dropna(subset=use)
-    hot = find_hot_keys(diagnoses, ["prescription_id"])
+    hot = find_hot_keys(of_year, ["prescription_id"])
     uses = per_key(of_year, hot, lambda df: count_by(df, use, "diagnosis_rows"))
     return uses.join(lists, "prescription_id").withColumn(
         "medicine_count", F.col("diagnosis_rows") * F.col("medicine_rows")
