Pass over each batch less often in stream_prescription_matching

Symptom: stream_prescription_matching read 38.5 M rows to match 3.2 M delivered lines.
Evidence: The event log shows seven scans of every batch: parsing, listing its time slots, saving, two hot-key probes and both sides of the join. Medicine lines were reread and copied into three slots even where no earlier diagnosis could lie.
Fix: Drop the passes that add nothing. The slots are observed while the batch is written, one probe serves both join sides, medicine lines seek only near slots with earlier lines, and only a retried batch is joined with what it saved before.
Effect: at 1 GB of input CPU 806 -> 723 s, shuffle 2.84 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 3.27 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 487 -> 319 MB; at 6 GB of input CPU 3020 -> 2426 s, shuffle 16.50 -> 9.94 GB, spill 0.00 -> 0.00 GB, read 20.04 -> 18.29 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 844 -> 728 s, shuffle 2.84 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 3.27 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 487 -> 319 MB.

@@ -1,12 +1,14 @@
 """Matching diagnosis lines with the medicine lines that a separate feed delivers."""
 
 from collections.abc import Iterable
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from carequorum.operators.joins import many_to_many_join
+from carequorum.operators.joins import HotSides, many_to_many_join
+from carequorum.operators.skew import probe_keys
 from carequorum.sources.filesystem import exists
 from carequorum.sources.layouts import DIAGNOSIS_FILE, PRESCRIPTION_FILE
 from carequorum.sources.storage import append_rows, materialize, release
@@ -16,6 +18,7 @@ from carequorum.streaming.runner import StreamJob, each_batch
 MAX_HOURS_APART = 168
 
 _MICROS_PER_HOUR = 60 * 60 * 1_000_000
+_KEY = ("prescription_id", "slot", "is_diagnosis")
 _DETAILS = ("patient_id", "diag_date", "medicine_id")
 _LINES = (
     "batch string, is_diagnosis boolean, micros bigint, line_no bigint, prescription_id bigint, "
@@ -59,22 +62,27 @@ class PrescriptionMatcher(StreamJob):
 
     def _match(self, batch: DataFrame, label: str) -> None:
         columns = self._saved_lines([]).columns
-        arrived = materialize(batch.withColumn("batch", F.lit(label)).select(*columns))
-        nearby = self._save(arrived, label)
+        lines, seen = batch.withColumn("batch", F.lit(label)).select(*columns), Observation()
+        # The calendar bounds this list: there is one slot per week or so.
+        arrived = materialize(lines.observe(seen, F.collect_set("slot").alias("slots")))
+        slots = seen.get["slots"]
+        earlier_slots = self._saved_slots(_around(slots))
+        nearby = self._save(arrived, slots, label)
         details = F.struct("batch", "micros", "line_no", *_DETAILS)
 
-        # Slots are wider than the reach, so a partner lies in the same slot or a neighbouring one.
-        wanted = arrived.select(
+        # A medicine line is found by the diagnoses of its own batch, so it seeks only earlier ones.
+        seeks = F.col("is_diagnosis") | F.col("slot").isin(_around(earlier_slots))
+        wanted = arrived.where(seeks).select(
             "prescription_id",
-            F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot"),
+            _sought_slots().alias("slot"),
             (~F.col("is_diagnosis")).alias("is_diagnosis"),
             details.alias("new"),
         )
-        key = ["prescription_id", "slot", "is_diagnosis"]
-        found = many_to_many_join(wanted, nearby.select(*key, details.alias("partner")), key)
+        hot = _hot_sides(nearby, seeks & (F.col("batch") == label))
+        found = many_to_many_join(wanted, nearby.select(*_KEY, details.alias("partner")), _KEY, hot)
 
         new, partner, found_diagnosis = F.col("new"), F.col("partner"), F.col("is_diagnosis")
-        # Two lines of the same batch find each other; the diagnosis line's find is kept.
+        # Two lines of the same batch may find each other; the diagnosis line's find is kept.
         is_echo = found_diagnosis & (partner.batch == label)
         diagnosis = F.when(found_diagnosis, partner).otherwise(new)
         medicine = F.when(found_diagnosis, new).otherwise(partner)
@@ -88,18 +96,49 @@ class PrescriptionMatcher(StreamJob):
         self._pairs.compact_if_due()
         release(arrived)
 
-    def _save(self, arrived: DataFrame, label: str) -> DataFrame:
+    def _save(self, arrived: DataFrame, slots: list[int], label: str) -> DataFrame:
         """Save what an earlier attempt at the batch has not, and return the lines near its own."""
-        # The calendar bounds this list: there is one slot per week or so.
-        slots = {row.slot for row in arrived.select("slot").distinct().collect()}
         saved = self._saved_lines(slots).where(F.col("batch") == label)
-        unsaved = arrived.join(saved, ["is_diagnosis", "line_no"], "anti")
+        unsaved = arrived
+        if not saved.isEmpty():
+            unsaved = arrived.join(saved, ["is_diagnosis", "line_no"], "anti")
         append_rows(unsaved.hint("rebalance", "slot"), self._lines, ["slot"])
-        return self._saved_lines({slot + step for slot in slots for step in (-1, 0, 1)})
+        return self._saved_lines(_around(slots))
+
+    def _folder(self, slot: int) -> str:
+        return f"{self._lines}/slot={slot}"
+
+    def _saved_slots(self, slots: Iterable[int]) -> list[int]:
+        return [slot for slot in slots if exists(self.spark, self._folder(slot))]
 
     def _saved_lines(self, slots: Iterable[int]) -> DataFrame:
-        folders = (f"{self._lines}/slot={slot}" for slot in slots)
         reader = self.spark.read.schema(_LINES)
-        if found := [folder for folder in folders if exists(self.spark, folder)]:
+        if found := self._saved_slots(slots):
             reader = reader.option("basePath", self._lines)
-        return reader.parquet(*found)
+        return reader.parquet(*map(self._folder, found))
+
+
+def _around(slots: Iterable[int]) -> set[int]:
+    return {slot + step for slot in slots for step in (-1, 0, 1)}
+
+
+def _sought_slots() -> Column:
+    """Slots are wider than the reach, so a partner lies in the same slot or a neighbouring one."""
+    return F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1))
+
+
+def _hot_sides(nearby: DataFrame, seeks: Column) -> HotSides:
+    """The hot keys that lines seek and those under which lines are saved.
+
+    The saved lines include the batch, so one scan of them serves both sides of the join.
+    """
+    slot = F.col("slot")
+    # The probe skips null keys: only seeking lines count on one side, each line once on the other.
+    keys = nearby.withColumn("sought_slot", _sought_slots()).withColumns(
+        {
+            "seeks_diagnosis": F.when(seeks, ~F.col("is_diagnosis")),
+            "slot": F.when(slot == F.col("sought_slot"), slot),
+        }
+    )
+    sought, saved = probe_keys(keys, ["prescription_id", "sought_slot", "seeks_diagnosis"], _KEY)
+    return replace(sought, columns=_KEY), saved
