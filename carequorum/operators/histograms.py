@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carequorum.operators.counting import count_by
 from carequorum.operators.joins import lookup_join
+from carequorum.operators.skew import find_hot_keys, per_key
 from carequorum.sources.storage import materialize
 
 
@@ -28,6 +29,17 @@ def group_histogram(
     return counts
 
 
+def histogram_maps(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
+    """``group_histogram`` as maps, counted and gathered within one shuffle.
+
+    Where values seldom repeat within a key, counting before the shuffle saves few rows, and it
+    scatters each key's counts so that a second shuffle must gather them. Only hot keys still go
+    that way. Finding them reads ``df`` once more.
+    """
+    hot = find_hot_keys(df, keys)
+    return per_key(df, hot, lambda rows: group_histogram(rows, keys, col, as_map=True))
+
+
 def histogram_total(histogram: str) -> Column:
     """The sum of the counts in a histogram map."""
     return F.aggregate(F.map_values(histogram), F.lit(0).cast("long"), lambda total, n: total + n)
@@ -42,7 +54,7 @@ def nested_histogram(
     record grows with the data. A member is never split. Rows with a null key are left out.
     """
     rows = df.dropna(subset=[outer, inner, col])
-    members = materialize(group_histogram(rows, [outer, inner], col, as_map=True))
+    members = materialize(histogram_maps(rows, [outer, inner], col))
     parts = F.ceil(F.count("*") / members_per_record)
     return (
         lookup_join(members, members.groupBy(outer).agg(parts.alias("parts")), [outer])

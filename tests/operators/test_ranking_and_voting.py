@@ -3,7 +3,7 @@ from collections import Counter
 from hypothesis import given
 from hypothesis import strategies as st
 
-from carequorum.operators.histograms import group_histogram, nested_histogram
+from carequorum.operators.histograms import group_histogram, histogram_maps, nested_histogram
 from carequorum.operators.ranking import arg_max, ordered_concat, sort_by_key, top_k
 from carequorum.operators.voting import filter_majority, plurality_winner, vote_tally
 from tests.support import frame, physical_plan, rows_of
@@ -65,3 +65,12 @@ def test_a_large_parent_spans_several_records_without_splitting_a_member(spark):
     assert len(nested) == 4
     members = [member for record in nested for member in record.histograms.items()]
     assert sorted(members) == [(voter, {"a": 2, "b": 1}) for voter in range(40)]
+
+
+def test_maps_keep_null_keys_count_repeats_and_skip_null_values(spark, either_plan):
+    odd = [(None, 1, "a"), (1, None, "a"), (1, None, "a"), (1, 1, ""), (1, 1, None), (1, 2, None)]
+    df, keys = frame(spark, BALLOTS, [(1, 1, "a")] * 20 + odd), ["period", "voter"]
+    expected = [((None, 1), {"a": 1}), ((1, None), {"a": 2}), ((1, 1), {"a": 20, "": 1})]
+    for maps in histogram_maps(df, keys, "value"), group_histogram(df, keys, "value", as_map=True):
+        assert [(row[:2], row.histogram) for row in maps.orderBy(keys).collect()] == expected
+    assert histogram_maps(df.limit(0), keys, "value").isEmpty()
