@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carequorum.operators.counting import count_by, count_distinct_by
-from carequorum.operators.histograms import group_histogram, histogram_total, nested_histogram
+from carequorum.operators.histograms import histogram_maps, histogram_total, nested_histogram
 from carequorum.operators.periods import on_real_days
 from carequorum.operators.ranking import value_with_most
 from carequorum.plans.epidemics.votes import monthly_histograms, voting_rows
@@ -41,7 +41,7 @@ def doctor_leading_diagnosis(diagnoses: DataFrame) -> DataFrame:
 
 def doctor_month_histograms(diagnoses: DataFrame, output_dir: str) -> DataFrame:
     """Store a map from diagnosis to count per month and doctor, and return the maps' entries."""
-    histograms = group_histogram(voting_rows(diagnoses), _DOCTOR_MONTH, "diagnosis", as_map=True)
+    histograms = histogram_maps(voting_rows(diagnoses), _DOCTOR_MONTH, "diagnosis")
     records = histograms.withColumn("doctor_total", histogram_total("histogram"))
     return write_table(records, output_dir).select(
         *_DOCTOR_MONTH, F.explode("histogram").alias("diagnosis", "diagnosis_count"), "doctor_total"

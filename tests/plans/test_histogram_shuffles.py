@@ -14,7 +14,7 @@ from tests.support import (
     write_data_folder,
 )
 
-NAMES = ["month_nested_histograms"]
+NAMES = ["month_nested_histograms", "doctor_month_histograms"]
 VISITS = [
     (1, doctor, f"2024-0{month}-01", f"Diagnosis {number}", None)
     for doctor in range(300)
